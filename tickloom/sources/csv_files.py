@@ -76,10 +76,17 @@ def read_csv(spark: SparkSession, path: str, columns: T.StructType) -> DataFrame
     """
     kinds = schema.types_of(columns)
     stored = {name: kind if name in MONTH_COLUMNS else schema.TEXT for name, kind in kinds.items()}
-    # Spark tells an empty field from "" only if its marker for null is some other, unused text.
-    options = {"nullValue": uuid.uuid4().hex, "enforceSchema": False, "mode": "FAILFAST"}
-    reader = spark.read.schema(schema.layout(**stored))
-    texts = reader.options(**_DIALECT, **options, multiLine=True).csv(path)
+    texts = spark.read.options(**_DIALECT).csv(
+        path,
+        schema.layout(**stored),
+        multiLine=True,
+        enforceSchema=False,
+        mode="FAILFAST",
+        # Spark tells an empty field from "" only if its marker for null is another, unused text.
+        nullValue=uuid.uuid4().hex,
+        # Left unset this is the NUL character, which would then vanish from quoted fields.
+        charToEscapeQuoteEscaping='"',
+    )
     return texts.selectExpr(
         *(
             quoted(name)
