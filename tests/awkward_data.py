@@ -36,11 +36,33 @@ STARTS = [
     datetime(2024, 2, 29, 21),
 ]
 HOSTS = ["n1", "n1", "n1", "n2", "n2", "n3", "N1", "n 4", "", "null", 'n"5\\', "n{6},", "né"]
-NAMES = ["sim", "sim", "sim", "fit", "", "NULL", " pad ", 'a "b", c', "x\r\ny\nz\r", "é", "e\u0301", "\\"]
+NAMES = [
+    "sim",
+    "sim",
+    "sim",
+    "fit",
+    "",
+    "NULL",
+    " pad ",
+    'a "b", c',
+    "x\r\ny\nz\r",
+    "é",
+    "e\u0301",
+    "\\",
+]
 ODD_EVENTS = ["Block", "nfs ", "scratch/read", "", "it's", "%41=${x}", "007"]
 ODD_VALUES = [None, math.nan, math.inf, -math.inf, -3.0, 0.0, -0.0, 100.0, 250.0, 1.5e-7, 3e9]
-EXIT_CODES = ["COMPLETED"] * 3 + ["FAILED", "FAILED", "NODE_FAIL", "OUT_OF_MEMORY", "TIMEOUT", "failed"]
-PAUSES = [10 * MINUTE] * 24 + [n * MINUTE + extra for n in (15, 25, 30, 60) for extra in (0 * MICRO, MICRO)]
+EXIT_CODES = ["COMPLETED"] * 3 + [
+    "FAILED",
+    "FAILED",
+    "NODE_FAIL",
+    "OUT_OF_MEMORY",
+    "TIMEOUT",
+    "failed",
+]
+PAUSES = [10 * MINUTE] * 24 + [
+    n * MINUTE + extra for n in (15, 25, 30, 60) for extra in (0 * MICRO, MICRO)
+]
 DELAYS = [MICRO, -MICRO, MINUTE / 2, -MINUTE / 2, MINUTE, MINUTE + MICRO]
 
 
@@ -68,7 +90,9 @@ class _Maker:
     def job(self, jid: str) -> dict:
         submitted = self.pick(STARTS) + 10 * MINUTE * self.random.randrange(30)
         started = submitted + self.pick([0, 0, 10, 10, 7.5, 60, -10]) * MINUTE
-        length = self.pick([0, 3, 10, 20, 30, 60, 60, 90, 120, 200]) * MINUTE + self.pick([0, 0, 1]) * MICRO
+        length = self.pick(
+            [0, 3, 10, 20, 30, 60, 60, 90, 120, 200]
+        ) * MINUTE + self.pick([0, 0, 1]) * MICRO
         hosts = [self.pick([*HOSTS, None]) for _ in range(self.pick([0, 1, 1, 1, 1, 1, 2, 2, 3]))]
         return {
             "jid": jid,
@@ -80,7 +104,9 @@ class _Maker:
             "ncores": self.pick([-1, 0, 1, 4, 4, 64]),
             "ngpus": self.pick([-1, 0, 0, 1, 2]),
             "account": self.pick(["a", "b", ""]),
-            "username": self.pick(["u"] * 20 + [f"u{n}" for n in range(14)] + ["\U0001f9ea", "\uff5e"]),
+            "username": self.pick(
+                ["u"] * 20 + [f"u{n}" for n in range(14)] + ["\U0001f9ea", "\uff5e"]
+            ),
             "queue": self.pick(["shared", "shared", "gpu", ""]),
             "jobname": self.pick(NAMES),
             "exitcode": self.pick(EXIT_CODES),
@@ -94,7 +120,14 @@ class _Maker:
             if step == 0 or self.chance(0.08):
                 noise = self.pick([0, 0.1, 0.1])
             value = level + slope * step + noise * self.random.random()
-            row = {"time": time, "host": host, "jid": jid, "event": event, "unit": "u", "value": value}
+            row = {
+                "time": time,
+                "host": host,
+                "jid": jid,
+                "event": event,
+                "unit": "u",
+                "value": value,
+            }
             for _ in range(self.pick([0, 2] + [1] * 30)):
                 odd = {
                     "time": time + self.pick(DELAYS),
@@ -103,7 +136,9 @@ class _Maker:
                     "value": self.pick(ODD_VALUES),
                     "jid": self.pick([None, None, "orphan"]),
                 }
-                rows.append(self.blanked(row | {k: v for k, v in odd.items() if self.chance(0.03)}, 0.004))
+                rows.append(
+                    self.blanked(row | {k: v for k, v in odd.items() if self.chance(0.03)}, 0.004)
+                )
         return rows
 
     def samples(self, job: dict, pauses: list[timedelta]) -> list[dict]:
@@ -112,7 +147,12 @@ class _Maker:
             times.append(times[-1] + pause)
         events = schema.EXPORT_EVENTS if job["ngpus"] else schema.REQUIRED_EVENTS
         hosts = dict.fromkeys(job["host_list"] or ["n1"])
-        return [row for h in hosts for e in events for row in self.series(job["jid"], h or "n2", times, e)]
+        return [
+            row
+            for h in hosts
+            for e in events
+            for row in self.series(job["jid"], h or "n2", times, e)
+        ]
 
     def dump(self, rows: list[dict], columns: T.StructType) -> list[dict]:
         """CSV records of the rows, of which some are corrupted on purpose."""
@@ -124,7 +164,10 @@ class _Maker:
                 damage = self.pick(['"', ",", "", "9", " ", "{", "\\", "-", "\n"])
                 record = record[:place] + damage + record[place + self.pick([0, 1]) :]
             records.append(record)
-        return [{"line_id": n, "file_name": f"f{n // 99}.csv", "raw_text": r} for n, r in enumerate(records)]
+        return [
+            {"line_id": n, "file_name": f"f{n // 99}.csv", "raw_text": r}
+            for n, r in enumerate(records)
+        ]
 
 
 def write_awkward_data(folder: Path, seed: int = 7) -> None:
@@ -136,7 +179,9 @@ def write_awkward_data(folder: Path, seed: int = 7) -> None:
 
     samples = make.samples(hot, [MINUTE * 0.75] * 500)
     for job in jobs[:90]:
-        samples += make.samples(job, [make.pick(PAUSES) for _ in range(make.pick([0, 3, 8, 12, 20]))])
+        samples += make.samples(
+            job, [make.pick(PAUSES) for _ in range(make.pick([0, 3, 8, 12, 20]))]
+        )
     samples = make.with_repeats(samples)
     late = samples[:500] + [row | {"value": 7.0} for row in samples[500:600]] + samples[600:700]
     late = [row | {"arrived_at": make.pick(STARTS)} for row in make.with_repeats(late)]

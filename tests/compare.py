@@ -10,7 +10,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-TABLES = ("host_data", "job_data", "host_data_late", "job_data_changes", "host_data_dump", "job_data_dump")
+TABLES = (
+    "host_data",
+    "job_data",
+    "host_data_late",
+    "job_data_changes",
+    "host_data_dump",
+    "job_data_dump",
+)
 
 
 def run_sql(statement: str, data_dir: str | Path) -> pa.Table:

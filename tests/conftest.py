@@ -46,6 +46,9 @@ def awkward_dir(tmp_path_factory) -> str:
 @pytest.fixture
 def as_if_large(spark):
     """Take the routes meant for large tables, in a zone whose clocks change."""
-    large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.session.timeZone": "America/Denver"}
+    large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.session.timeZone": "America/Denver",
+    }
     with settings(spark, large):
         yield

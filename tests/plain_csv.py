@@ -113,7 +113,11 @@ def parse(line: str | None, columns: T.StructType) -> dict:
         return {"status": "bad_shape"}
     for kind, read, verdict in _READERS:
         try:
-            row |= {f.name: read(row[f.name]) for f in columns if f.dataType == kind and row[f.name] is not None}
+            row |= {
+                f.name: read(row[f.name])
+                for f in columns
+                if f.dataType == kind and row[f.name] is not None
+            }
         except ValueError:
             return {"status": verdict}
     return row | {"status": "ok"}

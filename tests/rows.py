@@ -32,7 +32,15 @@ def job(jid: str | None = "j", **changes) -> dict:
 
 def sample(event: str | None, value: float | None, **changes) -> dict:
     """A sample of job ``j`` on ``n1`` at noon."""
-    return {"time": NOON, "host": "n1", "jid": "j", "event": event, "unit": "u", "value": value, **changes}
+    return {
+        "time": NOON,
+        "host": "n1",
+        "jid": "j",
+        "event": event,
+        "unit": "u",
+        "value": value,
+        **changes,
+    }
 
 
 def tick(without: str | None = None, **changes) -> list[dict]:
@@ -47,14 +55,18 @@ def table(spark: SparkSession, rows: list[dict], columns: T.StructType | str) ->
     return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(columns)), columns)
 
 
-def sources(spark: SparkSession, samples: list[dict], jobs: list[dict]) -> tuple[DataFrame, DataFrame]:
+def sources(
+    spark: SparkSession, samples: list[dict], jobs: list[dict]
+) -> tuple[DataFrame, DataFrame]:
     """A sample table and a job table."""
     return table(spark, samples, schema.SAMPLES), table(spark, jobs, schema.JOBS)
 
 
 def data_files(folder: Path) -> dict[str, int]:
     """The data files under a folder, with the times at which they were last changed."""
-    return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in folder.rglob("part-*")}
+    return {
+        str(path.relative_to(folder)): path.stat().st_mtime_ns for path in folder.rglob("part-*")
+    }
 
 
 @contextmanager

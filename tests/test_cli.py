@@ -29,7 +29,9 @@ def run(spark, tmp_path, capsys):
 
 
 def test_exporting(spark, run, tmp_path):
-    assert run("export-month SOURCES --year 2022 --month 9 --output @/one").endswith("9_2022_full_merged.csv\n")
+    assert run(
+        "export-month SOURCES --year 2022 --month 9 --output @/one"
+    ).endswith("9_2022_full_merged.csv\n")
     assert "nothing was written" in run("export-month SOURCES --year 2022 --month 8 --output @/one")
     assert run("resume SOURCES --output @/all") == "2022-09 written\n"
     assert run("refresh SOURCES --late @/late.parquet --output @/all") == "2022-09 refreshed\n"
@@ -37,15 +39,23 @@ def test_exporting(spark, run, tmp_path):
 
 
 def test_ingested_dumps_are_a_data_folder(spark, run, small_dir, tmp_path):
-    dumps = f"--sample-dump {small_dir}/host_data_dump.parquet --job-dump {small_dir}/job_data_dump.parquet"
-    run(f"ingest {dumps} --output @/data")
-    printed = run("export-all --samples @/data/host_data.parquet --jobs @/data/job_data.parquet --output @/all")
+    samples, jobs = (f"{small_dir}/{name}_data_dump.parquet" for name in ("host", "job"))
+    run(f"ingest --sample-dump {samples} --job-dump {jobs} --output @/data")
+    ingested = "--samples @/data/host_data.parquet --jobs @/data/job_data.parquet"
+    printed = run(f"export-all {ingested} --output @/all")
     run("query month_row_counts --data @/data --output @/counts")
-    assert len(printed.splitlines()) == spark.read.parquet(f"{tmp_path}/counts").where("has_data").count() > 0
+    assert len(printed.splitlines()) == spark.read.parquet(f"{tmp_path}/counts").where(
+        "has_data"
+    ).count() > 0
 
 
 def test_keeping_tables(spark, run, tmp_path):
-    write_table(tmp_path, "feed", [job("k") | {"change_id": 1, "changed_at": at(0), "op": "upsert"}], schema.JOB_CHANGES)
+    write_table(
+        tmp_path,
+        "feed",
+        [job("k") | {"change_id": 1, "changed_at": at(0), "op": "upsert"}],
+        schema.JOB_CHANGES,
+    )
     run("merge-late --start-from @/landing --late @/late.parquet --table @/samples")
     run("apply-changes --start-from @/job_data.parquet --changes @/feed.parquet --table @/jobs")
     run("follow wide --input @/samples --jobs @/job_data.parquet --table @/wide")

@@ -55,16 +55,32 @@ def test_known_spellings(spark, tmp_path):
 
 
 def test_doubles_survive(spark, tmp_path):
-    values = [0.1 + 0.2, 5e-324, 1.7976931348623157e308, -0.0, 1e7, math.nan, math.inf, -math.inf, None]
-    csv_files.write_csv(table(spark, [sample("e", v) for v in values], schema.SAMPLES), str(tmp_path))
+    values = [
+        0.1 + 0.2,
+        5e-324,
+        1.7976931348623157e308,
+        -0.0,
+        1e7,
+        math.nan,
+        math.inf,
+        -math.inf,
+        None,
+    ]
+    csv_files.write_csv(
+        table(spark, [sample("e", v) for v in values], schema.SAMPLES), str(tmp_path)
+    )
     read = csv_files.read_csv(spark, str(tmp_path), schema.SAMPLES)
     assert sorted(repr(row.value) for row in read.collect()) == sorted(map(repr, values))
 
 
-@pytest.mark.parametrize(("zone", "offset"), [("America/Denver", "-06"), ("Asia/Kolkata", "+05:30")])
+@pytest.mark.parametrize(
+    ("zone", "offset"), [("America/Denver", "-06"), ("Asia/Kolkata", "+05:30")]
+)
 def test_zoned_times_carry_their_offset(spark, zone, offset):
     with settings(spark, {"spark.sql.session.timeZone": zone}):
-        rendered = csv_files.render_fields(spark.sql("SELECT TIMESTAMP '2022-09-01 01:02:03.5' AS t"))
+        rendered = csv_files.render_fields(
+            spark.sql("SELECT TIMESTAMP '2022-09-01 01:02:03.5' AS t")
+        )
         assert rendered.first().t == f"2022-09-01 01:02:03.5{offset}"
 
 
@@ -95,7 +111,10 @@ def test_a_foreign_or_damaged_file_is_refused(spark, tmp_path, content, complain
 def test_the_exported_month_as_a_reader_sees_it(spark, awkward_dir):
     data = Telemetry(spark, awkward_dir)
     wide = restructure_month(data.samples, data.jobs, Month(2022, 9)).toArrow().to_pylist()
-    rows = [{k: v if k in schema.VALUE_COLUMNS else plain_csv.text(v) for k, v in row.items()} for row in wide]
+    rows = [
+        {k: v if k in schema.VALUE_COLUMNS else plain_csv.text(v) for k, v in row.items()}
+        for row in wide
+    ]
     read = queries.export_wide_csv(spark, awkward_dir).toArrow()
     assert rows
     assert_same_table(read, pa.Table.from_pylist(rows, read.schema))

@@ -30,8 +30,12 @@ def test_one_month_is_named_by_month_and_year_and_replaced_by_a_rerun(spark, tmp
     (destination / "_temporary/0/task_1/part-8.csv").write_text(HEADER + "cut sho")
     (destination / "part-9.csv").write_text(HEADER + "cut sho")
 
-    assert export.export_month(*sources(spark, SAMPLES, JOBS), MONTHS[1], str(tmp_path)) == str(destination)
-    lines = [line for path in destination.rglob("part-*") for line in path.read_text().splitlines(True)]
+    assert export.export_month(
+        *sources(spark, SAMPLES, JOBS), MONTHS[1], str(tmp_path)
+    ) == str(destination)
+    lines = [
+        line for path in destination.rglob("part-*") for line in path.read_text().splitlines(True)
+    ]
     assert [line[:23] for line in lines if line != HEADER] == ["2022-09-05 00:00:00,1.0"]
 
 
@@ -57,7 +61,9 @@ def test_a_rerun_replaces_the_months_it_computes_and_no_others(spark, tmp_path):
     assert data_files(tmp_path / "year=2021") == untouched
 
 
-def test_a_restart_keeps_finished_months_and_replaces_the_half_written_one(spark, tmp_path, monkeypatch):
+def test_a_restart_keeps_finished_months_and_replaces_the_half_written_one(
+    spark, tmp_path, monkeypatch
+):
     samples, jobs = sources(spark, SAMPLES, JOBS)
     export_months = export.export_months
 
@@ -85,14 +91,20 @@ def test_a_restart_keeps_finished_months_and_replaces_the_half_written_one(spark
 
 def test_a_month_without_rows_counts_as_finished(spark, tmp_path):
     samples, jobs = sources(spark, tick("nfs"), JOBS)
-    assert export.resume_export(samples, jobs, str(tmp_path), before=MONTHS[1]) == {MONTHS[1]: "pending"}
+    assert export.resume_export(
+        samples, jobs, str(tmp_path), before=MONTHS[1]
+    ) == {MONTHS[1]: "pending"}
     assert export.resume_export(samples, jobs, str(tmp_path)) == {MONTHS[1]: "written"}
     assert export.resume_export(samples, jobs, str(tmp_path)) == {MONTHS[1]: "kept"}
 
 
 def test_a_refresh_touches_only_months_with_new_samples_and_can_be_repeated(spark, tmp_path):
     samples, jobs = sources(spark, SAMPLES, JOBS)
-    late = table(spark, [*tick(time=TIMES[0]), sample("nfs", 7, time=TIMES[1]), sample("x", 1, time=None)], schema.SAMPLES)
+    late = table(
+        spark,
+        [*tick(time=TIMES[0]), sample("nfs", 7, time=TIMES[1]), sample("x", 1, time=None)],
+        schema.SAMPLES,
+    )
     export.export_all_months(samples, jobs, str(tmp_path))
     before = data_files(tmp_path)
 

@@ -46,7 +46,9 @@ SAMPLE_VERDICTS = {
 
 
 def dump_of(spark, records):
-    rows = [{"line_id": n, "file_name": "f.csv", "raw_text": text} for n, text in enumerate(records)]
+    rows = [
+        {"line_id": n, "file_name": "f.csv", "raw_text": text} for n, text in enumerate(records)
+    ]
     return table(spark, rows, schema.DUMP)
 
 
@@ -66,7 +68,9 @@ def data_dir(request):
 
 @pytest.mark.usefixtures("as_if_large")
 def test_sample_verdicts(spark):
-    parsed = parse_dump(dump_of(spark, ["time,host,jid,event,unit,value", *SAMPLE_VERDICTS]), schema.SAMPLES)
+    parsed = parse_dump(
+        dump_of(spark, ["time,host,jid,event,unit,value", *SAMPLE_VERDICTS]), schema.SAMPLES
+    )
     assert {row.raw_text: row.status for row in parsed.collect()} == SAMPLE_VERDICTS
 
 
@@ -74,13 +78,19 @@ def test_numbers_and_lists(spark):
     many = [f"n{n}" for n in range(20_000)]
     cases = {
         ("-9223372036854775808", "{}"): ("ok", []),
-        ("007", '"{nULl,""null"","""",""a\\""\\\\\\b"",NULLS}"'): ("ok", [None, "null", "", 'a"\\b', "NULLS"]),
+        (
+            "007",
+            '"{nULl,""null"","""",""a\\""\\\\\\b"",NULLS}"',
+        ): ("ok", [None, "null", "", 'a"\\b', "NULLS"]),
         ("", '"{' + ",".join(many) + '}"'): ("ok", many),
         ("", ""): ("ok", None),
         ("9223372036854775808", "{"): ("bad_number", None),
         ("+1", ""): ("bad_number", None),
         ("1.0", ""): ("bad_number", None),
-        **{("", text): ("bad_list", None) for text in ('""', "{a b}", '"{a,}"', "{{a}}", "{a}x", '"{""a}"')},
+        **{
+            ("", text): ("bad_list", None)
+            for text in ('""', "{a b}", '"{a,}"', "{{a}}", "{a}x", '"{""a}"')
+        },
     }
     dump = dump_of(spark, [f"j,,,,{number},,,,,,,,,{hosts}" for number, hosts in cases])
     parsed = parse_dump(dump, schema.JOBS).orderBy("line_id").collect()

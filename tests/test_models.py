@@ -36,7 +36,9 @@ def true_profiles(data_dir) -> pd.DataFrame:
         WHERE jid IS NOT NULL AND isfinite(value) AND value >= 0 GROUP BY ALL""",
         data_dir,
     )
-    return means.pivot(index="jid", columns="event", values="x")[list(profiles.PROFILE_EVENTS)].dropna()
+    return means.pivot(
+        index="jid", columns="event", values="x"
+    )[list(profiles.PROFILE_EVENTS)].dropna()
 
 
 def test_similar_jobs_are_the_truly_nearest(spark, data_dir):
@@ -45,7 +47,9 @@ def test_similar_jobs_are_the_truly_nearest(spark, data_dir):
     found = queries.similar_jobs(spark, data_dir).toPandas().sort_values(["jid", "place"])
     assert list(found.jid.unique()) == list(truth.index)
     np.testing.assert_allclose(found.distance, np.sort(distances)[:, 1:6].ravel(), atol=1e-9)
-    between = np.linalg.norm(truth.loc[found.jid].values - truth.loc[found.similar_jid].values, axis=1)
+    between = np.linalg.norm(
+        truth.loc[found.jid].values - truth.loc[found.similar_jid].values, axis=1
+    )
     np.testing.assert_allclose(found.distance, between, atol=1e-9)
 
 
@@ -55,7 +59,9 @@ def test_workload_types_are_tight_and_settled(spark, medium_dir):
     np.testing.assert_allclose(points, true_profiles(medium_dir).values, atol=1e-12)
     to_means = ((points[:, None] - typed.groupby("cluster_id").mean().values) ** 2).sum(axis=2)
     assert sorted(set(typed.cluster_id)) == list(range(6))
-    assert to_means[np.arange(len(points)), typed.cluster_id].sum() <= 0.3 * points.var(axis=0).sum() * len(points)
+    assert to_means[np.arange(len(points)), typed.cluster_id].sum() <= 0.3 * points.var(
+        axis=0
+    ).sum() * len(points)
     assert (to_means.argmin(axis=1) == typed.cluster_id).mean() >= 0.95
 
 
@@ -77,17 +83,25 @@ def test_host_effects_solve_the_penalised_least_squares_problem(spark, data_dir)
     )
     hosts = pd.get_dummies(seen.host, dtype=float)
     design = np.hstack([hosts, pd.get_dummies(seen.jobname, dtype=float)])
-    effects = np.linalg.solve(design.T @ design + 5 * np.eye(design.shape[1]), design.T @ (seen.y - seen.y.mean()))
+    effects = np.linalg.solve(
+        design.T @ design + 5 * np.eye(design.shape[1]), design.T @ (seen.y - seen.y.mean())
+    )
 
     found = queries.host_cpu_effects(spark, data_dir).toPandas().sort_values("host")
     assert list(zip(found.host, found.n_jobs)) == list(hosts.sum().items())
     np.testing.assert_allclose(found.raw_cpu, seen.groupby("host").y.mean())
-    np.testing.assert_allclose(found.adjusted_cpu, seen.y.mean() + effects[: len(found)], rtol=1e-9, atol=1e-7)
+    np.testing.assert_allclose(
+        found.adjusted_cpu, seen.y.mean() + effects[: len(found)], rtol=1e-9, atol=1e-7
+    )
 
 
 def test_outlier_scores_are_mahalanobis_distances(spark, data_dir):
-    values = select("SELECT time, jid, host, event, ln(1 + value) AS x FROM readings WHERE value >= 0", data_dir)
-    points = values.pivot(index=list(schema.TICK), columns="event", values="x")[list(profiles.PROFILE_EVENTS)].dropna()
+    values = select(
+        "SELECT time, jid, host, event, ln(1 + value) AS x FROM readings WHERE value >= 0", data_dir
+    )
+    points = values.pivot(
+        index=list(schema.TICK), columns="event", values="x"
+    )[list(profiles.PROFILE_EVENTS)].dropna()
     is_later = points.index.get_level_values("time") >= SPLIT
     centred = points[is_later] - points[~is_later].mean()
     scores = (centred.values @ np.linalg.inv(points[~is_later].cov()) * centred.values).sum(axis=1)
@@ -104,14 +118,19 @@ def test_a_degenerate_history_gives_no_scores(spark, tmp_path, flaw):
     for minute in range(4 if flaw == "too few" else 30):
         values = [dice.random() for _ in range(4)]
         values[3] = {"constant": 0.3, "collinear": values[0]}.get(flaw, values[3])
-        rows += [sample(event, value, time=at(minute)) for event, value in zip(profiles.PROFILE_EVENTS, values)]
+        rows += [
+            sample(event, value, time=at(minute))
+            for event, value in zip(profiles.PROFILE_EVENTS, values)
+        ]
     samples = table(spark, rows, schema.SAMPLES)
     outliers.fit_usual_behaviour(samples, SPLIT, str(tmp_path))
-    assert set(bag(outliers.score_outliers(samples, str(tmp_path)), "score", "is_outlier")) == {(None, None)}
+    assert set(
+        bag(outliers.score_outliers(samples, str(tmp_path)), "score", "is_outlier")
+    ) == {(None, None)}
 
 
 def held_out(result, statement, data_dir) -> tuple[pd.DataFrame, pd.Series]:
-    """Check that exactly the later cases are scored, with their outcomes; add the earlier outcomes."""
+    """Check that exactly the later cases are scored. Return them and the earlier outcomes."""
     cases = select(statement, data_dir).sort_values("jid")
     later, scored = cases[cases.submit_time >= SPLIT], result.toPandas().sort_values("jid")
     assert list(zip(scored.jid, scored.iloc[:, 1])) == list(zip(later.jid, later.outcome))
@@ -125,7 +144,9 @@ def test_failure_risk_ranks_later_jobs_well(spark, data_dir):
     scored, _ = held_out(queries.predict_job_failure(spark, data_dir), statement, data_dir)
     assert (scored.risk <= 1).all()
     if len(scored) >= 200:
-        assert (scored.risk[scored.failed].values[:, None] > scored.risk[~scored.failed].values).mean() >= 0.68
+        assert (
+            scored.risk[scored.failed].values[:, None] > scored.risk[~scored.failed].values
+        ).mean() >= 0.68
 
 
 def test_run_times_beat_the_median(spark, data_dir):
@@ -142,7 +163,8 @@ def test_run_times_beat_the_median(spark, data_dir):
 def test_memory_recommendations_cover_most_jobs_and_beat_one_size_for_all(spark, data_dir):
     statement = """SELECT jid, submit_time, end_time, max(value) AS outcome
         FROM jobs_that_ran JOIN host_data USING (jid)
-        WHERE len(host_list) = 1 AND event = 'memused_minus_diskcache' AND isfinite(value) GROUP BY ALL"""
+        WHERE len(host_list) = 1 AND event = 'memused_minus_diskcache' AND isfinite(value)
+        GROUP BY ALL"""
     scored, earlier = held_out(queries.predict_peak_memory(spark, data_dir), statement, data_dir)
 
     def pinball(guess):
@@ -154,25 +176,38 @@ def test_memory_recommendations_cover_most_jobs_and_beat_one_size_for_all(spark,
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_a_risk_depends_neither_on_the_job_s_future_nor_on_other_scored_jobs(spark, small_dir, tmp_path):
+def test_a_risk_depends_neither_on_the_job_s_future_nor_on_other_scored_jobs(
+    spark, small_dir, tmp_path
+):
     data, model = Telemetry(spark, small_dir), predictions.FAILURE_MODEL
-    scored = predictions.backtest(model, predictions.failure_cases(data.samples, data.jobs), SPLIT, str(tmp_path))
+    scored = predictions.backtest(
+        model, predictions.failure_cases(data.samples, data.jobs), SPLIT, str(tmp_path)
+    )
     some = scored.where("hash(jid) % 2 = 0")
 
     running = some.select(schema.JOBS.names).drop("end_time", "exitcode")
     so_far = data.samples.join(running, "jid").where("time <= start_time + INTERVAL 20 MINUTES")
     signs = predictions.with_early_signs(so_far.select(schema.SAMPLES.names), running)
     assert not running.isEmpty()
-    assert_same_table(model.predict(signs, str(tmp_path)).select("jid", "prediction"), some.select("jid", "prediction"))
+    assert_same_table(
+        model.predict(signs, str(tmp_path)).select("jid", "prediction"),
+        some.select("jid", "prediction"),
+    )
 
 
 @pytest.mark.parametrize("n_earlier", [0, 1])
 @pytest.mark.parametrize("model", [predictions.RUNTIME_MODEL, predictions.FAILURE_MODEL])
 def test_a_model_with_next_to_no_history_still_predicts(spark, tmp_path, model, n_earlier):
-    unknown = dict.fromkeys(("timelimit", "ncores", "nhosts", "ngpus", "username", "queue", "jobname"))
-    later = job("new", submit_time=SPLIT, start_time=SPLIT, end_time=datetime(2024, 1, 1), **unknown)
+    unknown = dict.fromkeys(
+        ("timelimit", "ncores", "nhosts", "ngpus", "username", "queue", "jobname")
+    )
+    later = job(
+        "new", submit_time=SPLIT, start_time=SPLIT, end_time=datetime(2024, 1, 1), **unknown
+    )
     cases = predictions.failure_cases(*sources(spark, [], [later] + [job()] * n_earlier))
-    (prediction,) = predictions.backtest(model, cases, SPLIT, str(tmp_path)).select("prediction").first()
+    (prediction,) = predictions.backtest(
+        model, cases, SPLIT, str(tmp_path)
+    ).select("prediction").first()
     assert 0 <= prediction <= 0.5
 
 
@@ -188,7 +223,9 @@ def test_phases_of_a_planted_run(spark):
     rows += [sample("cpuuser", 0, jid="asleep")]
     records = [job(start_time=at(1), end_time=at(215), host_list=["n1", "n2"]), job("asleep")]
     segments = phases.phase_segments(*sources(spark, rows * 2, records))
-    assert sorted(bag(segments, "jid", "segment", "phase", "phase_start", "phase_end", "cpu_mean")) == [
+    assert sorted(
+        bag(segments, "jid", "segment", "phase", "phase_start", "phase_end", "cpu_mean")
+    ) == [
         ("asleep", 1, "idle", at(0), at(10), 0),
         ("j", 1, "staging", at(1), at(20), 20),
         ("j", 2, "computing", at(20), at(100), 90),
@@ -203,21 +240,27 @@ def test_segments_of_awkward_jobs_never_overlap(spark, awkward_dir):
     segments = queries.job_phase_segments(spark, awkward_dir).withColumn(
         "before", F.expr("lag(phase_end) OVER (PARTITION BY jid ORDER BY segment)")
     )
-    assert set(bag(segments, "phase_start < phase_end AND (before <= phase_start) IS NOT FALSE")) == {(True,)}
+    assert set(
+        bag(segments, "phase_start < phase_end AND (before <= phase_start) IS NOT FALSE")
+    ) == {(True,)}
 
 
 def test_interference_recovers_planted_effects_despite_slow_programs(spark):
     dice, rows = random.Random(2), []
     for victim, (level, crowding) in enumerate([(90, 0.2), (30, 0.8)]):
         for slot in range(victim * 200, victim * 200 + 200):
-            crowd, traffic, time = sum(dice.random() < crowding for _ in range(3)), dice.choice([0, 9, 500]), at(10 * slot)
+            crowd, traffic, time = sum(
+                dice.random() < crowding for _ in range(3)
+            ), dice.choice([0, 9, 500]), at(10 * slot)
             use = level * math.exp(-0.1 * crowd - 0.02 * math.log1p(traffic))
             rows.append(sample("cpuuser", use, jid=f"victim{victim}", time=time))
             rows.append(sample("nfs", 1000 * dice.random(), jid=f"victim{victim}", time=time))
             rows.append(sample("nfs", traffic, jid="elsewhere", host="n2", time=time))
             rows += [sample("cpuuser", 0, jid=f"guest{n}", time=time) for n in range(crowd)]
     records = [job(f"victim{n}", queue=None) for n in range(2)]
-    quiet, crowded = interference.neighbour_interference(*sources(spark, rows, records)).orderBy("jid").collect()
+    quiet, crowded = interference.neighbour_interference(
+        *sources(spark, rows, records)
+    ).orderBy("jid").collect()
     assert (quiet.node_slope, quiet.nfs_slope) == pytest.approx((-0.1, -0.02), rel=0.02)
     assert (quiet.node_slowdown, crowded.node_slowdown) == pytest.approx((0.06, 0.21), abs=0.02)
     assert 0 < quiet.lost_core_hours < crowded.lost_core_hours < 8
@@ -225,4 +268,6 @@ def test_interference_recovers_planted_effects_despite_slow_programs(spark):
 
 def test_interference_is_finite_for_awkward_jobs(spark, awkward_dir):
     found = queries.neighbour_interference(spark, awkward_dir).toPandas()
-    assert len(found) and found.jid.is_unique and np.isfinite(found.drop(columns=["jid", "queue"])).all(axis=None)
+    assert len(found) and found.jid.is_unique and np.isfinite(
+        found.drop(columns=["jid", "queue"])
+    ).all(axis=None)

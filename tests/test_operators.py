@@ -20,7 +20,11 @@ pytestmark = pytest.mark.usefixtures("as_if_large")
 
 def test_percentiles_of_a_group_that_spans_many_bands(spark):
     dice = random.Random(1)
-    groups = {"hot": [dice.choice([5.0, dice.gauss(0, 1)]) for _ in range(3000)], None: [2.0, 1.0], "one": [7.0]}
+    groups = {
+        "hot": [dice.choice([5.0, dice.gauss(0, 1)]) for _ in range(3000)],
+        None: [2.0, 1.0],
+        "one": [7.0],
+    }
     rows = [{"g": name, "v": value} for name, values in groups.items() for value in [*values, None]]
     percents = {"p1": 1, "p50": 50, "p95": 95, "p100": 100}
     found = scans.exact_percentiles(table(spark, rows, "g string, v double"), ["g"], "v", percents)
@@ -37,20 +41,32 @@ def test_stretches_are_stitched_across_slices(spark):
         for _ in range(dice.choice([1, 2, 5, 40])):
             minute += dice.choice([1, 7, 7, 60, 200])
             rows.append({"g": "x", "time": at(minute), "v": label})
-    found = series.stretches(table(spark, rows, "g string, time timestamp_ntz, v string"), ["g"], "v", "n_readings > 2")
+    found = series.stretches(
+        table(spark, rows, "g string, time timestamp_ntz, v string"), ["g"], "v", "n_readings > 2"
+    )
     runs = [list(run) for _, run in groupby(rows, key=lambda row: row["v"])]
-    assert set(bag(found)) == {("x", r[0]["v"], r[0]["time"], r[-1]["time"], len(r)) for r in runs if len(r) > 2}
+    assert set(bag(found)) == {
+        ("x", r[0]["v"], r[0]["time"], r[-1]["time"], len(r)) for r in runs if len(r) > 2
+    }
 
 
 def test_trailing_moments_keep_their_digits_beside_huge_values(spark):
     dice = random.Random(3)
-    values = {at(5 * n): 1e15 if n == 30 else 1e6 + dice.random() for n in range(150) if dice.random() < 0.8 or n == 30}
+    values = {
+        at(5 * n): 1e15 if n == 30 else 1e6 + dice.random()
+        for n in range(150)
+        if dice.random() < 0.8 or n == 30
+    }
     rows = [{"g": "x", "time": time, "value": value} for time, value in values.items()]
-    found = series.with_trailing_moments(table(spark, rows, "g string, time timestamp_ntz, value double"), ["g"], 7200)
+    found = series.with_trailing_moments(
+        table(spark, rows, "g string, time timestamp_ntz, value double"), ["g"], 7200
+    )
     for row in found.collect():
         baseline = [v for t, v in values.items() if row.time - timedelta(hours=2) <= t < row.time]
         assert row.n_baseline == len(baseline)
-        assert row.baseline_sd == (pytest.approx(statistics.stdev(baseline), rel=1e-7) if len(baseline) > 1 else None)
+        assert row.baseline_sd == (
+            pytest.approx(statistics.stdev(baseline), rel=1e-7) if len(baseline) > 1 else None
+        )
 
 
 def test_overlaps_of_periods_from_a_microsecond_to_millennia(spark):
@@ -61,7 +77,7 @@ def test_overlaps_of_periods_from_a_microsecond_to_millennia(spark):
     periods.append((150, datetime(1900, 1, 1), datetime(9999, 1, 1)))
     rows = [{"g": "x", "id": n, "start_time": start, "end_time": end} for n, start, end in periods]
     columns = "g string, id int, start_time timestamp_ntz, end_time timestamp_ntz"
-    found = intervals.overlapping_pairs(table(spark, rows, columns), ["g"], "id")
+    found = intervals.overlapping_pairs(table(spark, rows, columns), "g", "id")
     assert bag(found, "least(earlier.id, later.id)", "greatest(earlier.id, later.id)") == {
         (a[0], b[0]): 1 for a, b in combinations(periods, 2) if a[1] < b[2] and b[1] < a[2]
     }
@@ -69,10 +85,17 @@ def test_overlaps_of_periods_from_a_microsecond_to_millennia(spark):
 
 def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     chain = [(n, n + 1) for n in range(300)]
-    others = [(1000, n) for n in range(1001, 1100)] + [(2000, 2001), (2001, 2002), (2002, 2000), (3000, 3000)]
+    others = [(1000, n) for n in range(1001, 1100)] + [
+        (2000, 2001),
+        (2001, 2002),
+        (2002, 2000),
+        (3000, 3000),
+    ]
     edges = table(spark, [{"a": a, "b": b} for a, b in chain + others], "a int, b int")
     members = graphs.connected_components(edges).orderBy("component", "node").collect()
-    found = [[row.node for row in rows] for _, rows in groupby(members, key=lambda row: row.component)]
+    found = [
+        [row.node for row in rows] for _, rows in groupby(members, key=lambda row: row.component)
+    ]
     assert found == [list(range(301)), list(range(1000, 1100)), [2000, 2001, 2002]]
 
 
@@ -90,18 +113,28 @@ def test_ancestors_of_a_deep_tree(spark):
 
 
 @pytest.mark.parametrize("n_points", [0, 1, 4, 3000])
-def test_nearest_neighbours_are_exact_when_a_third_of_the_points_coincide(spark, monkeypatch, n_points):
+def test_nearest_neighbours_are_exact_when_a_third_of_the_points_coincide(
+    spark, monkeypatch, n_points
+):
     monkeypatch.setattr(neighbours, "_POINTS_PER_BLOCK", 16)
     points = np.random.default_rng(5).lognormal(size=(n_points, 3)).round(1)
     points[: n_points // 3] = 1
     rows = [{"id": str(n), "x": x, "y": y, "z": z} for n, (x, y, z) in enumerate(points)]
-    found = neighbours.nearest_neighbours(table(spark, rows, "id string, x double, y double, z double"), "xyz", 5)
+    found = neighbours.nearest_neighbours(
+        table(spark, rows, "id string, x double, y double, z double"), "xyz", 5
+    )
 
     distances = np.linalg.norm(points[:, None] - points, axis=2)
-    result = sorted((int(row.id), row.place, int(row.neighbour), row.distance) for row in found.collect())
+    result = sorted(
+        (int(row.id), row.place, int(row.neighbour), row.distance) for row in found.collect()
+    )
     assert len({(n, other) for n, _, other, _ in result if n != other}) == len(result)
-    assert [distance for *_, distance in result] == pytest.approx(np.sort(distances)[:, 1:6].ravel())
-    assert [distance for *_, distance in result] == pytest.approx([distances[n, m] for n, _, m, _ in result])
+    assert [distance for *_, distance in result] == pytest.approx(
+        np.sort(distances)[:, 1:6].ravel()
+    )
+    assert [distance for *_, distance in result] == pytest.approx(
+        [distances[n, m] for n, _, m, _ in result]
+    )
 
 
 def test_only_keys_that_would_swamp_a_task_are_hot(spark):

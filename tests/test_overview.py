@@ -26,9 +26,13 @@ def test_quantiles_lie_near_their_true_places(spark, data_dir):
         WHERE time IS NOT NULL AND event IS NOT NULL AND isfinite(value) GROUP BY ALL""",
         data_dir,
     )
-    exact = {tuple(key.as_py() for key in row.values()): v.as_py() for row, v in zip(*groups.columns)}
+    exact = {
+        tuple(key.as_py() for key in row.values()): v.as_py() for row, v in zip(*groups.columns)
+    }
     estimates = queries.approx_metric_quantiles(spark, data_dir).collect()
-    assert {row[:3]: row.n_samples for row in estimates} == {key: len(v) for key, v in exact.items()}
+    assert {row[:3]: row.n_samples for row in estimates} == {
+        key: len(v) for key, v in exact.items()
+    }
     for row in estimates:
         values, slack = exact[row[:3]], 0.002 * row.n_samples + 1
         for share, estimate in ((0.5, row.p50), (0.9, row.p90), (0.99, row.p99)):
@@ -38,7 +42,8 @@ def test_quantiles_lie_near_their_true_places(spark, data_dir):
 
 def test_active_counts_lie_near_the_true_counts(spark, data_dir):
     exact = run_sql(
-        """SELECT day, count(*) FILTER (today) AS n_rows, count(DISTINCT jid) FILTER (today) AS jobs_day,
+        """SELECT day, count(*) FILTER (today) AS n_rows,
+          count(DISTINCT jid) FILTER (today) AS jobs_day,
           count(DISTINCT (time, jid, host)) FILTER (today AND jid || host IS NOT NULL) AS ticks_day,
           count(DISTINCT jid) AS jobs_30d, count(DISTINCT host) AS hosts_30d
         FROM (
@@ -56,11 +61,16 @@ def test_active_counts_lie_near_the_true_counts(spark, data_dir):
 
 def test_a_tenth_of_each_queue_is_drawn_with_all_its_samples(spark, data_dir):
     statement = """SELECT jid, queue, count(*) OVER (PARTITION BY queue) AS queue_jobs,
-        (SELECT count(*) FROM (SELECT DISTINCT * FROM host_data) s WHERE s.jid = jobs.jid) AS n FROM jobs"""
-    eligible = {tuple(row.values()) for row in run_sql(with_shared_terms(statement), data_dir).to_pylist()}
+        (SELECT count(*) FROM (SELECT DISTINCT * FROM host_data) s WHERE s.jid = jobs.jid) AS n
+        FROM jobs"""
+    eligible = {
+        tuple(row.values()) for row in run_sql(with_shared_terms(statement), data_dir).to_pylist()
+    }
     drawn = bag(queries.sample_jobs_by_queue(spark, data_dir))
     assert set(drawn) <= eligible and set(drawn.values()) == {1}
-    assert Counter(row[1] for row in drawn) == {queue: math.ceil(n / 10) for _, queue, n, _ in eligible}
+    assert Counter(row[1] for row in drawn) == {
+        queue: math.ceil(n / 10) for _, queue, n, _ in eligible
+    }
 
 
 def test_the_draw_depends_on_the_seed_but_not_on_row_order(spark, awkward_dir):

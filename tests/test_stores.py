@@ -16,7 +16,7 @@ from tickloom.plans import sample_store
 from tickloom.plans.job_store import JobStore
 from tickloom.quality import validation
 from tickloom.sources import scratch
-from tickloom.sources.ledger import Ledger, days_of
+from tickloom.sources.ledger import Ledger, hours_of
 from tickloom.sources.metric_sets import read_metric_sets, write_metric_sets
 
 OCTOBER = datetime(2022, 10, 5)
@@ -27,8 +27,16 @@ def change(change_id, minute, op, **fields):
 
 
 def test_late_samples_are_appended_once_and_other_months_stay_untouched(spark, tmp_path):
-    stored = [sample("nfs", math.nan), sample("nfs", 1, time=OCTOBER), sample(None, None, time=None)]
-    late = [row | {"arrived_at": at(n)} for n, row in enumerate([*stored, sample("nfs", 2), sample("nfs", 2)])]
+    tmp_path /= "samples"
+    stored = [
+        sample("nfs", math.nan),
+        sample("nfs", 1, time=OCTOBER),
+        sample(None, None, time=None),
+    ]
+    late = [
+        row | {"arrived_at": at(n)}
+        for n, row in enumerate([*stored, sample("nfs", 2), sample("nfs", 2)])
+    ]
     sample_store.create_sample_store(table(spark, stored * 2, schema.SAMPLES), str(tmp_path))
     at_first = data_files(tmp_path)
 
@@ -42,18 +50,31 @@ def test_late_samples_are_appended_once_and_other_months_stay_untouched(spark, t
 
 def test_changes_may_come_twice_and_out_of_order(spark, tmp_path):
     store = JobStore(spark, str(tmp_path))
-    store.create(table(spark, [job("a"), job("a", ncores=1), job("b"), job("c"), job(None)], schema.JOBS))
+    store.create(
+        table(spark, [job("a"), job("a", ncores=1), job("b"), job("c"), job(None)], schema.JOBS)
+    )
     newer = [change(3, 9, "upsert", jid="a", submit_time=OCTOBER), change(4, 9, "delete", jid="b")]
-    older = [change(1, 9, "delete", jid="a"), change(8, 2, "upsert", jid="b"), change(2, 1, "upsert", jid="d")]
+    older = [
+        change(1, 9, "delete", jid="a"),
+        change(8, 2, "upsert", jid="b"),
+        change(2, 1, "upsert", jid="d"),
+    ]
     for changes in (newer, older, newer + older):
         store.apply(table(spark, changes, schema.JOB_CHANGES))
-    assert bag(store.read(), "jid", "change_id") == dict.fromkeys([("a", 3), ("c", None), ("d", 2), (None, None)], 1)
+    assert bag(store.read(), "jid", "change_id") == dict.fromkeys(
+        [("a", 3), ("c", None), ("d", 2), (None, None)], 1
+    )
 
 
 @pytest.fixture
 def ledger(spark, tmp_path):
     ledger = Ledger(spark, str(tmp_path), schema.SAMPLES, "time", key=["event"])
-    rows = [sample("a", 1), sample("a", 1), sample("b", 2, time=OCTOBER), sample(None, 3, time=None)]
+    rows = [
+        sample("a", 1),
+        sample("a", 1),
+        sample("b", 2, time=OCTOBER),
+        sample(None, 3, time=None),
+    ]
     ledger.commit(0, table(spark, rows, schema.SAMPLES))
     return ledger
 
@@ -68,7 +89,9 @@ def test_a_batch_retires_earlier_rows_but_not_its_own(spark, ledger):
 
 def test_an_unfinished_batch_is_invisible_and_a_finished_one_is_final(spark, ledger, tmp_path):
     def write(value):
-        ledger.commit(1, table(spark, [sample("c", value, time=datetime(2020, value, 1))], schema.SAMPLES))
+        ledger.commit(
+            1, table(spark, [sample("c", value, time=datetime(2020, value, 1))], schema.SAMPLES)
+        )
 
     write(7)
     (tmp_path / "batch=1/_SUCCESS").unlink()
@@ -78,9 +101,14 @@ def test_an_unfinished_batch_is_invisible_and_a_finished_one_is_final(spark, led
     assert bag(ledger.read().where("event = 'c'"), "value") == {(8,): 1}
 
 
+def test_no_batch_may_be_skipped(ledger):
+    with pytest.raises(ValueError, match="before batch 1"):
+        ledger.commit(2, ledger.read())
+
+
 def test_a_lookup_opens_only_the_months_it_needs(spark, ledger):
-    next_day = days_of(table(spark, [sample("x", 0, time=at(24 * 60))], schema.SAMPLES), "time")
-    assert ledger.read(days=next_day).isEmpty()
+    next_hour = hours_of(table(spark, [sample("x", 0, time=at(60))], schema.SAMPLES), "time")
+    assert ledger.read(hours=next_hour).isEmpty()
     october = ledger.read(months=[Month(2022, 10)])
     assert bag(october, "value") == {(2,): 1}
     assert all("month=10" in path for path in october.inputFiles())
@@ -96,13 +124,18 @@ def test_each_metric_is_readable_alone_whatever_its_name_and_a_rerun_replaces_al
     split([*events, None])
     assert len({path.name.lower() for path in tmp_path.glob("metric=*")}) == len(events)
     for value, event in enumerate(events):
-        assert bag(read_metric_sets(spark, str(tmp_path), event), "event", "value") == {(event, value): 1}
+        assert bag(
+            read_metric_sets(spark, str(tmp_path), event), "event", "value"
+        ) == {(event, value): 1}
     alone = spark.read.parquet(str(next(tmp_path.glob("metric=Block*"))))
     assert tuple(alone.columns) == schema.ENRICHED_COLUMNS
 
 
 def test_validation_stores_passing_and_failing_samples_apart(spark, tmp_path):
-    samples, jobs = sources(spark, [*tick() * 2, sample("cpuuser", 101, host="n9", time=at(61))], [job()])
+    tmp_path /= "checked"
+    samples, jobs = sources(
+        spark, [*tick() * 2, sample("cpuuser", 101, host="n9", time=at(61))], [job()]
+    )
     failing = validation.quarantine(validation.check_samples(samples, jobs), str(tmp_path))
     assert bag(failing, "problems") == {("bad_value,off_host,outside_run",): 1}
     assert bag(spark.read.parquet(f"{tmp_path}/verdict=passed"), "time") == {(NOON,): 6}
@@ -111,7 +144,10 @@ def test_validation_stores_passing_and_failing_samples_apart(spark, tmp_path):
 
 
 def test_scratch_space_is_the_folder_that_the_cluster_names(spark):
-    assert all(scratch.shared_folder(spark) in path for path in scratch.materialize(spark.range(3), "x").inputFiles())
+    assert all(
+        scratch.shared_folder(spark) in path
+        for path in scratch.materialize(spark.range(3), "x").inputFiles()
+    )
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():

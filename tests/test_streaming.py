@@ -40,7 +40,11 @@ def test_a_wide_row_appears_when_complete_and_is_replaced_when_the_gpu_reports(s
 
 
 def test_a_late_report_joins_two_sessions(spark, tmp_path):
-    batches = [cpu(1, 0, 10) + cpu(1, 60, jid="k"), cpu(1, 10, jid="l") + cpu(1, 0), cpu(1, 35, jid=None)]
+    batches = [
+        cpu(1, 0, 10) + cpu(1, 60, jid="k"),
+        cpu(1, 10, jid="l") + cpu(1, 0),
+        cpu(1, 35, jid=None),
+    ]
     assert list(after_each(LiveHostSessions(spark, str(tmp_path)), batches, "* EXCEPT (host)")) == [
         [(at(0), at(10), 2, 1), (at(60), at(60), 1, 1)],
         [(at(0), at(10), 2, 2), (at(60), at(60), 1, 1)],
@@ -49,8 +53,16 @@ def test_a_late_report_joins_two_sessions(spark, tmp_path):
 
 
 def test_late_readings_raise_join_split_and_cancel_alerts(spark, tmp_path):
-    batches = [cpu(1, 0, 20, *range(70, 400, 10)), cpu(1, 45), cpu(90, 200), cpu(90, 390.5), cpu(90, 20, 230)]
-    assert list(after_each(LiveIdleAlerts(spark, str(tmp_path)), batches, "* EXCEPT (jid, host)")) == [
+    batches = [
+        cpu(1, 0, 20, *range(70, 400, 10)),
+        cpu(1, 45),
+        cpu(90, 200),
+        cpu(90, 390.5),
+        cpu(90, 20, 230),
+    ]
+    assert list(
+        after_each(LiveIdleAlerts(spark, str(tmp_path)), batches, "* EXCEPT (jid, host)")
+    ) == [
         [(at(70), at(390), 33)],
         [(at(0), at(390), 36)],
         [(at(0), at(190), 16), (at(210), at(390), 19)],
@@ -77,10 +89,14 @@ def test_a_table_is_played_back_in_several_batches(spark, small_dir, tmp_path):
         (LiveJobHistory, "stream_job_history"),
     ],
 )
-def test_a_stop_in_the_middle_of_a_batch_loses_and_repeats_nothing(spark, tmp_path, monkeypatch, kind, query):
+def test_a_stop_in_the_middle_of_a_batch_loses_and_repeats_nothing(
+    spark, tmp_path, monkeypatch, kind, query
+):
     samples = [row for minute in (0, 20, 40, 90, 110, 130) for row in tick(time=at(minute))]
     jobs = [job(), job(ncores=1), job(), job(submit_time=datetime(2020, 1, 1))]
-    changes = [job() | {"change_id": n, "changed_at": at(n * 77 % 5), "op": "upsert"} for n in range(9)]
+    changes = [
+        job() | {"change_id": n, "changed_at": at(n * 77 % 5), "op": "upsert"} for n in range(9)
+    ]
     contents = {
         "host_data": (samples[:-1] + samples, schema.SAMPLES),
         "host_data_late": ([], schema.LATE_SAMPLES),
@@ -91,11 +107,21 @@ def test_a_stop_in_the_middle_of_a_batch_loses_and_repeats_nothing(spark, tmp_pa
         write_table(tmp_path, name, rows, columns)
         (tmp_path / name).mkdir()
         for half in range(2):
-            write_table(tmp_path / name, f"half{half}", rows[: len(rows) // 3] if half == 0 else rows, columns)
+            write_table(
+                tmp_path / name,
+                f"half{half}",
+                rows[: len(rows) // 3] if half == 0 else rows,
+                columns,
+            )
 
     def run():
-        feed = {name: watch(spark, f"{tmp_path}/{name}", columns, 1) for name, (_, columns) in contents.items()}
-        make = partial(kind, jobs=table(spark, jobs, schema.JOBS)) if kind is LiveWideTable else kind
+        feed = {
+            name: watch(spark, f"{tmp_path}/{name}", columns, 1)
+            for name, (_, columns) in contents.items()
+        }
+        make = partial(
+            kind, jobs=table(spark, jobs, schema.JOBS)
+        ) if kind is LiveWideTable else kind
         stream = feed["job_data_changes" if kind is LiveJobHistory else "host_data"]
         if kind is LiveEnrichedSamples:
             stream = kind.interleave(stream, feed["job_data"])
@@ -108,7 +134,9 @@ def test_a_stop_in_the_middle_of_a_batch_loses_and_repeats_nothing(spark, tmp_pa
         if batch == 1:
             raise InterruptedError("stopped on purpose")
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped on purpose"):
+    with monkeypatch.context() as patch, pytest.raises(
+        StreamingQueryException, match="stopped on purpose"
+    ):
         patch.setattr(Ledger, "commit", commit_and_stop)
         run()
     expected = run_sql(definition("streaming", query), tmp_path)

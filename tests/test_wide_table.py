@@ -8,8 +8,7 @@ from collections import Counter
 from datetime import datetime, timedelta
 
 import pytest
-from hypothesis import given
-from hypothesis import settings as examples
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from tests.compare import assert_same_table, bag
@@ -42,7 +41,11 @@ CASES = {
     "unlisted_host": (tick(host="n9"), [job()], 1),
     "after_the_end": (tick(time=at(9999)), [job()], 1),
     "no_record": (tick(), [], 0),
-    "a_microsecond_late": ([*tick("nfs"), sample("nfs", 6, time=NOON + timedelta(0, 0, 1))], [job()], 0),
+    "a_microsecond_late": (
+        [*tick("nfs"), sample("nfs", 6, time=NOON + timedelta(0, 0, 1))],
+        [job()],
+        0,
+    ),
     "null_host": (tick(host=None), [job()], 0),
     "null_time": (tick(time=None), [job()], 0),
     "no_gpu": (tick("gpu_usage"), [job()], 1),
@@ -53,8 +56,16 @@ CASES = {
     "two_records_no_gpu": (tick("gpu_usage"), [job(), job(exitcode="FAILED")], 32),
     "three_records": (tick(), [job(ncores=n) for n in (1, 2, 3)], 729),
     "two_units": ([*tick(), sample("nfs", 6, unit="v")], [job()], 2),
-    "other_events": ([*tick(), *(sample(event, 9) for event in ("ib-rx", "Block", None))], [job()], 1),
-    "two_kinds_of_nan": ([*tick("nfs"), sample("nfs", math.nan), sample("nfs", OTHER_NAN)], [job()], 1),
+    "other_events": (
+        [*tick(), *(sample(event, 9) for event in ("ib-rx", "Block", None))],
+        [job()],
+        1,
+    ),
+    "two_kinds_of_nan": (
+        [*tick("nfs"), sample("nfs", math.nan), sample("nfs", OTHER_NAN)],
+        [job()],
+        1,
+    ),
     "two_kinds_of_zero": ([*tick("nfs"), sample("nfs", 0.0), sample("nfs", -0.0)], [job()], 1),
 }
 
@@ -77,7 +88,9 @@ def test_rows_per_case(september_counts, name):
 
 
 def test_all_months_keep_the_years_apart(all_cases, september_counts):
-    assert bag(restructure(*all_cases), "jid_block") == september_counts + Counter([("other_year",)])
+    assert bag(
+        restructure(*all_cases), "jid_block"
+    ) == september_counts + Counter([("other_year",)])
 
 
 def test_columns_and_values(spark):
@@ -92,7 +105,9 @@ def test_columns_and_values(spark):
 
 def test_further_columns_take_part_in_telling_repeats_apart(spark):
     samples, jobs = sources(spark, tick("gpu_usage"), [job()])
-    from_two_collectors = samples.selectExpr("*", "explode(IF(event = 'nfs', array(1, 2), array(1))) AS queue")
+    from_two_collectors = samples.selectExpr(
+        "*", "explode(IF(event = 'nfs', array(1, 2), array(1))) AS queue"
+    )
     assert bag(restructure(from_two_collectors, jobs), "queue_block") == {("gpu",): 2}
     assert restructure(samples, jobs.selectExpr("*", "explode(array(1, 2)) AS load")).count() == 32
 
@@ -101,7 +116,9 @@ def test_a_claim_across_months_ends_when_the_id_is_reused(spark):
     months = [datetime(2022, month, 15) for month in (8, 9, 10, 11, 12)]
     records = [job(), job(submit_time=datetime(2022, 11, 30), host_list=["n1", "n2"])]
     samples, jobs = sources(spark, [row for time in months for row in tick(time=time)], records)
-    assert bag(restructure(samples, jobs, claims_until_resubmission), "month(time_block)") == {(9,): 1, (10,): 1}
+    assert bag(
+        restructure(samples, jobs, claims_until_resubmission), "month(time_block)"
+    ) == {(9,): 1, (10,): 1}
 
 
 def test_a_missing_column_is_named(spark):
@@ -149,17 +166,24 @@ _SAMPLES = st.builds(
     host=st.sampled_from(["n1", "n1", "n2", None]),
     unit=st.sampled_from(["u", None]),
 )
-_JOBS = st.builds(job, ncores=st.sampled_from([1, 2, None]), host_list=st.sampled_from([["n1"], [None], []]))
+_JOBS = st.builds(
+    job, ncores=st.sampled_from([1, 2, None]), host_list=st.sampled_from([["n1"], [None], []])
+)
 
 
-@examples(max_examples=8, deadline=None, derandomize=True, database=None)
+@settings(max_examples=8, deadline=None, derandomize=True, database=None)
+@example([sample("c", 1.0, host=None), sample("c", 1.0)], [job()], [False, False, True])
 @given(
     st.lists(_SAMPLES, min_size=6, max_size=14),
     st.lists(_JOBS, min_size=1, max_size=3),
     st.lists(st.booleans(), min_size=3, max_size=3).filter(any),
 )
 def test_one_shuffle_gives_what_one_join_per_metric_gives(spark, sample_rows, job_rows, required):
-    metrics = [Metric.whole("a", required[0]), Metric.value_as("b", "b", required[1]), Metric.whole("c", required[2])]
+    metrics = [
+        Metric.whole("a", required[0]),
+        Metric.value_as("b", "b", required[1]),
+        Metric.whole("c", required[2]),
+    ]
     samples, jobs = sources(spark, sample_rows, job_rows)
     enriched = enrich_samples(samples, jobs)
     joined = lists_as_text(align.join_metrics(enriched, metrics)).toArrow()

@@ -48,7 +48,8 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def _sources(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, args.samples, schema.SAMPLES), read_table(spark, args.jobs, schema.JOBS)
+    samples = read_table(spark, args.samples, schema.SAMPLES)
+    return samples, read_table(spark, args.jobs, schema.JOBS)
 
 
 def _export_month(spark: SparkSession, args: Namespace) -> None:
@@ -66,8 +67,8 @@ def _export_all(spark: SparkSession, args: Namespace) -> None:
 
 def _resume(spark: SparkSession, args: Namespace) -> None:
     """Export all months in steps, carrying on where a stopped run left off."""
-    sources = _sources(spark, args)
-    for month, status in export.resume_export(*sources, args.output, args.before, args.step).items():
+    outcomes = export.resume_export(*_sources(spark, args), args.output, args.before, args.step)
+    for month, status in outcomes.items():
         print(month, status)
 
 
@@ -95,7 +96,9 @@ def _extract(spark: SparkSession, args: Namespace) -> None:
 def _merge_late(spark: SparkSession, args: Namespace) -> None:
     """Merge late deliveries into the stored sample table."""
     if args.start_from:
-        sample_store.create_sample_store(read_table(spark, args.start_from, schema.SAMPLES), args.table)
+        sample_store.create_sample_store(
+            read_table(spark, args.start_from, schema.SAMPLES), args.table
+        )
     sample_store.merge_late_samples(read_table(spark, args.late, schema.LATE_SAMPLES), args.table)
 
 
@@ -159,14 +162,19 @@ def _parser() -> ArgumentParser:
     options.add_argument("--user", help=f"the password is read from ${PASSWORD_VARIABLE}")
     options.add_argument("--parts", type=int, default=16, help="time ranges to read per table")
 
-    for name, run, feed in (("merge-late", _merge_late, "late"), ("apply-changes", _apply_changes, "changes")):
+    for name, run, feed in (
+        ("merge-late", _merge_late, "late"),
+        ("apply-changes", _apply_changes, "changes"),
+    ):
         options = command(name, run, feed, "table")
         options.add_argument("--start-from", help="first create the table from this source")
 
     options = command("follow", _follow, "input", "table")
     options.add_argument("kind", choices=_LIVE_TABLES)
     options.add_argument("--jobs", help="job records, for the enriched and the wide table")
-    options.add_argument("--every", help='run on, as in "10 minutes"; by default stop once caught up')
+    options.add_argument(
+        "--every", help='run on, as in "10 minutes"; by default stop once caught up'
+    )
     options.add_argument("--files-per-batch", type=int)
 
     options = command("query", _query, "data")

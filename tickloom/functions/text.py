@@ -59,8 +59,9 @@ def list_literal(column: str) -> str:
 
 
 def _parse_list(text: str) -> str:
-    element = rf"""CASE
-        WHEN startswith(item, '"') THEN regexp_replace({_inside_quotes("item")}, r'\\([\s\S])', '$1')
+    unescaped = rf"regexp_replace({_inside_quotes('item')}, r'\\([\s\S])', '$1')"
+    element = f"""CASE
+        WHEN startswith(item, '"') THEN {unescaped}
         WHEN NOT {_spelt_as("item", "(?i:null)")} THEN item
     END"""
     elements = f"transform(regexp_extract_all({text}, r'{_ELEMENT}', 0), item -> {element})"
@@ -74,20 +75,24 @@ def to_text(column: str, kind: T.DataType) -> str:
     if isinstance(kind, T.TimestampNTZType):
         return f"CAST({column} AS STRING)"
     if isinstance(kind, T.TimestampType):
-        return f"CAST({column} AS STRING) || regexp_replace(date_format({column}, 'xxx'), ':00$', '')"
+        offset = f"regexp_replace(date_format({column}, 'xxx'), ':00$', '')"
+        return f"CAST({column} AS STRING) || {offset}"
     return column
 
 
+def _cast(text: str, kind: T.DataType) -> str:
+    source = _parse_list(text) if isinstance(kind, T.ArrayType) else text
+    return f"try_cast({source} AS {kind.simpleString()})"
+
+
 def from_text(text: str, kind: T.DataType) -> str:
-    """Read a value strictly; text that doesn't spell a value of the type gives null."""
-    if isinstance(kind, T.ArrayType):
-        return f"try_cast({_parse_list(text)} AS {kind.simpleString()})"
-    value = f"try_cast({text} AS {kind.simpleString()})"
+    """Read a value strictly; anything but the dialect's own spelling of the type gives null."""
     spelling = _SPELLINGS.get(type(kind))
+    value = _cast(text, kind)
     return f"IF({_spelt_as(text, spelling)}, {value}, NULL)" if spelling else value
 
 
 def from_text_or_fail(text: str, kind: T.DataType) -> str:
-    """Like ``from_text``, but unreadable text stops the job rather than turning into null."""
+    """Read a value from a trusted source. Unreadable text stops the job; it never becomes null."""
     failure = f"raise_error('not a valid {kind.simpleString()}: ' || {text})"
-    return f"IF({text} IS NULL, NULL, coalesce({from_text(text, kind)}, {failure}))"
+    return f"IF({text} IS NULL, NULL, coalesce({_cast(text, kind)}, {failure}))"

@@ -21,7 +21,7 @@ _MOST_STEPS = 500
 
 
 def _through_names(cells: DataFrame, amounts: DataFrame, penalty: float) -> DataFrame:
-    """Fit the name effects to an ``amount`` per cell, and total them over each host's observations."""
+    """Fit the name effects to an ``amount`` per cell, and total them per host."""
     names = aggregate(amounts, ["jobname"], f"sum(amount) / (sum(n) + {penalty}D) AS name_effect")
     return aggregate(cells.join(names, "jobname"), ["host"], "sum(n * name_effect) AS explained")
 
@@ -31,7 +31,9 @@ def _solve(cells: DataFrame, state: DataFrame, penalty: float, tolerance: float)
     step = last_energy = None
     for _ in range(_MOST_STEPS):
         pushed = cells.join(state, "host").selectExpr("jobname", "n", f"n * {scaled} AS amount")
-        state = materialize(state.join(_through_names(cells, pushed, penalty), "host"), "host-effects")
+        state = materialize(
+            state.join(_through_names(cells, pushed, penalty), "host"), "host-effects"
+        )
         energy, curvature, worst = state.selectExpr(
             f"sum(residual * {scaled})",
             f"sum((residual - explained) * {scaled})",
@@ -60,7 +62,7 @@ def _solve(cells: DataFrame, state: DataFrame, penalty: float, tolerance: float)
 def host_cpu_effects(
     samples: DataFrame, jobs: DataFrame, penalty: float = 5, tolerance: float = 1e-7
 ) -> DataFrame:
-    """Each host's mean CPU use over its jobs, as measured and with the programs' effects taken out."""
+    """Each host's mean CPU use over its jobs, as measured and without the programs' effects."""
     loads = aggregate(readings(samples, ["cpuuser"]), ["jid", "host"], "avg(value) AS load")
     observations = loads.join(undisputed_jobs(jobs).where("jobname IS NOT NULL"), "jid")
     cells = materialize(

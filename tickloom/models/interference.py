@@ -54,13 +54,13 @@ def _exposures(samples: DataFrame) -> DataFrame:
 
 
 def neighbour_interference(samples: DataFrame, jobs: DataFrame) -> DataFrame:
-    """Each job's exposure to other jobs, and the share of its CPU use that this is estimated to cost.
+    """Each job's exposure to other jobs, and the share of its CPU use that this seems to cost.
 
     The logarithm of CPU use is regressed, per queue, on the number of other jobs on the host and on
-    ln(1 + the other jobs' NFS rate). Only changes within one job on one host count, so programs that
-    are slow by nature and tend to share nodes don't pass for victims. ``node_slowdown`` and
-    ``nfs_slowdown`` apply the queue's two slopes to the job's mean exposure. They are estimates from
-    observation and come out negative where busier surroundings go with faster work.
+    ln(1 + the other jobs' NFS rate). Only changes within one job on one host count, so programs
+    that are slow by nature and tend to share nodes don't pass for victims. ``node_slowdown`` and
+    ``nfs_slowdown`` apply the queue's two slopes to the job's mean exposure. They are estimates
+    from observation and come out negative where busier surroundings go with faster work.
     """
     per_host = aggregate(
         _exposures(samples),
@@ -81,15 +81,15 @@ def neighbour_interference(samples: DataFrame, jobs: DataFrame) -> DataFrame:
     ).join(undisputed_jobs(jobs).where(HAS_RUN), "jid")
     per_job = materialize(per_job.selectExpr("*", "to_json(struct(queue)) AS pool"), "exposures")
 
-    crowd_spread, traffic_spread = f"(crowd_crowd + {_RIDGE})", f"(traffic_traffic + {_RIDGE})"
-    determinant = f"({crowd_spread} * {traffic_spread} - pow(crowd_traffic, 2))"
+    crowds, traffics = f"(crowd_crowd + {_RIDGE})", f"(traffic_traffic + {_RIDGE})"
+    determinant = f"({crowds} * {traffics} - pow(crowd_traffic, 2))"
     slopes = aggregate(per_job, ["pool"], *pooled).selectExpr(
         "pool",
-        f"(crowd_pace * {traffic_spread} - traffic_pace * crowd_traffic) / {determinant} AS node_slope",
-        f"(traffic_pace * {crowd_spread} - crowd_pace * crowd_traffic) / {determinant} AS nfs_slope",
+        f"(crowd_pace * {traffics} - traffic_pace * crowd_traffic) / {determinant} AS node_slope",
+        f"(traffic_pace * {crowds} - crowd_pace * crowd_traffic) / {determinant} AS nfs_slope",
     )
     core_hours = f"greatest(ncores, 0) * {hours_between('start_time', 'end_time')}"
-    return join_lookups(per_job, Lookup(slopes), traffic=per_job, key="pool", spread_by=["jid"]).selectExpr(
+    return join_lookups(per_job, Lookup(slopes), key="pool", spread_by=["jid"]).selectExpr(
         "jid",
         "queue",
         "n_host_slots",

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 
 from tickloom.models.parameters import load_parameters, number, save_parameters, weighted_sum
 from tickloom.operators.grouping import aggregate
+from tickloom.operators.scans import exact_percentiles
 from tickloom.operators.skew import Lookup, join_lookups
 from tickloom.sources.scratch import materialize
 
@@ -29,31 +30,37 @@ class LinearModel:
     ``numbers`` are expressions; a null counts as 0. ``categories`` are groups of columns whose
     values form a category. ``smoothing`` is how many rows the overall mean is worth to each.
     A ``logistic`` model predicts the chance that the target is 1. Otherwise the prediction is the
-    given ``quantile`` of the target: the fitted line, shifted by that quantile of its errors.
+    given ``percentile`` of the target: the fitted line, shifted by that percentile of its errors.
     """
 
     numbers: Sequence[str]
     categories: Sequence[Sequence[str]]
     smoothing: float
     logistic: bool = False
-    quantile: float = 0.5
+    percentile: int = 50
 
     def _memberships(self, rows: DataFrame, *columns: str) -> DataFrame:
         names = (f"'{n}' || to_json(struct({', '.join(c)}))" for n, c in enumerate(self.categories))
-        return rows.selectExpr(*columns, f"posexplode(array({', '.join(names)})) AS (kind, category)")
+        return rows.selectExpr(
+            *columns, f"posexplode(array({', '.join(names)})) AS (kind, category)"
+        )
 
-    def _with_features(self, rows: DataFrame, folder: str, mean: float, in_training: bool) -> DataFrame:
+    def _with_features(
+        self, rows: DataFrame, folder: str, mean: float, in_training: bool
+    ) -> DataFrame:
         """Add the array ``features``. A training row is left out of the means that describe it."""
         totals = rows.sparkSession.read.parquet(f"{folder}/categories")
         memberships = self._memberships(rows, "jid", *(["target"] if in_training else []))
         known = join_lookups(
-            memberships, Lookup(totals, how="left"), traffic=memberships, key="category", spread_by=["jid"]
+            memberships, Lookup(totals, how="left"), key="category", spread_by=["jid"]
         )
         total, n = ("total - target", "(n - 1)") if in_training else ("total", "n")
         lift = f"({total} - {n} * {number(mean)}) / ({n} + {number(self.smoothing)})"
         lifts = [f"_lift{kind}" for kind in range(len(self.categories))]
         encoded = aggregate(
-            known, ["jid"], *(f"max(IF(kind = {n}, {lift}, NULL)) AS {name}" for n, name in enumerate(lifts))
+            known,
+            ["jid"],
+            *(f"max(IF(kind = {n}, {lift}, NULL)) AS {name}" for n, name in enumerate(lifts)),
         )
         features = ", ".join(f"nvl(double({term}), 0)" for term in (*self.numbers, *lifts))
         return rows.join(encoded, "jid").selectExpr(*rows.columns, f"array({features}) AS features")
@@ -65,23 +72,28 @@ class LinearModel:
     def _fit_line(self, examples: DataFrame, n_rows: int) -> dict:
         vectors = examples.withColumn("features", array_to_vector("features"))
         if self.logistic:
-            learner = LogisticRegression(labelCol="target", regParam=10 / n_rows, maxIter=30, tol=1e-4)
+            learner = LogisticRegression(
+                labelCol="target", regParam=10 / n_rows, maxIter=30, tol=1e-4
+            )
         else:
             learner = LinearRegression(labelCol="target", regParam=1e-3, solver="normal")
         fitted = learner.fit(vectors)
         line = {"intercept": fitted.intercept, "weights": fitted.coefficients.toArray().tolist()}
         if not self.logistic:
-            errors = f"approx_percentile(target - {self._line(line)}, {self.quantile})"
-            line["intercept"] += examples.selectExpr(errors).first()[0]
+            errors = examples.selectExpr(f"target - {self._line(line)} AS error")
+            shift = exact_percentiles(errors, [], "error", {"shift": self.percentile})
+            line["intercept"] += shift.first().shift
         return line
 
     def fit(self, training: DataFrame, folder: str) -> None:
-        """Fit the model and save it. Without two different targets it predicts a constant."""
-        training = materialize(training, "training")
+        """Fit the model and save it to a new folder. Targets that never vary give a constant."""
         totals = aggregate(
-            self._memberships(training, "target"), ["category"], "sum(target) AS total", "count(*) AS n"
+            self._memberships(training, "target"),
+            ["category"],
+            "sum(target) AS total",
+            "count(*) AS n",
         )
-        totals.write.parquet(f"{folder}/categories", mode="overwrite")
+        totals.write.parquet(f"{folder}/categories")
 
         n_rows, mean, low, high = training.selectExpr(
             "count(*)", *(f"nvl({statistic}(target), 0)" for statistic in ("avg", "min", "max"))
@@ -89,18 +101,20 @@ class LinearModel:
         model = {"mean": mean, "low": low, "high": high, "weights": [], "intercept": mean}
         if low < high:
             examples = self._with_features(training, folder, mean, in_training=True)
-            model |= self._fit_line(materialize(examples.select("target", "features"), "examples"), n_rows)
+            model |= self._fit_line(
+                materialize(examples.select("target", "features"), "examples"), n_rows
+            )
         elif self.logistic:
             model["intercept"] = math.log((mean * n_rows + 1) / ((1 - mean) * n_rows + 1))
         save_parameters(training.sparkSession, folder, model)
 
     def predict(self, rows: DataFrame, folder: str) -> DataFrame:
-        """Add ``prediction`` from a saved model. It stays within the range of the training targets."""
+        """Add ``prediction`` from a saved model. It stays within the range of the targets."""
         model = load_parameters(rows.sparkSession, folder)
         line = self._line(model)
         if self.logistic:
             prediction = f"1 / (1 + exp(-{line}))"
         else:
             prediction = f"least(greatest({line}, {number(model['low'])}), {number(model['high'])})"
-        featured = self._with_features(materialize(rows, "cases"), folder, model["mean"], in_training=False)
+        featured = self._with_features(rows, folder, model["mean"], in_training=False)
         return featured.selectExpr(*rows.columns, f"{prediction} AS prediction")

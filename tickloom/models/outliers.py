@@ -9,7 +9,13 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from tickloom.functions.expressions import not_null
-from tickloom.models.parameters import load_parameters, moment, number, save_parameters, weighted_sum
+from tickloom.models.parameters import (
+    load_parameters,
+    moment,
+    number,
+    save_parameters,
+    weighted_sum,
+)
 from tickloom.models.profiles import PROFILE_EVENTS
 from tickloom.operators.readings import tick_readings
 from tickloom.schema import TICK, Metric
@@ -28,7 +34,7 @@ def _points(samples: DataFrame) -> DataFrame:
 
 
 def fit_usual_behaviour(samples: DataFrame, before: datetime, folder: str) -> None:
-    """Save the mean and sample covariance of ln(1 + reading) over the complete ticks before a time."""
+    """Save the mean and sample covariance of ln(1 + reading) over the earlier complete ticks."""
     size = len(PROFILE_EVENTS)
     n_points, *moments = (
         _points(samples.where(f"time < {moment(before)}"))
@@ -62,6 +68,10 @@ def score_outliers(samples: DataFrame, folder: str, threshold: float = OUTLIER_S
     whitening = _whitening(np.array(model["covariance"]))
     score = "double(NULL)"
     if whitening is not None:
-        centred = [f"{event} - {number(mean)}" for event, mean in zip(PROFILE_EVENTS, model["mean"])]
+        centred = [
+            f"{event} - {number(mean)}" for event, mean in zip(PROFILE_EVENTS, model["mean"])
+        ]
         score = " + ".join(f"pow({weighted_sum(row, centred)}, 2)" for row in whitening)
-    return _points(samples).selectExpr(*TICK, f"{score} AS score", f"score > {threshold}D AS is_outlier")
+    return _points(samples).selectExpr(
+        *TICK, f"{score} AS score", f"score > {threshold}D AS is_outlier"
+    )

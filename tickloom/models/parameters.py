@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 def save_parameters(spark: SparkSession, folder: str, parameters: Mapping[str, Any]) -> None:
     """Write a model's parameters to its folder."""
     document = spark.range(1, numPartitions=1).select(F.lit(json.dumps(parameters)))
-    document.write.mode("overwrite").text(f"{folder}/parameters")
+    document.write.text(f"{folder}/parameters")
 
 
 def load_parameters(spark: SparkSession, folder: str) -> dict[str, Any]:
@@ -34,4 +34,5 @@ def moment(time: datetime) -> str:
 
 def weighted_sum(weights: Iterable[float], terms: Iterable[str]) -> str:
     """The expression that applies a row of parameters."""
-    return "(" + " + ".join(f"{number(weight)} * ({term})" for weight, term in zip(weights, terms)) + ")"
+    products = (f"{number(weight)} * ({term})" for weight, term in zip(weights, terms))
+    return f"({' + '.join(products)})"

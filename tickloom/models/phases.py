@@ -22,7 +22,7 @@ MAX_GAP_SECONDS = 1800
 
 
 def _job_slots(samples: DataFrame, jobs: DataFrame) -> DataFrame:
-    """Mean use per host for each ten minutes of each started job. The run's length bounds the rows."""
+    """Mean use per host for each ten minutes of each run, so its length bounds a job's rows."""
     slots = aggregate(
         tick_readings(samples.where("value >= 0")),
         ["jid", f"{slot_start('time', TEN_MINUTES)} AS time"],
@@ -55,8 +55,13 @@ def phase_segments(samples: DataFrame, jobs: DataFrame) -> DataFrame:
     job = over(["jid"])
     judged = (
         _job_slots(samples, jobs)
-        .selectExpr("*", *(f"median(IF({active}, {use}, NULL)) {job} AS typical_{use}" for use in ("cpu", "io")))
-        .selectExpr("*", f"min(IF({active} AND NOT ({dip} OR {burst}), time, NULL)) {job} AS under_way")
+        .selectExpr(
+            "*",
+            *(f"median(IF({active}, {use}, NULL)) {job} AS typical_{use}" for use in ("cpu", "io")),
+        )
+        .selectExpr(
+            "*", f"min(IF({active} AND NOT ({dip} OR {burst}), time, NULL)) {job} AS under_way"
+        )
     )
     phase = f"""CASE
         WHEN time < under_way THEN 'staging'
@@ -65,7 +70,9 @@ def phase_segments(samples: DataFrame, jobs: DataFrame) -> DataFrame:
         ELSE 'computing'
     END"""
     label = f"struct({phase} AS phase, start_time, end_time)"
-    segments = stretches(judged, ["jid"], label, max_gap_seconds=MAX_GAP_SECONDS, sums=["cpu", "io"])
+    segments = stretches(
+        judged, ["jid"], label, max_gap_seconds=MAX_GAP_SECONDS, sums=["cpu", "io"]
+    )
     return segments.selectExpr(
         "jid",
         f"row_number() {over(['jid'], 'first_time')} AS segment",

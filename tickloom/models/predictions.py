@@ -18,6 +18,7 @@ from tickloom.operators.grouping import aggregate
 from tickloom.operators.jobs import HAS_RUN, SINGLE_NODE, undisputed_jobs
 from tickloom.operators.skew import Lookup, join_lookups
 from tickloom.schema import FAILURE_CODES
+from tickloom.sources.scratch import materialize
 
 EARLY_PERIOD = interval(20 * 60)
 
@@ -31,7 +32,7 @@ _REQUEST = (
 _HABITS = (["jobname"], ["username"], ["queue"], ["username", "jobname"])
 
 RUNTIME_MODEL = LinearModel(_REQUEST, [*_HABITS, ["jobname", "timelimit"]], smoothing=2)
-MEMORY_MODEL = LinearModel(_REQUEST, [*_HABITS, ["jobname", "queue"]], smoothing=0.5, quantile=0.9)
+MEMORY_MODEL = LinearModel(_REQUEST, [*_HABITS, ["jobname", "queue"]], smoothing=0.5, percentile=90)
 FAILURE_MODEL = LinearModel(
     numbers=(
         "ln(ncores)",
@@ -74,7 +75,10 @@ def with_early_signs(samples: DataFrame, started: DataFrame) -> DataFrame:
     """Add to jobs with a unique ``jid`` what their samples of the first twenty minutes show."""
     early = join_lookups(
         samples.where(f"value >= 0 AND {finite('value')}").drop("unit"),
-        Lookup(started.select("jid", "start_time"), f"time BETWEEN start_time AND start_time + {EARLY_PERIOD}"),
+        Lookup(
+            started.select("jid", "start_time"),
+            f"time BETWEEN start_time AND start_time + {EARLY_PERIOD}",
+        ),
         traffic=samples,
     )
     memory = "FILTER (WHERE event = 'memused_minus_diskcache')"
@@ -91,15 +95,19 @@ def with_early_signs(samples: DataFrame, started: DataFrame) -> DataFrame:
 
 
 def failure_cases(samples: DataFrame, jobs: DataFrame) -> DataFrame:
-    """Ended jobs that outlasted the early period, with their early signs and whether they ``failed``."""
+    """Ended jobs that outlasted the early period, with their early signs and ``failed``."""
     lasting = undisputed_jobs(jobs).where(
-        f"exitcode IS NOT NULL AND submit_time <= start_time AND end_time - start_time > {EARLY_PERIOD}"
+        "exitcode IS NOT NULL AND submit_time <= start_time"
+        f" AND end_time - start_time > {EARLY_PERIOD}"
     )
     failed = one_of("exitcode", FAILURE_CODES)
-    return with_early_signs(samples, lasting).selectExpr("*", f"{failed} AS failed", f"double({failed}) AS target")
+    return with_early_signs(samples, lasting).selectExpr(
+        "*", f"{failed} AS failed", f"double({failed}) AS target"
+    )
 
 
 def backtest(model: LinearModel, cases: DataFrame, split: datetime, folder: str) -> DataFrame:
-    """Fit on the jobs that ended before ``split``, save the model, and score those submitted since."""
+    """Fit and save a model of the jobs that ended before ``split``; score those submitted since."""
+    cases = materialize(cases, "cases")
     model.fit(cases.where(f"end_time < {moment(split)}"), folder)
     return model.predict(cases.where(f"submit_time >= {moment(split)}"), folder)

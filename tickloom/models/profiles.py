@@ -20,10 +20,11 @@ def job_profiles(samples: DataFrame) -> DataFrame:
 
     A job that lacks one of the four has no profile.
     """
-    usable = samples.where(
-        f"jid IS NOT NULL AND {one_of('event', PROFILE_EVENTS)} AND value >= 0 AND {finite('value')}"
+    relevant = samples.where(f"jid IS NOT NULL AND {one_of('event', PROFILE_EVENTS)}")
+    usable = relevant.where(f"value >= 0 AND {finite('value')}")
+    means = (
+        f"log1p(avg(IF(event = '{event}', value, NULL))) AS log_{event}" for event in PROFILE_EVENTS
     )
-    means = (f"log1p(avg(IF(event = '{event}', value, NULL))) AS log_{event}" for event in PROFILE_EVENTS)
     return aggregate(usable.distinct(), ["jid"], *means).where(not_null(*PROFILE))
 
 
@@ -34,11 +35,11 @@ def similar_jobs(profiles: DataFrame, k: int = 5) -> DataFrame:
 
 
 def fit_workload_types(profiles: DataFrame, folder: str, n_types: int = 6, seed: int = 1) -> None:
-    """Learn centres by k-means and save them. There are fewer if there are fewer distinct profiles."""
+    """Learn centres by k-means and save them. Too few distinct profiles are their own centres."""
     centres = [list(row) for row in profiles.selectExpr(*PROFILE).distinct().take(n_types + 1)]
     if len(centres) > n_types:
         vectors = VectorAssembler(inputCols=list(PROFILE), outputCol="features").transform(profiles)
-        model = KMeans(k=n_types, seed=seed, maxIter=50, tol=1e-3).fit(vectors)
+        model = KMeans(k=n_types, seed=seed, initSteps=4, maxIter=50, tol=1e-3).fit(vectors)
         centres = [centre.tolist() for centre in model.clusterCenters()]
     save_parameters(profiles.sparkSession, folder, {"centres": sorted(centres)})
 
@@ -50,4 +51,6 @@ def assign_workload_types(profiles: DataFrame, folder: str) -> DataFrame:
         for centre in load_parameters(profiles.sparkSession, folder)["centres"]
     ]
     listed = f"CAST(array({', '.join(distances)}) AS ARRAY<DOUBLE>)"
-    return profiles.selectExpr("*", f"int(array_position({listed}, array_min({listed})) - 1) AS cluster_id")
+    return profiles.selectExpr(
+        "*", f"int(array_position({listed}, array_min({listed})) - 1) AS cluster_id"
+    )

@@ -34,30 +34,44 @@ def host_cpu_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     return host_effects.host_cpu_effects(data.samples, data.jobs)
 
 
-def predict_job_failure(spark: SparkSession, data_dir: str, split: datetime = DEFAULT_SPLIT) -> DataFrame:
+def predict_job_failure(
+    spark: SparkSession, data_dir: str, split: datetime = DEFAULT_SPLIT
+) -> DataFrame:
     """The risk of failure, judged twenty minutes into each later job, beside the outcome."""
     data = Telemetry(spark, data_dir)
     cases = predictions.failure_cases(data.samples, data.jobs)
-    scored = predictions.backtest(predictions.FAILURE_MODEL, cases, split, new_folder(spark, "failure"))
+    scored = predictions.backtest(
+        predictions.FAILURE_MODEL, cases, split, new_folder(spark, "failure")
+    )
     return scored.selectExpr("jid", "failed", "prediction AS risk")
 
 
-def predict_job_runtime(spark: SparkSession, data_dir: str, split: datetime = DEFAULT_SPLIT) -> DataFrame:
+def predict_job_runtime(
+    spark: SparkSession, data_dir: str, split: datetime = DEFAULT_SPLIT
+) -> DataFrame:
     """The run time predicted at submission for each later job, beside the actual one."""
     cases = predictions.runtime_cases(Telemetry(spark, data_dir).jobs)
-    scored = predictions.backtest(predictions.RUNTIME_MODEL, cases, split, new_folder(spark, "runtime"))
+    scored = predictions.backtest(
+        predictions.RUNTIME_MODEL, cases, split, new_folder(spark, "runtime")
+    )
     return scored.selectExpr("jid", "actual_seconds", "exp(prediction) AS predicted_seconds")
 
 
-def predict_peak_memory(spark: SparkSession, data_dir: str, split: datetime = DEFAULT_SPLIT) -> DataFrame:
+def predict_peak_memory(
+    spark: SparkSession, data_dir: str, split: datetime = DEFAULT_SPLIT
+) -> DataFrame:
     """A memory size that nine in ten later single-node jobs stay within, beside their peaks."""
     data = Telemetry(spark, data_dir)
     cases = predictions.memory_cases(data.samples, data.jobs)
-    scored = predictions.backtest(predictions.MEMORY_MODEL, cases, split, new_folder(spark, "memory"))
+    scored = predictions.backtest(
+        predictions.MEMORY_MODEL, cases, split, new_folder(spark, "memory")
+    )
     return scored.selectExpr("jid", "peak_gb", "exp(prediction) AS recommended_gb")
 
 
-def score_sample_outliers(spark: SparkSession, data_dir: str, split: datetime = DEFAULT_SPLIT) -> DataFrame:
+def score_sample_outliers(
+    spark: SparkSession, data_dir: str, split: datetime = DEFAULT_SPLIT
+) -> DataFrame:
     """How unusual each later tick is, given the joint behaviour of the metrics before."""
     samples, folder = Telemetry(spark, data_dir).samples, new_folder(spark, "usual-behaviour")
     outliers.fit_usual_behaviour(samples, split, folder)

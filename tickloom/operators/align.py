@@ -60,7 +60,7 @@ def join_metrics(enriched: DataFrame, metrics: Sequence[Metric] = EXPORT_METRICS
     joined = reduce(
         lambda wide, metric: attach_metric(wide, enriched, metric),
         others,
-        select_metric(enriched, anchor),
+        select_metric(enriched, anchor).where(not_null(*TICK)),
     )
     names = (quoted(name) for metric in metrics for name in metric.columns.values())
     return joined.selectExpr(*TICK, *names)
@@ -76,7 +76,9 @@ def _gather(
     _check(metrics)
     events = [metric.event for metric in metrics]
     floats = {name for name, kind in rows.dtypes if drop_repeats and kind in ("float", "double")}
-    contents = (canonical_float(quoted(name)) if name in floats else quoted(name) for name in fields)
+    contents = (
+        canonical_float(quoted(name)) if name in floats else quoted(name) for name in fields
+    )
     entries = rows.where(f"{not_null(*TICK)} AND {one_of('event', events)}").selectExpr(
         *TICK, "event", f"struct({', '.join([position_in('event', events), *contents])}) AS _entry"
     )
@@ -110,7 +112,9 @@ def _combine(
     picks, columns = [], []
     for place, metric in enumerate(metrics):
         names = ", ".join(_of_metric(place, field) for field in ("_picked", *fields))
-        picks.append(f"{'inline' if metric.required else 'inline_outer'}(_choices{place}) AS ({names})")
+        picks.append(
+            f"{'inline' if metric.required else 'inline_outer'}(_choices{place}) AS ({names})"
+        )
         shared = {**{name: name for name in TICK}, "event": literal(metric.event)}
         for field, name in metric.columns.items():
             source = _of_metric(place, field)
@@ -160,5 +164,7 @@ def widen(
     spread_by = ("time", "host", "sort_array(_entries)")
     claimed_ticks = join_lookups(ticks, *lookups, traffic=samples, spread_by=spread_by)
     # A sample column that is named like a job field only tells repeats apart.
-    own_fields = [f"sample {name}" if name in (*JOB_FIELDS, *CLAIM_PERIOD) else name for name in fields]
+    own_fields = [
+        f"sample {name}" if name in (*JOB_FIELDS, *CLAIM_PERIOD) else name for name in fields
+    ]
     return _combine(claimed_ticks, metrics, own_fields, choices)

@@ -10,9 +10,7 @@ from tickloom.functions.text import plain_list
 
 def lists_as_text(table: DataFrame) -> DataFrame:
     """Turn every list column into unquoted text such as ``{n1,NULL}``."""
+    columns = {quoted(name): kind.startswith("array") for name, kind in table.dtypes}
     return table.selectExpr(
-        *(
-            f"{plain_list(quoted(name))} AS {quoted(name)}" if kind.startswith("array") else quoted(name)
-            for name, kind in table.dtypes
-        )
+        *(f"{plain_list(name)} AS {name}" if is_list else name for name, is_list in columns.items())
     )

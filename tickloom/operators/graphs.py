@@ -12,12 +12,13 @@ from itertools import count
 from pyspark.sql import DataFrame
 
 from tickloom.operators.grouping import aggregate
+from tickloom.operators.skew import Lookup, join_lookups
 from tickloom.sources.scratch import materialize
 
 
 def _renamed(table: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
-    names = leaders.selectExpr(f"node AS {column}", "component AS _leader")
-    joined = table.join(names, column, "left")
+    names = Lookup(leaders.selectExpr(f"node AS {column}", "component AS _leader"), how="left")
+    joined = join_lookups(table, names, key=column, spread_by=table.columns)
     return joined.selectExpr(f"* EXCEPT ({column}, _leader)", f"nvl(_leader, {column}) AS {column}")
 
 
@@ -69,7 +70,8 @@ def ancestor_totals(nodes: DataFrame) -> DataFrame:
         if underway.isEmpty():
             return everyone.drop("arrived")
         finished.append(paths.where("arrived"))
-        paths = underway.join(everyone.selectExpr("node AS root", "struct(*) AS up"), "root").selectExpr(
+        ahead = Lookup(everyone.selectExpr("node AS root", "struct(*) AS up"))
+        paths = join_lookups(underway, ahead, key="root", spread_by=["node"]).selectExpr(
             "node",
             "parent",
             "up.root",

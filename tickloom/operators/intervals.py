@@ -11,10 +11,14 @@ from tickloom.functions.clock import micros
 from tickloom.operators.grouping import aggregate
 from tickloom.operators.scans import running_totals
 from tickloom.operators.series import time_slice
+from tickloom.operators.skew import Lookup, join_lookups
 
 
 def overlapping(spans: DataFrame, ranges: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The spans ``[first_time, last_time]`` that touch one of their group's few ``[since, until]``."""
+    """The spans ``[first_time, last_time]`` that touch some ``[since, until]`` of their group.
+
+    Each span is compared with every range of its group, so there should be few of those.
+    """
     renamed = ranges.selectExpr(*(f"{name} AS _{name}" for name in by), "since", "until")
     tests = [*(f"{name} = _{name}" for name in by), "first_time <= until", "last_time >= since"]
     return spans.join(renamed, F.expr(" AND ".join(tests)), "left_semi")
@@ -28,11 +32,13 @@ def coverage_changes(periods: DataFrame, by: Sequence[str]) -> DataFrame:
     ends = periods.selectExpr(*by, "stack(2, start_time, 1, end_time, -1) AS (time, depth)")
     instants = aggregate(ends, [*by, "time"], "sum(depth) AS depth")
     swept = running_totals(instants, by, ["time"], {"depth": "sum"}, time_slice("time"))
-    return swept.selectExpr(*by, "time", "int(depth_so_far > 0) - int(depth_so_far > depth) AS step")
+    return swept.selectExpr(
+        *by, "time", "int(depth_so_far > 0) - int(depth_so_far > depth) AS step"
+    )
 
 
-def overlapping_pairs(periods: DataFrame, by: Sequence[str], identity: str) -> DataFrame:
-    """Each two rows of a group whose ``[start_time, end_time)`` overlap, as ``earlier``, ``later``.
+def overlapping_pairs(periods: DataFrame, group: str, identity: str) -> DataFrame:
+    """The rows of a group whose ``[start_time, end_time)`` overlap, as ``earlier`` and ``later``.
 
     Two periods overlap if the later one starts inside the earlier. Each period is filed on a time
     grid whose cells are about as long as itself, so it covers a handful of them, and each start
@@ -40,18 +46,22 @@ def overlapping_pairs(periods: DataFrame, by: Sequence[str], identity: str) -> D
     short one, and a busy group yields few candidates beyond the true pairs.
     """
     timed = periods.selectExpr(
-        *by, "struct(*) AS _row", f"{micros('start_time')} AS _from", f"{micros('end_time')} AS _to"
-    ).selectExpr("*", "2 * int(log2(_to - _from) / 2) AS _grid")
+        group,
+        "struct(*) AS _row",
+        f"{micros('start_time')} AS _from",
+        f"{micros('end_time')} AS _to",
+    )
+    graded = timed.selectExpr("*", "2 * int(log2(_to - _from) / 2) AS _grid")
     covered = "sequence(shiftright(_from, _grid), shiftright(_to - 1, _grid))"
-    filed = timed.selectExpr(*by, "_grid", f"explode({covered}) AS _cell", "_row AS earlier")
-    starts = (
-        timed.drop("_grid")
-        .join(timed.selectExpr(*by, "_grid").distinct(), list(by))
-        .selectExpr(*by, "_grid", "shiftright(_from, _grid) AS _cell", "_row AS later")
+    filed = graded.selectExpr(group, "_grid", f"explode({covered}) AS _cell", "_row AS earlier")
+
+    grids = Lookup(graded.selectExpr(group, "_grid").distinct())
+    starts = join_lookups(timed, grids, key=group, spread_by=[f"_row.{identity}"]).selectExpr(
+        group, "_grid", "shiftright(_from, _grid) AS _cell", "_row AS later"
     )
     in_order = f"(earlier.start_time, earlier.{identity}) < (later.start_time, later.{identity})"
     return (
-        filed.join(starts, [*by, "_grid", "_cell"])
+        filed.join(starts, [group, "_grid", "_cell"])
         .where(f"{in_order} AND later.start_time < earlier.end_time")
-        .selectExpr(*by, "earlier", "later")
+        .selectExpr(group, "earlier", "later")
     )

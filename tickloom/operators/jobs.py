@@ -17,9 +17,11 @@ HAS_RUN = "submit_time <= start_time AND start_time < end_time"
 DURING_RUN = "start_time <= time AND time < end_time"
 LISTED_HOSTS = "array_distinct(array_compact(host_list))"
 
+_FOR_ONE_MONTH = "add_months(valid_from, 1) AS valid_until"
+
 
 def single_node_jobs(jobs: DataFrame) -> DataFrame:
-    """The distinct records that list exactly one host, even a null one. ``nhosts`` plays no part."""
+    """The distinct records that list exactly one host, even a null one; ``nhosts`` is ignored."""
     return jobs.where(SINGLE_NODE).distinct()
 
 
@@ -64,13 +66,15 @@ def claims_in_submit_month(jobs: DataFrame) -> DataFrame:
     A claim is a job record with the dates ``valid_from`` and ``valid_until`` between which it
     describes samples. Ending it with the month keeps a reused id apart from its earlier job.
     """
-    return _dated(single_node_jobs(jobs)).selectExpr("*", "add_months(valid_from, 1) AS valid_until")
+    return _dated(single_node_jobs(jobs)).selectExpr("*", _FOR_ONE_MONTH)
 
 
 def claims_until_resubmission(jobs: DataFrame) -> DataFrame:
     """Single-node records whose claim lasts until the next month in which the id is submitted."""
     months = _dated(jobs).selectExpr("jid", "valid_from").distinct()
-    periods = months.selectExpr("*", f"lead(valid_from) {over(['jid'], 'valid_from')} AS valid_until")
+    periods = months.selectExpr(
+        "*", f"lead(valid_from) {over(['jid'], 'valid_from')} AS valid_until"
+    )
     return _dated(single_node_jobs(jobs)).join(periods, ["jid", "valid_from"])
 
 
@@ -87,12 +91,8 @@ def settled_claims(jobs: DataFrame) -> DataFrame:
         ["jid", "valid_from"],
         f"min(struct({', '.join(precedence)})) AS kept",
     )
-    return kept.selectExpr(
-        "jid",
-        *(f"kept.{name}" for name in JOB_FIELDS),
-        "valid_from",
-        "add_months(valid_from, 1) AS valid_until",
-    )
+    fields = (f"kept.{name}" for name in JOB_FIELDS)
+    return kept.selectExpr("jid", *fields, "valid_from", _FOR_ONE_MONTH)
 
 
 def count_claims(claims: DataFrame) -> DataFrame:

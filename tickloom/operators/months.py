@@ -1,4 +1,8 @@
-"""Calendar months, the unit in which telemetry is processed and published."""
+"""Calendar months, the unit in which telemetry is processed and published.
+
+A table with ``year`` and ``month`` columns is taken to be partitioned by its time. Its months are
+then found without reading a column, and the folders of unwanted months are never opened.
+"""
 
 from __future__ import annotations
 
@@ -12,6 +16,10 @@ from tickloom.operators.grouping import aggregate
 from tickloom.sources.tables import MONTH_COLUMNS
 
 
+def _is_partitioned(table: DataFrame) -> bool:
+    return set(MONTH_COLUMNS) <= set(table.columns)
+
+
 def _unbroken_ranges(months: Iterable[Month]) -> list[tuple[Month, Month]]:
     ranges: list[tuple[Month, Month]] = []
     for month in sorted(months):
@@ -23,8 +31,7 @@ def _unbroken_ranges(months: Iterable[Month]) -> list[tuple[Month, Month]]:
 def in_months(table: DataFrame, time_column: str, months: Iterable[Month | None]) -> DataFrame:
     """Keep the rows whose time lies in one of the months; ``None`` stands for null times.
 
-    The test is a range on the bare column, so it reaches the scan. A table with ``year`` and
-    ``month`` columns is taken to be partitioned by that time, and other folders aren't opened.
+    The test is a range on the bare column, so it reaches the scan.
     """
     wanted = set(months)
     ranges = _unbroken_ranges(wanted - {None})
@@ -33,20 +40,25 @@ def in_months(table: DataFrame, time_column: str, months: Iterable[Month | None]
         tests = [f"{time} >= {low.first_day} AND {time} < {high.first_day}" for low, high in ranges]
         return " OR ".join([*tests, f"{time} IS NULL" if None in wanted else "false"])
 
-    if set(MONTH_COLUMNS) <= set(table.columns):
+    if _is_partitioned(table):
         table = table.where(within("make_date(year, month, 1)"))
     return table.where(within(time_column))
 
 
+def _month_of_each_row(table: DataFrame, time_column: str) -> DataFrame:
+    if _is_partitioned(table):
+        return table.selectExpr(*(f"int({name}) AS {name}" for name in MONTH_COLUMNS))
+    return table.selectExpr(*year_and_month(time_column))
+
+
 def distinct_months(table: DataFrame, time_column: str) -> DataFrame:
     """One row per ``year`` and ``month`` of the non-null times."""
-    dated = table.where(f"{time_column} IS NOT NULL")
-    return dated.selectExpr(*year_and_month(time_column)).distinct()
+    return _month_of_each_row(table, time_column).where("month IS NOT NULL").distinct()
 
 
 def months_of(table: DataFrame, time_column: str) -> set[Month | None]:
     """The months of a table as a work list, with ``None`` if it has null times."""
-    months = table.selectExpr(*year_and_month(time_column)).distinct().collect()
+    months = _month_of_each_row(table, time_column).distinct().collect()
     return {month and Month(year, month) for year, month in months}
 
 

@@ -56,7 +56,7 @@ class _Cuts:
         return node
 
     def nearby(self, points: np.ndarray, radius: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Row numbers and cells: the cells other than its own that lie within each point's radius."""
+        """Row numbers and cells: the foreign cells that lie within each point's radius."""
         rows, node = np.arange(len(points)), np.ones(len(points), dtype=int)
         for _ in range(self.depth):
             beyond = points[rows, self.axis[node]] - self.at[node]
@@ -106,9 +106,11 @@ def _fit_cells(points: DataFrame, columns: Sequence[str]) -> _Cuts:
 
 
 def nearest_neighbours(points: DataFrame, coordinates: Sequence[str], k: int) -> DataFrame:
-    """For each unique text ``id``, the k nearest others: ``place``, ``neighbour`` and ``distance``."""
+    """The k nearest others of each unique text ``id``: ``neighbour``, ``distance``, ``place``."""
     columns = [*coordinates, "tie"]
-    points = materialize(points.selectExpr("id", *coordinates, "double(xxhash64(id)) AS tie"), "points")
+    points = materialize(
+        points.selectExpr("id", *coordinates, "double(xxhash64(id)) AS tie"), "points"
+    )
     cuts = _fit_cells(points, columns)
     placed_schema = f"{points.schema.toDDL()}, cell bigint"
     found_schema = "neighbour array<string>, distance array<double>"

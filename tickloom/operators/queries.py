@@ -37,7 +37,9 @@ def scan_job_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return lists_as_text(Telemetry(spark, data_dir).jobs)
 
 
-def filter_samples_by_month(spark: SparkSession, data_dir: str, month: Month = DEFAULT_MONTH) -> DataFrame:
+def filter_samples_by_month(
+    spark: SparkSession, data_dir: str, month: Month = DEFAULT_MONTH
+) -> DataFrame:
     """The samples read in one month."""
     return months.in_months(Telemetry(spark, data_dir).samples, "time", [month])
 
@@ -69,7 +71,8 @@ def array_length(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sort_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """The months with samples, sorted by year and month."""
-    return months.distinct_months(Telemetry(spark, data_dir).samples, "time").orderBy(*MONTH_COLUMNS)
+    samples = Telemetry(spark, data_dir).samples
+    return months.distinct_months(samples, "time").orderBy(*MONTH_COLUMNS)
 
 
 def list_months(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,6 +41,8 @@ def unseen_rows(
     ``results`` are further aggregates over the copies of each such row.
     """
     known = stored.selectExpr(*columns, "true AS _stored")
-    both = delivered.selectExpr("*", "false AS _stored").unionByName(known, allowMissingColumns=True)
+    both = delivered.selectExpr("*", "false AS _stored").unionByName(
+        known, allowMissingColumns=True
+    )
     rows = aggregate(both, columns, "bool_or(_stored) AS _stored", *results)
     return rows.where("NOT _stored").drop("_stored")

@@ -83,7 +83,9 @@ def resample(
     )
 
 
-def multi_node_series(samples: DataFrame, jobs: DataFrame, slot_seconds: int = TEN_MINUTES) -> DataFrame:
+def multi_node_series(
+    samples: DataFrame, jobs: DataFrame, slot_seconds: int = TEN_MINUTES
+) -> DataFrame:
     """A job-wide series of the export metrics for jobs on several nodes, whose clocks differ.
 
     Each host's readings are averaged per slot. Over the hosts, percentages are then averaged,
@@ -95,7 +97,9 @@ def multi_node_series(samples: DataFrame, jobs: DataFrame, slot_seconds: int = T
         ["jid", f"{slot_number('time', slot_seconds)} AS slot", "host"],
         *(f"avg({column}) AS {column}" for column in VALUE_COLUMNS),
     )
-    combine = {m.value_column: "avg" if m.event in PERCENTAGE_EVENTS else "sum" for m in EXPORT_METRICS}
+    combine = {
+        m.value_column: "avg" if m.event in PERCENTAGE_EVENTS else "sum" for m in EXPORT_METRICS
+    }
     per_job = aggregate(
         per_host,
         ["jid", f"{slot_time('slot', slot_seconds)} AS slot_start"],

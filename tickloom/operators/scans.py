@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from tickloom.functions.expressions import BEFORE_HERE, over
+from tickloom.functions.expressions import BEFORE_HERE, over, quoted
 from tickloom.operators.grouping import aggregate
 from tickloom.sources.scratch import materialize
 
@@ -31,13 +31,18 @@ def running_totals(
 ) -> DataFrame:
     """Add ``<column>_so_far`` and ``<column>_in_all`` for each column of ``totals``.
 
-    ``totals`` maps columns to ``sum``, ``min`` or ``max``. Rows that tie in ``order`` step together.
-    ``band`` is an expression that never falls along the order, such as the hour of a time; without
-    one, bands are fitted to the data.
+    ``totals`` maps columns to ``sum``, ``min`` or ``max``. Rows that tie in ``order`` step
+    together. ``band`` is an expression that never falls along the order, such as the hour of a
+    time. Without one, bands are fitted to the data.
     """
-    banded = rows.selectExpr("*", f"{band} AS _band") if band else _even_bands(rows, [*group, *order])
+    if band is None:
+        banded = _even_bands(rows, [*group, *order])
+    else:
+        banded = rows.selectExpr("*", f"{band} AS _band")
     cell = [*group, "_band"]
-    subtotals = aggregate(banded, cell, *(f"{how}({name}) AS _{name}" for name, how in totals.items()))
+    subtotals = aggregate(
+        banded, cell, *(f"{how}({name}) AS _{name}" for name, how in totals.items())
+    )
 
     earlier_bands = over(group, "_band", BEFORE_HERE)
     within_band = over(cell, ", ".join(["_is_seed DESC", *order]))
@@ -49,8 +54,13 @@ def running_totals(
         scanned.append(f"max(_all_{name}) {within_band} AS {name}_in_all")
 
     seeds = subtotals.selectExpr(*cell, *carried, "true AS _is_seed")
-    seeded = banded.selectExpr("*", "false AS _is_seed").unionByName(seeds, allowMissingColumns=True)
-    return seeded.selectExpr(*rows.columns, "_is_seed", *scanned).where("NOT _is_seed").drop("_is_seed")
+    return (
+        banded.selectExpr("*", "false AS _is_seed")
+        .unionByName(seeds, allowMissingColumns=True)
+        .selectExpr(*map(quoted, rows.columns), "_is_seed", *scanned)
+        .where("NOT _is_seed")
+        .drop("_is_seed")
+    )
 
 
 def exact_percentiles(

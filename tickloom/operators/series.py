@@ -111,12 +111,16 @@ def stretches(
 
     # Pieces at the edges of slices share a lane. The others are final and stay in their slice.
     lane = [*by, "_lane"]
-    laned = pieces.where(f"_at_edge OR ({keep})").selectExpr("*", "IF(_at_edge, NULL, _slice) AS _lane")
+    laned = pieces.where(f"_at_edge OR ({keep})").selectExpr(
+        "*", "IF(_at_edge, NULL, _slice) AS _lane"
+    )
     whole = _fuse(laned, lane, f"_leads AND {follows(lane)}", *totals)
     return whole.where(keep).drop("_lane")
 
 
-def session_slots(spans: DataFrame, by: Sequence[str], gap_seconds: int, *results: str) -> DataFrame:
+def session_slots(
+    spans: DataFrame, by: Sequence[str], gap_seconds: int, *results: str
+) -> DataFrame:
     """Group spans (``first_time``, ``last_time``) into sessions that pause for at most the gap.
 
     Spans that begin in one slot as long as the gap always share a session, so they are aggregated

@@ -6,18 +6,22 @@ Samples are drawn here only to choose a route. Every route gives the same, whole
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Hashable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.expressions import literal, quoted
+from tickloom.functions.expressions import quoted
 from tickloom.operators.grouping import aggregate
+from tickloom.schema import COUNT, layout
 from tickloom.sources.scratch import materialize
+from tickloom.sources.tables import local_table
 
 _PROBE_BYTES = 16 << 20
 _LEAST_PROBE_SHARE = 0.001
+# Parts land on partitions at random, so it takes several small ones each to even the load out.
+_PARTS_PER_LOAD = 4
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -43,16 +47,17 @@ def _probe(table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, float]:
     return table.selectExpr(*keys).sample(share, seed=0), share
 
 
-def hot_keys(table: DataFrame, key: str) -> dict[str, int]:
-    """The text keys that would fill over half a shuffle partition, and the parts to cut each into.
+def hot_keys(table: DataFrame, key: str) -> dict[Hashable, int]:
+    """The keys that would fill over half a shuffle partition, and the parts to cut each into.
 
     Shares add up to one, so there are fewer such keys than twice the number of partitions.
     """
-    pieces = 2 * shuffle_partitions(table.sparkSession)
+    most = 2 * shuffle_partitions(table.sparkSession)
     probe, _ = _probe(table.where(f"{key} IS NOT NULL"), [key])
-    counts = dict(probe.rollup(key).count().orderBy(F.desc("count")).take(pieces + 1))
+    counts = dict(probe.rollup(key).count().orderBy(F.desc("count")).take(most + 1))
     total = counts.pop(None, 0)
-    return {name: math.ceil(4 * pieces * n / total) for name, n in counts.items() if n * pieces > total}
+    loads = {value: most * count / total for value, count in counts.items()}
+    return {value: math.ceil(_PARTS_PER_LOAD * load) for value, load in loads.items() if load > 1}
 
 
 def crowded_keys(table: DataFrame, keys: Sequence[str], most_rows: int) -> DataFrame | None:
@@ -64,8 +69,8 @@ def crowded_keys(table: DataFrame, keys: Sequence[str], most_rows: int) -> DataF
         return None
     probe, share = _probe(table, keys)
     counts = aggregate(probe, keys, "count(*) AS _rows")
-    crowded = materialize(counts.where(f"_rows > {most_rows * share}").drop("_rows"), "crowded-keys")
-    return None if crowded.isEmpty() else crowded
+    crowded = counts.where(f"_rows > {most_rows * share}").drop("_rows")
+    return None if crowded.isEmpty() else materialize(crowded, "crowded-keys")
 
 
 class Lookup(NamedTuple):
@@ -76,36 +81,43 @@ class Lookup(NamedTuple):
     how: str = "inner"
 
 
+def _parts_table(traffic: DataFrame, key: str) -> DataFrame:
+    hot = hot_keys(traffic, key)
+    columns = layout(**{key: traffic.schema[key].dataType}, _parts=COUNT)
+    return F.broadcast(local_table(traffic.sparkSession, hot.items(), columns))
+
+
 def join_lookups(
     rows: DataFrame,
     *lookups: Lookup,
-    traffic: DataFrame,
+    traffic: DataFrame | None = None,
     key: str = "jid",
     spread_by: Sequence[str] = ("time", "host"),
 ) -> DataFrame:
-    """Join many rows to tables with few rows per text ``key``, as samples to job records.
+    """Join many rows to tables with few rows per ``key``, as samples are joined to job records.
+
+    Lookups within the broadcast limit are broadcast. Otherwise the hot keys are salted: their rows
+    are dealt out by ``spread_by`` and their lookup rows are copied to every part. Null keys, which
+    match nothing, are dealt out freely. All lookups share the salt, and so one shuffle.
 
-    Lookups within the broadcast limit are broadcast. Otherwise the keys that dominate ``traffic``,
-    the stored table behind ``rows``, are salted: their rows are dealt out by ``spread_by`` and
-    their lookup rows are copied to every part. All lookups share the salt, and so one shuffle.
+    If ``rows`` is dear to compute, pass the stored table behind it as ``traffic``. The hot keys are
+    then looked for there.
     """
-    small = all(is_small(lookup.table) for lookup in lookups)
-    hot = {} if small else hot_keys(traffic, key)
     tables = [lookup.table for lookup in lookups]
-    same_key = f"{key} = _key"
-    if small:
+    if all(map(is_small, tables)):
         tables = [F.broadcast(table) for table in tables]
-    elif hot:
-        listed = ", ".join(f"({literal(name)}, {parts})" for name, parts in hot.items())
-        parts = F.broadcast(rows.sparkSession.sql(f"VALUES {listed} AS hot({key}, _parts)"))
+        same_key = f"{key} = _key"
+    else:
+        parts = _parts_table(rows if traffic is None else traffic, key)
 
         def salted(table: DataFrame, salt: str) -> DataFrame:
             return table.join(parts, key, "left").selectExpr(*map(quoted, table.columns), salt)
 
-        rows = salted(rows, f"pmod(xxhash64({', '.join(spread_by)}), nvl(_parts, 1)) AS _salt")
-        every_part = "explode(sequence(0L, nvl(_parts, 1) - 1L)) AS _part"
+        digest = f"xxhash64({', '.join(spread_by)})"
+        rows = salted(rows, f"IF({key} IS NULL, {digest}, pmod({digest}, nvl(_parts, 1))) AS _salt")
+        every_part = "explode(sequence(0L, nvl(_parts, 1) - 1)) AS _part"
         tables = [salted(table, every_part) for table in tables]
-        same_key += " AND _salt = _part"
+        same_key = f"{key} = _key AND _salt = _part"
 
     for table, (_, condition, how) in zip(tables, lookups):
         match = F.expr(f"{same_key} AND ({condition})")

@@ -6,7 +6,9 @@ WITH matches AS (
     AND m.time BETWEEN a.time - INTERVAL 60 SECOND AND a.time + INTERVAL 60 SECOND
   JOIN export_events e ON e.event = m.event
   WHERE a.event = 'block'
-  QUALIFY row_number() OVER (PARTITION BY a.time, a.jid, a.host, m.event ORDER BY distance, m.time) = 1
+  QUALIFY 1 = row_number() OVER (
+    PARTITION BY a.time, a.jid, a.host, m.event ORDER BY distance, m.time
+  )
 )
 SELECT time, jid, host,
   max(value) FILTER (event = 'block' AND isfinite(value)) AS value_block,

@@ -8,7 +8,7 @@ from tickloom import schema
 from tickloom.operators.grouping import aggregate
 from tickloom.operators.jobs import JOB_FIELDS
 from tickloom.sources.ledger import Ledger
-from tickloom.sources.scratch import cached
+from tickloom.sources.scratch import materialize
 
 _VERSION = "struct(changed_at, change_id)"
 
@@ -42,14 +42,20 @@ class JobStore:
         """Let each job's latest change replace or delete all its records, unless they are newer."""
         schema.require_types(changes, schema.JOB_CHANGES, "the change feed")
         latest = aggregate(
-            changes, ["jid"], f"max(struct(changed_at, change_id, op, {', '.join(JOB_FIELDS)})) AS last"
+            changes,
+            ["jid"],
+            f"max(struct(changed_at, change_id, op, {', '.join(JOB_FIELDS)})) AS last",
         ).selectExpr("jid", "last.*")
         stored = self._ledger.read()
-        applied = aggregate(stored.where("change_id IS NOT NULL"), ["jid"], f"max({_VERSION}) AS applied")
-        newer = latest.join(applied, "jid", "left").where(f"applied IS NULL OR {_VERSION} > applied")
-        with cached(newer):
-            batch = max(self._ledger.batches(), default=0) + 1
-            self._ledger.commit(batch, newer, retired=stored.join(newer, "jid", "left_semi"))
+        applied = aggregate(
+            stored.where("change_id IS NOT NULL"), ["jid"], f"max({_VERSION}) AS applied"
+        )
+        newer = latest.join(applied, "jid", "left").where(
+            f"applied IS NULL OR {_VERSION} > applied"
+        )
+        newer = materialize(newer, "job-changes")
+        replaced = stored.join(newer, "jid", "left_semi")
+        self._ledger.commit(self._ledger.next_batch(), newer, retired=replaced)
 
     def read(self) -> DataFrame:
         """The current records; ``change_id`` is null for those that no change has touched."""

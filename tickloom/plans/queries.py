@@ -10,7 +10,6 @@ from tickloom.functions.expressions import list_length
 from tickloom.operators.display import lists_as_text
 from tickloom.operators.enrich import enrich_samples
 from tickloom.operators.grouping import aggregate
-from tickloom.operators.jobs import claims_until_resubmission
 from tickloom.operators.months import distinct_months
 from tickloom.operators.queries import DEFAULT_MONTH
 from tickloom.operators.repeats import count_copies
@@ -21,7 +20,7 @@ from tickloom.sources import csv_files
 from tickloom.sources.dumps import parse_dump
 from tickloom.sources.metric_sets import read_metric_sets, write_metric_sets
 from tickloom.sources.scratch import materialize, new_folder
-from tickloom.sources.tables import MONTH_COLUMNS, Telemetry, store_by_month
+from tickloom.sources.tables import MONTH_COLUMNS, Telemetry, local_table, store_by_month
 
 GPU_VIEW = (
     Metric("cpuuser", {"username": "username", "value": "value_cpuuser"}),
@@ -31,25 +30,33 @@ GPU_VIEW = (
 )
 
 
-def restructure_month(spark: SparkSession, data_dir: str, month: Month = DEFAULT_MONTH) -> DataFrame:
-    """Export one month as CSV and return its 42-column wide table."""
+def _published(spark: SparkSession, folder: str) -> DataFrame:
+    return lists_as_text(export.read_export(spark, folder).drop(*MONTH_COLUMNS))
+
+
+def restructure_month(
+    spark: SparkSession, data_dir: str, month: Month = DEFAULT_MONTH
+) -> DataFrame:
+    """Export one month as CSV and return the 42-column wide table that the files hold."""
     data = Telemetry(spark, data_dir)
-    export.export_month(data.samples, data.jobs, month, new_folder(spark, "export"))
-    return lists_as_text(wide_table.restructure_month(data.samples, data.jobs, month))
+    written = export.export_month(data.samples, data.jobs, month, new_folder(spark, "export"))
+    if written is None:
+        return lists_as_text(local_table(spark, [], schema.WIDE))
+    return lists_as_text(csv_files.read_csv(spark, written, schema.WIDE))
 
 
 def restructure_all_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export every month as CSV and return the wide table of all of them."""
-    data = Telemetry(spark, data_dir)
-    export.export_all_months(data.samples, data.jobs, new_folder(spark, "export"))
-    return lists_as_text(wide_table.restructure(data.samples, data.jobs))
+    """Export every month as CSV and return the wide table that the files hold."""
+    data, folder = Telemetry(spark, data_dir), new_folder(spark, "export")
+    export.export_all_months(data.samples, data.jobs, folder)
+    return _published(spark, folder)
 
 
 def restructure_across_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export and return the wide table, keeping the samples of jobs that outlast their month."""
-    data = Telemetry(spark, data_dir)
-    export.export_across_months(data.samples, data.jobs, new_folder(spark, "export"))
-    return lists_as_text(wide_table.restructure(data.samples, data.jobs, claims_until_resubmission))
+    data, folder = Telemetry(spark, data_dir), new_folder(spark, "export")
+    export.export_across_months(data.samples, data.jobs, folder)
+    return _published(spark, folder)
 
 
 def restructure_from_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +65,7 @@ def restructure_from_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
     samples = ingest.ingest_samples(data.sample_dump, folder)
     jobs = ingest.ingest_jobs(data.job_dump, folder)
     export.export_all_months(samples, jobs, f"{folder}/export")
-    return lists_as_text(wide_table.restructure(samples, jobs))
+    return _published(spark, f"{folder}/export")
 
 
 def restructure_one_row_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,7 +166,7 @@ def dedup_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedup_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the distinct job records by submit month and return them with their numbers of copies."""
+    """Store the distinct job records by month and return them with their numbers of copies."""
     distinct = count_copies(Telemetry(spark, data_dir).jobs).selectExpr(
         "* EXCEPT (n_copies)", f"{list_length('host_list')} AS n_listed", "n_copies"
     )
@@ -200,4 +207,6 @@ def upsert_job_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def downsample_host_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return hourly, daily and monthly summaries of every host's metrics."""
-    return sample_store.downsample(Telemetry(spark, data_dir).samples, new_folder(spark, "summaries"))
+    return sample_store.downsample(
+        Telemetry(spark, data_dir).samples, new_folder(spark, "summaries")
+    )

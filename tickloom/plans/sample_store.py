@@ -25,7 +25,7 @@ _TIERS = {
 
 
 def create_sample_store(samples: DataFrame, path: str) -> None:
-    """Start the table from the distinct samples, none of which counts as late."""
+    """Start a new table from the distinct samples, none of which counts as late."""
     distinct = schema.require_types(samples, schema.SAMPLES, "the sample table")
     distinct = distinct.selectExpr(*schema.SAMPLES.names).distinct()
     on_time = distinct.selectExpr("*", "CAST(NULL AS TIMESTAMP_NTZ) AS first_arrived_at")
@@ -76,7 +76,7 @@ def downsample(samples: DataFrame, folder: str) -> DataFrame:
             "sum(mean_value * n_samples) / sum(n_samples) AS mean_value",
         )
         path = f"{folder}/tier={tier}"
-        summary.write.parquet(path, mode="overwrite")
+        summary.write.parquet(path)
         finer = samples.sparkSession.read.schema(summary.schema).parquet(path)
         tiers.append(finer.selectExpr(f"'{tier}' AS tier", "*"))
     return reduce(DataFrame.unionByName, tiers)

@@ -11,12 +11,18 @@ paired AS (
     queue, host, jid, event, unit, jobname, exitcode, host_text AS host_list, username
   FROM dated JOIN single_node_records USING (jid, submit_month)
 ),
+disk AS (
+  SELECT (time, jid, host) AS tick, COLUMNS('.*') AS '\0_block' FROM paired WHERE event = 'block'
+),
+cpu AS (
+  SELECT (time, jid, host) AS tick, COLUMNS('.*') AS '\0_cpuuser'
+  FROM paired
+  WHERE event = 'cpuuser'
+),
 ticked AS (SELECT (time, jid, host) AS tick, event, value FROM paired)
 SELECT * EXCLUDE (tick)
-FROM (SELECT (time, jid, host) AS tick, COLUMNS('.*') AS '\0_block' FROM paired WHERE event = 'block')
-JOIN (
-  SELECT (time, jid, host) AS tick, COLUMNS('.*') AS '\0_cpuuser' FROM paired WHERE event = 'cpuuser'
-) USING (tick)
+FROM disk
+JOIN cpu USING (tick)
 LEFT JOIN (SELECT tick, value AS value_gpu FROM ticked WHERE event = 'gpu_usage') USING (tick)
 JOIN (SELECT tick, value AS value_memused FROM ticked WHERE event = 'memused') USING (tick)
 JOIN (

@@ -61,7 +61,9 @@ def restructure_compact(samples: DataFrame, jobs: DataFrame) -> DataFrame:
     """The ticks of the wide table, once each: greatest readings and the record that ended last."""
     check_sources(samples, jobs)
     complete = tick_readings(samples).where(has_events())
-    joined = join_lookups(complete, Lookup(settled_claims(jobs), within_claim("time")), traffic=samples)
+    joined = join_lookups(
+        complete, Lookup(settled_claims(jobs), within_claim("time")), traffic=samples
+    )
     return joined.selectExpr(*TICK, *VALUE_COLUMNS, *JOB_FIELDS).drop("host_list")
 
 

@@ -25,7 +25,9 @@ def attribute_unlabelled_samples(samples: DataFrame, jobs: DataFrame) -> DataFra
         "jid", "start_time", "end_time", f"explode({LISTED_HOSTS}) AS host"
     )
     arrivals = holds.selectExpr("host", "start_time AS time", "struct(end_time, jid) AS holder")
-    changes = coverage_changes(holds, ["jid", "host"]).unionByName(arrivals, allowMissingColumns=True)
+    changes = coverage_changes(holds, ["jid", "host"]).unionByName(
+        arrivals, allowMissingColumns=True
+    )
     marks = aggregate(changes, ["host", "time"], "sum(step) AS holders", "max(holder) AS holder")
 
     locatable = not_null("host", "time")

@@ -42,12 +42,18 @@ def missing_metric_patterns(samples: DataFrame) -> DataFrame:
     )
 
 
-def telemetry_coverage(samples: DataFrame, jobs: DataFrame, slot_seconds: int = TEN_MINUTES) -> DataFrame:
+def telemetry_coverage(
+    samples: DataFrame, jobs: DataFrame, slot_seconds: int = TEN_MINUTES
+) -> DataFrame:
     """For each job, the share of its hosts' slots during the run in which a sample arrived."""
-    first, last = (slot_number(time, slot_seconds) for time in ("start_time", just_before("end_time")))
+    first, last = (
+        slot_number(time, slot_seconds) for time in ("start_time", just_before("end_time"))
+    )
     ran = undisputed_jobs(jobs).where(HAS_RUN).selectExpr("*", f"{LISTED_HOSTS} AS hosts")
     expected = ran.selectExpr(
-        "jid", "bigint(array_size(hosts)) AS n_hosts", f"n_hosts * ({last} - {first} + 1) AS n_expected"
+        "jid",
+        "bigint(array_size(hosts)) AS n_hosts",
+        f"n_hosts * ({last} - {first} + 1) AS n_expected",
     ).where("n_hosts > 0")
 
     placements = ran.selectExpr("jid", "start_time", "end_time", "explode(hosts) AS listed_host")
@@ -56,7 +62,9 @@ def telemetry_coverage(samples: DataFrame, jobs: DataFrame, slot_seconds: int =
         Lookup(placements, f"host = listed_host AND {DURING_RUN}"),
         traffic=samples,
     )
-    observed = aggregate(in_run, ["jid"], f"count(DISTINCT host, {slot_number('time', slot_seconds)}) AS n")
+    observed = aggregate(
+        in_run, ["jid"], f"count(DISTINCT host, {slot_number('time', slot_seconds)}) AS n"
+    )
     return expected.join(observed, "jid", "left").selectExpr(
         "* EXCEPT (n)", "nvl(n, 0) AS n_observed", "nvl(n, 0) / n_expected AS coverage"
     )
@@ -87,14 +95,18 @@ def stuck_sensor_runs(samples: DataFrame, min_readings: int = 6) -> DataFrame:
 def metric_drift(samples: DataFrame) -> DataFrame:
     """The exact Kolmogorov-Smirnov distance between each metric's months and the months before."""
     counts = aggregate(
-        readings(samples), ["event", f"{month_start('time')} AS own_month", "value"], "count(*) AS n"
+        readings(samples),
+        ["event", f"{month_start('time')} AS own_month", "value"],
+        "count(*) AS n",
     )
     compared = counts.selectExpr(
         "event",
         "value",
         "stack(2, own_month, n, 0L, add_months(own_month, 1), 0L, n) AS (period, newer, older)",
     )
-    shares = running_totals(compared, ["event", "period"], ["value"], {"newer": "sum", "older": "sum"})
+    shares = running_totals(
+        compared, ["event", "period"], ["value"], {"newer": "sum", "older": "sum"}
+    )
     difference = "try_divide(newer_so_far, newer_in_all) - try_divide(older_so_far, older_in_all)"
     return aggregate(
         shares,

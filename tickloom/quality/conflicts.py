@@ -8,19 +8,31 @@ from tickloom.functions.clock import month_start
 from tickloom.functions.expressions import finite, names_that_hold, not_null
 from tickloom.operators.grouping import aggregate
 from tickloom.operators.jobs import JOB_FIELDS, SINGLE_NODE
+from tickloom.operators.skew import Lookup, join_lookups
 from tickloom.schema import TICK
+from tickloom.sources.scratch import materialize
 
 
 def conflicting_samples(samples: DataFrame) -> DataFrame:
-    """The readings reported with several values or units. Null and NaN each count as a value."""
+    """The readings reported with several values or units. Null and NaN each count as a value.
+
+    Counting distinct values is dear, so a first pass finds the few keys for which it is needed.
+    """
     key = [*TICK, "event"]
-    variants = samples.where(not_null(*key)).selectExpr(*key, "unit", "value").distinct()
-    # Counting distinct values and units is dear, so it is done only for the few disputed keys.
-    disputed = aggregate(variants, key, "count(*) AS n_variants").where("n_variants > 1")
+    keyed = samples.where(not_null(*key))
+    differs = "min(struct(value, unit)) < max(struct(value, unit)) AS differs"
+    disputed = aggregate(keyed, key, differs).where("differs")
+    wanted = materialize(disputed.selectExpr("jid", "(time, host, event) AS reading"), "conflicts")
+    variants = join_lookups(
+        keyed,
+        Lookup(wanted, "(time, host, event) = reading", "left_semi"),
+        spread_by=("time", "host", "value"),
+    )
     ordinary = f"IF({finite('value')}, value, NULL)"
     return aggregate(
-        variants.join(disputed, key),
-        [*key, "n_variants"],
+        variants,
+        key,
+        "count(DISTINCT struct(unit, value)) AS n_variants",
         "count(DISTINCT struct(value)) AS n_values",
         "count(DISTINCT struct(unit)) AS n_units",
         f"min({ordinary}) AS min_value",
@@ -36,7 +48,11 @@ def conflicting_job_records(jobs: DataFrame) -> DataFrame:
         ["jid", f"{month_start('submit_time')} AS submitted"],
         "count(*) AS n_variants",
         f"count_if({SINGLE_NODE}) AS n_single_node",
-        *(f"{end}(struct({name})) AS {end}_{name}" for name in JOB_FIELDS for end in ("min", "max")),
+        *(
+            f"{end}(struct({name})) AS {end}_{name}"
+            for name in JOB_FIELDS
+            for end in ("min", "max")
+        ),
     )
     varies = {name: f"min(min_{name}) <> max(max_{name})" for name in JOB_FIELDS}
     return aggregate(

@@ -46,7 +46,8 @@ def fanout_forecast(samples: DataFrame, jobs: DataFrame) -> DataFrame:
         plain = _times_job_rows(f"{how}_plain", len(REQUIRED_EVENTS))
         return f"{plain}, {_times_job_rows(f'{how}_with_gpu', len(EXPORT_EVENTS))}"
 
-    return per_job.join(count_claims(claims_in_submit_month(jobs)), ["jid", "valid_from"]).selectExpr(
+    claims = count_claims(claims_in_submit_month(jobs))
+    return per_job.join(claims, ["jid", "valid_from"]).selectExpr(
         *year_and_month("valid_from"),
         "jid",
         "n_job_rows",
@@ -57,7 +58,7 @@ def fanout_forecast(samples: DataFrame, jobs: DataFrame) -> DataFrame:
 
 
 def late_export_diff(samples: DataFrame, late: DataFrame, jobs: DataFrame) -> DataFrame:
-    """The ticks that late samples would add, multiply or give a GPU value, with their row counts."""
+    """The ticks that late samples would add, multiply or give a GPU value, with row counts."""
     late = late.where(_EXPORTABLE).selectExpr(*SAMPLES.names)
     nearby = in_months(samples, "time", months_of(late, "time")).where(_EXPORTABLE)
     stored = narrowed_to(nearby, late, TICK).selectExpr(*SAMPLES.names, "true AS on_time")
@@ -112,6 +113,7 @@ def sample_loss_funnel(samples: DataFrame, jobs: DataFrame) -> DataFrame:
         *(f"sum({share}) AS n_{fate}" for fate, share in shares.items()),
     )
 
+    # These sets hold months, so they stay small however many records a job has.
     submitted = month_start("submit_time")
     accounted = aggregate(
         jobs,
@@ -131,4 +133,6 @@ def sample_loss_funnel(samples: DataFrame, jobs: DataFrame) -> DataFrame:
         WHEN NOT array_contains(single_node_months, period) THEN 'not_single_node'
         ELSE own_fate
     END AS fate"""
-    return aggregate(fates.where("n_rows > 0"), [*year_and_month("period"), fate], "sum(n_rows) AS n_rows")
+    return aggregate(
+        fates.where("n_rows > 0"), [*year_and_month("period"), fate], "sum(n_rows) AS n_rows"
+    )

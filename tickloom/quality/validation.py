@@ -84,12 +84,11 @@ def check_samples(samples: DataFrame, jobs: DataFrame) -> DataFrame:
 
 
 def quarantine(checked: DataFrame, folder: str) -> DataFrame:
-    """Split checked rows, in one pass, into the tables ``verdict=passed`` and ``verdict=quarantined``.
+    """Store checked rows as two tables in one pass, and return the quarantined ones.
 
-    Returns the quarantined rows as stored.
+    The tables are ``verdict=passed`` and ``verdict=quarantined`` in ``folder``, which must be new.
     """
     judged = checked.selectExpr("*", "IF(problems = '', 'passed', 'quarantined') AS verdict")
-    writer = judged.write.partitionBy("verdict").option("partitionOverwriteMode", "static")
-    writer.parquet(folder, mode="overwrite")
+    judged.write.partitionBy("verdict").parquet(folder)
     stored = checked.sparkSession.read.schema(judged.schema).parquet(folder)
     return stored.where("verdict = 'quarantined'").drop("verdict")

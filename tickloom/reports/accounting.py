@@ -15,13 +15,19 @@ from tickloom.functions.clock import (
 )
 from tickloom.operators.grouping import aggregate
 from tickloom.operators.intervals import overlapping_pairs
-from tickloom.operators.jobs import HAS_RUN, LISTED_HOSTS, runs, split_at_month_ends, undisputed_jobs
+from tickloom.operators.jobs import (
+    HAS_RUN,
+    LISTED_HOSTS,
+    runs,
+    split_at_month_ends,
+    undisputed_jobs,
+)
 from tickloom.operators.scans import exact_percentiles, running_totals
 from tickloom.operators.series import time_slice
 
 
 def usage_rollup(jobs: DataFrame) -> DataFrame:
-    """Core and GPU hours per month for each user, each account and in total, told apart by ``scope``.
+    """Core and GPU hours per month at each ``scope``: per user, per account and in total.
 
     A run is charged to every month that it overlaps. Null and negative counts are taken as 0.
     """
@@ -43,7 +49,7 @@ def usage_rollup(jobs: DataFrame) -> DataFrame:
 
 
 def queue_waits(jobs: DataFrame) -> DataFrame:
-    """Per queue and submit month, exact percentiles of the wait and of the used share of the limit."""
+    """Per queue and submit month, exact percentiles of the wait and of the time limit used."""
     group = ["queue", "year", "month"]
     run_seconds = seconds_between("start_time", "end_time")
     measured = runs(jobs).selectExpr(
@@ -53,7 +59,9 @@ def queue_waits(jobs: DataFrame) -> DataFrame:
         f"{seconds_between('submit_time', 'start_time')} AS wait",
         f"IF(timelimit > 0, try_divide({run_seconds}, timelimit), NULL) AS limit_used",
     )
-    values = measured.selectExpr(*group, "stack(2, true, wait, false, limit_used) AS (is_wait, value)")
+    values = measured.selectExpr(
+        *group, "stack(2, true, wait, false, limit_used) AS (is_wait, value)"
+    )
     percentiles = exact_percentiles(values, [*group, "is_wait"], "value", {"p50": 50, "p95": 95})
     return aggregate(
         measured.unionByName(percentiles, allowMissingColumns=True),
@@ -118,7 +126,7 @@ def colocated_pairs(jobs: DataFrame) -> DataFrame:
     )
     overlap = seconds_between("later.start_time", "least(earlier.end_time, later.end_time)")
     return aggregate(
-        overlapping_pairs(placements, ["host"], identity="jid"),
+        overlapping_pairs(placements, "host", identity="jid"),
         ["least(earlier.jid, later.jid) AS jid_a", "greatest(earlier.jid, later.jid) AS jid_b"],
         "count(*) AS n_shared_hosts",
         f"max({overlap}) AS overlap_seconds",

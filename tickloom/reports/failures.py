@@ -12,6 +12,7 @@ from tickloom.operators.grouping import aggregate
 from tickloom.operators.jobs import HAS_RUN, LISTED_HOSTS, runs, undisputed_jobs
 from tickloom.operators.scans import running_totals
 from tickloom.operators.series import session_slots, time_slice
+from tickloom.operators.skew import Lookup, join_lookups
 from tickloom.schema import FAILURE_CODES
 from tickloom.sources.scratch import materialize
 
@@ -35,6 +36,22 @@ def host_failure_rates(jobs: DataFrame, z: float = 1.96) -> DataFrame:
     ).withColumn("suspect", F.col("rate_low") > overall)
 
 
+def _bursts(failures: DataFrame, within_seconds: int) -> DataFrame:
+    """Each failure on each of its hosts, with ``node`` naming its run of close failures there."""
+    placements = failures.selectExpr("jid", "end_time", f"explode_outer({LISTED_HOSTS}) AS host")
+    # A failure without a host is given a site of its own.
+    sited = placements.selectExpr(
+        "*",
+        "nvl('host ' || host, 'job ' || jid) AS site",
+        f"{slot_number('end_time', within_seconds)} AS end_slot",
+    )
+    ends = sited.selectExpr("site", "end_time AS first_time", "end_time AS last_time")
+    slots = session_slots(ends, ["site"], within_seconds)
+    names = slots.selectExpr("site", "slot", "concat(session_start, ' ', site) AS node")
+    named = join_lookups(sited, Lookup(names, "slot = end_slot"), key="site", spread_by=["jid"])
+    return named.selectExpr("jid", "host", "end_time", "node")
+
+
 def failure_incidents(jobs: DataFrame, within_seconds: int = HOUR) -> DataFrame:
     """Group failures that are chained by shared hosts and close end times into incidents.
 
@@ -42,34 +59,24 @@ def failure_incidents(jobs: DataFrame, within_seconds: int = HOUR) -> DataFrame:
     hosts can connect, so the graph to be searched is that of the bursts and is small.
     """
     failures = undisputed_jobs(jobs).where(f"end_time IS NOT NULL AND {FAILED}")
-    # A failure without a host is given a site of its own.
-    placements = failures.selectExpr(
-        "jid", "end_time", f"explode_outer({LISTED_HOSTS}) AS host"
-    ).selectExpr("*", "nvl('host ' || host, 'job ' || jid) AS site")
-    ends = placements.selectExpr("site", "end_time AS first_time", "end_time AS last_time")
-    bursts = session_slots(ends, ["site"], within_seconds).selectExpr(
-        "site", "slot", "concat(session_start, ' ', site) AS node"
-    )
-    slotted = placements.selectExpr("*", f"{slot_number('end_time', within_seconds)} AS slot")
-    members = materialize(slotted.join(bursts, ["site", "slot"]).drop("site", "slot"), "bursts")
-
+    members = materialize(_bursts(failures, within_seconds), "bursts")
     anchors = aggregate(members, ["jid"], "min(node) AS a")
     components = connected_components(members.selectExpr("jid", "node AS b").join(anchors, "jid"))
-    labelled = members.join(components, "node", "left").selectExpr(
-        "jid", "host", "end_time", "nvl(component, node) AS component"
-    )
-    per_job = aggregate(labelled, ["component", "jid"], "min(end_time) AS end_time")
+
+    joined = join_lookups(members, Lookup(components, how="left"), key="node", spread_by=["jid"])
+    labelled = materialize(joined.withColumn("component", F.nvl("component", "node")), "incidents")
     incidents = aggregate(
-        per_job,
+        labelled,
         ["component"],
         "min(jid) AS incident",
-        "count(*) AS n_jobs",
+        "count(DISTINCT jid) AS n_jobs",
+        "count(DISTINCT host) AS n_hosts",
         "min(end_time) AS first_end",
         "max(end_time) AS last_end",
-    ).join(aggregate(labelled, ["component"], "count(DISTINCT host) AS n_hosts"), "component")
-    return per_job.join(incidents, "component").selectExpr(
-        "jid", "incident", "n_jobs", "n_hosts", "first_end", "last_end"
     )
+    per_job = labelled.select("component", "jid").distinct()
+    described = join_lookups(per_job, Lookup(incidents), key="component", spread_by=["jid"])
+    return described.drop("component")
 
 
 def retry_chains(jobs: DataFrame, within_seconds: int = 2 * HOUR) -> DataFrame:
@@ -81,10 +88,11 @@ def retry_chains(jobs: DataFrame, within_seconds: int = 2 * HOUR) -> DataFrame:
     """
     named = undisputed_jobs(jobs).where(f"{not_null('username', 'jobname')} AND {HAS_RUN}")
     task = ["username", "jobname"]
+    length = micros_between("start_time", "end_time")
     setbacks = aggregate(
         named.where(f"{FAILED} OR exitcode = 'TIMEOUT'"),
         [*task, "end_time AS time"],
-        f"min(struct(end_time, jid, {micros_between('start_time', 'end_time')} AS lost)) AS setback",
+        f"min(struct(end_time, jid, {length} AS lost)) AS setback",
     )
     timeline = named.selectExpr(*task, "submit_time AS time", "jid").unionByName(
         setbacks, allowMissingColumns=True
@@ -92,7 +100,9 @@ def retry_chains(jobs: DataFrame, within_seconds: int = 2 * HOUR) -> DataFrame:
     swept = running_totals(timeline, task, ["time"], {"setback": "max"}, time_slice("time"))
     recent = f"time - setback_so_far.end_time <= {interval(within_seconds)}"
     links = swept.where("jid IS NOT NULL").selectExpr(
-        "jid AS node", f"IF({recent}, setback_so_far.jid, NULL) AS parent", "setback_so_far.lost AS weight"
+        "jid AS node",
+        f"IF({recent}, setback_so_far.jid, NULL) AS parent",
+        "setback_so_far.lost AS weight",
     )
     return ancestor_totals(links).selectExpr(
         "node AS jid",

@@ -34,9 +34,11 @@ def usage_summary(samples: DataFrame, jobs: DataFrame) -> DataFrame:
     statistics = []
     for column, event, statistic in _SUMMARY:
         only = f"FILTER (WHERE event = '{event}')"
-        pooled = f"max(peak) {only}" if statistic == "peak" else f"sum(total) {only} / sum(n) {only}"
-        statistics.append(f"{pooled} AS {column}")
-    usage = aggregate(per_series, ["jid"], "count(DISTINCT host) AS hosts", "sum(n) AS n", *statistics)
+        pooled = {"peak": f"max(peak) {only}", "mean": f"sum(total) {only} / sum(n) {only}"}
+        statistics.append(f"{pooled[statistic]} AS {column}")
+    usage = aggregate(
+        per_series, ["jid"], "count(DISTINCT host) AS hosts", "sum(n) AS n", *statistics
+    )
     cpu_p95 = exact_percentiles(readings(samples, ["cpuuser"]), ["jid"], "value", {"cpu_p95": 95})
 
     first, *others = (column for column, _, _ in _SUMMARY)
@@ -96,7 +98,9 @@ def idle_gpu_jobs(
     counts = ("count(*) AS n_readings", f"count_if(value < {idle_below}) AS n_idle")
     return (
         _during_run(samples, reserving, "gpu_usage", *counts)
-        .where(f"n_readings >= {min_readings:d} AND 100 * n_idle >= {min_idle_percent:d} * n_readings")
+        .where(
+            f"n_readings >= {min_readings:d} AND 100 * n_idle >= {min_idle_percent:d} * n_readings"
+        )
         .selectExpr(
             "jid",
             "username",
@@ -118,12 +122,17 @@ def top_idle_core_users(samples: DataFrame, jobs: DataFrame, places: int = 10) -
         f"sum(ncores * {RUN_HOURS}) AS core_hours",
         f"sum(ncores * {RUN_HOURS} * (1 - busy / 100)) AS idle_core_hours",
     )
-    top = top_per_group(per_user, ["year", "month"], "round(idle_core_hours, 6) DESC, username", places)
+    top = top_per_group(
+        per_user, ["year", "month"], "round(idle_core_hours, 6) DESC, username", places
+    )
     return top.selectExpr("year", "month", "place", "* EXCEPT (year, month, place)")
 
 
 def memory_growth(
-    samples: DataFrame, min_readings: int = 6, min_gb_per_hour: float = 0.1, min_r_squared: float = 0.9
+    samples: DataFrame,
+    min_readings: int = 6,
+    min_gb_per_hour: float = 0.1,
+    min_r_squared: float = 0.9,
 ) -> DataFrame:
     """The hosts of jobs on which memory, disk cache aside, climbs along a straight line."""
     # Any origin gives the same line; a recent one leaves the most digits for the differences.

@@ -25,7 +25,7 @@ from tickloom.schema import EXPORT_EVENTS, EXPORT_METRICS, SERIES
 
 
 def correlations(samples: DataFrame, jobs: DataFrame) -> DataFrame:
-    """Per queue, Pearson's coefficient of every two metrics read at one tick of a single-node job."""
+    """Per queue, Pearson's coefficient of every two metrics over the ticks of single-node jobs."""
     queues = undisputed_jobs(jobs).where(SINGLE_NODE).selectExpr("jid", "queue")
     ticks = join_lookups(tick_readings(samples), Lookup(queues), traffic=samples)
     pairs = [
@@ -47,7 +47,7 @@ def correlations(samples: DataFrame, jobs: DataFrame) -> DataFrame:
 def usage_before_exit(
     samples: DataFrame, jobs: DataFrame, minutes: int = 60, step_minutes: int = 10
 ) -> DataFrame:
-    """Each metric's course over the last minutes of jobs, by exit code. Every job weighs the same."""
+    """Each metric's course over the last minutes of jobs, by exit code. Jobs weigh the same."""
     ended = undisputed_jobs(jobs).where(not_null("end_time", "exitcode"))
     minutes_left = f"({micros_between('time', 'end_time')} DIV {60 * MICROS})"
     last_minutes = Lookup(
@@ -61,12 +61,18 @@ def usage_before_exit(
         "avg(value) AS job_mean",
     )
     return aggregate(
-        per_job, ["exitcode", "event", "minutes_before"], "count(*) AS n_jobs", "avg(job_mean) AS mean_value"
+        per_job,
+        ["exitcode", "event", "minutes_before"],
+        "count(*) AS n_jobs",
+        "avg(job_mean) AS mean_value",
     )
 
 
 def spikes(
-    samples: DataFrame, baseline_seconds: int = 2 * HOUR, min_readings: int = 6, deviations: float = 6
+    samples: DataFrame,
+    baseline_seconds: int = 2 * HOUR,
+    min_readings: int = 6,
+    deviations: float = 6,
 ) -> DataFrame:
     """The readings that lie many standard deviations from the recent past of their own series."""
     described = with_trailing_moments(readings(samples), SERIES, baseline_seconds)

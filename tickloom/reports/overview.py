@@ -62,12 +62,16 @@ def active_counts(samples: DataFrame) -> DataFrame:
 def heavy_hitters(samples: DataFrame, percent: int = 1) -> DataFrame:
     """The jobs with at least ``percent`` of their month's raw samples. The counts are exact."""
     per_job = aggregate(
-        samples.where(not_null("time", "jid")), [*year_and_month("time"), "jid"], "count(*) AS est_rows"
+        samples.where(not_null("time", "jid")),
+        [*year_and_month("time"), "jid"],
+        "count(*) AS est_rows",
     )
     per_month = aggregate(per_job, MONTH_COLUMNS, "sum(est_rows) AS month_rows")
     # No more than 100 / percent jobs can each hold that share, so no other job need be looked at.
     largest = top_per_group(per_job, MONTH_COLUMNS, "est_rows DESC", 100 // percent).drop("place")
-    return largest.join(per_month, list(MONTH_COLUMNS)).where(f"100 * est_rows >= {percent:d} * month_rows")
+    return largest.join(per_month, list(MONTH_COLUMNS)).where(
+        f"100 * est_rows >= {percent:d} * month_rows"
+    )
 
 
 def draw_jobs(jobs: DataFrame, one_in: int = 10, seed: int = 1) -> DataFrame:
@@ -75,21 +79,27 @@ def draw_jobs(jobs: DataFrame, one_in: int = 10, seed: int = 1) -> DataFrame:
 
     Jobs are taken in the order of a seeded hash of their id, so row order plays no part.
     """
-    lottery = undisputed_jobs(jobs).selectExpr("*", f"xxhash64({seed:d}, jid) AS ticket", "1 AS entry")
+    lottery = undisputed_jobs(jobs).selectExpr(
+        "*", f"xxhash64({seed:d}, jid) AS ticket", "1 AS entry"
+    )
     band_bits = (4 * shuffle_partitions(jobs.sparkSession)).bit_length()
     ranked = running_totals(
-        lottery, ["queue"], ["ticket", "jid"], {"entry": "sum"}, f"shiftright(ticket, {64 - band_bits})"
+        lottery,
+        ["queue"],
+        ["ticket", "jid"],
+        {"entry": "sum"},
+        f"shiftright(ticket, {64 - band_bits})",
     )
     drawn = ranked.where(f"(entry_so_far - 1) * {one_in:d} < entry_in_all")
     return drawn.selectExpr(*schema.JOBS.names, "entry_in_all AS queue_jobs")
 
 
 def write_extract(samples: DataFrame, drawn: DataFrame, folder: str) -> DataFrame:
-    """Write drawn jobs and all their distinct samples as a data folder; count each job's samples."""
+    """Write drawn jobs and their distinct samples as a new data folder, and count the samples."""
     extract = Telemetry(samples.sparkSession, folder)
-    drawn.write.parquet(extract.path("job_data"), mode="overwrite")
-    theirs = join_lookups(samples, Lookup(extract.jobs.select("jid"), how="left_semi"), traffic=samples)
-    theirs.distinct().write.parquet(extract.path("host_data"), mode="overwrite")
+    drawn.write.parquet(extract.path("job_data"))
+    theirs = join_lookups(samples, Lookup(extract.jobs.select("jid"), how="left_semi"))
+    theirs.distinct().write.parquet(extract.path("host_data"))
 
     counts = aggregate(extract.samples, ["jid"], "count(*) AS n")
     return extract.jobs.join(counts, "jid", "left").selectExpr(

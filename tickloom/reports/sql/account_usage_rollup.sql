@@ -9,7 +9,8 @@ charged AS (
   FROM parts
 )
 SELECT year(period)::INT AS year, month(period)::INT AS month,
-  CASE grouping(account, username) WHEN 0 THEN 'user' WHEN 1 THEN 'account' ELSE 'total' END AS scope,
+  CASE grouping(account, username) WHEN 0 THEN 'user' WHEN 1 THEN 'account' ELSE 'total' END
+    AS scope,
   account, username, count(*) AS n_runs, sum(greatest(ncores, 0) * charged_hours) AS core_hours,
   sum(greatest(ngpus, 0) * charged_hours) AS gpu_hours
 FROM charged

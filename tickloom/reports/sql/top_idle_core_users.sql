@@ -14,8 +14,9 @@ per_user AS (
   GROUP BY ALL
 )
 SELECT year, month,
-  row_number() OVER (PARTITION BY year, month ORDER BY round(idle_core_hours, 6) DESC, username)::INT
-    AS place,
+  row_number() OVER (
+    PARTITION BY year, month ORDER BY round(idle_core_hours, 6) DESC, username
+  )::INT AS place,
   username, n_jobs, core_hours, idle_core_hours
 FROM per_user
 QUALIFY place <= 10

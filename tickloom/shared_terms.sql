@@ -61,7 +61,8 @@ tick_values AS (SELECT (time, jid, host) AS tick, event, value FROM enriched),
 up_to_cpu AS (FROM block_rows JOIN cpu_rows USING (tick) WHERE host_block IS NOT NULL),
 up_to_gpu AS (
   FROM up_to_cpu
-  LEFT JOIN (SELECT tick, value AS value_gpu FROM tick_values WHERE event = 'gpu_usage') USING (tick)
+  LEFT JOIN (SELECT tick, value AS value_gpu FROM tick_values WHERE event = 'gpu_usage')
+    USING (tick)
 ),
 up_to_memory AS (
   SELECT up_to_gpu.*, value AS value_memused

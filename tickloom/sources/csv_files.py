@@ -58,7 +58,8 @@ def write_monthly_csv(
     A month without rows gets no folder. If an earlier run gave it one, that keeps a header only.
     """
     spark = table.sparkSession
-    earlier = set(files.find(spark, destination, "year=*/month=*")) & set(map(_month_folder, months))
+    computed = set(map(_month_folder, months))
+    earlier = computed.intersection(files.find(spark, destination, "year=*/month=*"))
     old_files = {name: files.any_data_file(spark, f"{destination}/{name}") for name in earlier}
 
     writer = _writer(with_month_columns(table, time_column)).partitionBy(*MONTH_COLUMNS)

@@ -38,6 +38,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(located)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder, unless it is there already."""
+    system, located = _locate(spark, path)
+    system.mkdirs(located)
+
+
 def leave_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, unless it is there already."""
     system, located = _locate(spark, path)

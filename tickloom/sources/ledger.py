@@ -8,8 +8,7 @@ a rerun writes over it.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,47 +16,61 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickloom import schema
-from tickloom.functions.clock import Month, year_and_month
+from tickloom.functions.clock import HOUR, Month, slot_number, slot_time, year_and_month
 from tickloom.sources import files
-from tickloom.sources.tables import MONTH_COLUMNS, with_month_columns, with_month_fields
+from tickloom.sources.tables import MONTH_COLUMNS, local_table, with_month_columns
 
+_BOOKKEEPING = {"_batch": schema.COUNT, "_retired": T.BooleanType(), "_hour": schema.COUNT}
 
-class Day(NamedTuple):
-    """A day by its month and its number since 1970; both are ``None`` for rows without a time."""
+
+class Hour(NamedTuple):
+    """A clock hour by its month and its number; both are ``None`` for rows without a time."""
 
     month: Month | None
     number: int | None
 
 
-def _day_number(time: str) -> str:
-    return f"unix_date(CAST({time} AS DATE))"
-
+def hours_of(table: DataFrame, time: str) -> set[Hour]:
+    """The hours that a table touches. The calendar bounds their number, whatever its size."""
+    numbers = table.selectExpr(f"{slot_number(time, HOUR)} AS number").distinct()
+    hours = numbers.selectExpr(*year_and_month(slot_time("number", HOUR)), "number").collect()
+    return {Hour(month and Month(year, month), number) for year, month, number in hours}
 
-def days_of(table: DataFrame, time: str) -> set[Day]:
-    """The days that a table touches. The calendar bounds their number, however many rows it has."""
-    days = table.selectExpr(*year_and_month(time), _day_number(time)).distinct().collect()
-    return {Day(month and Month(year, month), number) for year, month, number in days}
 
+def _month_of(folder: str) -> Month | None:
+    year, month = (part.partition("=")[2] for part in folder.split("/"))
+    return Month(int(year), int(month)) if month.isdigit() else None
 
-def _place(folder: str) -> tuple[int, Month | None]:
-    batch, year, month = (part.partition("=")[2] for part in folder.split("/"))
-    return int(batch), Month(int(year), int(month)) if month.isdigit() else None
 
-
-@dataclass(frozen=True)
 class Ledger:
-    """The table at ``path``. Without a ``key`` its rows can be added but not retired."""
+    """The table at ``path``. It has one writer, who numbers the batches from 0 without gaps.
 
-    spark: SparkSession
-    path: str
-    columns: T.StructType
-    time_column: str
-    key: Sequence[str] = ()
+    Without a ``key`` its rows can be added but not retired.
+    """
 
-    def batches(self) -> list[int]:
-        """Numbers of the finished batches, ascending."""
-        markers = files.find(self.spark, self.path, "batch=*/_SUCCESS")
-        return sorted(int(marker.split("/")[0].removeprefix("batch=")) for marker in markers)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        columns: T.StructType,
+        time_column: str,
+        key: Sequence[str] = (),
+    ):
+        self.spark = spark
+        self.path = path
+        self.columns = columns
+        self.time_column = time_column
+        self.key = list(key)
+        self._folders: list[dict[Month | None, str]] = []
+
+    def next_batch(self) -> int:
+        """The number of finished batches. They never change, so each is listed only once."""
+        while True:
+            batch = f"{self.path}/batch={len(self._folders)}"
+            if not files.exists(self.spark, f"{batch}/_SUCCESS"):
+                return len(self._folders)
+            months = files.find(self.spark, batch, "year=*/month=*")
+            self._folders.append({_month_of(name): f"{batch}/{name}" for name in months})
 
     def commit(self, batch: int, added: DataFrame, retired: DataFrame | None = None) -> None:
         """Write a batch, unless it is finished already.
@@ -65,69 +78,75 @@ class Ledger:
         ``retired`` gives the key and the time column of stored rows. All earlier rows with such a
         key leave the table; rows that this batch adds under it stay.
         """
-        folder = f"{self.path}/batch={batch}"
-        if files.exists(self.spark, f"{folder}/_SUCCESS"):
+        expected = self.next_batch()
+        if batch > expected:
+            raise ValueError(f"{self.path} can't take batch {batch} before batch {expected}")
+        if batch < expected:
             return
+
         entries = added.selectExpr(*self.columns.names, "false AS _retired")
         if retired is not None:
-            keys = retired.selectExpr(*{*self.key, self.time_column}, "true AS _retired").distinct()
-            entries = entries.unionByName(keys, allowMissingColumns=True)
-        # Parquet statistics skip row groups by an integer day, but not by a zoneless time.
-        dated = entries.selectExpr("*", f"{_day_number(self.time_column)} AS _day")
+            keys = retired.selectExpr(*{*self.key, self.time_column}, "true AS _retired")
+            entries = entries.unionByName(keys.distinct(), allowMissingColumns=True)
+        # Parquet statistics skip row groups by an integer, but not by a zoneless time.
+        hour = f"{slot_number(self.time_column, HOUR)} AS _hour"
         (
-            with_month_columns(dated, self.time_column)
-            .sortWithinPartitions(*MONTH_COLUMNS, "_retired", "_day")
+            with_month_columns(entries, self.time_column)
+            .selectExpr("*", f"{batch:d}L AS _batch", hour)
+            .hint("rebalance", *MONTH_COLUMNS)
+            .sortWithinPartitions(*MONTH_COLUMNS, "_retired", "_hour")
             .write.partitionBy(*MONTH_COLUMNS)
             .option("partitionOverwriteMode", "static")
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .parquet(folder, mode="overwrite")
+            .parquet(f"{self.path}/batch={batch}", mode="overwrite")
         )
 
+    def months(self, batch: int | None = None) -> set[Month]:
+        """The months to which one finished batch has written, or any."""
+        batches = range(self.next_batch()) if batch is None else [batch]
+        return {month for number in batches for month in self._batch(number) if month}
+
     def added_by(self, batch: int) -> DataFrame:
         """The rows that one finished batch added."""
-        return self._entries(self._folders(batch)).where("NOT _retired").selectExpr(*self.columns.names)
+        entries = self._entries(self._batch(batch).values())
+        return entries.where("NOT _retired").drop(*_BOOKKEEPING)
 
     def read(
         self,
         before: int | None = None,
-        days: Collection[Day] | None = None,
+        hours: Collection[Hour] | None = None,
         months: Collection[Month | None] | None = None,
     ) -> DataFrame:
-        """The current rows, or those as of just before a batch, optionally of some days or months."""
-        if days is not None:
-            months = {day.month for day in days}
-        batches = {batch for batch in self.batches() if before is None or batch < before}
-
-        def wanted(batch: int, month: Month | None) -> bool:
-            return batch in batches and (months is None or month in months)
-
-        entries = self._entries([folder for folder in self._folders() if wanted(*_place(folder))])
-        if days is not None:
-            numbers = sorted(day.number for day in days if day.month)
-            listed = f" OR _day IN ({', '.join(map(str, numbers))})" if numbers else ""
-            entries = entries.where(f"_day IS NULL{listed}")
-        return self._surviving(entries).selectExpr(*self.columns.names)
-
-    def months(self, batch: int | None = None) -> set[Month]:
-        """The months to which one batch has written, or any."""
-        return {_place(folder)[1] for folder in self._folders(batch)} - {None}
-
-    def _folders(self, batch: int | None = None) -> list[str]:
-        return files.find(self.spark, self.path, f"batch={'*' if batch is None else batch}/year=*/month=*")
-
-    def _entries(self, folders: Sequence[str]) -> DataFrame:
-        own = {"_retired": T.BooleanType(), "_day": T.IntegerType(), "batch": schema.COUNT}
-        stored = with_month_fields(schema.layout(**schema.types_of(self.columns), **own))
-        reader = self.spark.read.schema(stored)
-        if folders:
-            reader = reader.option("basePath", self.path)
-        entries = reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
-        return entries if folders else entries.limit(0)
+        """The rows as of now or of just before a batch, optionally of some hours or months only."""
+        if hours is not None:
+            months = {hour.month for hour in hours}
+        entries = self._entries(
+            folder
+            for batch in range(self.next_batch() if before is None else before)
+            for month, folder in self._batch(batch).items()
+            if months is None or month in months
+        )
+        if hours is not None:
+            numbers = ", ".join(f"{hour.number}L" for hour in hours if hour.month)
+            tests = [f"_hour IN ({numbers})" if numbers else "false"]
+            entries = entries.where(" OR ".join(tests + ["_hour IS NULL"] * (None in months)))
+        return self._surviving(entries).drop(*_BOOKKEEPING)
+
+    def _batch(self, number: int) -> dict[Month | None, str]:
+        if number >= len(self._folders) and number >= self.next_batch():
+            raise ValueError(f"batch {number} of {self.path} is not finished")
+        return self._folders[number]
+
+    def _entries(self, folders: Iterable[str]) -> DataFrame:
+        stored = schema.layout(**schema.types_of(self.columns), **_BOOKKEEPING)
+        if paths := list(folders):
+            return self.spark.read.schema(stored).parquet(*paths)
+        return local_table(self.spark, [], stored)
 
     def _surviving(self, entries: DataFrame) -> DataFrame:
         if not self.key:
             return entries
         key = f"struct({', '.join(self.key)})"
-        retirements = entries.where("_retired").selectExpr(f"{key} AS _key", "batch AS _retired_by")
-        outdated = F.expr(f"{key} = _key AND batch < _retired_by")
+        retirements = entries.where("_retired").selectExpr(f"{key} AS _key", "_batch AS _ended_by")
+        outdated = F.expr(f"{key} = _key AND _batch < _ended_by")
         return entries.where("NOT _retired").join(retirements, outdated, "left_anti")

@@ -16,9 +16,13 @@ def _folder_name(event: str) -> str:
 
 def write_metric_sets(enriched: DataFrame, path: str) -> None:
     """Replace ``path`` with one ``metric=`` folder per event; rows without an event go nowhere."""
-    named = enriched.where("event IS NOT NULL").selectExpr("*", f"{_folder_name('event')} AS metric")
-    writer = named.write.partitionBy("metric").option("partitionOverwriteMode", "static")
-    writer.parquet(path, mode="overwrite")
+    (
+        enriched.where("event IS NOT NULL")
+        .selectExpr("*", f"{_folder_name('event')} AS metric")
+        .write.partitionBy("metric")
+        .option("partitionOverwriteMode", "static")
+        .parquet(path, mode="overwrite")
+    )
 
 
 def read_metric_sets(spark: SparkSession, path: str, event: str | None = None) -> DataFrame:

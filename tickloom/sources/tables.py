@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cached_property
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tickloom import schema
 from tickloom.functions.clock import year_and_month
@@ -20,6 +23,12 @@ def read_table(spark: SparkSession, path: str, required: T.StructType) -> DataFr
     return schema.require_columns(spark.read.parquet(path), required, path)
 
 
+def local_table(spark: SparkSession, rows: Iterable[tuple], columns: T.StructType) -> DataFrame:
+    """A few rows, or none, as a table whose size Spark knows and that takes no task to read."""
+    named = [dict(zip(columns.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(columns)), columns)
+
+
 @dataclass
 class Telemetry:
     """A folder that holds each source table as ``<name>.parquet``, a file or a directory."""
@@ -74,12 +83,13 @@ def with_month_fields(columns: T.StructType) -> T.StructType:
     return schema.layout(**(schema.types_of(columns) | months))
 
 
-def write_by_month(table: DataFrame, path: str, time_column: str, mode: str = "overwrite") -> None:
+def write_by_month(table: DataFrame, path: str, time_column: str, mode: str = "error") -> None:
     """Store a table under ``year=/month=`` folders; null times get a folder of their own.
 
-    Rows are written by the tasks that hold them, so a busy month is no bottleneck.
+    Rebalancing spares every task a file in every month, and Spark splits the busy months.
     """
-    writer = with_month_columns(table, time_column).write.partitionBy(*MONTH_COLUMNS)
+    rebalanced = with_month_columns(table, time_column).hint("rebalance", *MONTH_COLUMNS)
+    writer = rebalanced.write.partitionBy(*MONTH_COLUMNS)
     writer.option("partitionOverwriteMode", "static").parquet(path, mode=mode)
 
 
@@ -88,8 +98,8 @@ def read_by_month(spark: SparkSession, path: str, columns: T.StructType) -> Data
     return spark.read.schema(with_month_fields(columns)).parquet(path)
 
 
-def store_by_month(table: DataFrame, path: str, time_column: str) -> DataFrame:
+def store_by_month(table: DataFrame, path: str, time_column: str, mode: str = "error") -> DataFrame:
     """Store a table by month and return the stored rows."""
-    write_by_month(table, path, time_column)
+    write_by_month(table, path, time_column, mode)
     stored = read_by_month(table.sparkSession, path, table.schema)
     return stored.selectExpr(*map(quoted, table.columns))

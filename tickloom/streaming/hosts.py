@@ -11,7 +11,7 @@ from tickloom.operators.grouping import aggregate
 from tickloom.operators.repeats import unseen_rows
 from tickloom.operators.series import session_slots
 from tickloom.schema import COUNT, NUMBER, TEXT, TIME
-from tickloom.sources.ledger import days_of
+from tickloom.sources.ledger import hours_of
 from tickloom.streaming.live_table import LiveTable, land_new_rows, reach_of, spans_in_reach
 
 _WINDOWS = schema.layout(host=TEXT, window_start=TIME, n_cpu=COUNT, cpu_sum=NUMBER, mem_peak=NUMBER)
@@ -31,8 +31,9 @@ class LiveHostWindows(LiveTable):
         self._windows = self.ledger("windows", _WINDOWS, "window_start", ["host", "window_start"])
 
     def merge(self, rows: DataFrame, batch: int) -> None:
-        usable = f"{not_null('time', 'host')} AND {finite('value')} AND event IN ('cpuuser', 'memused')"
-        new, _ = land_new_rows(self._samples, rows.where(usable), batch)
+        relevant = rows.where("event IN ('cpuuser', 'memused')")
+        usable = relevant.where(f"{not_null('time', 'host')} AND {finite('value')}")
+        new, _ = land_new_rows(self._samples, usable, batch)
         key = self._windows.key
         gains = new.selectExpr(
             "host",
@@ -41,7 +42,7 @@ class LiveHostWindows(LiveTable):
             "IF(event = 'cpuuser', value, NULL) AS cpu_sum",
             "IF(event = 'memused', value, NULL) AS mem_peak",
         )
-        nearby = self._windows.read(before=batch, days=days_of(gains, "window_start"))
+        nearby = self._windows.read(before=batch, hours=hours_of(gains, "window_start"))
         changed = nearby.join(gains.selectExpr(*key).distinct(), key, "left_semi")
         updated = aggregate(
             gains.unionByName(changed),
@@ -78,9 +79,14 @@ class LiveHostSessions(LiveTable):
         touched = spans_in_reach(self._sessions, reach, ["host"], batch)
 
         instant = ("host", "time AS first_time", "time AS last_time")
-        new_times = unseen_rows(new, earlier, ["host", "time"]).selectExpr(*instant, "1L AS n_times")
-        # A new job at a known time adds nothing to the count of times, but must find its session.
-        spans = touched.drop("jid").distinct().union(new_times).union(new.selectExpr(*instant, "0L"))
+        new_times = unseen_rows(new, earlier, ["host", "time"])
+        spans = (
+            touched.drop("jid")
+            .distinct()
+            .union(new_times.selectExpr(*instant, "1L AS n_times"))
+            # A new job at a known time adds nothing to the count, but must find its session.
+            .union(new.selectExpr(*instant, "0L AS n_times"))
+        )
         slot = f"{slot_number('first_time', self._gap_seconds)} AS slot"
         jobs = touched.drop("n_times").unionByName(new.selectExpr(*instant, "jid"))
 

@@ -5,14 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom import schema
-from tickloom.functions.clock import interval
+from tickloom.functions.clock import HOUR, interval, slot_number, slot_time
 from tickloom.operators.grouping import aggregate
 from tickloom.operators.intervals import overlapping
 from tickloom.operators.readings import readings
-from tickloom.operators.series import stretches, time_slice, with_next_time
+from tickloom.operators.series import stretches, with_next_time
 from tickloom.schema import COUNT, NUMBER, TEXT, TIME
-from tickloom.sources.ledger import days_of
-from tickloom.sources.scratch import cached
+from tickloom.sources.ledger import hours_of
 from tickloom.streaming.live_table import LiveTable, reach_of, spans_in_reach
 
 _PLACEMENT = ("jid", "host")
@@ -45,35 +44,39 @@ class LiveIdleAlerts(LiveTable):
         self._alerts = self.ledger("alerts", _ALERTS, "last_time", [*_PLACEMENT, "first_time"])
 
     def _readings_within(self, ranges: DataFrame, batch: int) -> DataFrame:
-        """The current readings in the time slices that some range of their series touches."""
-        covered = f"explode(sequence({time_slice('since')}, {time_slice('until')})) AS slice"
-        with_days = ranges.selectExpr("explode(sequence(date(since), date(until))) AS day")
-        stored = self._readings.read(before=batch + 1, days=days_of(with_days, "day"))
-        wanted = stored.selectExpr("*", f"{time_slice('time')} AS slice").join(
-            ranges.selectExpr(*_PLACEMENT, covered), [*_PLACEMENT, "slice"], "left_semi"
+        """The current readings in the hours that some range of their series touches."""
+        first, last = (slot_number(end, HOUR) for end in ("since", "until"))
+        covered = ranges.selectExpr(*_PLACEMENT, f"explode(sequence({first}, {last})) AS hour")
+        hours = hours_of(covered, slot_time("hour", HOUR))
+        wanted = (
+            self._readings.read(before=batch + 1, hours=hours)
+            .selectExpr("*", f"{slot_number('time', HOUR)} AS hour")
+            .join(covered, [*_PLACEMENT, "hour"], "left_semi")
         )
         return aggregate(wanted, [*_PLACEMENT, "time"], "max(value) AS value")
 
     def merge(self, rows: DataFrame, batch: int) -> None:
-        shortest = interval(self._min_seconds)
         self._readings.commit(batch, readings(rows, ["cpuuser"]))
-        new = self._readings.added_by(batch)
-        with cached(reach_of(new, _PLACEMENT, self._max_gap_seconds)) as reach:
-            touched = spans_in_reach(self._alerts, reach, _PLACEMENT, batch)
-            ranges = reach.selectExpr(
-                *_PLACEMENT, f"since - {shortest} AS since", f"until + {shortest} AS until"
-            ).union(touched.drop("n_readings"))
-            episodes = stretches(
-                self._readings_within(ranges, batch),
-                _PLACEMENT,
-                label=f"value < {self._idle_below}",
-                keep=f"label AND last_time - first_time >= {shortest}",
-                max_gap_seconds=self._max_gap_seconds,
-            )
-            self._alerts.commit(batch, overlapping(episodes, reach, _PLACEMENT), retired=touched)
+        reach = reach_of(self._readings.added_by(batch), _PLACEMENT, self._max_gap_seconds)
+        touched = spans_in_reach(self._alerts, reach, _PLACEMENT, batch)
+
+        shortest = interval(self._min_seconds)
+        ranges = reach.selectExpr(
+            *_PLACEMENT, f"since - {shortest} AS since", f"until + {shortest} AS until"
+        ).union(touched.drop("n_readings"))
+        episodes = stretches(
+            self._readings_within(ranges, batch),
+            _PLACEMENT,
+            label=f"value < {self._idle_below}",
+            keep=f"label AND last_time - first_time >= {shortest}",
+            max_gap_seconds=self._max_gap_seconds,
+        )
+        self._alerts.commit(batch, overlapping(episodes, reach, _PLACEMENT), retired=touched)
 
     def read(self) -> DataFrame:
-        return self._alerts.read().withColumnsRenamed({"first_time": "idle_from", "last_time": "idle_to"})
+        return self._alerts.read().withColumnsRenamed(
+            {"first_time": "idle_from", "last_time": "idle_to"}
+        )
 
 
 class LiveJobHistory(LiveTable):
@@ -87,18 +90,22 @@ class LiveJobHistory(LiveTable):
         self._versions = self.ledger("versions", _VERSIONS, "changed_at", ["change_id"])
 
     def merge(self, rows: DataFrame, batch: int) -> None:
-        stored = self._versions.read(before=batch).join(rows.select("jid").distinct(), "jid", "left_semi")
+        stored = self._versions.read(before=batch).join(
+            rows.select("jid").distinct(), "jid", "left_semi"
+        )
         both = stored.selectExpr("*", "true AS known").unionByName(rows, allowMissingColumns=True)
         changes = aggregate(
-            both, schema.JOB_CHANGES.names, "count(known) > 0 AS known", "max(valid_to) AS stored_valid_to"
+            both,
+            schema.JOB_CHANGES.names,
+            "count(known) > 0 AS known",
+            "max(valid_to) AS stored_valid_to",
         )
         altered = (
             with_next_time(changes, ["jid"], "changed_at", tiebreak="change_id")
             .withColumnRenamed("next_changed_at", "valid_to")
             .where("NOT known OR valid_to IS DISTINCT FROM stored_valid_to")
         )
-        with cached(altered):
-            self._versions.commit(batch, altered, retired=altered.where("known"))
+        self._versions.commit(batch, altered, retired=altered.where("known"))
 
     def read(self) -> DataFrame:
         return (

@@ -2,7 +2,7 @@
 
 Samples arrive months late and must still count, so there can be no watermark, and Spark's state
 store would have to keep the whole history on the executors. The stored tables are the state
-instead. A batch looks up only the days that it touches and appends only what it changes.
+instead. A batch looks up only the hours that it touches and appends only what it changes.
 
 Batch N reads the tables as they were before N and writes them under N. Spark replays an unfinished
 batch with the same number and rows, so a stop at any point loses and repeats nothing.
@@ -22,7 +22,7 @@ from tickloom.operators.grouping import aggregate
 from tickloom.operators.intervals import overlapping
 from tickloom.operators.months import months_of
 from tickloom.operators.repeats import unseen_rows
-from tickloom.sources.ledger import Ledger, days_of
+from tickloom.sources.ledger import Ledger, hours_of
 
 
 class LiveTable(ABC):
@@ -34,7 +34,7 @@ class LiveTable(ABC):
 
     @abstractmethod
     def merge(self, rows: DataFrame, batch: int) -> None:
-        """Take in one batch. Batch numbers rise, but the last one may come again."""
+        """Take in one batch. Batches are numbered from 0, and the last one may come again."""
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -51,14 +51,16 @@ class LiveTable(ABC):
         self.follow(stream, availableNow=True).awaitTermination()
         return self.read()
 
-    def ledger(self, name: str, columns: T.StructType, time: str, key: Sequence[str] = ()) -> Ledger:
+    def ledger(
+        self, name: str, columns: T.StructType, time: str, key: Sequence[str] = ()
+    ) -> Ledger:
         """One of the stored tables of this job."""
         return Ledger(self.spark, f"{self.folder}/{name}", columns, time, key)
 
 
 def land_new_rows(ledger: Ledger, rows: DataFrame, batch: int) -> tuple[DataFrame, DataFrame]:
-    """Append the distinct rows that a table lacks. Return them and its earlier rows of those days."""
-    earlier = ledger.read(before=batch, days=days_of(rows, ledger.time_column))
+    """Append the distinct rows that a table lacks; return them and those it had of their hours."""
+    earlier = ledger.read(before=batch, hours=hours_of(rows, ledger.time_column))
     ledger.commit(batch, unseen_rows(rows, earlier, ledger.columns.names))
     return ledger.added_by(batch), earlier
 
@@ -67,12 +69,15 @@ def reach_of(new: DataFrame, by: Sequence[str], seconds: int) -> DataFrame:
     """Per group and day, the range ``[since, until]`` within ``seconds`` of its new times."""
     margin = interval(seconds)
     return aggregate(
-        new, [*by, "date(time) AS day"], f"min(time) - {margin} AS since", f"max(time) + {margin} AS until"
+        new,
+        [*by, "date(time) AS day"],
+        f"min(time) - {margin} AS since",
+        f"max(time) + {margin} AS until",
     )
 
 
 def spans_in_reach(ledger: Ledger, reach: DataFrame, by: Sequence[str], batch: int) -> DataFrame:
-    """The stored spans that touch ``reach``. Spans are filed by their end, so old months stay shut."""
+    """The stored spans that touch ``reach``. Filed by their end, they spare us the older months."""
     months = ledger.months()
     if months:
         earliest = min(months_of(reach, "since"), default=None)

@@ -16,7 +16,10 @@ from tickloom.streaming.samples import LiveEnrichedSamples, LiveSamples, LiveWid
 
 
 def _feed(
-    spark: SparkSession, data_dir: str, table: str = "host_data", columns: T.StructType = schema.SAMPLES
+    spark: SparkSession,
+    data_dir: str,
+    table: str = "host_data",
+    columns: T.StructType = schema.SAMPLES,
 ) -> DataFrame:
     return replay(spark, Telemetry(spark, data_dir).path(table), columns)
 
@@ -42,12 +45,14 @@ def stream_restructure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_host_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep sliding one-hour CPU and memory figures per host."""
-    return LiveHostWindows(spark, new_folder(spark, "live-windows")).catch_up(_feed(spark, data_dir))
+    table = LiveHostWindows(spark, new_folder(spark, "live-windows"))
+    return table.catch_up(_feed(spark, data_dir))
 
 
 def stream_host_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each host's unbroken periods of reporting."""
-    return LiveHostSessions(spark, new_folder(spark, "live-sessions")).catch_up(_feed(spark, data_dir))
+    table = LiveHostSessions(spark, new_folder(spark, "live-sessions"))
+    return table.catch_up(_feed(spark, data_dir))
 
 
 def stream_idle_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

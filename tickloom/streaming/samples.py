@@ -73,7 +73,9 @@ class LiveWideTable(LiveTable):
         super().__init__(spark, folder)
         self._jobs = jobs
         self._samples = self.ledger("samples", schema.SAMPLES, "time")
-        self._wide = self.ledger("wide", schema.WIDE, "time_block", [f"{name}_block" for name in TICK])
+        self._wide = self.ledger(
+            "wide", schema.WIDE, "time_block", [f"{name}_block" for name in TICK]
+        )
 
     def merge(self, rows: DataFrame, batch: int) -> None:
         usable = rows.where(f"{not_null(*TICK)} AND {one_of('event', schema.EXPORT_EVENTS)}")
