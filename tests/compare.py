@@ -52,3 +52,8 @@ def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tab
 def bag(table: DataFrame, *columns: str) -> Counter:
     """The rows of a small table, or some of their columns, as a multiset of tuples."""
     return Counter(map(tuple, table.selectExpr(*columns or "*").collect()))
+
+
+def plan(table: DataFrame) -> str:
+    """The physical plan of a table, as text."""
+    return table._jdf.queryExecution().executedPlan().toString()

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from tests.awkward_data import write_awkward_data
-from tests.rows import settings
+from tests.rows import AS_IF_LARGE, settings
 from tickloom.session import build_session
 
 
@@ -45,10 +45,5 @@ def awkward_dir(tmp_path_factory) -> str:
 
 @pytest.fixture
 def as_if_large(spark):
-    """Take the routes meant for large tables, in a zone whose clocks change."""
-    large = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.session.timeZone": "America/Denver",
-    }
-    with settings(spark, large):
+    with settings(spark, AS_IF_LARGE):
         yield

@@ -16,6 +16,12 @@ from tickloom import schema
 
 NOON = datetime(2022, 9, 10, 12)
 
+# Settings under which no table counts as small, in a zone whose clocks change.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.session.timeZone": "America/Denver",
+}
+
 
 def at(minutes: float) -> datetime:
     """A time that many minutes after noon."""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from datetime import datetime
+from itertools import product
 
 import pyarrow as pa
 import pytest
@@ -46,6 +47,14 @@ def test_files_hold_exactly_the_dialect_and_read_back_unchanged(spark, tmp_path)
     assert csv_files.read_csv(spark, str(tmp_path), schema.JOBS).toArrow().to_pylist() == JOBS
 
 
+def test_every_short_mix_of_special_characters_survives(spark, tmp_path):
+    texts = ["".join(mix) for n in range(5) for mix in product('",\\\r\n\x00 {a', repeat=n)]
+    rows = [{"text": text, "names": [text, text], "last": text} for text in texts]
+    written = table(spark, rows, "text string, names array<string>, last string").coalesce(1)
+    csv_files.write_csv(written, str(tmp_path))
+    assert csv_files.read_csv(spark, str(tmp_path), written.schema).toArrow().to_pylist() == rows
+
+
 def test_known_spellings(spark, tmp_path):
     row = {"a": None, "b": "", "c": 'a"b', "d": ["n 1", None, "n2"], "e": TIMES[1], "f": TIMES[0]}
     columns = "a string, b string, c string, d array<string>, e timestamp_ntz, f timestamp_ntz"

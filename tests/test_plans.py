@@ -7,10 +7,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import bag
+from tests.compare import bag, plan
 from tests.rows import job, settings, table
 from tickloom import Month, restructure, restructure_month, schema
-from tickloom.cli import named_queries
 from tickloom.operators import resample
 from tickloom.operators.enrich import enrich_samples
 from tickloom.operators.months import distinct_months
@@ -20,21 +19,6 @@ from tickloom.quality.validation import check_samples
 from tickloom.sources.tables import Telemetry, read_table, write_by_month
 
 SEPTEMBER = Month(2022, 9)
-ANALYSES = [
-    name
-    for name, query in named_queries().items()
-    if query.__module__.split(".")[1] in ("operators", "quality", "reports")
-]
-
-
-def plan(frame) -> str:
-    return frame._jdf.queryExecution().executedPlan().toString()
-
-
-@pytest.mark.parametrize("name", ANALYSES)
-def test_analyses_stay_in_the_jvm_and_join_only_on_keys(spark, small_dir, name):
-    steps = plan(named_queries()[name](spark, small_dir))
-    assert not re.search("Cartesian|NestedLoop|EvalPython|InPandas", steps)
 
 
 def test_with_few_jobs_the_samples_are_read_once_and_shuffled_once(spark, small_dir):

@@ -105,23 +105,26 @@ def _of_metric(place: int, field: str) -> str:
     return quoted(f"_{place}_{field}")
 
 
+def _source_of(field: str, metric: Metric, place: int) -> str:
+    """Where a metric's field is found. The tick and the event aren't stored with each entry."""
+    if field not in (*TICK, "event"):
+        return _of_metric(place, field)
+    shared = literal(metric.event) if field == "event" else field
+    return shared if metric.required else f"nvl2({_of_metric(place, '_picked')}, {shared}, NULL)"
+
+
 def _combine(
     ticks: DataFrame, metrics: Sequence[Metric], fields: Sequence[str], choices: Sequence[str]
 ) -> DataFrame:
     """One row per way of picking an entry from each metric's list of ``choices``."""
-    picks, columns = [], []
-    for place, metric in enumerate(metrics):
+    lists, picks, columns = [], [], []
+    for place, (metric, choice) in enumerate(zip(metrics, choices)):
+        expand = "inline" if metric.required else "inline_outer"
         names = ", ".join(_of_metric(place, field) for field in ("_picked", *fields))
-        picks.append(
-            f"{'inline' if metric.required else 'inline_outer'}(_choices{place}) AS ({names})"
-        )
-        shared = {**{name: name for name in TICK}, "event": literal(metric.event)}
+        lists.append(f"{choice} AS _choices{place}")
+        picks.append(f"{expand}(_choices{place}) AS ({names})")
         for field, name in metric.columns.items():
-            source = _of_metric(place, field)
-            if field in shared:
-                source = f"IF({_of_metric(place, '_picked')} IS NULL, NULL, {shared[field]})"
-            columns.append(f"{source} AS {quoted(name)}")
-    lists = (f"{choice} AS _choices{place}" for place, choice in enumerate(choices))
+            columns.append(f"{_source_of(field, metric, place)} AS {quoted(name)}")
     return ticks.selectExpr("*", *lists).selectExpr("*", *picks).selectExpr(*TICK, *columns)
 
 
