@@ -48,6 +48,13 @@ def test_late_samples_are_appended_once_and_other_months_stay_untouched(spark, t
     assert [name.rpartition("/")[0] for name, _ in changed] == ["year=2022/month=9"]
 
 
+def test_a_zero_sent_again_with_another_sign_is_no_new_sample(spark, tmp_path):
+    path, resent = f"{tmp_path}/samples", sample("nfs", -0.0) | {"arrived_at": OCTOBER}
+    sample_store.create_sample_store(table(spark, [sample("nfs", 0.0)], schema.SAMPLES), path)
+    sample_store.merge_late_samples(table(spark, [resent], schema.LATE_SAMPLES), path)
+    assert sample_store.read_sample_store(spark, path).count() == 1
+
+
 def test_changes_may_come_twice_and_out_of_order(spark, tmp_path):
     store = JobStore(spark, str(tmp_path))
     store.create(

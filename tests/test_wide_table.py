@@ -121,6 +121,15 @@ def test_a_claim_across_months_ends_when_the_id_is_reused(spark):
     ) == {(9,): 1, (10,): 1}
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_zoned_times_keep_their_type_and_fall_into_months_by_the_session_zone(spark):
+    late_evening = tick(time=datetime(2022, 9, 30, 23)) + tick(time=datetime(2022, 10, 1))
+    samples, jobs = sources(spark, late_evening, [job()])
+    zoned = samples.withColumn("time", samples.time.cast("timestamp"))
+    wide = restructure_month(zoned, jobs, SEPTEMBER)
+    assert bag(wide, "typeof(time_block)", "hour(time_block)") == {("timestamp", 23): 1}
+
+
 def test_a_missing_column_is_named(spark):
     samples, jobs = sources(spark, tick(), [job()])
     with pytest.raises(SchemaError, match="job table lacks the columns host_list"):

@@ -1,8 +1,8 @@
 """Linear models over numbers and over categories with any number of values.
 
-A category such as the job name enters as the smoothed mean target of the training rows that share
-its value. Those means are tables that are joined, so no vocabulary is gathered in one place, and an
-unseen or null value simply gets the overall mean.
+A category such as the job name enters as its lift: how far the smoothed mean target of the training
+rows with its value lies from the overall mean. Lifts are tables that are joined, so no vocabulary
+is gathered in one place, and a value never seen before simply has none.
 """
 
 from __future__ import annotations
@@ -16,6 +16,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 
+from tickloom.functions.clock import month_start
+from tickloom.functions.expressions import over
 from tickloom.models.parameters import load_parameters, number, save_parameters, weighted_sum
 from tickloom.operators.grouping import aggregate
 from tickloom.operators.scans import exact_percentiles
@@ -23,9 +25,14 @@ from tickloom.operators.skew import Lookup, join_lookups
 from tickloom.sources.scratch import materialize
 
 
+def _line(model: Mapping) -> str:
+    terms = (f"features[{place}]" for place in range(len(model["weights"])))
+    return weighted_sum([model["intercept"], *model["weights"]], ["1", *terms])
+
+
 @dataclass(frozen=True)
 class LinearModel:
-    """How to predict the column ``target`` of rows that have a unique ``jid``.
+    """How to predict the column ``target`` of jobs, each with a unique ``jid``.
 
     ``numbers`` are expressions; a null counts as 0. ``categories`` are groups of columns whose
     values form a category. ``smoothing`` is how many rows the overall mean is worth to each.
@@ -39,82 +46,77 @@ class LinearModel:
     logistic: bool = False
     percentile: int = 50
 
-    def _memberships(self, rows: DataFrame, *columns: str) -> DataFrame:
-        names = (f"'{n}' || to_json(struct({', '.join(c)}))" for n, c in enumerate(self.categories))
-        return rows.selectExpr(
-            *columns, f"posexplode(array({', '.join(names)})) AS (kind, category)"
-        )
-
-    def _with_features(
-        self, rows: DataFrame, folder: str, mean: float, in_training: bool
-    ) -> DataFrame:
-        """Add the array ``features``. A training row is left out of the means that describe it."""
-        totals = rows.sparkSession.read.parquet(f"{folder}/categories")
-        memberships = self._memberships(rows, "jid", *(["target"] if in_training else []))
-        known = join_lookups(
-            memberships, Lookup(totals, how="left"), key="category", spread_by=["jid"]
-        )
-        total, n = ("total - target", "(n - 1)") if in_training else ("total", "n")
-        lift = f"({total} - {n} * {number(mean)}) / ({n} + {number(self.smoothing)})"
-        lifts = [f"_lift{kind}" for kind in range(len(self.categories))]
-        encoded = aggregate(
-            known,
-            ["jid"],
-            *(f"max(IF(kind = {n}, {lift}, NULL)) AS {name}" for n, name in enumerate(lifts)),
-        )
-        features = ", ".join(f"nvl(double({term}), 0)" for term in (*self.numbers, *lifts))
-        return rows.join(encoded, "jid").selectExpr(*rows.columns, f"array({features}) AS features")
-
-    def _line(self, model: Mapping) -> str:
-        terms = (f"features[{place}]" for place in range(len(model["weights"])))
-        return weighted_sum([model["intercept"], *model["weights"]], ["1", *terms])
-
-    def _fit_line(self, examples: DataFrame, n_rows: int) -> dict:
-        vectors = examples.withColumn("features", array_to_vector("features"))
-        if self.logistic:
-            learner = LogisticRegression(
-                labelCol="target", regParam=10 / n_rows, maxIter=30, tol=1e-4
-            )
-        else:
-            learner = LinearRegression(labelCol="target", regParam=1e-3, solver="normal")
-        fitted = learner.fit(vectors)
-        line = {"intercept": fitted.intercept, "weights": fitted.coefficients.toArray().tolist()}
-        if not self.logistic:
-            errors = examples.selectExpr(f"target - {self._line(line)} AS error")
-            shift = exact_percentiles(errors, [], "error", {"shift": self.percentile})
-            line["intercept"] += shift.first().shift
-        return line
-
     def fit(self, training: DataFrame, folder: str) -> None:
         """Fit the model and save it to a new folder. Targets that never vary give a constant."""
-        totals = aggregate(
-            self._memberships(training, "target"),
-            ["category"],
-            "sum(target) AS total",
+        statistics = (f"nvl({statistic}(target), 0)" for statistic in ("avg", "min", "max"))
+        n_rows, mean, low, high = training.selectExpr("count(*)", *statistics).first()
+        monthly = aggregate(
+            self._memberships(training),
+            ["category", "submit_month AS month"],
+            f"sum(target - {number(mean)}) AS surplus",
             "count(*) AS n",
         )
-        totals.write.parquet(f"{folder}/categories")
+        smoothing = number(self.smoothing)
+        lifts = aggregate(monthly, ["category"], f"sum(surplus) / (sum(n) + {smoothing}) AS lift")
+        lifts.write.parquet(f"{folder}/lifts")
 
-        n_rows, mean, low, high = training.selectExpr(
-            "count(*)", *(f"nvl({statistic}(target), 0)" for statistic in ("avg", "min", "max"))
-        ).first()
-        model = {"mean": mean, "low": low, "high": high, "weights": [], "intercept": mean}
+        model = {"low": low, "high": high, "weights": [], "intercept": mean}
         if low < high:
-            examples = self._with_features(training, folder, mean, in_training=True)
-            model |= self._fit_line(
-                materialize(examples.select("target", "features"), "examples"), n_rows
-            )
+            # A future job won't have its siblings in the history, so a training job is described
+            # by the other months only. Else the model would trust the lifts too much.
+            everywhere = over(["category"])
+            surplus, n = (f"(sum({name}) {everywhere} - {name})" for name in ("surplus", "n"))
+            elsewhere = monthly.selectExpr("*", f"{surplus} / ({n} + {smoothing}) AS lift")
+            examples = self._with_features(training, elsewhere, "month = submit_month")
+            model |= self._fit_line(examples.select("target", "features"), n_rows)
         elif self.logistic:
             model["intercept"] = math.log((mean * n_rows + 1) / ((1 - mean) * n_rows + 1))
         save_parameters(training.sparkSession, folder, model)
 
     def predict(self, rows: DataFrame, folder: str) -> DataFrame:
         """Add ``prediction`` from a saved model. It stays within the range of the targets."""
-        model = load_parameters(rows.sparkSession, folder)
-        line = self._line(model)
+        spark = rows.sparkSession
+        model = load_parameters(spark, folder)
         if self.logistic:
-            prediction = f"1 / (1 + exp(-{line}))"
+            prediction = f"1 / (1 + exp(-{_line(model)}))"
         else:
-            prediction = f"least(greatest({line}, {number(model['low'])}), {number(model['high'])})"
-        featured = self._with_features(rows, folder, model["mean"], in_training=False)
+            low, high = number(model["low"]), number(model["high"])
+            prediction = f"least(greatest({_line(model)}, {low}), {high})"
+        featured = self._with_features(rows, spark.read.parquet(f"{folder}/lifts"))
         return featured.selectExpr(*rows.columns, f"{prediction} AS prediction")
+
+    def _memberships(self, rows: DataFrame) -> DataFrame:
+        names = ", ".join(
+            f"'{kind}' || to_json(struct({', '.join(columns)}))"
+            for kind, columns in enumerate(self.categories)
+        )
+        return rows.selectExpr(
+            "*",
+            f"{month_start('submit_time')} AS submit_month",
+            f"posexplode(array({names})) AS (kind, category)",
+        )
+
+    def _with_features(self, rows: DataFrame, lifts: DataFrame, applies: str = "true") -> DataFrame:
+        lookup = Lookup(lifts, applies, "left")
+        lifted = join_lookups(self._memberships(rows), lookup, key="category", spread_by=["jid"])
+        names = [f"_lift{kind}" for kind in range(len(self.categories))]
+        picks = (f"max(IF(kind = {n}, lift, NULL)) AS {name}" for n, name in enumerate(names))
+        features = ", ".join(f"nvl(double({term}), 0)" for term in (*self.numbers, *names))
+        joined = rows.join(aggregate(lifted, ["jid"], *picks), "jid")
+        return joined.selectExpr(*rows.columns, f"array({features}) AS features")
+
+    def _fit_line(self, examples: DataFrame, n_rows: int) -> dict:
+        examples = materialize(examples, "examples")
+        if self.logistic:
+            learner = LogisticRegression(regParam=10 / n_rows, maxIter=30, tol=1e-4)
+        else:
+            learner = LinearRegression(regParam=1e-3, solver="normal")
+        vectors = examples.withColumn("features", array_to_vector("features"))
+        fitted = learner.setLabelCol("target").fit(vectors)
+
+        model = {"intercept": fitted.intercept, "weights": fitted.coefficients.toArray().tolist()}
+        if not self.logistic:
+            errors = examples.selectExpr(f"target - {_line(model)} AS error")
+            shift = exact_percentiles(errors, [], "error", {"shift": self.percentile})
+            model["intercept"] += shift.first().shift
+        return model

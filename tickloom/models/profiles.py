@@ -34,13 +34,18 @@ def similar_jobs(profiles: DataFrame, k: int = 5) -> DataFrame:
     return found.selectExpr("id AS jid", "place", "neighbour AS similar_jid", "distance")
 
 
-def fit_workload_types(profiles: DataFrame, folder: str, n_types: int = 6, seed: int = 1) -> None:
-    """Learn centres by k-means and save them. Too few distinct profiles are their own centres."""
+def fit_workload_types(profiles: DataFrame, folder: str, n_types: int = 6, starts: int = 3) -> None:
+    """Learn centres by k-means and save them. Too few distinct profiles are their own centres.
+
+    One start can miss a small type, such as idle jobs, so the best of several is kept.
+    """
     centres = [list(row) for row in profiles.selectExpr(*PROFILE).distinct().take(n_types + 1)]
     if len(centres) > n_types:
         vectors = VectorAssembler(inputCols=list(PROFILE), outputCol="features").transform(profiles)
-        model = KMeans(k=n_types, seed=seed, initSteps=4, maxIter=50, tol=1e-3).fit(vectors)
-        centres = [centre.tolist() for centre in model.clusterCenters()]
+        learner = KMeans(k=n_types, initSteps=4, maxIter=50, tol=1e-2)
+        fits = (learner.setSeed(seed).fit(vectors) for seed in range(starts))
+        best = min(fits, key=lambda fit: fit.summary.trainingCost)
+        centres = [centre.tolist() for centre in best.clusterCenters()]
     save_parameters(profiles.sparkSession, folder, {"centres": sorted(centres)})
 
 

@@ -76,11 +76,12 @@ def _gather(
     _check(metrics)
     events = [metric.event for metric in metrics]
     floats = {name for name, kind in rows.dtypes if drop_repeats and kind in ("float", "double")}
-    contents = (
-        canonical_float(quoted(name)) if name in floats else quoted(name) for name in fields
-    )
+    entry = [f"{position_in('event', events)} AS _metric"]
+    for name in fields:
+        value = canonical_float(quoted(name)) if name in floats else quoted(name)
+        entry.append(f"{value} AS {quoted(name)}")
     entries = rows.where(f"{not_null(*TICK)} AND {one_of('event', events)}").selectExpr(
-        *TICK, "event", f"struct({', '.join([position_in('event', events), *contents])}) AS _entry"
+        *TICK, "event", f"struct({', '.join(entry)}) AS _entry"
     )
     collected = f"{'collect_set' if drop_repeats else 'collect_list'}(_entry) AS _entries"
 
@@ -98,7 +99,7 @@ def _gather(
 
 
 def _entries_of(place: int) -> str:
-    return f"filter(_entries, entry -> entry.col1 = {place})"
+    return f"filter(_entries, entry -> entry._metric = {place})"
 
 
 def _of_metric(place: int, field: str) -> str:

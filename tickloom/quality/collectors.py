@@ -1,4 +1,4 @@
-"""Signs of broken collectors: missing metrics, silences, frozen values and shifting scales."""
+"""Signs of broken collectors: missing, late and frozen values, silences and shifting scales."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from tickloom.functions.clock import (
     TEN_MINUTES,
+    hours_between,
     just_before,
     month_start,
     seconds_between,
@@ -16,10 +17,10 @@ from tickloom.functions.expressions import names_that_hold, not_null, one_of, ov
 from tickloom.operators.grouping import aggregate
 from tickloom.operators.jobs import DURING_RUN, HAS_RUN, LISTED_HOSTS, undisputed_jobs
 from tickloom.operators.readings import EVENTS_SEEN, has_events, readings
-from tickloom.operators.scans import running_totals
+from tickloom.operators.scans import exact_percentiles, running_totals
 from tickloom.operators.series import session_slots, stretches
 from tickloom.operators.skew import Lookup, join_lookups
-from tickloom.schema import REQUIRED_EVENTS, SERIES, TICK
+from tickloom.schema import REQUIRED_EVENTS, SAMPLES, SERIES, TICK
 
 
 def missing_metric_patterns(samples: DataFrame) -> DataFrame:
@@ -42,6 +43,37 @@ def missing_metric_patterns(samples: DataFrame) -> DataFrame:
     )
 
 
+def unit_spellings(samples: DataFrame) -> DataFrame:
+    """Every unit under which each metric was reported, by how many hosts and from when to when.
+
+    Units are never converted, so a second one means mixed scales or rows that will multiply.
+    """
+    return aggregate(
+        samples.where("event IS NOT NULL"),
+        ["event", "unit"],
+        "count(*) AS n_rows",
+        "count(DISTINCT host) AS n_hosts",
+        "min(time) AS first_time",
+        "max(time) AS last_time",
+    )
+
+
+def arrival_delays(late: DataFrame) -> DataFrame:
+    """Per month, the hours after its end by which half, 95% and all of its late samples had come.
+
+    A sample counts at its first delivery. This tells how long to wait before exporting a month.
+    """
+    firsts = aggregate(late.where("time IS NOT NULL"), SAMPLES.names, "min(arrived_at) AS arrived")
+    month_end = f"CAST(add_months({month_start('time')}, 1) AS TIMESTAMP_NTZ)"
+    delay = f"{hours_between(month_end, 'arrived')} AS delay"
+    return exact_percentiles(
+        firsts.selectExpr(*year_and_month("time"), delay),
+        ["year", "month"],
+        "delay",
+        {"hours_p50": 50, "hours_p95": 95, "hours_max": 100},
+    )
+
+
 def telemetry_coverage(
     samples: DataFrame, jobs: DataFrame, slot_seconds: int = TEN_MINUTES
 ) -> DataFrame:

@@ -57,6 +57,23 @@ def fanout_forecast(samples: DataFrame, jobs: DataFrame) -> DataFrame:
     )
 
 
+def audit_export(published: DataFrame, samples: DataFrame, jobs: DataFrame) -> DataFrame:
+    """The months and jobs for which a published wide table has other row counts than are due.
+
+    This finds stale months and lost or doubled files without building the table again.
+    """
+    due = fanout_forecast(samples, jobs).selectExpr("year", "month", "jid", "n_wide_rows")
+    found = aggregate(
+        published, [*year_and_month("time_block"), "jid_block AS jid"], "count(*) AS n_found"
+    )
+    return (
+        due.join(found, ["year", "month", "jid"], "full")
+        .fillna(0, ["n_wide_rows", "n_found"])
+        .withColumnsRenamed({"n_wide_rows": "rows_due", "n_found": "rows_published"})
+        .where("rows_due <> rows_published")
+    )
+
+
 def late_export_diff(samples: DataFrame, late: DataFrame, jobs: DataFrame) -> DataFrame:
     """The ticks that late samples would add, multiply or give a GPU value, with row counts."""
     late = late.where(_EXPORTABLE).selectExpr(*SAMPLES.names)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.plans.export import export_all_months, read_export
 from tickloom.quality import attribution, collectors, conflicts, export_impact, validation
 from tickloom.schema import SAMPLES
 from tickloom.sources.scratch import new_folder
@@ -47,6 +48,24 @@ def late_export_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_impact.late_export_diff(data.samples, data.late_samples, data.jobs)
 
 
+def audit_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the main load, then list the jobs whose files the late samples have made stale."""
+    data, folder = Telemetry(spark, data_dir), new_folder(spark, "export")
+    export_all_months(data.samples, data.jobs, folder)
+    samples_now = data.samples.select(SAMPLES.names).union(data.late_samples.select(SAMPLES.names))
+    return export_impact.audit_export(read_export(spark, folder), samples_now, data.jobs)
+
+
+def late_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after the end of each month its late samples arrive."""
+    return collectors.arrival_delays(Telemetry(spark, data_dir).late_samples)
+
+
+def metric_unit_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The units under which each metric is reported."""
+    return collectors.unit_spellings(Telemetry(spark, data_dir).samples)
+
+
 def sample_loss_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw sample accounted for: exported, or lost at which step."""
     data = Telemetry(spark, data_dir)
