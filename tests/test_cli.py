@@ -10,6 +10,7 @@ from tickloom import schema
 from tickloom.cli import main, named_queries
 from tickloom.plans.export import read_export
 from tickloom.plans.job_store import JobStore
+from tickloom.sources.csv_files import read_csv
 from tickloom.streaming.samples import LiveWideTable
 
 
@@ -35,7 +36,9 @@ def test_exporting(spark, run, tmp_path):
     assert "nothing was written" in run("export-month SOURCES --year 2022 --month 8 --output @/one")
     assert run("resume SOURCES --output @/all") == "2022-09 written\n"
     assert run("refresh SOURCES --late @/late.parquet --output @/all") == "2022-09 refreshed\n"
-    assert read_export(spark, f"{tmp_path}/all").count() == 2
+    read_export(spark, f"{tmp_path}/all").write.parquet(f"{tmp_path}/wide")
+    run("write-csv --table @/wide --output @/again")
+    assert read_csv(spark, f"{tmp_path}/again", schema.WIDE).count() == 2
 
 
 def test_ingested_dumps_are_a_data_folder(spark, run, small_dir, tmp_path):

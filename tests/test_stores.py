@@ -108,9 +108,11 @@ def test_an_unfinished_batch_is_invisible_and_a_finished_one_is_final(spark, led
     assert bag(ledger.read().where("event = 'c'"), "value") == {(8,): 1}
 
 
-def test_no_batch_may_be_skipped(ledger):
-    with pytest.raises(ValueError, match="before batch 1"):
-        ledger.commit(2, ledger.read())
+@pytest.mark.parametrize("batch", [0, 3])
+def test_a_writer_that_starts_over_or_skips_a_batch_is_refused(ledger, batch):
+    ledger.commit(1, ledger.read())
+    with pytest.raises(ValueError, match="expects batch 2"):
+        ledger.commit(batch, ledger.read())
 
 
 def test_a_lookup_opens_only_the_months_it_needs(spark, ledger):

@@ -71,6 +71,13 @@ def test_late_readings_raise_join_split_and_cancel_alerts(spark, tmp_path):
     ]
 
 
+def test_a_busy_reading_keeps_alerts_apart_even_if_gaps_may_last_hours(spark, tmp_path):
+    live = LiveIdleAlerts(spark, str(tmp_path), max_gap_seconds=3 * 3600)
+    batches = [cpu(1, 0, 150, 290, 430, 570, 720) + cpu(90, 330), cpu(1, -10, 730)]
+    *_, alerts = after_each(live, batches, "idle_from", "idle_to")
+    assert alerts == [(at(-10), at(290)), (at(430), at(730))]
+
+
 def test_a_table_is_played_back_in_several_batches(spark, small_dir, tmp_path):
     live = LiveSamples(spark, str(tmp_path))
     live.catch_up(replay(spark, f"{small_dir}/host_data_late.parquet", schema.SAMPLES, batches=4))

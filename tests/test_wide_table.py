@@ -11,7 +11,7 @@ import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
-from tests.compare import assert_same_table, bag
+from tests.compare import assert_same_table, bag, plan
 from tests.rows import NOON, at, job, sample, sources, tick
 from tickloom import Metric, Month, SchemaError, restructure, restructure_month, schema
 from tickloom.operators import align
@@ -19,7 +19,6 @@ from tickloom.operators.display import lists_as_text
 from tickloom.operators.enrich import enrich_samples
 from tickloom.operators.jobs import claims_until_resubmission
 from tickloom.plans.wide_table import restructure_metrics
-from tickloom.sources.tables import Telemetry
 
 SEPTEMBER = Month(2022, 9)
 OTHER_NAN = struct.unpack("d", struct.pack("Q", 0xFFF8_0000_0000_0001))[0]
@@ -159,13 +158,20 @@ def test_metric_and_column_names_are_never_code(spark):
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_crowded_ticks_are_joined_to_the_same_rows(spark, awkward_dir, monkeypatch):
-    data = Telemetry(spark, awkward_dir)
-    gathered = lists_as_text(restructure(data.samples, data.jobs)).toArrow()
-    monkeypatch.setattr(align, "MOST_ROWS_PER_TICK", 6)
-    partly_joined = restructure(data.samples, data.jobs)
-    assert any("crowded" in path for path in partly_joined.inputFiles())
-    assert_same_table(lists_as_text(partly_joined), gathered)
+def test_crowded_ticks_are_dealt_out_and_give_the_same_rows(spark, monkeypatch):
+    many = [sample(event, n) for event in ("block", "gpu_usage", "nfs") for n in range(10, 17)]
+    without_gpu = [row | {"time": at(10)} for row in tick() + many if row["event"] != "gpu_usage"]
+    rows = (tick() + many + without_gpu + tick(time=at(20))) * 2
+    samples, jobs = sources(spark, rows, [job()])
+    enriched = enrich_samples(samples, jobs)
+    joined = lists_as_text(align.join_metrics(enriched)).toArrow()
+    assert joined.num_rows == 8**3 + 8**2 + 1
+
+    monkeypatch.setattr(align, "MOST_ROWS_PER_METRIC", 1)
+    from_samples = restructure_metrics(samples, jobs, schema.EXPORT_METRICS)
+    for dealt_out in (from_samples, align.align_metrics(enriched)):
+        assert "_axis" in plan(dealt_out)
+        assert_same_table(lists_as_text(dealt_out), joined)
 
 
 _SAMPLES = st.builds(

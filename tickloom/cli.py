@@ -15,6 +15,7 @@ from tickloom.functions.clock import Month
 from tickloom.plans import export, ingest, sample_store
 from tickloom.plans.job_store import JobStore
 from tickloom.session import build_session
+from tickloom.sources.csv_files import write_csv
 from tickloom.sources.database import Database
 from tickloom.sources.tables import read_table
 from tickloom.streaming.feeds import watch
@@ -80,6 +81,12 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
         print(month, "refreshed")
 
 
+def _write_csv(spark: SparkSession, args: Namespace) -> None:
+    """Write a wide table that is stored as Parquet as CSV, replacing the output."""
+    wide = read_table(spark, args.table, schema.WIDE)
+    write_csv(wide.select(schema.WIDE.names), args.output)
+
+
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Parse raw dumps into a data folder, quarantining damaged records."""
     ingest.ingest_samples(read_table(spark, args.sample_dump, schema.DUMP), args.output)
@@ -156,6 +163,7 @@ def _parser() -> ArgumentParser:
     options.add_argument("--step", type=int, default=12, help="months per Spark job")
 
     command("refresh", _refresh, "samples", "late", "jobs", "output")
+    command("write-csv", _write_csv, "table", "output")
     command("ingest", _ingest, "sample-dump", "job-dump", "output")
 
     options = command("extract", _extract, "url", "output")

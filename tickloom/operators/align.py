@@ -28,8 +28,8 @@ from tickloom.operators.skew import Lookup, crowded_keys, join_lookups
 from tickloom.schema import EXPORT_METRICS, TICK, Metric
 from tickloom.sources.tables import MONTH_COLUMNS
 
-# A tick with more rows than this is not gathered in memory, but joined, which can spill and split.
-MOST_ROWS_PER_TICK = 50_000
+# A tick with more rows of one metric than this is too crowded to be gathered in one task.
+MOST_ROWS_PER_METRIC = 20_000
 
 
 def _check(metrics: Sequence[Metric]) -> None:
@@ -66,36 +66,56 @@ def join_metrics(enriched: DataFrame, metrics: Sequence[Metric] = EXPORT_METRICS
     return joined.selectExpr(*TICK, *names)
 
 
-def _gather(
-    rows: DataFrame, metrics: Sequence[Metric], fields: Sequence[str], drop_repeats: bool
+def _gather_in_cells(
+    entries: DataFrame, crowded: DataFrame, n_metrics: int, collected: str
 ) -> DataFrame:
-    """One row per tick, with the ``fields`` of its rows in the list ``_entries``.
+    """Gather each crowded tick as a grid of cells, with one axis per metric.
 
-    A crowded tick instead gives one row per combination, holding one entry of each metric.
+    An entry has one place on its own metric's axis and is copied along the other axes, so every
+    combination meets in exactly one cell. An ordinary tick is a grid of a single cell.
     """
+    grids = aggregate(
+        crowded,
+        ["jid", "(time, host) AS _crowded"],
+        "map_from_entries(collect_list((_metric, parts))) AS _grid",
+    )
+    lookup = Lookup(grids, "(time, host) = _crowded", "left")
+    gridded = join_lookups(entries, lookup, spread_by=("time", "host", "_entry"))
+
+    axes, places, occupied = [], [], []
+    for metric in range(n_metrics):
+        axis, length = f"_axis{metric}", f"try_element_at(_grid, {metric})"
+        own, every = f"array(pmod(hash(_entry), {length}))", f"sequence(0, {length} - 1)"
+        axes.append(axis)
+        places.append(f"explode_outer(IF(_metric = {metric}, {own}, {every})) AS {axis}")
+        # A cut metric is present in the tick, so a cell that got none of it isn't one without it.
+        occupied.append(f"({axis} IS NULL OR array_contains(_entries._metric, {metric}))")
+    cells = aggregate(gridded.selectExpr(*TICK, "_entry", *places), [*TICK, *axes], collected)
+    return cells.where(" AND ".join(occupied)).drop(*axes)
+
+
+def _gather(
+    rows: DataFrame, metrics: Sequence[Metric], fields: Sequence[str], drop_repeats: bool
+) -> DataFrame:
+    """One row per tick, or per cell of a crowded one, with its rows' ``fields`` in ``_entries``."""
     _check(metrics)
     events = [metric.event for metric in metrics]
     floats = {name for name, kind in rows.dtypes if drop_repeats and kind in ("float", "double")}
-    entry = [f"{position_in('event', events)} AS _metric"]
+    entry = ["_metric"]
     for name in fields:
         value = canonical_float(quoted(name)) if name in floats else quoted(name)
         entry.append(f"{value} AS {quoted(name)}")
-    entries = rows.where(f"{not_null(*TICK)} AND {one_of('event', events)}").selectExpr(
-        *TICK, "event", f"struct({', '.join(entry)}) AS _entry"
+    entries = (
+        rows.where(f"{not_null(*TICK)} AND {one_of('event', events)}")
+        .selectExpr("*", f"{position_in('event', events)} AS _metric")
+        .selectExpr(*TICK, "_metric", f"struct({', '.join(entry)}) AS _entry")
     )
     collected = f"{'collect_set' if drop_repeats else 'collect_list'}(_entry) AS _entries"
 
-    crowded = crowded_keys(entries, TICK, MOST_ROWS_PER_TICK)
+    crowded = crowded_keys(entries, [*TICK, "_metric"], MOST_ROWS_PER_METRIC, drop_repeats)
     if crowded is None:
         return aggregate(entries, TICK, collected)
-
-    crowd = entries.join(crowded, list(TICK), "left_semi")
-    parts = [Metric(m.event, {"_entry": f"_entry{n}"}, m.required) for n, m in enumerate(metrics)]
-    combinations = join_metrics(crowd.distinct() if drop_repeats else crowd, parts).selectExpr(
-        *TICK, f"array_compact(array({', '.join(p.columns['_entry'] for p in parts)})) AS _entries"
-    )
-    calm = entries.join(crowded, list(TICK), "left_anti")
-    return aggregate(calm, TICK, collected).unionByName(combinations)
+    return _gather_in_cells(entries, crowded, len(metrics), collected)
 
 
 def _entries_of(place: int) -> str:

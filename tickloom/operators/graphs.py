@@ -16,35 +16,47 @@ from tickloom.operators.skew import Lookup, join_lookups
 from tickloom.sources.scratch import materialize
 
 
-def _renamed(table: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
-    names = Lookup(leaders.selectExpr(f"node AS {column}", "component AS _leader"), how="left")
-    joined = join_lookups(table, names, key=column, spread_by=table.columns)
-    return joined.selectExpr(f"* EXCEPT ({column}, _leader)", f"nvl(_leader, {column}) AS {column}")
+def _leaders(edges: DataFrame, number: int) -> DataFrame:
+    """Name each node after whichever of itself and its neighbours comes first under a fresh hash.
+
+    In every other pass a node with a single neighbour takes that one's name, which folds up a star
+    at once. If it always did, the two ends of a lone edge would swap names for ever.
+    """
+    neighbours = edges.selectExpr("stack(2, a, b, b, a) AS (node, other)")
+    own, best = (f"(xxhash64({number}, {end}) AS rank, {end} AS name)" for end in ("node", "other"))
+    leader = f"least({own}, min({best})).name"
+    if number % 2 == 0:
+        leader = f"IF(min(other) = max(other), min(other), {leader})"
+    return aggregate(neighbours, ["node"], f"{leader} AS component")
+
+
+def _contracted(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+    ends = edges.selectExpr("a", "b", "explode(array(a, b)) AS node")
+    named = join_lookups(ends, Lookup(leaders), key="node", spread_by=["a", "b"])
+    links = aggregate(named, ["a", "b"], "min(component) AS low", "max(component) AS high")
+    return links.selectExpr("low AS a", "high AS b")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Map each ``node`` that an edge (``a``, ``b``) links to another to one node of its component.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each pass every node takes
-    the name of whichever of itself and its neighbours comes first under a fresh hash. That removes
-    a constant share of the nodes even from a long chain, and never adds an edge.
+    This is randomised contraction (Bögeholz, Brand and Todor, 2020). Each pass merges the nodes
+    that pick the same leader. That removes a constant share of them even from a long chain, and
+    never adds an edge. The names of the last pass are then handed back through the earlier ones.
     """
-    edges = materialize(edges.where("a <> b").selectExpr("a", "b").distinct(), "edges")
     passes = []
-    for seed in count():
+    for number in count():
+        edges = materialize(edges.where("a <> b").select("a", "b").distinct(), "edges")
         if edges.isEmpty():
             break
-        neighbours = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, other)")
-        first = f"min(struct(xxhash64({seed}, other), other)).other AS component"
-        leaders = materialize(aggregate(neighbours, ["node"], first), "leaders")
-        passes.append(leaders)
-        contracted = _renamed(_renamed(edges, "a", leaders), "b", leaders).where("a <> b")
-        ordered = contracted.selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-        edges = materialize(ordered.distinct(), "edges")
-
-    components = edges.selectExpr("a AS node", "b AS component")
+        passes.append(materialize(_leaders(edges, number), "leaders"))
+        edges = _contracted(edges, passes[-1])
+
+    components = passes.pop() if passes else edges.toDF("node", "component")
     for leaders in reversed(passes):
-        components = _renamed(leaders, "component", components)
+        final = Lookup(components.toDF("component", "final"), how="left")
+        named = join_lookups(leaders, final, key="component", spread_by=["node"])
+        components = named.selectExpr("node", "nvl(final, component) AS component")
     return components
 
 

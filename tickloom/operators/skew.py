@@ -18,7 +18,8 @@ from tickloom.schema import COUNT, layout
 from tickloom.sources.scratch import materialize
 from tickloom.sources.tables import local_table
 
-_PROBE_BYTES = 16 << 20
+# A probe covers about this much of a table, but never less than that share of it.
+_PROBE_BYTES = 1 << 20
 _LEAST_PROBE_SHARE = 0.001
 # Parts land on partitions at random, so it takes several small ones each to even the load out.
 _PARTS_PER_LOAD = 4
@@ -42,9 +43,9 @@ def is_small(table: DataFrame) -> bool:
     return input_bytes(table) <= limit
 
 
-def _probe(table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, float]:
+def _probe(table: DataFrame) -> tuple[DataFrame, float]:
     share = min(1.0, max(_LEAST_PROBE_SHARE, _PROBE_BYTES / max(input_bytes(table), 1)))
-    return table.selectExpr(*keys).sample(share, seed=0), share
+    return table.sample(share, seed=0), share
 
 
 def hot_keys(table: DataFrame, key: str) -> dict[Hashable, int]:
@@ -53,23 +54,26 @@ def hot_keys(table: DataFrame, key: str) -> dict[Hashable, int]:
     Shares add up to one, so there are fewer such keys than twice the number of partitions.
     """
     most = 2 * shuffle_partitions(table.sparkSession)
-    probe, _ = _probe(table.where(f"{key} IS NOT NULL"), [key])
+    probe, _ = _probe(table.select(key).where(f"{key} IS NOT NULL"))
     counts = dict(probe.rollup(key).count().orderBy(F.desc("count")).take(most + 1))
     total = counts.pop(None, 0)
     loads = {value: most * count / total for value, count in counts.items()}
     return {value: math.ceil(_PARTS_PER_LOAD * load) for value, load in loads.items() if load > 1}
 
 
-def crowded_keys(table: DataFrame, keys: Sequence[str], most_rows: int) -> DataFrame | None:
-    """The keys that seem to have more than ``most_rows`` rows, or ``None`` if there are none.
+def crowded_keys(
+    table: DataFrame, keys: Sequence[str], most_rows: int, distinct: bool
+) -> DataFrame | None:
+    """The keys that seem to have over ``most_rows`` rows, or distinct rows; ``None`` if none has.
 
-    A table that is small enough to broadcast has no group too large for a task.
+    ``parts`` says into how many a key must be cut. A table that is small enough to broadcast has no
+    group too large for a task.
     """
     if is_small(table):
         return None
-    probe, share = _probe(table, keys)
-    counts = aggregate(probe, keys, "count(*) AS _rows")
-    crowded = counts.where(f"_rows > {most_rows * share}").drop("_rows")
+    probe, share = _probe(table)
+    parts = f"int(ceil(count(*) / {most_rows * share}D)) AS parts"
+    crowded = aggregate(probe.distinct() if distinct else probe, keys, parts).where("parts > 1")
     return None if crowded.isEmpty() else materialize(crowded, "crowded-keys")
 
 

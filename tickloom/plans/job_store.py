@@ -36,7 +36,8 @@ class JobStore:
                 "CAST(NULL AS STRING) AS op",
             )
         )
-        self._ledger.commit(0, unchanged)
+        if self._ledger.next_batch() == 0:
+            self._ledger.commit(0, unchanged)
 
     def apply(self, changes: DataFrame) -> None:
         """Let each job's latest change replace or delete all its records, unless they are newer."""

@@ -24,6 +24,7 @@ from tickloom.operators.jobs import (
 )
 from tickloom.operators.scans import exact_percentiles, running_totals
 from tickloom.operators.series import time_slice
+from tickloom.sources.scratch import materialize
 
 
 def usage_rollup(jobs: DataFrame) -> DataFrame:
@@ -126,7 +127,7 @@ def colocated_pairs(jobs: DataFrame) -> DataFrame:
     )
     overlap = seconds_between("later.start_time", "least(earlier.end_time, later.end_time)")
     return aggregate(
-        overlapping_pairs(placements, "host", identity="jid"),
+        overlapping_pairs(materialize(placements, "placements"), "host", identity="jid"),
         ["least(earlier.jid, later.jid) AS jid_a", "greatest(earlier.jid, later.jid) AS jid_b"],
         "count(*) AS n_shared_hosts",
         f"max({overlap}) AS overlap_seconds",

@@ -8,8 +8,7 @@ a rerun writes over it.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable, Sequence
-from typing import NamedTuple
+from collections.abc import Collection, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,19 +21,22 @@ from tickloom.sources.tables import MONTH_COLUMNS, local_table, with_month_colum
 
 _BOOKKEEPING = {"_batch": schema.COUNT, "_retired": T.BooleanType(), "_hour": schema.COUNT}
 
+# Numbers of clock hours under their months. The month ``None`` stands for rows without a time.
+Hours = Mapping[Month | None, Collection[int]]
 
-class Hour(NamedTuple):
-    """A clock hour by its month and its number; both are ``None`` for rows without a time."""
 
-    month: Month | None
-    number: int | None
+def hours_of(table: DataFrame, time: str) -> Hours:
+    """The hours that a table touches. The calendar bounds their number, whatever its size."""
+    hours = table.selectExpr(f"{slot_number(time, HOUR)} AS hour").distinct()
+    dated = hours.selectExpr("hour", *year_and_month(slot_time("hour", HOUR)))
+    months = dated.groupBy(*MONTH_COLUMNS).agg(F.collect_list("hour")).collect()
+    return {month and Month(year, month): numbers for year, month, numbers in months}
 
 
-def hours_of(table: DataFrame, time: str) -> set[Hour]:
-    """The hours that a table touches. The calendar bounds their number, whatever its size."""
-    numbers = table.selectExpr(f"{slot_number(time, HOUR)} AS number").distinct()
-    hours = numbers.selectExpr(*year_and_month(slot_time("number", HOUR)), "number").collect()
-    return {Hour(month and Month(year, month), number) for year, month, number in hours}
+def _within(hours: Hours) -> str:
+    listed = ", ".join(f"{number}L" for numbers in hours.values() for number in numbers)
+    timed = f"_hour IN ({listed})" if listed else "false"
+    return f"{timed} OR _hour IS NULL" if None in hours else timed
 
 
 def _month_of(folder: str) -> Month | None:
@@ -73,16 +75,16 @@ class Ledger:
             self._folders.append({_month_of(name): f"{batch}/{name}" for name in months})
 
     def commit(self, batch: int, added: DataFrame, retired: DataFrame | None = None) -> None:
-        """Write a batch, unless it is finished already.
+        """Write the next batch. The last finished one may come again, and is then ignored.
 
         ``retired`` gives the key and the time column of stored rows. All earlier rows with such a
         key leave the table; rows that this batch adds under it stay.
         """
         expected = self.next_batch()
-        if batch > expected:
-            raise ValueError(f"{self.path} can't take batch {batch} before batch {expected}")
-        if batch < expected:
+        if batch == expected - 1:
             return
+        if batch != expected:
+            raise ValueError(f"{self.path} expects batch {expected}, not {batch}")
 
         entries = added.selectExpr(*self.columns.names, "false AS _retired")
         if retired is not None:
@@ -114,12 +116,11 @@ class Ledger:
     def read(
         self,
         before: int | None = None,
-        hours: Collection[Hour] | None = None,
+        hours: Hours | None = None,
         months: Collection[Month | None] | None = None,
     ) -> DataFrame:
         """The rows as of now or of just before a batch, optionally of some hours or months only."""
-        if hours is not None:
-            months = {hour.month for hour in hours}
+        months = months if hours is None else hours.keys()
         entries = self._entries(
             folder
             for batch in range(self.next_batch() if before is None else before)
@@ -127,9 +128,7 @@ class Ledger:
             if months is None or month in months
         )
         if hours is not None:
-            numbers = ", ".join(f"{hour.number}L" for hour in hours if hour.month)
-            tests = [f"_hour IN ({numbers})" if numbers else "false"]
-            entries = entries.where(" OR ".join(tests + ["_hour IS NULL"] * (None in months)))
+            entries = entries.where(_within(hours))
         return self._surviving(entries).drop(*_BOOKKEEPING)
 
     def _batch(self, number: int) -> dict[Month | None, str]:

@@ -73,23 +73,15 @@ class LiveHostSessions(LiveTable):
         self._reports = self.ledger("reports", _REPORTS, "time")
         self._sessions = self.ledger("sessions", _SESSION_JOBS, "last_time", ["host", "first_time"])
 
-    def merge(self, rows: DataFrame, batch: int) -> None:
-        new, earlier = land_new_rows(self._reports, rows.where(not_null("time", "host")), batch)
-        reach = reach_of(new, ["host"], self._gap_seconds)
-        touched = spans_in_reach(self._sessions, reach, ["host"], batch)
-
+    def _joined(self, stored: DataFrame, reports: DataFrame, times: DataFrame) -> DataFrame:
+        """The sessions that stored ones form with new reports, of which only some times are new."""
         instant = ("host", "time AS first_time", "time AS last_time")
-        new_times = unseen_rows(new, earlier, ["host", "time"])
         spans = (
-            touched.drop("jid")
+            stored.drop("jid")
             .distinct()
-            .union(new_times.selectExpr(*instant, "1L AS n_times"))
-            # A new job at a known time adds nothing to the count, but must find its session.
-            .union(new.selectExpr(*instant, "0L AS n_times"))
+            .union(times.selectExpr(*instant, "1L AS n_times"))
+            .union(reports.selectExpr(*instant, "0L AS n_times"))
         )
-        slot = f"{slot_number('first_time', self._gap_seconds)} AS slot"
-        jobs = touched.drop("n_times").unionByName(new.selectExpr(*instant, "jid"))
-
         slots = session_slots(spans, ["host"], self._gap_seconds, "sum(n_times) AS n_times")
         session = over(["host", "session_start"])
         sessions = slots.selectExpr(
@@ -99,8 +91,19 @@ class LiveHostSessions(LiveTable):
             f"max(last_time) {session} AS last_time",
             f"sum(n_times) {session} AS n_times",
         )
-        members = sessions.join(jobs.selectExpr("host", slot, "jid").distinct(), ["host", "slot"])
-        self._sessions.commit(batch, members.drop("slot").distinct(), retired=touched)
+        jobs = (
+            stored.drop("n_times")
+            .unionByName(reports.selectExpr(*instant, "jid"))
+            .selectExpr("host", f"{slot_number('first_time', self._gap_seconds)} AS slot", "jid")
+        )
+        return sessions.join(jobs.distinct(), ["host", "slot"]).drop("slot").distinct()
+
+    def merge(self, rows: DataFrame, batch: int) -> None:
+        new, earlier = land_new_rows(self._reports, rows.where(not_null("time", "host")), batch)
+        reach = reach_of(new, ["host"], self._gap_seconds)
+        touched = spans_in_reach(self._sessions, reach, ["host"], batch)
+        sessions = self._joined(touched, new, unseen_rows(new, earlier, ["host", "time"]))
+        self._sessions.commit(batch, sessions, retired=touched)
 
     def read(self) -> DataFrame:
         session = ["host", "first_time", "last_time", "n_times"]

@@ -44,8 +44,9 @@ class LiveIdleAlerts(LiveTable):
         self._alerts = self.ledger("alerts", _ALERTS, "last_time", [*_PLACEMENT, "first_time"])
 
     def _readings_within(self, ranges: DataFrame, batch: int) -> DataFrame:
-        """The current readings in the hours that some range of their series touches."""
-        first, last = (slot_number(end, HOUR) for end in ("since", "until"))
+        """The readings in the hours around ranges: one gap beyond shows where an episode ends."""
+        gap = interval(self._max_gap_seconds)
+        first, last = slot_number(f"since - {gap}", HOUR), slot_number(f"until + {gap}", HOUR)
         covered = ranges.selectExpr(*_PLACEMENT, f"explode(sequence({first}, {last})) AS hour")
         hours = hours_of(covered, slot_time("hour", HOUR))
         wanted = (
