@@ -86,7 +86,7 @@ def _probe(asked: pa.Table, stored: pa.Table) -> pa.Table:
 
 
 def _content(docs: DataFrame) -> DataFrame:
-    return docs.selectExpr("long(doc_id) AS doc_id", "nvl(string(text), '') AS text")
+    return docs.selectExpr("bigint(doc_id) AS doc_id", "nvl(string(text), '') AS text")
 
 
 def _by_digest(rows: DataFrame, lookup: Lookup) -> DataFrame:

@@ -66,7 +66,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     starts = f"sequence(0, greatest(size(words) - {shingle_words:d}, 0))"
     hashes = f"transform({starts}, at -> xxhash64(concat_ws(' ', {shingle})))"
     return (
-        docs.selectExpr("long(doc_id) AS doc_id", f"{_WORDS} AS words")
+        docs.selectExpr("bigint(doc_id) AS doc_id", f"{_WORDS} AS words")
         .selectExpr("doc_id", f"IF(size(words) = 0, array(), {hashes}) AS hashes")
         .mapInArrow(_vote, "doc_id long, fingerprint long")
     )

@@ -22,6 +22,7 @@ from tickloom.llm.sampling import balanced_sample, binary_labels
 from tickloom.llm.selection import without
 from tickloom.llm.token_labels import distinct_examples, label_tokens
 from tickloom.llm.words import Words, scramble
+from tickloom.operators.grouping import aggregate
 from tickloom.sources.scratch import materialize
 
 _SLOT_BITS = 20
@@ -60,7 +61,7 @@ def fit_tagger(marked: DataFrame, max_rows: int = 8000, max_bytes: int = 6 << 20
     A word that a span touches is toxic; null lists and spans mark nothing. The fit reads whole
     documents, at most ``max_rows`` and ``max_bytes`` of them, half with spans where there are enough.
     """
-    bounds = "transform(spans, span -> (long(span.start) AS start, long(span.end) AS end))"
+    bounds = "transform(spans, span -> (bigint(span.start) AS start, bigint(span.end) AS end))"
     spans = F.expr(f"nvl(filter({bounds}, span -> span.start < span.end), array())")
     marked = marked.select("doc_id", spans.alias("spans"), text_or_empty())
     sample = balanced_sample(
@@ -119,8 +120,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labels: int = 16_000) -
     examples = examples.join(F.broadcast(distinct), "doc_id", "left_semi")
     tagger = fit_tagger(materialize(label_tokens(examples), "marked-examples"))
 
-    findings = tag_spans(examples, tagger, ("label",)).selectExpr(*_EVIDENCE, "label")
-    table = np.array(sorted(findings.groupBy(1, 2, 3).count().collect())).reshape(-1, 4)
+    findings = aggregate(tag_spans(examples, tagger, ("label",)), [*_EVIDENCE, "label"], "count(*)")
+    table = np.array(sorted(findings.collect())).reshape(-1, 4)
     curve = fit_logistic(table[:, :2], table[:, 2], 1.0, _PRIOR_CURVE, table[:, 3])
     return ToxicityModel(tagger, tuple(curve.tolist()))
 
