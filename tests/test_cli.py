@@ -47,9 +47,12 @@ def test_ingested_dumps_are_a_data_folder(spark, run, small_dir, tmp_path):
     ingested = "--samples @/data/host_data.parquet --jobs @/data/job_data.parquet"
     printed = run(f"export-all {ingested} --output @/all")
     run("query month_row_counts --data @/data --output @/counts")
-    assert len(printed.splitlines()) == spark.read.parquet(f"{tmp_path}/counts").where(
-        "has_data"
-    ).count() > 0
+    counts = spark.read.parquet(f"{tmp_path}/counts").orderBy("year", "month").collect()
+    statuses = [line.split()[1] for line in printed.splitlines()]
+    assert [status.startswith("no_") for status in statuses] == [not row.has_data for row in counts]
+    written = [int(word.partition("=")[2]) for word in printed.split() if "n_written" in word]
+    assert len(written) == statuses.count("exported") > 0
+    assert sum(written) == read_export(spark, f"{tmp_path}/all").count()
 
 
 def test_keeping_tables(spark, run, tmp_path):

@@ -106,15 +106,19 @@ def test_every_file_has_a_header(spark, tmp_path, monkeypatch):
         ("b,a\n1,2\n", "header"),
         ("a,b,c\n1,2,3\n", "header"),
         ("a,c\n", "header"),
+        ("A,B\n1,2\n", "header"),
+        ("a,B\n", "header"),
         ("a,b\n1\n", "MALFORMED"),
         ("a,b\nx,2\n", "not a valid bigint: x"),
     ],
 )
 def test_a_foreign_or_damaged_file_is_refused(spark, tmp_path, content, complaint):
     (tmp_path / "part-0.csv").write_text(content)
-    read = csv_files.read_csv(spark, str(tmp_path), schema.layout(a=schema.COUNT, b=schema.COUNT))
+    for number in range(1, 20):
+        (tmp_path / f"part-{number}.csv").write_text("a,b\n" + "1,2\n" * 9)
+    columns = schema.layout(a=schema.COUNT, b=schema.COUNT)
     with pytest.raises(Exception, match=complaint):
-        read.select("a").collect()
+        csv_files.read_csv(spark, str(tmp_path), columns).select("a").collect()
 
 
 def test_the_exported_month_as_a_reader_sees_it(spark, awkward_dir):

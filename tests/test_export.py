@@ -10,6 +10,7 @@ from tests.compare import bag
 from tests.rows import data_files, job, sample, sources, table, tick
 from tickloom import Month, schema
 from tickloom.plans import export
+from tickloom.plans.export_account import export_with_account
 
 TIMES = [datetime(2021, 9, 5), datetime(2022, 9, 5), datetime(2022, 10, 5), datetime(2022, 12, 5)]
 MONTHS = [Month(time.year, time.month) for time in TIMES]
@@ -113,3 +114,16 @@ def test_a_refresh_touches_only_months_with_new_samples_and_can_be_repeated(spar
         assert exported(spark, tmp_path) == {MONTHS[0]: 1, MONTHS[1]: 2, MONTHS[2]: 1}
     changed = before.items() ^ data_files(tmp_path).items()
     assert {name.rpartition("/")[0] for name, _ in changed} == {"year=2022/month=9"}
+
+
+def test_the_account_says_what_became_of_every_month(spark, tmp_path):
+    samples = [*tick(time=TIMES[1]) * 2, sample("nfs", 1, time=TIMES[2]), *tick(time=TIMES[3])]
+    account = export_with_account(*sources(spark, samples, JOBS), str(tmp_path))
+    assert sorted(bag(account)) == [
+        (2021, 9, "no_samples", 0, 1, 1, 0, None, 0),
+        (2022, 9, "exported", 6, 1, 1, 6, ",".join(schema.EXPORT_EVENTS), 1),
+        (2022, 10, "nothing_aligned", 1, 1, 1, 1, "nfs", 0),
+        (2022, 12, "no_jobs", 6, 0, 0, 0, None, 0),
+    ]
+    assert {path.parent.name for path in tmp_path.rglob("part-*")} == {"month=9", "month=10"}
+    assert [path.read_text() for path in tmp_path.rglob("month=10/part-*")] == [HEADER]

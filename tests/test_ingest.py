@@ -14,6 +14,7 @@ from tickloom import schema
 from tickloom.definitions import definition
 from tickloom.plans import ingest, queries
 from tickloom.sources.dumps import parse_dump
+from tickloom.sources.tables import Telemetry
 
 SAMPLE_VERDICTS = {
     "2022-09-01 01:02:03.12345,n1,j,nfs,MB/s,-1.5e-06": "ok",
@@ -130,3 +131,13 @@ def test_every_record_is_stored_or_quarantined_and_a_rerun_adds_none(spark, tmp_
         quarantined = spark.read.parquet(f"{tmp_path}/quarantine/host_data.parquet")
         assert bag(quarantined) == {("f.csv", 3, "cut,short", "bad_shape"): 1}
     assert (tmp_path / "host_data.parquet/year=2022/month=9").is_dir()
+
+
+def test_a_second_dump_is_added_to_the_first(spark, tmp_path):
+    first, second = ([f"2022-09-01 01:02:03,n1,j,nfs,u,{n}", f"cut,{n}"] for n in (1, 2))
+    for records in (first, second, first):
+        ingest.ingest_samples(dump_of(spark, records), str(tmp_path))
+    stored = Telemetry(spark, str(tmp_path)).samples
+    assert stored.columns == [*schema.SAMPLES.names, "year", "month"]
+    assert bag(stored, "value") == {(1,): 1, (2,): 1}
+    assert spark.read.parquet(f"{tmp_path}/quarantine/host_data.parquet").count() == 2

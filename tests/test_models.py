@@ -236,6 +236,26 @@ def test_phases_of_a_planted_run(spark):
     ]
 
 
+@pytest.mark.parametrize(
+    ("course", "expected"),
+    [
+        ([(90, 2)] * 4 + [(2, 800)] + [(90, 2)] * 4, "computing checkpointing computing"),
+        ([(0, 0)] * 30 + [(90, 2)] * 4, "idle computing"),
+        ([(90, 2)] * 4 + [(50, 2.01)] + [(90, 2)] * 4, "computing waiting computing"),
+        ([(90, 2)] * 4 + [(1, 0)] * 2 + [(90, 2)] + [(1, 0)] * 3, "computing waiting computing hanging"),
+        ([(1, 500)] * 2 + [(0, 0)] * 5, "staging hanging"),
+    ],
+)
+def test_phases_need_their_own_signs(spark, course, expected):
+    rows = [
+        sample(event, value, time=at(10 * slot))
+        for slot, values in enumerate(course)
+        for event, value in zip(("cpuuser", "nfs"), values)
+    ]
+    segments = phases.phase_segments(*sources(spark, rows, [job(end_time=None)]))
+    assert [phase for _, phase in sorted(bag(segments, "segment", "phase"))] == expected.split()
+
+
 def test_segments_of_awkward_jobs_never_overlap(spark, awkward_dir):
     segments = queries.job_phase_segments(spark, awkward_dir).withColumn(
         "before", F.expr("lag(phase_end) OVER (PARTITION BY jid ORDER BY segment)")
@@ -245,29 +265,52 @@ def test_segments_of_awkward_jobs_never_overlap(spark, awkward_dir):
     ) == {(True,)}
 
 
-def test_interference_recovers_planted_effects_despite_slow_programs(spark):
-    dice, rows = random.Random(2), []
-    for victim, (level, crowding) in enumerate([(90, 0.2), (30, 0.8)]):
-        for slot in range(victim * 200, victim * 200 + 200):
-            crowd, traffic, time = sum(
-                dice.random() < crowding for _ in range(3)
-            ), dice.choice([0, 9, 500]), at(10 * slot)
-            use = level * math.exp(-0.1 * crowd - 0.02 * math.log1p(traffic))
-            rows.append(sample("cpuuser", use, jid=f"victim{victim}", time=time))
+def victims_of(spark, node_slope, nfs_slope, noise):
+    dice, rows, records = random.Random(2), [], []
+    for victim, (level, crowding) in enumerate([(80, 0.2), (30, 0.8)]):
+        first = victim * 200
+        records.append(job(f"victim{victim}", start_time=at(10 * first), end_time=at(10 * first + 2000)))
+        for slot in range(first, first + 200):
+            crowd, traffic = sum(dice.random() < crowding for _ in range(3)), dice.choice([0, 9, 500])
+            pace = node_slope * crowd + nfs_slope * math.log1p(traffic) + dice.gauss(0, noise)
+            time, until = at(10 * slot), at(10 * slot + 5)
+            rows.append(sample("cpuuser", level * math.exp(pace), jid=f"victim{victim}", time=time))
             rows.append(sample("nfs", 1000 * dice.random(), jid=f"victim{victim}", time=time))
             rows.append(sample("nfs", traffic, jid="elsewhere", host="n2", time=time))
-            rows += [sample("cpuuser", 0, jid=f"guest{n}", time=time) for n in range(crowd)]
-    records = [job(f"victim{n}", queue=None) for n in range(2)]
-    quiet, crowded = interference.neighbour_interference(
-        *sources(spark, rows, records)
-    ).orderBy("jid").collect()
+            records += [job(f"guest{slot}.{n}", start_time=time, end_time=until) for n in range(crowd)]
+    return interference.neighbour_interference(*sources(spark, rows, records)).orderBy("jid").collect()
+
+
+def test_interference_recovers_planted_effects_despite_slow_programs(spark):
+    quiet, crowded = victims_of(spark, -0.1, -0.02, noise=0)
     assert (quiet.node_slope, quiet.nfs_slope) == pytest.approx((-0.1, -0.02), rel=0.02)
+    assert quiet.node_significant and quiet.nfs_significant
     assert (quiet.node_slowdown, crowded.node_slowdown) == pytest.approx((0.06, 0.21), abs=0.02)
-    assert 0 < quiet.lost_core_hours < crowded.lost_core_hours < 8
+    assert 0 < quiet.lost_core_hours < crowded.lost_core_hours < 4 * 2000 / 60
+
+
+def test_interference_finds_nothing_where_nothing_was_planted(spark):
+    for victim in victims_of(spark, 0, 0, noise=0.05):
+        assert victim.node_slope_error == pytest.approx(0.05 / math.sqrt(400 * 0.48), rel=0.3)
+        assert not (victim.node_significant or victim.nfs_significant or victim.lost_core_hours)
+
+
+def test_jobs_that_follow_each_other_within_a_slot_are_no_neighbours(spark):
+    rows = [sample("cpuuser", 90, time=at(1)), sample("cpuuser", 90, jid="next", time=at(4))]
+    records = [job(end_time=at(4)), job("next", start_time=at(4))]
+    found = interference.neighbour_interference(*sources(spark, rows, records))
+    assert bag(found, "mean_neighbours") == {(0,): 2}
+
+
+def test_only_the_crowded_cluster_shows_contention(spark, medium_dir):
+    calm = queries.neighbour_interference(spark, medium_dir).first()
+    crowded = queries.crowded_cluster_interference(spark, medium_dir).first()
+    assert not (calm.node_significant or calm.nfs_significant)
+    assert crowded.node_significant and crowded.nfs_significant
 
 
 def test_interference_is_finite_for_awkward_jobs(spark, awkward_dir):
     found = queries.neighbour_interference(spark, awkward_dir).toPandas()
     assert len(found) and found.jid.is_unique and np.isfinite(
-        found.drop(columns=["jid", "queue"])
+        found.drop(columns=["jid", "queue"]).astype(float)
     ).all(axis=None)

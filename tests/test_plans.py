@@ -1,4 +1,4 @@
-"""The shapes of the plans, which decide how the jobs behave on large and skewed tables."""
+"""The plans and the work of their tasks, which decide how the jobs behave on large and skewed tables."""
 
 from __future__ import annotations
 
@@ -7,35 +7,122 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import bag, plan
+from tests.compare import assert_same_table, bag, plan, run_sql
 from tests.rows import job, settings, table
-from tickloom import Month, restructure, restructure_month, schema
+from tests.work import evaluate, measured
+from tickloom import Month, export_all_months, restructure, restructure_month, schema
+from tickloom.cli import named_queries
+from tickloom.definitions import definition
 from tickloom.operators import resample
 from tickloom.operators.enrich import enrich_samples
 from tickloom.operators.months import distinct_months
 from tickloom.operators.readings import readings
 from tickloom.operators.series import with_trailing_moments
+from tickloom.quality.collectors import telemetry_coverage
 from tickloom.quality.validation import check_samples
-from tickloom.sources.tables import Telemetry, read_table, write_by_month
+from tickloom.sources.tables import Telemetry, read_table, with_month_columns, write_by_month
 
 SEPTEMBER = Month(2022, 9)
+N_BURSTY_SAMPLES = 6000 * 6
 
 
-def test_with_few_jobs_the_samples_are_read_once_and_shuffled_once(spark, small_dir):
+@pytest.fixture(scope="module")
+def bursty_dir(spark, tmp_path_factory):
+    """A third of the samples lie in one minute of one job, a third in one instant and have no job.
+
+    A third of the jobs are an array that was submitted in one instant, ran on one host and failed.
+    """
+    folder = tmp_path_factory.mktemp("bursty")
+    noon, second = "TIMESTAMP_NTZ '2022-09-10 12:00:00'", "INTERVAL 1 SECOND"
+    spark.range(N_BURSTY_SAMPLES // 6, numPartitions=2).selectExpr(
+        "id", f"explode(array{schema.EXPORT_EVENTS}) AS event"
+    ).selectExpr(
+        f"{noon} + {second} * array((id + hash(id, event) % 2) / 100 - 30, 0, id * 60)[id % 3] AS time",
+        "IF(id % 3 < 2, 'n0', 'n' || id DIV 30) AS host",
+        "array('j1', NULL, 'j' || id DIV 30)[id % 3] AS jid",
+        "event",
+        "'u' AS unit",
+        "double(CASE WHEN id % 3 = 1 THEN id WHEN id % 999 = 0 THEN 1e4 ELSE id DIV 25 % 7 END) AS value",
+    ).write.parquet(f"{folder}/host_data.parquet")
+    spark.range(6000, numPartitions=2).crossJoin(table(spark, [job()], schema.JOBS)).withColumns(
+        {
+            "jid": F.expr("'j' || id"),
+            "jobname": F.expr("IF(id % 3 = 0 OR id = 2, 'array', 'name' || id DIV 9)"),
+            "submit_time": F.expr(f"{noon} + {second} * IF(id % 3 = 0, 0, id * 300 - 2000)"),
+            "start_time": F.expr(f"{noon} + {second} * IF(id % 3 = 0, id / 9, id * 300 - 2000)"),
+            "end_time": F.expr(f"{noon} + {second} * IF(id % 3 = 0, id / 9 + 1, id * 300 - 1500)"),
+            "exitcode": F.lit("FAILED"),
+            "host_list": F.expr("array(IF(id % 3 = 0, 'n0', 'n' || id % 200))"),
+        }
+    ).drop("id").write.parquet(f"{folder}/job_data.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10MB", "-1"])
+def test_a_whole_export_reads_the_samples_twice_and_shuffles_ticks(spark, medium_dir, tmp_path, broadcast_limit):
+    data = Telemetry(spark, medium_dir)
+    n_samples, n_jobs = data.samples.count(), data.jobs.count()
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}), measured(spark) as work:
+        export_all_months(data.samples, data.jobs, str(tmp_path))
+    assert work.read <= 2 * n_samples + 4 * n_jobs
+    assert work.shuffled < (0.25 if broadcast_limit == "10MB" else 0.7) * n_samples
+
+
+def test_the_usage_summary_reads_the_samples_once(spark, medium_dir):
+    with measured(spark) as work:
+        evaluate(named_queries()["job_usage_summary"](spark, medium_dir))
+    assert work.read < 1.3 * Telemetry(spark, medium_dir).samples.count()
+
+
+@pytest.mark.parametrize("check", [telemetry_coverage, check_samples])
+def test_host_lists_are_never_broadcast_however_well_they_compress(spark, small_dir, check):
     data = Telemetry(spark, small_dir)
-    steps = plan(restructure(data.samples, data.jobs))
-    assert steps.count("FileScan parquet [time") == 1
-    assert steps.count("Exchange hashpartitioning(time") == 1
-    assert "partial_collect_set" in steps
-    assert "SortMergeJoin" not in steps
+    joins = re.findall(r"(\w+Join) \[jid#\d+, _salt", plan(check(data.samples, data.jobs)))
+    assert joins[-1] == "SortMergeJoin"
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_with_many_jobs_all_joins_share_one_salted_shuffle(spark, small_dir):
-    data = Telemetry(spark, small_dir)
-    steps = plan(restructure(data.samples, data.jobs))
-    assert steps.count("FileScan parquet [time") == 1
-    assert len(re.findall(r"Exchange hashpartitioning\(jid#\d+, _salt", steps)) == 1
+@pytest.mark.parametrize("name", ["conflicting_samples", "failure_incidents"])
+def test_more_partitions_shuffle_no_more_rows(spark, bursty_dir, name):
+    def shuffled(partitions):
+        with settings(spark, {"spark.sql.shuffle.partitions": partitions}), measured(spark) as work:
+            evaluate(named_queries()[name](spark, bursty_dir))
+        return work.shuffled
+
+    assert shuffled("400") < 1.02 * shuffled("8")
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize(
+    ("package", "name"),
+    [
+        ("operators", "align_metrics_nearest"),
+        ("operators", "resample_job_metrics"),
+        ("reports", "rolling_metric_spikes"),
+        ("reports", "retry_chains"),
+        ("quality", "stuck_sensor_runs"),
+        ("quality", "validate_samples"),
+        ("quality", "attribute_unlabelled_samples"),
+    ],
+)
+def test_a_burst_gives_no_task_of_any_stage_twice_its_share(spark, bursty_dir, package, name):
+    fixed_tasks = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, fixed_tasks), measured(spark) as work:
+        result = named_queries()[name](spark, bursty_dir).toArrow()
+    assert_same_table(result, run_sql(definition(package, name), bursty_dir))
+    large = [rows for rows in work.received.values() if sum(rows) > 3000]
+    assert result.num_rows and large and all(max(rows) <= 2 * sum(rows) / 8 for rows in large)
+
+
+def test_month_folders_of_another_time_column_hide_no_rows(spark, medium_dir, tmp_path):
+    data = Telemetry(spark, medium_dir)
+    write_by_month(data.jobs, f"{tmp_path}/marked", "end_time")
+    with_month_columns(data.jobs, "end_time").write.partitionBy("year", "month").parquet(f"{tmp_path}/foreign")
+    expected = restructure_month(data.samples, data.jobs, SEPTEMBER).count()
+    for name in ("marked", "foreign"):
+        jobs = read_table(spark, f"{tmp_path}/{name}", schema.JOBS)
+        assert restructure_month(data.samples, jobs, SEPTEMBER).count() == expected
+        assert bag(distinct_months(jobs, "submit_time")) == bag(distinct_months(data.jobs, "submit_time"))
 
 
 def test_the_month_and_the_metrics_reach_the_scan(spark, small_dir, tmp_path):

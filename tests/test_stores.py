@@ -15,9 +15,10 @@ from tickloom.operators.enrich import enrich_samples
 from tickloom.plans import sample_store
 from tickloom.plans.job_store import JobStore
 from tickloom.quality import validation
-from tickloom.sources import scratch
-from tickloom.sources.ledger import Ledger, hours_of
+from tickloom.sources import files, scratch
+from tickloom.sources.ledger import Ledger
 from tickloom.sources.metric_sets import read_metric_sets, write_metric_sets
+from tickloom.sources.scope import MOST_RANGES, Scope, scope_of
 
 OCTOBER = datetime(2022, 10, 5)
 
@@ -116,13 +117,53 @@ def test_a_writer_that_starts_over_or_skips_a_batch_is_refused(ledger, batch):
 
 
 def test_a_lookup_opens_only_the_months_it_needs(spark, ledger):
-    next_hour = hours_of(table(spark, [sample("x", 0, time=at(60))], schema.SAMPLES), "time")
-    assert ledger.read(hours=next_hour).isEmpty()
-    october = ledger.read(months=[Month(2022, 10)])
+    assert ledger.near(table(spark, [sample("x", 0, time=at(60))], schema.SAMPLES), before=1).isEmpty()
+    october = ledger.read(scope=Scope(months=[Month(2022, 10)]))
     assert bag(october, "value") == {(2,): 1}
     assert all("month=10" in path for path in october.inputFiles())
 
 
+def test_a_scope_covers_any_number_of_hours_and_keys_with_few_ranges(spark):
+    rows = [sample("e", 0, time=at(60 * n * n), jid=f"j{n * 7}") for n in range(300)]
+    scope = scope_of(table(spark, [*rows, sample("e", 0, time=None, jid=None)], schema.SAMPLES), "time", "jid")
+    assert len(scope.hours) == len(scope.keys) == MOST_RANGES and None in scope.months
+    assert all(any(low <= row["jid"] <= high for low, high in scope.keys) for row in rows)
+    first = scope.hours[0][0]
+    assert all(any(low <= first + n * n <= high for low, high in scope.hours) for n in range(300))
+
+
+def test_compaction_changes_no_result_and_survives_a_stop(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tickloom.sources.ledger.COMPACTED_AT_ONCE", 2)
+
+    def reopened():
+        return Ledger(spark, str(tmp_path), schema.SAMPLES, "time", key=["event"], sorted_by="jid")
+
+    latest = {}
+    for batch, (added, dropped) in enumerate(zip("abcaddeab", "-----c-e-")):
+        rows = [table(spark, [sample(e, batch) for e in events], schema.SAMPLES) for events in (added, added + dropped)]
+        reopened().commit(batch, *rows)
+        if batch == 4:
+            # As if the run had stopped while it was compacting.
+            for unfinished in ("4", "0-3"):
+                (tmp_path / f"batch={unfinished}/_SUCCESS").unlink()
+            assert dict(bag(reopened().read(), "event", "value").keys()) == latest
+            reopened().commit(batch, *rows)
+        latest[added] = batch
+        latest.pop(dropped, None)
+        assert bag(reopened().read(), "event", "value") == dict.fromkeys(latest.items(), 1)
+    assert {path.split("/")[-4] for path in reopened().read().inputFiles()} == {"batch=0-7", "batch=8"}
+    assert spark.read.parquet(f"{tmp_path}/batch=0-7").count() == 3
+
+
+def test_an_iteration_keeps_only_its_last_pass(spark):
+    passes = scratch.Passes("counting")
+    state = spark.range(3)
+    for _ in range(3):
+        state = passes.store(state.selectExpr("id + 1 AS id"))
+    assert sorted(bag(state)) == [(3,), (4,), (5,)]
+    assert len(files.find(spark, f"{scratch.shared_folder(spark)}/tickloom", "counting-*")) == 1
+
+
 def test_each_metric_is_readable_alone_whatever_its_name_and_a_rerun_replaces_all(spark, tmp_path):
     def split(events):
         rows = [sample(event, n) for n, event in enumerate(events)]

@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from tests.awkward_data import write_table
 from tests.compare import assert_same_table, bag, run_sql
 from tests.rows import at, job, sample, table, tick
+from tests.work import measured
 from tickloom import schema
 from tickloom.definitions import definition
 from tickloom.operators.display import lists_as_text
@@ -78,6 +79,36 @@ def test_a_busy_reading_keeps_alerts_apart_even_if_gaps_may_last_hours(spark, tm
     assert alerts == [(at(-10), at(290)), (at(430), at(730))]
 
 
+def test_one_late_job_record_reads_a_small_part_of_its_month(spark, tmp_path):
+    live = LiveEnrichedSamples(spark, str(tmp_path))
+    one_tick, record = sources(spark, tick(), [job("j4321")])
+    many = spark.range(10_000).crossJoin(one_tick.drop("jid")).selectExpr("*", "'j' || id AS jid")
+    live.merge(live.interleave(many.select(schema.SAMPLES.names), record.limit(0)), 0)
+    with measured(spark) as work:
+        live.merge(live.interleave(one_tick.limit(0), record), 1)
+    assert bag(live.read(), "jid") == {("j4321",): 6}
+    assert work.read < 60_000 / 10
+
+
+def test_a_batch_of_changes_reads_no_more_as_the_history_grows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tickloom.sources.ledger.COMPACTED_AT_ONCE", 4)
+    live, read = LiveJobHistory(spark, str(tmp_path)), []
+    record = table(spark, [job() | {"op": "upsert", "changed_at": at(0)}], schema.JOB_CHANGES)
+
+    def changes(numbers, jid):
+        numbered = numbers.selectExpr("id AS change_id", f"{jid} AS jid")
+        return numbered.crossJoin(record.drop("change_id", "jid"))
+
+    for step in range(3):
+        first = 100_000 + 20_000 * step
+        live.merge(changes(spark.range(first, first + 20_000), "'j' || id"), 2 * step)
+        with measured(spark) as work:
+            live.merge(changes(spark.range(step, step + 1), "'j100500'"), 2 * step + 1)
+        read.append(work.read)
+    assert max(read) < 20_000 / 4 and read[-1] < 1.05 * read[0]
+    assert bag(live.read().where("jid = 'j100500'"), "is_current") == {(True,): 1, (False,): 3}
+
+
 def test_a_table_is_played_back_in_several_batches(spark, small_dir, tmp_path):
     live = LiveSamples(spark, str(tmp_path))
     live.catch_up(replay(spark, f"{small_dir}/host_data_late.parquet", schema.SAMPLES, batches=4))

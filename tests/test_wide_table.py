@@ -174,6 +174,15 @@ def test_crowded_ticks_are_dealt_out_and_give_the_same_rows(spark, monkeypatch):
         assert_same_table(lists_as_text(dealt_out), joined)
 
 
+def test_a_tick_with_a_huge_product_of_few_rows_is_expanded_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(align, "MOST_COMBINATIONS", 100)
+    rows = [row | {"value": n} for row in tick("gpu_usage") for n in range(7)] + tick(time=at(10))
+    wide = restructure_metrics(*sources(spark, rows, [job()]), schema.EXPORT_METRICS)
+    found = bag(wide, "spark_partition_id()", *schema.VALUE_COLUMNS)
+    assert len({row[1:] for row in found}) == found.total() == 7**5 + 1
+    assert max(Counter(row[0] for row in found).values()) < 7**5 / 4
+
+
 _SAMPLES = st.builds(
     sample,
     st.sampled_from("abc"),

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickloom import schema
 from tickloom.functions.clock import Month
 from tickloom.plans import export, ingest, sample_store
+from tickloom.plans.export_account import export_with_account
 from tickloom.plans.job_store import JobStore
 from tickloom.session import build_session
 from tickloom.sources.csv_files import write_csv
@@ -26,6 +27,7 @@ from tickloom.streaming.samples import LiveEnrichedSamples, LiveSamples, LiveWid
 QUERY_PACKAGES = ("plans", "operators", "quality", "reports", "streaming", "models")
 PASSWORD_VARIABLE = "TICKLOOM_DB_PASSWORD"
 
+_NOTHING_WRITTEN = "the month has no samples or no job records; nothing was written"
 _LIVE_TABLES = {
     "samples": LiveSamples,
     "enriched": LiveEnrichedSamples,
@@ -53,17 +55,37 @@ def _sources(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame
     return samples, read_table(spark, args.jobs, schema.JOBS)
 
 
+def _database(args: Namespace) -> Database:
+    login = {"user": args.user, "password": os.environ.get(PASSWORD_VARIABLE)}
+    return Database(args.url, {name: value for name, value in login.items() if value})
+
+
 def _export_month(spark: SparkSession, args: Namespace) -> None:
     """Export one month's wide table as CSV."""
     written = export.export_month(*_sources(spark, args), Month(args.year, args.month), args.output)
-    print(written or "the month has no samples or no job records; nothing was written")
+    print(written or _NOTHING_WRITTEN)
+
+
+def _export_database_month(spark: SparkSession, args: Namespace) -> None:
+    """Export one month's wide table as CSV, straight from a database."""
+    month = Month(args.year, args.month)
+    written = ingest.export_database_month(spark, _database(args), month, args.output, args.parts)
+    print(written or _NOTHING_WRITTEN)
 
 
 def _export_all(spark: SparkSession, args: Namespace) -> None:
-    """Export the wide table of every month as CSV."""
-    run = export.export_across_months if args.across_months else export.export_all_months
-    for month in run(*_sources(spark, args), args.output):
-        print(month, "exported")
+    """Export the wide table of every month as CSV, and give an account of each month."""
+    if args.across_months:
+        months = export.export_across_months(*_sources(spark, args), args.output)
+        report = export.export_report(spark, args.output, dict.fromkeys(months, "exported"))
+        account = report.selectExpr(
+            "year", "month", "IF(n_rows > 0, status, 'nothing_aligned')", "n_rows AS n_written"
+        )
+    else:
+        account = export_with_account(*_sources(spark, args), args.output)
+    for year, month, status, *figures in sorted(account.collect()):
+        named = (f"{name}={value}" for name, value in zip(account.columns[3:], figures) if value)
+        print(Month(year, month), status, *named)
 
 
 def _resume(spark: SparkSession, args: Namespace) -> None:
@@ -94,10 +116,8 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
 
 
 def _extract(spark: SparkSession, args: Namespace) -> None:
-    """Copy the samples and job records of a database into a data folder."""
-    login = {"user": args.user, "password": os.environ.get(PASSWORD_VARIABLE)}
-    database = Database(args.url, {name: value for name, value in login.items() if value})
-    ingest.extract_database(spark, database, args.output, args.parts)
+    """Copy the samples and job records of a database, or one month of them, into a data folder."""
+    ingest.extract_database(spark, _database(args), args.output, args.parts, args.month)
 
 
 def _merge_late(spark: SparkSession, args: Namespace) -> None:
@@ -149,9 +169,17 @@ def _parser() -> ArgumentParser:
             options.add_argument(f"--{option}", required=True)
         return options
 
-    options = command("export-month", _export_month, "samples", "jobs", "output")
-    options.add_argument("--year", type=int, required=True)
-    options.add_argument("--month", type=int, required=True, choices=range(1, 13), metavar="1-12")
+    def from_database(options: ArgumentParser) -> ArgumentParser:
+        options.add_argument("--user", help=f"the password is read from ${PASSWORD_VARIABLE}")
+        options.add_argument("--parts", type=int, default=16, help="ranges to read per table")
+        return options
+
+    for options in (
+        command("export-month", _export_month, "samples", "jobs", "output"),
+        from_database(command("export-database-month", _export_database_month, "url", "output")),
+    ):
+        options.add_argument("--year", type=int, required=True)
+        options.add_argument("--month", type=int, required=True, choices=range(1, 13), metavar="1-12")
 
     options = command("export-all", _export_all, "samples", "jobs", "output")
     options.add_argument(
@@ -166,9 +194,8 @@ def _parser() -> ArgumentParser:
     command("write-csv", _write_csv, "table", "output")
     command("ingest", _ingest, "sample-dump", "job-dump", "output")
 
-    options = command("extract", _extract, "url", "output")
-    options.add_argument("--user", help=f"the password is read from ${PASSWORD_VARIABLE}")
-    options.add_argument("--parts", type=int, default=16, help="time ranges to read per table")
+    options = from_database(command("extract", _extract, "url", "output"))
+    options.add_argument("--month", type=Month.parse, metavar="YYYY-MM", help="add just this month")
 
     for name, run, feed in (
         ("merge-late", _merge_late, "late"),

@@ -15,7 +15,7 @@ from tickloom.models.parameters import number
 from tickloom.operators.grouping import aggregate
 from tickloom.operators.jobs import undisputed_jobs
 from tickloom.operators.readings import readings
-from tickloom.sources.scratch import materialize
+from tickloom.sources.scratch import Passes, materialize
 
 _MOST_STEPS = 500
 
@@ -28,12 +28,11 @@ def _through_names(cells: DataFrame, amounts: DataFrame, penalty: float) -> Data
 
 def _solve(cells: DataFrame, state: DataFrame, penalty: float, tolerance: float) -> DataFrame:
     scaled = f"residual / (n_jobs + {penalty}D)"
-    step = last_energy = None
+    passes, step, last_energy = Passes("host-effects"), None, None
+    state = passes.store(state)
     for _ in range(_MOST_STEPS):
         pushed = cells.join(state, "host").selectExpr("jobname", "n", f"n * {scaled} AS amount")
-        state = materialize(
-            state.join(_through_names(cells, pushed, penalty), "host"), "host-effects"
-        )
+        state = passes.store(state.join(_through_names(cells, pushed, penalty), "host"))
         energy, curvature, worst = state.selectExpr(
             f"sum(residual * {scaled})",
             f"sum((residual - explained) * {scaled})",
@@ -77,5 +76,5 @@ def host_cpu_effects(
         f"n_jobs * (raw_cpu - {overall}) - explained AS residual",
         *(f"0D AS {name}" for name in ("effect", "direction", "change")),
     )
-    solved = _solve(cells, materialize(start, "host-effects"), penalty, tolerance)
+    solved = _solve(cells, start, penalty, tolerance)
     return solved.selectExpr("host", "n_jobs", "raw_cpu", f"{overall} + effect AS adjusted_cpu")

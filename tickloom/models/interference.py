@@ -2,102 +2,148 @@
 
 from __future__ import annotations
 
+from itertools import combinations_with_replacement, product
+from typing import NamedTuple
+
+import numpy as np
 from pyspark.sql import DataFrame
 
 from tickloom.functions.clock import TEN_MINUTES, hours_between, slot_number
+from tickloom.models.parameters import number
 from tickloom.operators.grouping import aggregate
-from tickloom.operators.jobs import HAS_RUN, undisputed_jobs
+from tickloom.operators.intervals import with_host_holders
+from tickloom.operators.jobs import DURING_RUN, HAS_RUN, undisputed_jobs
 from tickloom.operators.readings import readings
 from tickloom.operators.skew import Lookup, join_lookups
 from tickloom.sources.scratch import materialize
 
+# A slope shows a slowdown if it lies this many standard errors below zero.
+SIGNIFICANT_ERRORS = 3
+
 # Slots with less CPU use are hangs rather than slowdowns, and are left out.
 _BUSY_FROM = 5
 # Pulls a slope towards zero where the exposure hardly varies.
 _RIDGE = 1
+_EXPOSURES = ("crowd", "traffic")
+_PRODUCTS = tuple(combinations_with_replacement((*_EXPOSURES, "pace"), 2))
+
+
+class Effect(NamedTuple):
+    """The change in the logarithm of CPU use per unit of an exposure, and its standard error."""
 
-# The centred sums of products that a regression of pace on crowd and traffic needs.
-_PRODUCTS = (
-    ("crowd", "crowd"),
-    ("traffic", "traffic"),
-    ("crowd", "traffic"),
-    ("crowd", "pace"),
-    ("traffic", "pace"),
-)
+    slope: float
+    error: float
 
+    @property
+    def significant(self) -> bool:
+        """Whether this is a slowdown that chance is unlikely to explain."""
+        return self.slope < -SIGNIFICANT_ERRORS * self.error
 
-def _exposures(samples: DataFrame) -> DataFrame:
+
+def _exposures(samples: DataFrame, jobs: DataFrame, ran: DataFrame) -> DataFrame:
     """Per job, host and slot: ``pace``, the ``crowd`` on the host and the others' NFS ``traffic``.
 
-    Neighbours are never paired. Their load is the total of the host or cluster less the job's own.
+    Neighbours are never paired. They are the other jobs whose runs cover the instant of the slot's
+    first CPU reading, and their traffic is the total of the cluster less the job's own.
     """
     slots = aggregate(
         readings(samples.where("value >= 0"), ["cpuuser", "nfs"]),
         ["jid", "host", f"{slot_number('time', TEN_MINUTES)} AS slot"],
+        "min(time) FILTER (WHERE event = 'cpuuser') AS time",
         "avg(least(value, 100)) FILTER (WHERE event = 'cpuuser') AS cpu",
         "nvl(avg(value) FILTER (WHERE event = 'nfs'), 0) AS nfs",
     )
     slots = materialize(slots, "slots")
+    own_run = Lookup(
+        ran.select("jid", "start_time", "end_time", "host_list"),
+        f"{DURING_RUN} AND array_contains(host_list, host)",
+        "left_semi",
+        bulky=True,
+    )
+    busy = with_host_holders(slots.where(f"cpu >= {_BUSY_FROM}"), jobs)
     return (
-        slots.where(f"cpu >= {_BUSY_FROM}")
+        join_lookups(busy, own_run, traffic=slots)
         .join(aggregate(slots, ["slot"], "sum(nfs) AS all_nfs"), "slot")
-        .join(aggregate(slots, ["host", "slot"], "count(*) AS on_host"), ["host", "slot"])
         .join(aggregate(slots, ["jid", "slot"], "sum(nfs) AS own_nfs"), ["jid", "slot"])
         .selectExpr(
             "jid",
             "host",
             "ln(cpu) AS pace",
-            "on_host - 1D AS crowd",
+            "n_holders - 1D AS crowd",
             "log1p(greatest(all_nfs - own_nfs, 0)) AS traffic",
         )
     )
 
 
+def _effects(per_job: DataFrame) -> list[Effect]:
+    """Regress pace on the exposures, from the jobs' centred sums of products.
+
+    A job's slots aren't independent, so the errors are clustered by job. With few jobs that is
+    unreliable, and the ordinary errors count where they are larger.
+    """
+
+    def totals(*terms: str) -> np.ndarray:
+        return np.array(per_job.selectExpr(*(f"nvl(sum({term}), 0)" for term in terms)).first(), float)
+
+    gram = totals("crowd_crowd", "crowd_traffic", "crowd_traffic", "traffic_traffic").reshape(2, 2)
+    *moments, squares, freedom = totals("crowd_pace", "traffic_pace", "pace_pace", "n_changes")
+    inverse = np.linalg.inv(gram + _RIDGE * np.eye(2))
+    slopes = inverse @ moments
+    ordinary = inverse * max(squares - slopes @ moments, 0) / max(freedom - 2, 1)
+
+    crowd, traffic = map(number, slopes.tolist())
+    pulls = (
+        f"(crowd_pace - {crowd} * crowd_crowd - {traffic} * crowd_traffic)",
+        f"(traffic_pace - {crowd} * crowd_traffic - {traffic} * traffic_traffic)",
+    )
+    scatter = totals(*(f"{a} * {b}" for a, b in product(pulls, pulls))).reshape(2, 2)
+    errors = np.sqrt(np.maximum(ordinary, inverse @ scatter @ inverse).diagonal())
+    return list(map(Effect, slopes.tolist(), errors.tolist()))
+
+
 def neighbour_interference(samples: DataFrame, jobs: DataFrame) -> DataFrame:
     """Each job's exposure to other jobs, and the share of its CPU use that this seems to cost.
 
-    The logarithm of CPU use is regressed, per queue, on the number of other jobs on the host and on
-    ln(1 + the other jobs' NFS rate). Only changes within one job on one host count, so programs
-    that are slow by nature and tend to share nodes don't pass for victims. ``node_slowdown`` and
-    ``nfs_slowdown`` apply the queue's two slopes to the job's mean exposure. They are estimates
-    from observation and come out negative where busier surroundings go with faster work.
+    The logarithm of CPU use is regressed on the number of other jobs running on the host and on
+    ln(1 + the other jobs' NFS rate). Only changes within one job on one host count, so programs that
+    are slow by nature and tend to share nodes don't pass for victims. Each slope comes with its
+    standard error. ``node_slowdown`` and ``nfs_slowdown`` apply a slope to the job's mean exposure if
+    it is significant, and are 0 where the data show no slowdown.
     """
+    ran = undisputed_jobs(jobs).where(HAS_RUN)
     per_host = aggregate(
-        _exposures(samples),
+        _exposures(samples, jobs, ran),
         ["jid", "host"],
         "count(*) AS n",
-        "sum(crowd) AS crowd",
-        "sum(traffic) AS traffic",
+        *(f"sum({name}) AS {name}" for name in _EXPOSURES),
         *(f"count(*) * covar_pop({a}, {b}) AS {a}_{b}" for a, b in _PRODUCTS),
     )
-    pooled = [f"sum({a}_{b}) AS {a}_{b}" for a, b in _PRODUCTS]
     per_job = aggregate(
         per_host,
         ["jid"],
         "sum(n) AS n_host_slots",
-        "sum(crowd) / sum(n) AS mean_neighbours",
-        "sum(traffic) / sum(n) AS mean_traffic",
-        *pooled,
-    ).join(undisputed_jobs(jobs).where(HAS_RUN), "jid")
-    per_job = materialize(per_job.selectExpr("*", "to_json(struct(queue)) AS pool"), "exposures")
-
-    crowds, traffics = f"(crowd_crowd + {_RIDGE})", f"(traffic_traffic + {_RIDGE})"
-    determinant = f"({crowds} * {traffics} - pow(crowd_traffic, 2))"
-    slopes = aggregate(per_job, ["pool"], *pooled).selectExpr(
-        "pool",
-        f"(crowd_pace * {traffics} - traffic_pace * crowd_traffic) / {determinant} AS node_slope",
-        f"(traffic_pace * {crowds} - crowd_pace * crowd_traffic) / {determinant} AS nfs_slope",
+        "sum(n - 1) AS n_changes",
+        *(f"sum({name}) / sum(n) AS mean_{name}" for name in _EXPOSURES),
+        *(f"sum({a}_{b}) AS {a}_{b}" for a, b in _PRODUCTS),
     )
+    per_job = materialize(per_job, "exposures")
+
+    findings = []
+    for name, exposure, effect in zip(("node", "nfs"), _EXPOSURES, _effects(per_job)):
+        slope = number(effect.slope)
+        findings += [
+            f"{slope} AS {name}_slope",
+            f"{number(effect.error)} AS {name}_slope_error",
+            f"{effect.significant} AS {name}_significant",
+            f"IF({effect.significant}, 1 - exp({slope} * mean_{exposure}), 0) AS {name}_slowdown",
+        ]
     core_hours = f"greatest(ncores, 0) * {hours_between('start_time', 'end_time')}"
-    return join_lookups(per_job, Lookup(slopes), key="pool", spread_by=["jid"]).selectExpr(
+    return per_job.join(ran, "jid").selectExpr(
         "jid",
         "queue",
         "n_host_slots",
-        "mean_neighbours",
+        "mean_crowd AS mean_neighbours",
         "expm1(mean_traffic) AS others_nfs_rate",
-        "node_slope",
-        "nfs_slope",
-        "1 - exp(node_slope * mean_neighbours) AS node_slowdown",
-        "1 - exp(nfs_slope * mean_traffic) AS nfs_slowdown",
+        *findings,
         f"{core_hours} * (1 - (1 - node_slowdown) * (1 - nfs_slowdown)) AS lost_core_hours",
     )

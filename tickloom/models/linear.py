@@ -7,6 +7,7 @@ is gathered in one place, and a value never seen before simply has none.
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -24,6 +25,10 @@ from tickloom.operators.scans import exact_percentiles
 from tickloom.operators.skew import Lookup, join_lookups
 from tickloom.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
+_MOST_STEPS = 100
+
 
 def _line(model: Mapping) -> str:
     terms = (f"features[{place}]" for place in range(len(model["weights"])))
@@ -108,11 +113,13 @@ class LinearModel:
     def _fit_line(self, examples: DataFrame, n_rows: int) -> dict:
         examples = materialize(examples, "examples")
         if self.logistic:
-            learner = LogisticRegression(regParam=10 / n_rows, maxIter=30, tol=1e-4)
+            learner = LogisticRegression(regParam=10 / n_rows, maxIter=_MOST_STEPS, tol=1e-4)
         else:
             learner = LinearRegression(regParam=1e-3, solver="normal")
         vectors = examples.withColumn("features", array_to_vector("features"))
         fitted = learner.setLabelCol("target").fit(vectors)
+        if fitted.summary.totalIterations >= _MOST_STEPS:
+            log.warning("the fit was stopped after %d steps, before it had converged", _MOST_STEPS)
 
         model = {"intercept": fitted.intercept, "weights": fitted.coefficients.toArray().tolist()}
         if not self.logistic:

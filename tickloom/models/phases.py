@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tickloom.functions.clock import TEN_MINUTES, interval, slot_start
-from tickloom.functions.expressions import over
+from tickloom.functions.expressions import UP_TO_HERE, over
 from tickloom.operators.grouping import aggregate
 from tickloom.operators.jobs import undisputed_jobs
 from tickloom.operators.readings import tick_readings
-from tickloom.operators.series import stretches
 
 # CPU and GPU use below this percentage is idleness.
 IDLE_BELOW = 5
@@ -17,6 +16,8 @@ IDLE_BELOW = 5
 DIP_BELOW = 0.85
 # A burst is I/O above this multiple of the job's typical rate, and above that many MB/s.
 BURST_FACTOR, BURST_MB_PER_SECOND = 3, 20
+# A hang is at least this many slots in a row with neither work nor I/O at the level of a burst.
+HANG_SLOTS = 3
 # A longer silence ends a segment.
 MAX_GAP_SECONDS = 1800
 
@@ -37,49 +38,64 @@ def _job_slots(samples: DataFrame, jobs: DataFrame) -> DataFrame:
     )
 
 
+def _with_phase(slots: DataFrame) -> DataFrame:
+    job = over(["jid"])
+    active = f"greatest(cpu, gpu) >= {IDLE_BELOW}"
+    signs = slots.selectExpr(
+        "*",
+        f"{active} AS active",
+        *(f"median(IF({active}, {use}, NULL)) {job} AS typical_{use}" for use in ("cpu", "io")),
+    ).selectExpr(
+        "*",
+        f"NOT active OR cpu < {DIP_BELOW} * typical_cpu AND typical_cpu >= {IDLE_BELOW} AS dip",
+        f"io > greatest({BURST_FACTOR} * typical_io, {BURST_MB_PER_SECOND}) AS burst",
+    )
+    last_few = over(["jid"], "time", f"ROWS BETWEEN {HANG_SLOTS - 1} PRECEDING AND CURRENT ROW")
+    next_few = over(["jid"], "time", f"ROWS BETWEEN CURRENT ROW AND {HANG_SLOTS - 1} FOLLOWING")
+    stalled = f"NOT active AND io <= {BURST_MB_PER_SECOND}"
+    phase = f"""CASE
+        WHEN burst AND (time < under_way) IS NOT FALSE THEN 'staging'
+        WHEN burst AND dip THEN 'checkpointing'
+        WHEN (time < first_work) IS NOT FALSE THEN 'idle'
+        WHEN max(n_stalled) {next_few} = {HANG_SLOTS} THEN 'hanging'
+        WHEN dip THEN 'waiting'
+        ELSE 'computing'
+    END"""
+    return signs.selectExpr(
+        "*",
+        f"min(IF(dip OR burst, NULL, time)) {job} AS under_way",
+        f"min(IF(active OR burst, time, NULL)) {job} AS first_work",
+        f"count_if({stalled}) {last_few} AS n_stalled",
+    ).selectExpr(*slots.columns, f"{phase} AS phase")
+
+
 def phase_segments(samples: DataFrame, jobs: DataFrame) -> DataFrame:
     """Cut each undisputed job's run into numbered segments of one phase each.
 
-    Ten-minute slots are judged against the job's own median over its active slots:
+    Ten-minute slots are judged against the job's own median over its active slots. The job is under
+    way from its first active slot that shows neither a dip in CPU use nor a burst of I/O.
 
-    - ``computing`` begins with the first active slot that shows neither a dip nor a burst;
-    - ``staging`` is whatever comes before that;
-    - ``checkpointing`` is a dip with more I/O than is typical, and ``waiting`` one without;
-    - ``hanging`` is idleness after computing began, and ``idle`` that of a job that never computed.
+    - ``staging`` is a burst before that, and ``checkpointing`` a later one with a dip or a full stop;
+    - ``idle`` is the time before the job first works or moves data;
+    - ``hanging`` is half an hour or more after that without either;
+    - ``waiting`` is any other dip or pause, and ``computing`` the rest.
 
     Segments end with the run, and ``io_mean`` adds disk and NFS traffic in MB/s.
     """
-    active = f"greatest(cpu, gpu) >= {IDLE_BELOW}"
-    dip = f"(cpu < {DIP_BELOW} * typical_cpu AND typical_cpu >= {IDLE_BELOW})"
-    burst = f"io > greatest({BURST_FACTOR} * typical_io, {BURST_MB_PER_SECOND})"
-    job = over(["jid"])
-    judged = (
-        _job_slots(samples, jobs)
-        .selectExpr(
-            "*",
-            *(f"median(IF({active}, {use}, NULL)) {job} AS typical_{use}" for use in ("cpu", "io")),
-        )
-        .selectExpr(
-            "*", f"min(IF({active} AND NOT ({dip} OR {burst}), time, NULL)) {job} AS under_way"
-        )
-    )
-    phase = f"""CASE
-        WHEN time < under_way THEN 'staging'
-        WHEN NOT {active} THEN IF(under_way IS NULL, 'idle', 'hanging')
-        WHEN {dip} THEN IF(io > typical_io, 'checkpointing', 'waiting')
-        ELSE 'computing'
-    END"""
-    label = f"struct({phase} AS phase, start_time, end_time)"
-    segments = stretches(
-        judged, ["jid"], label, max_gap_seconds=MAX_GAP_SECONDS, sums=["cpu", "io"]
+    in_order = over(["jid"], "time")
+    continues = f"""lag(phase) {in_order} = phase
+        AND time - lag(time) {in_order} <= {interval(MAX_GAP_SECONDS)}"""
+    numbered = (
+        _with_phase(_job_slots(samples, jobs))
+        .selectExpr("*", f"IF({continues}, 0, 1) AS opens")
+        .selectExpr("*", f"int(sum(opens) {over(['jid'], 'time', UP_TO_HERE)}) AS segment")
     )
-    return segments.selectExpr(
-        "jid",
-        f"row_number() {over(['jid'], 'first_time')} AS segment",
-        "label.phase",
-        "greatest(first_time, label.start_time) AS phase_start",
-        f"least(last_time + {interval(TEN_MINUTES)}, label.end_time) AS phase_end",
-        "n_readings AS n_slots",
-        "cpu / n_readings AS cpu_mean",
-        "io / n_readings AS io_mean",
+    return aggregate(
+        numbered,
+        ["jid", "segment", "phase"],
+        "min(greatest(time, start_time)) AS phase_start",
+        f"max(least(time + {interval(TEN_MINUTES)}, end_time)) AS phase_end",
+        "count(*) AS n_slots",
+        "avg(cpu) AS cpu_mean",
+        "avg(io) AS io_mean",
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
@@ -11,6 +13,10 @@ from tickloom.models.parameters import load_parameters, number, save_parameters
 from tickloom.operators.grouping import aggregate
 from tickloom.operators.neighbours import nearest_neighbours
 
+log = logging.getLogger(__name__)
+
+_MOST_STEPS = 50
+
 PROFILE_EVENTS = ("block", "cpuuser", "memused", "nfs")
 PROFILE = tuple(f"log_{event}" for event in PROFILE_EVENTS)
 
@@ -42,9 +48,11 @@ def fit_workload_types(profiles: DataFrame, folder: str, n_types: int = 6, start
     centres = [list(row) for row in profiles.selectExpr(*PROFILE).distinct().take(n_types + 1)]
     if len(centres) > n_types:
         vectors = VectorAssembler(inputCols=list(PROFILE), outputCol="features").transform(profiles)
-        learner = KMeans(k=n_types, initSteps=4, maxIter=50, tol=1e-2)
+        learner = KMeans(k=n_types, initSteps=4, maxIter=_MOST_STEPS, tol=1e-2)
         fits = (learner.setSeed(seed).fit(vectors) for seed in range(starts))
         best = min(fits, key=lambda fit: fit.summary.trainingCost)
+        if best.summary.numIter >= _MOST_STEPS:
+            log.warning("k-means was stopped after %d steps, before it had converged", _MOST_STEPS)
         centres = [centre.tolist() for centre in best.clusterCenters()]
     save_parameters(profiles.sparkSession, folder, {"centres": sorted(centres)})
 

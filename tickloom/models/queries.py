@@ -6,10 +6,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom import schema
 from tickloom.models import host_effects, interference, outliers, phases, predictions, profiles
 from tickloom.models.parameters import moment
 from tickloom.sources.scratch import materialize, new_folder
-from tickloom.sources.tables import Telemetry
+from tickloom.sources.tables import Telemetry, read_table
 
 # Models learn from what happened before this time and are applied to what came after.
 DEFAULT_SPLIT = datetime(2023, 3, 1)
@@ -88,3 +89,11 @@ def neighbour_interference(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each job was slowed by others on its nodes and on the shared file system."""
     data = Telemetry(spark, data_dir)
     return interference.neighbour_interference(data.samples, data.jobs)
+
+
+def crowded_cluster_interference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same estimates for the cluster in the folder's two ``*_crowded`` tables."""
+    data = Telemetry(spark, data_dir)
+    samples = read_table(spark, data.path("host_data_crowded"), schema.SAMPLES)
+    jobs = read_table(spark, data.path("job_data_crowded"), schema.JOBS)
+    return interference.neighbour_interference(samples, jobs)

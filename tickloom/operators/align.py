@@ -24,12 +24,22 @@ from tickloom.functions.expressions import (
 )
 from tickloom.operators.grouping import aggregate
 from tickloom.operators.jobs import CLAIM_PERIOD, JOB_FIELDS, count_claims, within_claim
-from tickloom.operators.skew import Lookup, crowded_keys, join_lookups
+from tickloom.operators.sample_layout import SampleLayout, probe_samples
+from tickloom.operators.skew import (
+    Lookup,
+    join_lookups,
+    probe_share,
+    shuffle_partitions,
+    worth_balancing,
+)
 from tickloom.schema import EXPORT_METRICS, TICK, Metric
-from tickloom.sources.tables import MONTH_COLUMNS
+from tickloom.sources.scratch import materialize
+from tickloom.sources.tables import MONTH_COLUMNS, is_stored_by_month
 
 # A tick with more rows of one metric than this is too crowded to be gathered in one task.
 MOST_ROWS_PER_METRIC = 20_000
+# A tick whose conflicts multiply to more wide rows than this is expanded by several tasks.
+MOST_COMBINATIONS = 50_000
 
 
 def _check(metrics: Sequence[Metric]) -> None:
@@ -74,13 +84,14 @@ def _gather_in_cells(
     An entry has one place on its own metric's axis and is copied along the other axes, so every
     combination meets in exactly one cell. An ordinary tick is a grid of a single cell.
     """
-    grids = aggregate(
-        crowded,
-        ["jid", "(time, host) AS _crowded"],
-        "map_from_entries(collect_list((_metric, parts))) AS _grid",
+    grids = aggregate(crowded, TICK, "map_from_entries(collect_list((_metric, parts))) AS _grid")
+    tick, digest = f"({', '.join(TICK)})", f"xxhash64({', '.join(TICK)}) AS _tick"
+    gridded = join_lookups(
+        entries.selectExpr("*", digest),
+        Lookup(grids.selectExpr(digest, f"{tick} AS _crowded", "_grid"), f"{tick} = _crowded", "left"),
+        key="_tick",
+        spread_by=["_entry"],
     )
-    lookup = Lookup(grids, "(time, host) = _crowded", "left")
-    gridded = join_lookups(entries, lookup, spread_by=("time", "host", "_entry"))
 
     axes, places, occupied = [], [], []
     for metric in range(n_metrics):
@@ -94,10 +105,27 @@ def _gather_in_cells(
     return cells.where(" AND ".join(occupied)).drop(*axes)
 
 
+def _crowded_metrics(entries: DataFrame, drop_repeats: bool) -> DataFrame:
+    """The metrics of ticks that seem too crowded, and the ``parts`` into which each must be cut."""
+    share = probe_share(entries)
+    drawn = entries.sample(share, seed=0)
+    parts = f"int(ceil(count(*) / {MOST_ROWS_PER_METRIC * share}D)) AS parts"
+    sizes = aggregate(drawn.distinct() if drop_repeats else drawn, [*TICK, "_metric"], parts)
+    return materialize(sizes.where("parts > 1"), "crowded-ticks")
+
+
+def _layout_of(rows: DataFrame) -> SampleLayout:
+    return probe_samples(rows) if worth_balancing(rows) else SampleLayout()
+
+
 def _gather(
-    rows: DataFrame, metrics: Sequence[Metric], fields: Sequence[str], drop_repeats: bool
+    rows: DataFrame,
+    metrics: Sequence[Metric],
+    fields: Sequence[str],
+    layout: SampleLayout,
+    drop_repeats: bool,
 ) -> DataFrame:
-    """One row per tick, or per cell of a crowded one, with its rows' ``fields`` in ``_entries``."""
+    """One row per complete tick, or cell of a crowded one, with its ``fields`` in ``_entries``."""
     _check(metrics)
     events = [metric.event for metric in metrics]
     floats = {name for name, kind in rows.dtypes if drop_repeats and kind in ("float", "double")}
@@ -112,10 +140,13 @@ def _gather(
     )
     collected = f"{'collect_set' if drop_repeats else 'collect_list'}(_entry) AS _entries"
 
-    crowded = crowded_keys(entries, [*TICK, "_metric"], MOST_ROWS_PER_METRIC, drop_repeats)
-    if crowded is None:
-        return aggregate(entries, TICK, collected)
-    return _gather_in_cells(entries, crowded, len(metrics), collected)
+    if layout.largest_tick <= MOST_ROWS_PER_METRIC:
+        ticks = aggregate(entries, TICK, collected)
+    else:
+        crowded = _crowded_metrics(entries, drop_repeats)
+        ticks = _gather_in_cells(entries, crowded, len(metrics), collected)
+    required = (place for place, metric in enumerate(metrics) if metric.required)
+    return ticks.where(" AND ".join(f"array_contains(_entries._metric, {n})" for n in required))
 
 
 def _entries_of(place: int) -> str:
@@ -134,39 +165,67 @@ def _source_of(field: str, metric: Metric, place: int) -> str:
     return shared if metric.required else f"nvl2({_of_metric(place, '_picked')}, {shared}, NULL)"
 
 
+def _in_portions(ticks: DataFrame, lists: Sequence[str]) -> DataFrame:
+    """Cut the lists of any row that has too many combinations of them, and deal the pieces out.
+
+    The other rows stay where they are. Both kinds are read from the same shuffle.
+    """
+    sizes = [f"greatest(size({name}), 1)" for name in lists]
+    products = [" * ".join(["1D", *sizes[:place]]) for place in range(len(lists) + 1)]
+    starts, pieces = {}, {}
+    for name, size, before in zip(lists, sizes, products):
+        length = f"greatest(int({MOST_COMBINATIONS} / ({before})), 1)"
+        starts[f"{name}_from"] = f"explode(sequence(1, {size}, {length}))"
+        pieces[name] = F.expr(f"slice({name}, {name}_from, {length})")
+    portions = (
+        ticks.where(f"{products[-1]} > {MOST_COMBINATIONS}")
+        .selectExpr("*", *(f"{places} AS {name}" for name, places in starts.items()))
+        .withColumns(pieces)
+        .repartition(shuffle_partitions(ticks.sparkSession), *TICK, *starts)
+    )
+    return ticks.where(f"{products[-1]} <= {MOST_COMBINATIONS}").union(portions.drop(*starts))
+
+
 def _combine(
     ticks: DataFrame, metrics: Sequence[Metric], fields: Sequence[str], choices: Sequence[str]
 ) -> DataFrame:
     """One row per way of picking an entry from each metric's list of ``choices``."""
-    lists, picks, columns = [], [], []
+    lists, picks, columns = {}, [], []
     for place, (metric, choice) in enumerate(zip(metrics, choices)):
-        expand = "inline" if metric.required else "inline_outer"
         names = ", ".join(_of_metric(place, field) for field in ("_picked", *fields))
-        lists.append(f"{choice} AS _choices{place}")
-        picks.append(f"{expand}(_choices{place}) AS ({names})")
+        lists[f"_choices{place}"] = F.expr(choice)
+        picks.append(f"inline_outer(_choices{place}) AS ({names})")
         for field, name in metric.columns.items():
             columns.append(f"{_source_of(field, metric, place)} AS {quoted(name)}")
-    return ticks.selectExpr("*", *lists).selectExpr("*", *picks).selectExpr(*TICK, *columns)
+    listed = _in_portions(ticks.withColumns(lists).drop("_entries"), list(lists))
+    return listed.selectExpr("*", *picks).selectExpr(*TICK, *columns)
 
 
 def align_metrics(enriched: DataFrame, metrics: Sequence[Metric] = EXPORT_METRICS) -> DataFrame:
     """Align the rows of any long table as they are: the tick, then each metric's columns."""
     fields = sorted({field for metric in metrics for field in metric.columns} - {*TICK, "event"})
-    ticks = _gather(enriched, metrics, fields, drop_repeats=False)
+    ticks = _gather(enriched, metrics, fields, _layout_of(enriched), drop_repeats=False)
     return _combine(ticks, metrics, fields, [_entries_of(place) for place in range(len(metrics))])
 
 
 def widen(
-    samples: DataFrame, claims: DataFrame, metrics: Sequence[Metric] = EXPORT_METRICS
+    samples: DataFrame,
+    claims: DataFrame,
+    metrics: Sequence[Metric] = EXPORT_METRICS,
+    layout: SampleLayout | None = None,
 ) -> DataFrame:
     """De-duplicate raw samples, join them to job claims and align them.
 
     The work is done in the cheaper order. One shuffle of the narrow samples both drops repeats and
     forms ticks, and job fields are joined to ticks, of which there are six times fewer. A metric
     that shows no job field needs no join: its entries are repeated once per claiming record.
+
+    Large samples are probed first, unless the caller has their ``layout`` already.
     """
-    fields = [name for name in samples.columns if name not in (*TICK, "event", *MONTH_COLUMNS)]
-    ticks = _gather(samples, metrics, fields, drop_repeats=True)
+    layout = layout or _layout_of(samples)
+    implied = MONTH_COLUMNS if is_stored_by_month(samples, "time") else ()
+    fields = [name for name in samples.columns if name not in (*TICK, "event", *implied)]
+    ticks = _gather(samples, metrics, fields, layout, drop_repeats=True)
 
     lookups, choices = [Lookup(count_claims(claims), within_claim("time"))], []
     for place, metric in enumerate(metrics):
@@ -186,7 +245,7 @@ def widen(
             lookups.append(Lookup(records, f"{claimed} AND array_size({entries}) > 0", "left"))
 
     spread_by = ("time", "host", "sort_array(_entries)")
-    claimed_ticks = join_lookups(ticks, *lookups, traffic=samples, spread_by=spread_by)
+    claimed_ticks = join_lookups(ticks, *lookups, traffic=layout.hot_jobs, spread_by=spread_by)
     # A sample column that is named like a job field only tells repeats apart.
     own_fields = [
         f"sample {name}" if name in (*JOB_FIELDS, *CLAIM_PERIOD) else name for name in fields

@@ -1,19 +1,18 @@
 """Following links of any length in a logarithmic number of passes.
 
 Each pass is stored in the shared scratch folder, so plans stay short and a lost executor costs one
-task. Passes work only on what is still unresolved.
+task. Passes join only what is still unresolved, and a stored pass goes when the next replaces it.
 """
 
 from __future__ import annotations
 
-from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
 
 from tickloom.operators.grouping import aggregate
 from tickloom.operators.skew import Lookup, join_lookups
-from tickloom.sources.scratch import materialize
+from tickloom.sources.scratch import Passes, materialize
 
 
 def _leaders(edges: DataFrame, number: int) -> DataFrame:
@@ -44,9 +43,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     that pick the same leader. That removes a constant share of them even from a long chain, and
     never adds an edge. The names of the last pass are then handed back through the earlier ones.
     """
-    passes = []
+    passes, remaining = [], Passes("edges")
     for number in count():
-        edges = materialize(edges.where("a <> b").select("a", "b").distinct(), "edges")
+        edges = remaining.store(edges.where("a <> b").select("a", "b").distinct())
         if edges.isEmpty():
             break
         passes.append(materialize(_leaders(edges, number), "leaders"))
@@ -74,16 +73,14 @@ def ancestor_totals(nodes: DataFrame) -> DataFrame:
         "IF(parent IS NULL, 0, weight) AS weight",
         "parent IS NULL AS arrived",
     )
-    finished = []
+    passes = Passes("paths")
     while True:
-        paths = materialize(paths, "paths")
-        everyone = reduce(DataFrame.union, [*finished, paths])
+        paths = passes.store(paths)
         underway = paths.where("NOT arrived")
         if underway.isEmpty():
-            return everyone.drop("arrived")
-        finished.append(paths.where("arrived"))
-        ahead = Lookup(everyone.selectExpr("node AS root", "struct(*) AS up"))
-        paths = join_lookups(underway, ahead, key="root", spread_by=["node"]).selectExpr(
+            return paths.drop("arrived")
+        ahead = Lookup(paths.selectExpr("node AS root", "struct(*) AS up"))
+        advanced = join_lookups(underway, ahead, key="root", spread_by=["node"]).selectExpr(
             "node",
             "parent",
             "up.root",
@@ -91,3 +88,4 @@ def ancestor_totals(nodes: DataFrame) -> DataFrame:
             "weight + up.weight AS weight",
             "up.arrived",
         )
+        paths = paths.where("arrived").union(advanced)

@@ -7,21 +7,29 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import micros
+from tickloom.functions.clock import micros, month_start
 from tickloom.operators.grouping import aggregate
+from tickloom.operators.jobs import HAS_RUN, LISTED_HOSTS
 from tickloom.operators.scans import running_totals
-from tickloom.operators.series import time_slice
 from tickloom.operators.skew import Lookup, join_lookups
 
 
 def overlapping(spans: DataFrame, ranges: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The spans ``[first_time, last_time]`` that touch some ``[since, until]`` of their group.
+    """The distinct spans ``[first_time, last_time]`` that touch a ``[since, until]`` of their group.
 
-    Each span is compared with every range of its group, so there should be few of those.
+    A span is compared only with the ranges that share a month with it.
     """
-    renamed = ranges.selectExpr(*(f"{name} AS _{name}" for name in by), "since", "until")
-    tests = [*(f"{name} = _{name}" for name in by), "first_time <= until", "last_time >= since"]
-    return spans.join(renamed, F.expr(" AND ".join(tests)), "left_semi")
+
+    def by_month(table: DataFrame, first: str, last: str) -> DataFrame:
+        months = f"sequence({month_start(first)}, {month_start(last)}, INTERVAL 1 MONTH)"
+        return table.selectExpr("*", f"explode({months}) AS _month")
+
+    keys = [*by, "_month"]
+    renamed = (f"{name} AS _range_{name}" for name in keys)
+    ranges = by_month(ranges, "since", "until").selectExpr(*renamed, "since", "until")
+    tests = [*(f"{name} = _range_{name}" for name in keys), "first_time <= until", "last_time >= since"]
+    spans = by_month(spans, "first_time", "last_time")
+    return spans.join(ranges, F.expr(" AND ".join(tests)), "left_semi").drop("_month").distinct()
 
 
 def coverage_changes(periods: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -31,12 +39,39 @@ def coverage_changes(periods: DataFrame, by: Sequence[str]) -> DataFrame:
     """
     ends = periods.selectExpr(*by, "stack(2, start_time, 1, end_time, -1) AS (time, depth)")
     instants = aggregate(ends, [*by, "time"], "sum(depth) AS depth")
-    swept = running_totals(instants, by, ["time"], {"depth": "sum"}, time_slice("time"))
+    swept = running_totals(instants, by, ["time"], {"depth": "sum"})
     return swept.selectExpr(
         *by, "time", "int(depth_so_far > 0) - int(depth_so_far > depth) AS step"
     )
 
 
+def with_host_holders(rows: DataFrame, jobs: DataFrame) -> DataFrame:
+    """Add ``n_holders``, the jobs running on each row's ``host`` at its ``time``, and a ``sole_holder``.
+
+    Rows are never paired with runs. A sweep along each host's timeline keeps the number of holders,
+    and a sole holder is the job whose run, of all begun so far, ends last.
+    """
+    holds = jobs.where(f"jid IS NOT NULL AND {HAS_RUN}").selectExpr(
+        "jid", "start_time", "end_time", f"explode({LISTED_HOSTS}) AS host"
+    )
+    arrivals = holds.selectExpr("host", "start_time AS time", "struct(end_time, jid) AS holder")
+    changes = coverage_changes(holds, ["jid", "host"]).unionByName(
+        arrivals, allowMissingColumns=True
+    )
+    marks = aggregate(changes, ["host", "time"], "sum(step) AS _holders", "max(holder) AS _holder")
+    # Marks have no turn and so come first. The turns part many rows of one instant.
+    timeline = rows.selectExpr("*", "xxhash64(*) AS _turn").unionByName(
+        marks, allowMissingColumns=True
+    )
+    totals = {"_holders": "sum", "_holder": "max"}
+    swept = running_totals(timeline, ["host"], ["time", "_turn"], totals)
+    return swept.where("_turn IS NOT NULL").selectExpr(
+        *rows.columns,
+        "nvl(_holders_so_far, 0) AS n_holders",
+        "IF(_holders_so_far = 1, _holder_so_far.jid, NULL) AS sole_holder",
+    )
+
+
 def overlapping_pairs(periods: DataFrame, group: str, identity: str) -> DataFrame:
     """The rows of a group whose ``[start_time, end_time)`` overlap, as ``earlier`` and ``later``.
 

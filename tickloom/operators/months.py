@@ -1,7 +1,8 @@
 """Calendar months, the unit in which telemetry is processed and published.
 
-A table with ``year`` and ``month`` columns is taken to be partitioned by its time. Its months are
-then found without reading a column, and the folders of unwanted months are never opened.
+Where a table is known to be stored by the months of the time in question, its months are found
+without reading a column, and the folders of unwanted months are never opened. Any other ``year`` and
+``month`` columns are just data.
 """
 
 from __future__ import annotations
@@ -13,11 +14,7 @@ from pyspark.sql import DataFrame
 from tickloom.functions.clock import Month, year_and_month
 from tickloom.functions.expressions import over
 from tickloom.operators.grouping import aggregate
-from tickloom.sources.tables import MONTH_COLUMNS
-
-
-def _is_partitioned(table: DataFrame) -> bool:
-    return set(MONTH_COLUMNS) <= set(table.columns)
+from tickloom.sources.tables import MONTH_COLUMNS, is_stored_by_month
 
 
 def _unbroken_ranges(months: Iterable[Month]) -> list[tuple[Month, Month]]:
@@ -40,13 +37,13 @@ def in_months(table: DataFrame, time_column: str, months: Iterable[Month | None]
         tests = [f"{time} >= {low.first_day} AND {time} < {high.first_day}" for low, high in ranges]
         return " OR ".join([*tests, f"{time} IS NULL" if None in wanted else "false"])
 
-    if _is_partitioned(table):
+    if is_stored_by_month(table, time_column):
         table = table.where(within("make_date(year, month, 1)"))
     return table.where(within(time_column))
 
 
 def _month_of_each_row(table: DataFrame, time_column: str) -> DataFrame:
-    if _is_partitioned(table):
+    if is_stored_by_month(table, time_column):
         return table.selectExpr(*(f"int({name}) AS {name}" for name in MONTH_COLUMNS))
     return table.selectExpr(*year_and_month(time_column))
 

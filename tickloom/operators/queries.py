@@ -111,11 +111,10 @@ def suffix_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_metric_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Memory use with and without the disk cache, by joining the one metric to the other."""
-    events = ("memused", "memused_minus_diskcache")
-    used, uncached = (Metric.value_as(event, f"value_{event}") for event in events)
-    enriched = _enriched(spark, data_dir)
-    return align.attach_metric(align.select_metric(enriched, used), enriched, uncached)
+    """Memory use with and without the disk cache, side by side for each tick that has both."""
+    data, events = Telemetry(spark, data_dir), ("memused", "memused_minus_diskcache")
+    metrics = [Metric.value_as(event, f"value_{event}") for event in events]
+    return align.widen(data.samples, jobs.claims_in_submit_month(data.jobs), metrics)
 
 
 def join_block_cpu(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,8 +143,8 @@ def join_nfs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def align_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The wide table, built from samples that are enriched already."""
-    return lists_as_text(align.align_metrics(_enriched(spark, data_dir)).drop(*TICK))
+    """The export metrics of every tick side by side, with the job's fields joined on afterwards."""
+    return _wide_up_to(spark, data_dir, EXPORT_EVENTS[-1])
 
 
 def align_metrics_nearest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Exact repeats. Rows are compared whole: nulls equal each other, as do NaNs; list order matters.
 
-Both operators aggregate inside each task before the shuffle, so a row that is repeated a billion
-times crosses the network once per task.
+Copies are aggregated inside each task before the shuffle, so a row that is repeated a billion times
+crosses the network once per task.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.expressions import quoted
 from tickloom.operators.grouping import aggregate
-from tickloom.operators.skew import is_small
 
 
 def count_copies(table: DataFrame) -> DataFrame:
@@ -22,15 +21,14 @@ def count_copies(table: DataFrame) -> DataFrame:
 
 
 def narrowed_to(stored: DataFrame, delivered: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Drop stored rows that can't match a delivery in the columns, where that saves a shuffle.
+    """The stored rows that equal some delivered row in the columns.
 
-    Only hashes of a delivery within the broadcast limit are used. Rows that don't match may stay.
+    Values are compared as a union of the two tables would compare them. Where Spark finds the
+    delivery small enough to broadcast, no stored row is shuffled.
     """
-    if not is_small(delivered):
-        return stored
-    digest = f"xxhash64({', '.join(columns)})"
-    digests = F.broadcast(delivered.selectExpr(f"{digest} AS _digest").distinct())
-    return stored.join(digests, F.expr(f"{digest} = _digest"), "left_semi")
+    keys = delivered.selectExpr(*(f"{name} AS _delivered_{name}" for name in columns)).distinct()
+    equal = " AND ".join(f"{name} <=> _delivered_{name}" for name in columns)
+    return stored.join(keys, F.expr(equal), "left_semi")
 
 
 def unseen_rows(

@@ -14,11 +14,12 @@ from tickloom.functions.clock import (
     slot_number,
     slot_time,
 )
-from tickloom.functions.expressions import UP_TO_HERE, not_null, over, quoted
+from tickloom.functions.expressions import BEFORE_HERE, UP_TO_HERE, not_null, over, quoted
 from tickloom.operators.grouping import aggregate
 from tickloom.operators.jobs import undisputed_jobs
 from tickloom.operators.readings import readings, tick_readings
-from tickloom.operators.series import SLICE_SECONDS, with_previous
+from tickloom.operators.series import in_time_slices, with_previous
+from tickloom.operators.slices import carry_in, subtotals
 from tickloom.schema import EXPORT_METRICS, PERCENTAGE_EVENTS, SERIES, TICK, VALUE_COLUMNS, Metric
 
 
@@ -28,31 +29,39 @@ def align_nearest(
     """Give each reading of the first metric the nearest reading of every other, within a tolerance.
 
     On a tie the earlier reading wins. ``max_offset_us`` is the distance of the farthest match.
-    Rather than pairing readings, each slice of a series is swept once forward and once backward,
-    along with the readings that lie just beyond its edges.
+    Rather than pairing readings, a series is swept once forward and once backward. Each slice of a
+    long one starts from the nearest readings beyond its edges.
     """
     anchor, *others = (quoted(metric.value_column) for metric in metrics)
-    reach, length = tolerance_seconds * MICROS, SLICE_SECONDS * MICROS
-    ticks = tick_readings(samples, metrics).selectExpr("*", f"{micros('time')} AS _at")
-    slices = f"sequence((_at - {reach}) DIV {length}, (_at + {reach}) DIV {length})"
+    reach, by, cell = tolerance_seconds * MICROS, ["jid", "host"], ["jid", "host", "_slice"]
+    ticks = in_time_slices(tick_readings(samples, metrics), by, traffic=samples)
+    ticks = ticks.selectExpr("*", f"{micros('time')} AS _at")
 
-    sweeps, values, offsets = [], [], []
+    edges, beyond, sweeps, nearest, values, offsets = [], [], [], [], [], []
     for place, column in enumerate(others):
-        for side, order in (("before", "_at"), ("after", "_at DESC")):
-            latest = f"IGNORE NULLS {over(['jid', 'host', '_slice'], order, UP_TO_HERE)}"
-            sweeps.append(f"last({column}) {latest} AS _{side}{place}")
-            seen_at = f"last(IF({column} IS NULL, NULL, _at)) {latest}"
-            sweeps.append(f"abs(_at - {seen_at}) AS _{side}_by{place}")
-        offset = f"least(_before_by{place}, _after_by{place})"
-        nearer = f"IF(_before_by{place} = {offset}, _before{place}, _after{place})"
+        read_at = f"IF({column} IS NULL, NULL, _at)"
+        for side, direction, outermost in (("before", "ASC", "max_by"), ("after", "DESC", "min_by")):
+            name = f"_{side}{place}"
+            other_slices = over(by, f"_slice {direction}", BEFORE_HERE)
+            own_slice = over(cell, f"_at {direction}", UP_TO_HERE)
+            for field, source in ((f"{name}_value", column), (f"{name}_at", read_at)):
+                edges.append(f"{outermost}({source}, {read_at}) AS {field}")
+                beyond.append(f"last({field}, true) {other_slices} AS {field}_beyond")
+                sweeps.append(f"last({source}, true) {own_slice} AS {field}")
+            nearest.append(f"nvl({name}_value, {name}_value_beyond) AS {name}")
+            nearest.append(f"abs(_at - nvl({name}_at, {name}_at_beyond)) AS {name}_by")
+        offset = f"least(_before{place}_by, _after{place}_by)"
+        nearer = f"IF(_before{place}_by = {offset}, _before{place}, _after{place})"
         values.append(f"IF({offset} <= {reach}, {nearer}, NULL) AS {column}")
         offsets.append(f"IF({offset} <= {reach}, {offset}, NULL)")
 
+    # Slices without an anchor need nothing. Asking also lets both sides share the ticks' shuffle.
+    carried = subtotals(ticks, by, f"count({anchor}) AS _n_anchors", *edges)
+    carried = carried.selectExpr(*cell, "_n_anchors", *beyond).where("_n_anchors > 0")
     required = (quoted(metric.value_column) for metric in metrics if metric.required)
     return (
-        ticks.selectExpr("*", f"explode({slices}) AS _slice")
-        .selectExpr(*TICK, anchor, "_at", "_slice", *sweeps)
-        .where(f"_slice = _at DIV {length}")
+        carry_in(ticks.selectExpr(*TICK, anchor, "_at", "_slice", *sweeps), by, carried)
+        .selectExpr(*TICK, anchor, *nearest)
         .selectExpr(*TICK, anchor, *values, f"greatest(0L, {', '.join(offsets)}) AS max_offset_us")
         .where(not_null(anchor, *required))
     )
@@ -63,7 +72,7 @@ def resample(
 ) -> DataFrame:
     """Put every series on a clock-aligned grid, interpolating linearly across short gaps only."""
     step = step_seconds * MICROS
-    steps = with_previous(readings(samples), SERIES, ["value"]).selectExpr(
+    steps = with_previous(readings(samples), SERIES, ["value"], traffic=samples).selectExpr(
         "*", f"{micros('time')} AS _at", f"{micros('previous_time')} AS _previous_at"
     )
     # A reading answers for the grid instants after the previous reading, up to its own time.

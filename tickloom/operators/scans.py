@@ -1,9 +1,4 @@
-"""Running totals and exact percentiles over groups of any size.
-
-A window over a whole group runs in one task. Here a group is cut into bands along its order, each
-band is scanned by its own task, and one seed row per band carries in what the earlier bands hold.
-Only the bands' subtotals, one row each, ever meet in a task.
-"""
+"""Running totals and exact percentiles over groups of any size."""
 
 from __future__ import annotations
 
@@ -13,54 +8,45 @@ from pyspark.sql import DataFrame
 
 from tickloom.functions.expressions import BEFORE_HERE, over, quoted
 from tickloom.operators.grouping import aggregate
-from tickloom.sources.scratch import materialize
-
+from tickloom.operators.slices import Slices, carry_in, subtotals
 
-def _even_bands(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Bands of like size for any distribution. They come from a sample, so they must be stored."""
-    banded = rows.repartitionByRange(*columns).selectExpr("*", "spark_partition_id() AS _band")
-    return materialize(banded, "bands")
+_TOGETHER = {
+    "sum": "coalesce({0} + {1}, {0}, {1})",
+    "min": "least({0}, {1})",
+    "max": "greatest({0}, {1})",
+}
 
 
 def running_totals(
-    rows: DataFrame,
-    group: Sequence[str],
-    order: Sequence[str],
-    totals: Mapping[str, str],
-    band: str | None = None,
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], totals: Mapping[str, str]
 ) -> DataFrame:
     """Add ``<column>_so_far`` and ``<column>_in_all`` for each column of ``totals``.
 
-    ``totals`` maps columns to ``sum``, ``min`` or ``max``. Rows that tie in ``order`` step
-    together. ``band`` is an expression that never falls along the order, such as the hour of a
-    time. Without one, bands are fitted to the data.
+    ``totals`` maps columns to ``sum``, ``min`` or ``max``. Rows that tie in ``order`` step together,
+    and in one task, so end the order with a column that parts large ties.
     """
-    if band is None:
-        banded = _even_bands(rows, [*group, *order])
-    else:
-        banded = rows.selectExpr("*", f"{band} AS _band")
-    cell = [*group, "_band"]
-    subtotals = aggregate(
-        banded, cell, *(f"{how}({name}) AS _{name}" for name, how in totals.items())
-    )
+    position = f"struct({', '.join(order)})"
+    sliced = Slices.fit(rows, group, position).assign(rows, position)
+    cell = [*group, "_slice"]
 
-    earlier_bands = over(group, "_band", BEFORE_HERE)
-    within_band = over(cell, ", ".join(["_is_seed DESC", *order]))
-    carried, scanned = [], []
+    parts, carried, scanned, results = [], [], [], []
     for name, how in totals.items():
-        carried.append(f"{how}(_{name}) {earlier_bands} AS {name}")
-        carried.append(f"{how}(_{name}) {over(group)} AS _all_{name}")
-        scanned.append(f"{how}({name}) {within_band} AS {name}_so_far")
-        scanned.append(f"max(_all_{name}) {within_band} AS {name}_in_all")
+        parts.append(f"{how}({name}) AS {name}")
+        carried.append(f"{how}({name}) {over(group, '_slice', BEFORE_HERE)} AS _earlier_{name}")
+        carried.append(f"{how}({name}) {over(group)} AS _all_{name}")
+        scanned.append(f"{how}({name}) {over(cell, ', '.join(order))} AS _running_{name}")
+        scanned.append(f"{how}({name}) {over(cell)} AS _own_{name}")
+        so_far = _TOGETHER[how].format(f"_earlier_{name}", f"_running_{name}")
+        results += [f"{so_far} AS {name}_so_far", f"nvl(_all_{name}, _own_{name}) AS {name}_in_all"]
+
+    others = subtotals(sliced, group, *parts).selectExpr(*cell, *carried)
+    joined = carry_in(sliced.selectExpr("*", *scanned), group, others)
+    return joined.selectExpr(*map(quoted, rows.columns), *results)
+
 
-    seeds = subtotals.selectExpr(*cell, *carried, "true AS _is_seed")
-    return (
-        banded.selectExpr("*", "false AS _is_seed")
-        .unionByName(seeds, allowMissingColumns=True)
-        .selectExpr(*map(quoted, rows.columns), "_is_seed", *scanned)
-        .where("NOT _is_seed")
-        .drop("_is_seed")
-    )
+def percentile_of(column: str, count: str, percent: int) -> str:
+    """Aggregate over running totals of ``count``: the value at place ``percent * n / 100``, or above."""
+    return f"min(IF(100 * {count}_so_far >= {percent:d} * {count}_in_all, {column}, NULL))"
 
 
 def exact_percentiles(
@@ -71,8 +57,5 @@ def exact_percentiles(
     ``percents`` maps output names to whole percents. Nulls are left out.
     """
     counts = aggregate(rows.where(f"{column} IS NOT NULL"), [*group, column], "count(*) AS n")
-    picks = (
-        f"min(IF(100 * n_so_far >= {percent:d} * n_in_all, {column}, NULL)) AS {name}"
-        for name, percent in percents.items()
-    )
+    picks = (f"{percentile_of(column, 'n', percent)} AS {name}" for name, percent in percents.items())
     return aggregate(running_totals(counts, group, [column], {"n": "sum"}), group, *picks)

@@ -1,8 +1,8 @@
-"""Operators on rows in time order, for series too long for one task.
+"""Operators on rows in time order, for series of any length and sampling rate.
 
-One job may hold a third of all samples, so no window here spans the rows of a whole series. Rows
-are ordered within slices of time, and slices are stitched together through a row or two each. The
-calendar bounds the number of those rows, whatever the sampling rate.
+One job may hold a third of all samples, even within an hour. Such a series is cut into slices of like
+row count, which are stitched together through one row each. Where the rows are dear to compute, pass
+the stored table behind them as ``traffic``, and the slices are fitted to that.
 """
 
 from __future__ import annotations
@@ -11,46 +11,49 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tickloom.functions.clock import HOUR, MICROS, interval, micros, slot_number
+from tickloom.functions.clock import MICROS, interval, micros, slot_number
 from tickloom.functions.expressions import BEFORE_HERE, UP_TO_HERE, over
 from tickloom.operators.grouping import aggregate
+from tickloom.operators.slices import Slices, carry_in, subtotals
 
-SLICE_SECONDS = HOUR
+_MOMENTS = ("count", "avg", "var_pop", "min", "max")
 
 
-def time_slice(time: str) -> str:
-    """Number of the slice that holds a time."""
-    return slot_number(time, SLICE_SECONDS)
+def in_time_slices(
+    rows: DataFrame, by: Sequence[str], traffic: DataFrame | None = None, time: str = "time"
+) -> DataFrame:
+    """Add ``_slice``, which cuts the long series along their time."""
+    slices = Slices.fit(rows if traffic is None else traffic, by, micros(time))
+    return slices.assign(rows, micros(time))
 
 
 def _with_adjacent(
-    rows: DataFrame, by: Sequence[str], order: Sequence[str], columns: Sequence[str], prefix: str
+    sliced: DataFrame, by: Sequence[str], order: Sequence[str], columns: Sequence[str], prefix: str
 ) -> DataFrame:
     shift, outermost = {"previous": ("lag", "max_by"), "next": ("lead", "min_by")}[prefix]
-    time = order[0]
-    cell = [*by, "_slice"]
-    sliced = rows.selectExpr("*", f"{time_slice(time)} AS _slice", "false AS _borrowed")
-    edges = aggregate(sliced, cell, *(f"{outermost}({c}, {time}) AS {c}" for c in columns))
-    borrowed = edges.selectExpr(
-        *cell, "true AS _borrowed", *(f"{shift}({c}) {over(by, '_slice')} AS {c}" for c in columns)
-    ).where(f"{time} IS NOT NULL")
-    adjacent = (f"{shift}({c}) {over(cell, ', '.join(order))} AS {prefix}_{c}" for c in columns)
-    return (
-        sliced.unionByName(borrowed, allowMissingColumns=True)
-        .selectExpr("*", *adjacent)
-        .where("NOT _borrowed")
-        .drop("_slice", "_borrowed")
-    )
+    time, cell = order[0], [*by, "_slice"]
+    edges = subtotals(sliced, by, *(f"{outermost}({c}, {time}) AS {c}" for c in columns))
+    beyond = (f"{shift}({c}) {over(by, '_slice')} AS _beyond_{c}" for c in columns)
+    within = (f"{shift}({c}) {over(cell, ', '.join(order))} AS _within_{c}" for c in columns)
+    adjacent = (f"nvl2(_within_{time}, _within_{c}, _beyond_{c}) AS {prefix}_{c}" for c in columns)
+    joined = carry_in(sliced.selectExpr("*", *within), by, edges.selectExpr(*cell, *beyond))
+    return joined.selectExpr(*sliced.columns, *adjacent).drop("_slice")
 
 
-def with_previous(rows: DataFrame, by: Sequence[str], columns: Sequence[str] = ()) -> DataFrame:
+def with_previous(
+    rows: DataFrame,
+    by: Sequence[str],
+    columns: Sequence[str] = (),
+    traffic: DataFrame | None = None,
+) -> DataFrame:
     """Add ``previous_time`` and ``previous_<column>``. Times must be unique within a series."""
-    return _with_adjacent(rows, by, ["time"], ["time", *columns], "previous")
+    sliced = in_time_slices(rows, by, traffic)
+    return _with_adjacent(sliced, by, ["time"], ["time", *columns], "previous")
 
 
 def with_next_time(rows: DataFrame, by: Sequence[str], time: str, tiebreak: str) -> DataFrame:
     """Add ``next_<time>``, the time of the row that follows by ``time`` and then ``tiebreak``."""
-    return _with_adjacent(rows, by, [time, tiebreak], [time], "next")
+    return _with_adjacent(in_time_slices(rows, by, time=time), by, [time, tiebreak], [time], "next")
 
 
 def _fuse(rows: DataFrame, lane: Sequence[str], continues: str, *results: str) -> DataFrame:
@@ -75,13 +78,13 @@ def stretches(
     label: str,
     keep: str = "true",
     max_gap_seconds: int | None = None,
-    sums: Sequence[str] = (),
+    traffic: DataFrame | None = None,
 ) -> DataFrame:
     """The maximal sequences of consecutive rows with an equal, non-null ``label``.
 
-    Each has ``label``, ``first_time``, ``last_time``, ``n_readings`` and the totals of ``sums``;
-    ``keep`` is a condition on those. Times must be unique within a series. A pause longer than
-    ``max_gap_seconds`` also ends a stretch.
+    Each has ``label``, ``first_time``, ``last_time`` and ``n_readings``; ``keep`` is a condition on
+    those. Times must be unique within a series. A pause longer than ``max_gap_seconds`` also ends a
+    stretch.
     """
 
     def follows(lane: Sequence[str]) -> str:
@@ -91,13 +94,10 @@ def stretches(
             return alike
         return f"{alike} AND first_time - lag(last_time) {ordered} <= {interval(max_gap_seconds)}"
 
-    totals = [f"sum({name}) AS {name}" for name in sums]
     cell = [*by, "_slice"]
-    singles = rows.selectExpr(
-        *by,
-        *sums,
+    singles = in_time_slices(rows, by, traffic).selectExpr(
+        *cell,
         f"{label} AS label",
-        f"{time_slice('time')} AS _slice",
         "time AS first_time",
         "time AS last_time",
         "1L AS n_readings",
@@ -107,14 +107,14 @@ def stretches(
         f"lead(last_time) {over(cell, 'first_time')} IS NULL AS _trails",
     )
     edges = ("bool_or(_leads) AS _leads", "bool_or(_leads OR _trails) AS _at_edge")
-    pieces = _fuse(singles, cell, follows(cell), *totals, *edges)
+    pieces = _fuse(singles, cell, follows(cell), *edges)
 
     # Pieces at the edges of slices share a lane. The others are final and stay in their slice.
     lane = [*by, "_lane"]
     laned = pieces.where(f"_at_edge OR ({keep})").selectExpr(
         "*", "IF(_at_edge, NULL, _slice) AS _lane"
     )
-    whole = _fuse(laned, lane, f"_leads AND {follows(lane)}", *totals)
+    whole = _fuse(laned, lane, f"_leads AND {follows(lane)}")
     return whole.where(keep).drop("_lane")
 
 
@@ -140,7 +140,31 @@ def session_slots(
     ).selectExpr("*", f"max({opening}) {over(by, 'slot', UP_TO_HERE)} AS session_start")
 
 
-def with_trailing_moments(rows: DataFrame, by: Sequence[str], seconds: int) -> DataFrame:
+def _moments_of_other_slices(parts: DataFrame, block: Sequence[str]) -> DataFrame:
+    """Pool the heads of a block's earlier slices, and the tails of its later ones.
+
+    Means are taken from the first one in the pool, so that large values don't cancel.
+    """
+    origins, pooled = [], []
+    for half, name, order in (("head", "earlier", "_slice"), ("tail", "later", "_slice DESC")):
+        others = over(block, order, BEFORE_HERE)
+        origins.append(f"first({half}_avg, true) {over(block, order, UP_TO_HERE)} AS {half}_origin")
+        n, offset = f"sum({half}_count) {others}", f"({half}_avg - {half}_origin)"
+        shift = f"try_divide(sum({half}_count * {offset}) {others}, {n})"
+        squares = f"sum({half}_count * ({half}_var_pop + pow({offset}, 2))) {others}"
+        pooled += [
+            f"{n} AS {name}_count",
+            f"{half}_origin + {shift} AS {name}_avg",
+            f"greatest(try_divide({squares}, {n}) - pow({shift}, 2), 0) AS {name}_var_pop",
+            *(f"{end}({half}_{end}) {others} AS {name}_{end}" for end in ("min", "max")),
+        ]
+    shared = parts.selectExpr("*", *origins).selectExpr(*block, "_slice", *pooled)
+    return shared.where("earlier_count > 0 OR later_count > 0")
+
+
+def with_trailing_moments(
+    rows: DataFrame, by: Sequence[str], seconds: int, traffic: DataFrame | None = None
+) -> DataFrame:
     """Describe the values in ``[time - seconds, time)`` for every row of ``time`` and ``value``.
 
     Adds ``n_baseline``, ``baseline_mean``, ``baseline_sd`` (sample) and ``baseline_varies``.
@@ -150,35 +174,36 @@ def with_trailing_moments(rows: DataFrame, by: Sequence[str], seconds: int) -> D
     Both are running aggregates, and their moments combine without cancellation (Chan et al., 1979).
     """
     length = seconds * MICROS
-    doubled = rows.selectExpr(*by, "time", "value", f"{micros('time')} AS _at").selectExpr(
-        "* EXCEPT (_at)",
-        f"_at % {length} AS _offset",
-        f"stack(2, true, _at DIV {length}, false, _at DIV {length} + 1) AS (_own, _block)",
-    )
-    block = [*by, "_block"]
+    slices = Slices.fit(rows if traffic is None else traffic, by, micros("time")).and_shifted(length)
+    doubled = rows.selectExpr(*by, "time", "value", "explode(array(true, false)) AS _own")
+    moved = doubled.selectExpr("*", f"{micros('time')} + IF(_own, 0, {length}) AS _at")
+    sliced = slices.assign(moved, "_at").selectExpr("*", f"_at DIV {length} AS _block")
+
+    block, cell = [*by, "_block"], [*by, "_block", "_slice"]
     halves = {
-        "head": ("IF(_own, value, NULL)", over(block, "_offset", BEFORE_HERE)),
-        "tail": ("IF(_own, NULL, value)", over(block, "_offset DESC, _own", UP_TO_HERE)),
+        "head": ("IF(_own, value, NULL)", over(cell, "_at", BEFORE_HERE)),
+        "tail": ("IF(_own, NULL, value)", over(cell, "_at DESC, _own", UP_TO_HERE)),
     }
-    moments = (
-        f"{moment}({value}) {frame} AS {half}_{moment}"
-        for half, (value, frame) in halves.items()
-        for moment in ("count", "avg", "var_pop", "min", "max")
-    )
-    n = "(head_count + tail_count)"
-    total = "nvl(head_count * head_avg, 0) + nvl(tail_count * tail_avg, 0)"
-    squares = f"""nvl(head_count * head_var_pop, 0) + nvl(tail_count * tail_var_pop, 0)
-        + nvl(try_divide(pow(head_avg - tail_avg, 2) * head_count * tail_count, {n}), 0)"""
-    return (
-        doubled.selectExpr("*", *moments)
-        .where("_own")
-        .selectExpr(
-            *by,
-            "time",
-            "value",
-            f"{n} AS n_baseline",
-            f"try_divide({total}, {n}) AS baseline_mean",
-            f"IF({n} > 1, sqrt(try_divide({squares}, {n} - 1)), NULL) AS baseline_sd",
-            "least(head_min, tail_min) < greatest(head_max, tail_max) AS baseline_varies",
-        )
+    totals, running = [], []
+    for half, (value, frame) in halves.items():
+        totals += [f"{moment}({value}) AS {half}_{moment}" for moment in _MOMENTS]
+        running += [f"{moment}({value}) {frame} AS {half}_{moment}" for moment in _MOMENTS]
+    others = _moments_of_other_slices(subtotals(sliced, block, *totals), block)
+
+    def each(term: str) -> list[str]:
+        return [term.format(part) for part in (*halves, "earlier", "later")]
+
+    def summed(term: str) -> str:
+        return " + ".join(each(f"nvl({{0}}_count * ({term}), 0)"))
+
+    squares = summed("{0}_var_pop + ({0}_avg - baseline_mean) * ({0}_avg - baseline_mean)")
+    lowest, highest = (", ".join(each(f"{{0}}_{end}")) for end in ("min", "max"))
+    return carry_in(sliced.selectExpr("*", *running).where("_own"), block, others).selectExpr(
+        *by,
+        "time",
+        "value",
+        f"{summed('1')} AS n_baseline",
+        f"try_divide({summed('{0}_avg')}, n_baseline) AS baseline_mean",
+        f"IF(n_baseline > 1, sqrt(try_divide({squares}, n_baseline - 1)), NULL) AS baseline_sd",
+        f"least({lowest}) < greatest({highest}) AS baseline_varies",
     )

@@ -1,21 +1,19 @@
 """Finding keys that hold much of a table, and joining without sending them to one task.
 
-Samples are drawn here only to choose a route. Every route gives the same, whole result.
+Samples are drawn here only to balance the load. The result of a join never depends on them.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Hashable, Sequence
+from collections.abc import Hashable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.expressions import quoted
-from tickloom.operators.grouping import aggregate
 from tickloom.schema import COUNT, layout
-from tickloom.sources.scratch import materialize
 from tickloom.sources.tables import local_table
 
 # A probe covers about this much of a table, but never less than that share of it.
@@ -23,6 +21,7 @@ _PROBE_BYTES = 1 << 20
 _LEAST_PROBE_SHARE = 0.001
 # Parts land on partitions at random, so it takes several small ones each to even the load out.
 _PARTS_PER_LOAD = 4
+_LEAST_ROWS_PER_PART = 32
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -31,88 +30,100 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def input_bytes(table: DataFrame) -> int:
-    """Size of the files or other sources behind a table, known without running a job."""
+def most_hot_keys(spark: SparkSession) -> int:
+    """A hot key would fill over half a shuffle partition, so there are fewer than this."""
+    return 2 * shuffle_partitions(spark)
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def _planned_bytes(plan) -> int:
+    return int(plan.stats().sizeInBytes())
+
+
+def _input_bytes(table: DataFrame) -> int:
     sources = table._jdf.queryExecution().optimizedPlan().collectLeaves()
-    return sum(int(sources.apply(n).stats().sizeInBytes()) for n in range(sources.size()))
+    return sum(_planned_bytes(sources.apply(n)) for n in range(sources.size()))
 
 
-def is_small(table: DataFrame) -> bool:
-    """Whether all sources of a table together lie within the session's broadcast limit."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return input_bytes(table) <= limit
+def worth_balancing(table: DataFrame) -> bool:
+    """Whether a table's sources exceed the broadcast limit, a size that any one task can take."""
+    return _input_bytes(table) > _broadcast_limit(table.sparkSession)
 
 
-def _probe(table: DataFrame) -> tuple[DataFrame, float]:
-    share = min(1.0, max(_LEAST_PROBE_SHARE, _PROBE_BYTES / max(input_bytes(table), 1)))
-    return table.sample(share, seed=0), share
+def probe_share(table: DataFrame) -> float:
+    """The share of a table's rows that shows how its keys are distributed."""
+    return min(1.0, max(_LEAST_PROBE_SHARE, _PROBE_BYTES / max(_input_bytes(table), 1)))
 
 
-def hot_keys(table: DataFrame, key: str) -> dict[Hashable, int]:
-    """The keys that would fill over half a shuffle partition, and the parts to cut each into.
+def parts_for(counts: Mapping[Hashable, int], total: int, share: float, most: int) -> dict:
+    """The hot ones among keys that were counted in a probe, with the parts to cut each into."""
+    parts = {
+        key: min(math.ceil(_PARTS_PER_LOAD * load), int(count / share / _LEAST_ROWS_PER_PART))
+        for key, count in counts.items()
+        if (load := most * count / total) > 1
+    }
+    return {key: number for key, number in parts.items() if number > 1}
 
-    Shares add up to one, so there are fewer such keys than twice the number of partitions.
-    """
-    most = 2 * shuffle_partitions(table.sparkSession)
-    probe, _ = _probe(table.select(key).where(f"{key} IS NOT NULL"))
-    counts = dict(probe.rollup(key).count().orderBy(F.desc("count")).take(most + 1))
-    total = counts.pop(None, 0)
-    loads = {value: most * count / total for value, count in counts.items()}
-    return {value: math.ceil(_PARTS_PER_LOAD * load) for value, load in loads.items() if load > 1}
 
+def largest_keys(probe: DataFrame, key: str) -> tuple[dict[Hashable, int], int]:
+    """The row counts of those non-null keys that could be hot, and of all of them together."""
+    counted = probe.where(f"{key} IS NOT NULL").rollup(key).count()
+    counts = dict(counted.orderBy(F.desc("count")).take(most_hot_keys(probe.sparkSession) + 1))
+    return counts, counts.pop(None, 0)
 
-def crowded_keys(
-    table: DataFrame, keys: Sequence[str], most_rows: int, distinct: bool
-) -> DataFrame | None:
-    """The keys that seem to have over ``most_rows`` rows, or distinct rows; ``None`` if none has.
 
-    ``parts`` says into how many a key must be cut. A table that is small enough to broadcast has no
-    group too large for a task.
-    """
-    if is_small(table):
-        return None
-    probe, share = _probe(table)
-    parts = f"int(ceil(count(*) / {most_rows * share}D)) AS parts"
-    crowded = aggregate(probe.distinct() if distinct else probe, keys, parts).where("parts > 1")
-    return None if crowded.isEmpty() else materialize(crowded, "crowded-keys")
+def hot_keys(table: DataFrame, key: str) -> dict[Hashable, int]:
+    """The keys that would fill over half a shuffle partition, and the parts to cut each into."""
+    if not worth_balancing(table):
+        return {}
+    share = probe_share(table)
+    counts, total = largest_keys(table.select(key).sample(share, seed=0), key)
+    return parts_for(counts, total, share, most_hot_keys(table.sparkSession))
 
 
 class Lookup(NamedTuple):
-    """A table to look keys up in, and what a match requires beyond an equal key."""
+    """A table to look keys up in, and what a match requires beyond an equal key.
+
+    A ``bulky`` table is made from lists. These compress so well that the size of their files says
+    nothing about it, so it is never broadcast.
+    """
 
     table: DataFrame
     condition: str = "true"
     how: str = "inner"
+    bulky: bool = False
 
-
-def _parts_table(traffic: DataFrame, key: str) -> DataFrame:
-    hot = hot_keys(traffic, key)
-    columns = layout(**{key: traffic.schema[key].dataType}, _parts=COUNT)
-    return F.broadcast(local_table(traffic.sparkSession, hot.items(), columns))
+    def is_shuffled(self) -> bool:
+        """Whether Spark will plan a shuffle for this join. It may still call that off at run time."""
+        planned = _planned_bytes(self.table._jdf.queryExecution().optimizedPlan())
+        return self.bulky or planned > _broadcast_limit(self.table.sparkSession)
 
 
 def join_lookups(
     rows: DataFrame,
     *lookups: Lookup,
-    traffic: DataFrame | None = None,
+    traffic: DataFrame | Mapping[Hashable, int] | None = None,
     key: str = "jid",
     spread_by: Sequence[str] = ("time", "host"),
 ) -> DataFrame:
     """Join many rows to tables with few rows per ``key``, as samples are joined to job records.
 
-    Lookups within the broadcast limit are broadcast. Otherwise the hot keys are salted: their rows
-    are dealt out by ``spread_by`` and their lookup rows are copied to every part. Null keys, which
-    match nothing, are dealt out freely. All lookups share the salt, and so one shuffle.
+    Whether to broadcast a lookup is left to Spark. Where it shuffles, the hot keys are salted: their
+    rows are dealt out by ``spread_by`` and their lookup rows are copied to every part. Null keys,
+    which match nothing, are dealt out freely. All lookups share the salt, and so one shuffle.
 
-    If ``rows`` is dear to compute, pass the stored table behind it as ``traffic``. The hot keys are
-    then looked for there.
+    If ``rows`` is dear to compute, pass as ``traffic`` the stored table behind it, in which the hot
+    keys are then looked for, or the hot keys themselves.
     """
-    tables = [lookup.table for lookup in lookups]
-    if all(map(is_small, tables)):
-        tables = [F.broadcast(table) for table in tables]
-        same_key = f"{key} = _key"
-    else:
-        parts = _parts_table(rows if traffic is None else traffic, key)
+    tables, same_key = [lookup.table for lookup in lookups], f"{key} = _key"
+    if any(lookup.is_shuffled() for lookup in lookups):
+        traffic = rows if traffic is None else traffic
+        hot = hot_keys(traffic, key) if isinstance(traffic, DataFrame) else traffic
+        columns = layout(**{key: rows.schema[key].dataType}, _parts=COUNT)
+        parts = F.broadcast(local_table(rows.sparkSession, hot.items(), columns))
 
         def salted(table: DataFrame, salt: str) -> DataFrame:
             return table.join(parts, key, "left").selectExpr(*map(quoted, table.columns), salt)
@@ -121,9 +132,10 @@ def join_lookups(
         rows = salted(rows, f"IF({key} IS NULL, {digest}, pmod({digest}, nvl(_parts, 1))) AS _salt")
         every_part = "explode(sequence(0L, nvl(_parts, 1) - 1)) AS _part"
         tables = [salted(table, every_part) for table in tables]
-        same_key = f"{key} = _key AND _salt = _part"
+        same_key += " AND _salt = _part"
 
-    for table, (_, condition, how) in zip(tables, lookups):
-        match = F.expr(f"{same_key} AND ({condition})")
-        rows = rows.join(table.withColumnRenamed(key, "_key"), match, how).drop("_key", "_part")
+    for table, lookup in zip(tables, lookups):
+        keyed = (table.hint("merge") if lookup.bulky else table).withColumnRenamed(key, "_key")
+        match = F.expr(f"{same_key} AND ({lookup.condition})")
+        rows = rows.join(keyed, match, lookup.how).drop("_key", "_part")
     return rows.drop("_salt")

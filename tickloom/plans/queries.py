@@ -14,10 +14,10 @@ from tickloom.operators.months import distinct_months
 from tickloom.operators.queries import DEFAULT_MONTH
 from tickloom.operators.repeats import count_copies
 from tickloom.plans import export, ingest, sample_store, wide_table
+from tickloom.plans.export_account import export_with_account
 from tickloom.plans.job_store import JobStore
 from tickloom.schema import Metric
 from tickloom.sources import csv_files
-from tickloom.sources.dumps import parse_dump
 from tickloom.sources.metric_sets import read_metric_sets, write_metric_sets
 from tickloom.sources.scratch import materialize, new_folder
 from tickloom.sources.tables import MONTH_COLUMNS, Telemetry, local_table, store_by_month
@@ -31,7 +31,7 @@ GPU_VIEW = (
 
 
 def _published(spark: SparkSession, folder: str) -> DataFrame:
-    return lists_as_text(export.read_export(spark, folder).drop(*MONTH_COLUMNS))
+    return lists_as_text(export.read_export(spark, folder, own=True).drop(*MONTH_COLUMNS))
 
 
 def restructure_month(
@@ -42,7 +42,7 @@ def restructure_month(
     written = export.export_month(data.samples, data.jobs, month, new_folder(spark, "export"))
     if written is None:
         return lists_as_text(local_table(spark, [], schema.WIDE))
-    return lists_as_text(csv_files.read_csv(spark, written, schema.WIDE))
+    return lists_as_text(csv_files.read_csv(spark, written, schema.WIDE, own=True))
 
 
 def restructure_all_months(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,14 +92,14 @@ def export_wide_csv(spark: SparkSession, data_dir: str, month: Month = DEFAULT_M
     csv_files.write_csv(wide_table.restructure_month(data.samples, data.jobs, month), destination)
     fields = dict.fromkeys(schema.WIDE.names, schema.TEXT)
     fields |= dict.fromkeys(schema.VALUE_COLUMNS, schema.NUMBER)
-    return csv_files.read_csv(spark, destination, schema.layout(**fields))
+    return csv_files.read_csv(spark, destination, schema.layout(**fields), own=True)
 
 
 def export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all job records as CSV, host lists included, and read them back typed."""
     jobs, destination = Telemetry(spark, data_dir).jobs, new_folder(spark, "export")
     csv_files.write_csv(jobs.selectExpr(*schema.JOBS.names), destination)
-    return lists_as_text(csv_files.read_csv(spark, destination, schema.JOBS))
+    return lists_as_text(csv_files.read_csv(spark, destination, schema.JOBS, own=True))
 
 
 def export_monthly_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,6 +109,12 @@ def export_monthly_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return export.count_exported(spark, folder)
 
 
+def export_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export every month and say for each what was read, found and written, or why nothing was."""
+    data = Telemetry(spark, data_dir)
+    return export_with_account(data.samples, data.jobs, new_folder(spark, "export"))
+
+
 def reload_export_as_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export every month, then recover typed long-format readings from the files alone."""
     data, folder = Telemetry(spark, data_dir), new_folder(spark, "export")
@@ -143,17 +149,16 @@ def refresh_late_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_sample_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the sample dump and return every record's verdict and typed fields."""
-    dump = Telemetry(spark, data_dir).sample_dump
-    ingest.ingest_samples(dump, new_folder(spark, "dumps"))
-    return parse_dump(dump, schema.SAMPLES).drop("file_name", "raw_text")
+    table = ingest.IngestedTable(spark, new_folder(spark, "dumps"), ingest.SAMPLES)
+    return table.add(Telemetry(spark, data_dir).sample_dump).verdicts()
 
 
 def ingest_job_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the job dump and return every record's verdict and typed fields."""
-    dump = Telemetry(spark, data_dir).job_dump
-    ingest.ingest_jobs(dump, new_folder(spark, "dumps"))
-    return parse_dump(dump, schema.JOBS).selectExpr(
-        "* EXCEPT (file_name, raw_text, host_list)",
+    table = ingest.IngestedTable(spark, new_folder(spark, "dumps"), ingest.JOBS)
+    verdicts = table.add(Telemetry(spark, data_dir).job_dump).verdicts()
+    return verdicts.selectExpr(
+        "* EXCEPT (host_list)",
         "array_size(host_list) AS n_listed",
         "get(host_list, 0) AS first_host",
     )

@@ -12,6 +12,7 @@ from tickloom.operators.align import widen
 from tickloom.operators.jobs import JOB_FIELDS, claims_in_submit_month, settled_claims, within_claim
 from tickloom.operators.months import in_months
 from tickloom.operators.readings import has_events, tick_readings
+from tickloom.operators.sample_layout import SampleLayout
 from tickloom.operators.skew import Lookup, join_lookups
 from tickloom.schema import EXPORT_METRICS, TICK, VALUE_COLUMNS, Metric
 
@@ -30,10 +31,11 @@ def restructure_metrics(
     jobs: DataFrame,
     metrics: Sequence[Metric],
     rule: ClaimRule = claims_in_submit_month,
+    layout: SampleLayout | None = None,
 ) -> DataFrame:
     """A wide table of the caller's own metrics: ``time, jid, host``, then their columns."""
     check_sources(samples, jobs)
-    return widen(samples, rule(jobs), metrics)
+    return widen(samples, rule(jobs), metrics, layout)
 
 
 def restructure(

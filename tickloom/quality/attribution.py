@@ -4,40 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tickloom.functions.expressions import not_null
-from tickloom.operators.grouping import aggregate
-from tickloom.operators.intervals import coverage_changes
-from tickloom.operators.jobs import HAS_RUN, LISTED_HOSTS
-from tickloom.operators.scans import running_totals
-from tickloom.operators.series import time_slice
+from tickloom.operators.intervals import with_host_holders
 
 _FIELDS = ("time", "host", "event", "unit", "value")
 
 
 def attribute_unlabelled_samples(samples: DataFrame, jobs: DataFrame) -> DataFrame:
-    """Count the jobs that held each unlabelled sample's host at its time; name the job if only one.
-
-    Samples are never paired with runs. A sweep along each host's timeline keeps the number of
-    holders, and a sole holder is the job whose run, of all begun so far, ends last.
-    """
+    """Count the jobs that held each unlabelled sample's host at its time; name the job if only one."""
     unlabelled = samples.where("jid IS NULL").selectExpr(*_FIELDS).distinct()
-    holds = jobs.where(f"jid IS NOT NULL AND {HAS_RUN}").selectExpr(
-        "jid", "start_time", "end_time", f"explode({LISTED_HOSTS}) AS host"
-    )
-    arrivals = holds.selectExpr("host", "start_time AS time", "struct(end_time, jid) AS holder")
-    changes = coverage_changes(holds, ["jid", "host"]).unionByName(
-        arrivals, allowMissingColumns=True
-    )
-    marks = aggregate(changes, ["host", "time"], "sum(step) AS holders", "max(holder) AS holder")
-
-    locatable = not_null("host", "time")
-    timeline = unlabelled.where(locatable).unionByName(marks, allowMissingColumns=True)
-    totals = {"holders": "sum", "holder": "max"}
-    swept = running_totals(timeline, ["host"], ["time"], totals, time_slice("time"))
-    located = swept.where("holders IS NULL").selectExpr(
-        *_FIELDS,
-        "nvl(holders_so_far, 0) AS n_candidates",
-        "IF(holders_so_far = 1, holder_so_far.jid, NULL) AS inferred_jid",
-    )
-    hopeless = unlabelled.where(f"NOT {locatable}").selectExpr("*", "0L AS n_candidates")
-    return located.unionByName(hopeless, allowMissingColumns=True)
+    held = with_host_holders(unlabelled, jobs)
+    return held.selectExpr(*_FIELDS, "n_holders AS n_candidates", "sole_holder AS inferred_jid")

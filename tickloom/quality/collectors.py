@@ -21,6 +21,7 @@ from tickloom.operators.scans import exact_percentiles, running_totals
 from tickloom.operators.series import session_slots, stretches
 from tickloom.operators.skew import Lookup, join_lookups
 from tickloom.schema import REQUIRED_EVENTS, SAMPLES, SERIES, TICK
+from tickloom.sources.scratch import materialize
 
 
 def missing_metric_patterns(samples: DataFrame) -> DataFrame:
@@ -88,10 +89,10 @@ def telemetry_coverage(
         f"n_hosts * ({last} - {first} + 1) AS n_expected",
     ).where("n_hosts > 0")
 
-    placements = ran.selectExpr("jid", "start_time", "end_time", "explode(hosts) AS listed_host")
+    placements = ran.selectExpr("jid", "start_time", "end_time", "hosts")
     in_run = join_lookups(
         samples.selectExpr(*TICK).distinct(),
-        Lookup(placements, f"host = listed_host AND {DURING_RUN}"),
+        Lookup(placements, f"{DURING_RUN} AND array_contains(hosts, host)", bulky=True),
         traffic=samples,
     )
     observed = aggregate(
@@ -120,7 +121,7 @@ def sampling_gaps(samples: DataFrame, longer_than_seconds: int = 900) -> DataFra
 def stuck_sensor_runs(samples: DataFrame, min_readings: int = 6) -> DataFrame:
     """Stretches of equal consecutive readings, other than the natural plateaus at 0 and 100."""
     suspicious = f"n_readings >= {min_readings:d} AND label NOT IN (0, 100)"
-    stuck = stretches(readings(samples), SERIES, label="value", keep=suspicious)
+    stuck = stretches(readings(samples), SERIES, label="value", keep=suspicious, traffic=samples)
     return stuck.selectExpr(*SERIES, "first_time", "last_time", "n_readings", "label AS value")
 
 
@@ -131,7 +132,7 @@ def metric_drift(samples: DataFrame) -> DataFrame:
         ["event", f"{month_start('time')} AS own_month", "value"],
         "count(*) AS n",
     )
-    compared = counts.selectExpr(
+    compared = materialize(counts, "value-counts").selectExpr(
         "event",
         "value",
         "stack(2, own_month, n, 0L, add_months(own_month, 1), 0L, n) AS (period, newer, older)",

@@ -8,7 +8,6 @@ from tickloom.functions.clock import month_start
 from tickloom.functions.expressions import finite, names_that_hold, not_null
 from tickloom.operators.grouping import aggregate
 from tickloom.operators.jobs import JOB_FIELDS, SINGLE_NODE
-from tickloom.operators.skew import Lookup, join_lookups
 from tickloom.schema import TICK
 from tickloom.sources.scratch import materialize
 
@@ -22,12 +21,7 @@ def conflicting_samples(samples: DataFrame) -> DataFrame:
     keyed = samples.where(not_null(*key))
     differs = "min(struct(value, unit)) < max(struct(value, unit)) AS differs"
     disputed = aggregate(keyed, key, differs).where("differs")
-    wanted = materialize(disputed.selectExpr("jid", "(time, host, event) AS reading"), "conflicts")
-    variants = join_lookups(
-        keyed,
-        Lookup(wanted, "(time, host, event) = reading", "left_semi"),
-        spread_by=("time", "host", "value"),
-    )
+    variants = keyed.join(materialize(disputed, "conflicts"), key, "left_semi")
     ordinary = f"IF({finite('value')}, value, NULL)"
     return aggregate(
         variants,

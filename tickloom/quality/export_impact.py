@@ -17,60 +17,64 @@ from tickloom.schema import EXPORT_EVENTS, REQUIRED_EVENTS, SAMPLES, TICK
 _EXPORTABLE = f"{not_null(*TICK)} AND {one_of('event', EXPORT_EVENTS)}"
 
 
-def _variant_counts(suffix: str = "", among: str = "true") -> tuple[str, str]:
-    """Aggregates over a tick's distinct samples: its combinations without GPU, and its GPU rows."""
-    counts = {event: f"count_if({among} AND event = {literal(event)})" for event in EXPORT_EVENTS}
-    combinations = " * ".join(counts[event] for event in REQUIRED_EVENTS)
-    return f"{combinations} AS n_required{suffix}", f"{counts['gpu_usage']} AS n_gpu{suffix}"
+def _variant_counts(suffix: str = "", among: str = "true") -> dict[str, str]:
+    """Aggregates over a tick's distinct samples, by name: its rows of each export metric."""
+    return {
+        f"n_{event}{suffix}": f"count_if({among} AND event = {literal(event)}) AS n_{event}{suffix}"
+        for event in EXPORT_EVENTS
+    }
+
+
+def _wide_rows(suffix: str = "") -> str:
+    """A tick's wide rows, in which every metric picks its job record freely. Null beyond 38 digits."""
+    required = [f"n_{event}{suffix}" for event in REQUIRED_EVENTS]
+    rows = f"CAST(greatest(n_gpu_usage{suffix} * n_job_rows, 1) AS DECIMAL(38, 0))"
+    for count in required:
+        rows = f"try_multiply({rows}, {count} * n_job_rows)"
+    return f"IF(least({', '.join(required)}) = 0, 0, {rows})"
 
 
-def _times_job_rows(rows: str, n_metrics: int) -> str:
-    """Every metric picks its job record freely. The result is null where it exceeds 64 bits."""
-    for _ in range(n_metrics):
-        rows = f"try_multiply({rows}, n_job_rows)"
-    return rows
+def _complete(suffix: str = "") -> str:
+    return " AND ".join(f"n_{event}{suffix} > 0" for event in REQUIRED_EVENTS)
 
 
 def fanout_forecast(samples: DataFrame, jobs: DataFrame) -> DataFrame:
-    """Per month and job, the ticks that will be exported and the wide rows that they will give."""
-    ticks = aggregate(samples.where(_EXPORTABLE).distinct(), TICK, *_variant_counts())
-    per_job = aggregate(
-        ticks.where("n_required > 0"),
-        ["jid", f"{month_start('time')} AS valid_from"],
-        "count(*) AS n_keys",
-        *(f"{how}(IF(n_gpu = 0, n_required, 0)) AS {how}_plain" for how in ("sum", "max")),
-        *(f"{how}(n_required * n_gpu) AS {how}_with_gpu" for how in ("sum", "max")),
-    )
+    """Per month and job, the ticks that will be exported and the wide rows that they will give.
 
-    def both_kinds(how: str) -> str:
-        plain = _times_job_rows(f"{how}_plain", len(REQUIRED_EVENTS))
-        return f"{plain}, {_times_job_rows(f'{how}_with_gpu', len(EXPORT_EVENTS))}"
-
-    claims = count_claims(claims_in_submit_month(jobs))
-    return per_job.join(claims, ["jid", "valid_from"]).selectExpr(
-        *year_and_month("valid_from"),
-        "jid",
-        "n_job_rows",
-        "n_keys",
-        f"try_add({both_kinds('sum')}) AS n_wide_rows",
-        f"IF(n_wide_rows IS NULL, NULL, greatest({both_kinds('max')})) AS max_per_key",
+    The sum and the greatest yield are exact. Each is null only if it needs over 38 digits itself.
+    """
+    counts, period = _variant_counts(), ["jid", "valid_from"]
+    ticks = aggregate(samples.where(_EXPORTABLE).distinct(), TICK, *counts.values())
+    shapes = aggregate(
+        ticks.where(_complete()),
+        ["jid", f"{month_start('time')} AS valid_from", *counts],
+        "count(*) AS n_ticks",
+    )
+    claimed = shapes.join(count_claims(claims_in_submit_month(jobs)), period)
+    return aggregate(
+        claimed.selectExpr("*", f"{_wide_rows()} AS yield", "try_multiply(yield, n_ticks) AS n_rows"),
+        [*year_and_month("valid_from"), "jid", "n_job_rows"],
+        "sum(n_ticks) AS n_keys",
+        "IF(count(n_rows) = count(*), try_sum(n_rows), NULL) AS n_wide_rows",
+        "IF(count(yield) = count(*), max(yield), NULL) AS max_per_key",
     )
 
 
 def audit_export(published: DataFrame, samples: DataFrame, jobs: DataFrame) -> DataFrame:
     """The months and jobs for which a published wide table has other row counts than are due.
 
-    This finds stale months and lost or doubled files without building the table again.
+    This finds stale months and lost or doubled files without building the table again. A job with
+    more rows due than can be counted is listed with a null ``rows_due``.
     """
-    due = fanout_forecast(samples, jobs).selectExpr("year", "month", "jid", "n_wide_rows")
+    key = ["year", "month", "jid"]
     found = aggregate(
         published, [*year_and_month("time_block"), "jid_block AS jid"], "count(*) AS n_found"
     )
     return (
-        due.join(found, ["year", "month", "jid"], "full")
-        .fillna(0, ["n_wide_rows", "n_found"])
-        .withColumnsRenamed({"n_wide_rows": "rows_due", "n_found": "rows_published"})
-        .where("rows_due <> rows_published")
+        fanout_forecast(samples, jobs)
+        .join(found, key, "full")
+        .selectExpr(*key, "nvl2(n_keys, n_wide_rows, 0) AS rows_due", "nvl(n_found, 0) AS rows_published")
+        .where("rows_due IS DISTINCT FROM rows_published")
     )
 
 
@@ -83,24 +87,18 @@ def late_export_diff(samples: DataFrame, late: DataFrame, jobs: DataFrame) -> Da
     ticks = aggregate(
         aggregate(both, SAMPLES.names, "bool_or(on_time) AS on_time"),
         TICK,
-        *_variant_counts("_before", among="on_time"),
-        *_variant_counts("_after"),
-        "bool_and(on_time) AS unchanged",
-    ).where("n_required_after > 0 AND NOT unchanged")
+        *_variant_counts("_before", among="on_time").values(),
+        *_variant_counts("_after").values(),
+        "count_if(NOT on_time) AS n_new",
+    ).where(f"{_complete('_after')} AND n_new > 0")
     claims = Lookup(count_claims(claims_in_submit_month(jobs)), within_claim("time"))
 
-    def wide_rows(when: str) -> str:
-        combinations = f"n_required_{when} * greatest(n_gpu_{when} * n_job_rows, 1)"
-        return f"{_times_job_rows(combinations, len(REQUIRED_EVENTS))} AS rows_{when}"
-
     # A new distinct sample always does one of the three.
-    kind = """CASE WHEN rows_before = 0 THEN 'added' WHEN rows_after = rows_before THEN 'gpu_filled'
-        ELSE 'multiplied' END AS change_kind"""
-    return (
-        join_lookups(ticks, claims, traffic=late)
-        .selectExpr(*TICK, wide_rows("before"), wide_rows("after"))
-        .selectExpr(*TICK, kind, "rows_before", "rows_after")
-    )
+    kind = f"""CASE WHEN NOT ({_complete("_before")}) THEN 'added'
+        WHEN n_new = 1 AND n_gpu_usage_before = 0 AND n_gpu_usage_after * n_job_rows = 1
+        THEN 'gpu_filled' ELSE 'multiplied' END AS change_kind"""
+    counts = (f"try_cast({_wide_rows(when)} AS BIGINT) AS rows{when}" for when in ("_before", "_after"))
+    return join_lookups(ticks, claims, traffic=late).selectExpr(*TICK, kind, *counts)
 
 
 def sample_loss_funnel(samples: DataFrame, jobs: DataFrame) -> DataFrame:

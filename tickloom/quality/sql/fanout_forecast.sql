@@ -5,6 +5,6 @@ WITH ticks AS (
 ),
 records AS (SELECT jid, submit_month, count(*) AS n_job_rows FROM single_node_records GROUP BY ALL)
 SELECT year(submit_month)::INT AS year, month(submit_month)::INT AS month, jid, n_job_rows,
-  count(*) AS n_keys, sum(n)::BIGINT AS n_wide_rows, max(n) AS max_per_key
+  count(*) AS n_keys, sum(n)::DECIMAL(38, 0) AS n_wide_rows, max(n)::DECIMAL(38, 0) AS max_per_key
 FROM ticks JOIN records USING (jid, submit_month)
 GROUP BY ALL

@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tickloom import schema
-from tickloom.functions.clock import MICROS, micros
+from tickloom.functions.clock import micros
 from tickloom.functions.expressions import finite, names_that_hold, not_null, one_of, quoted
 from tickloom.operators.grouping import aggregate
 from tickloom.operators.jobs import LISTED_HOSTS
 from tickloom.operators.scans import running_totals
-from tickloom.operators.series import SLICE_SECONDS
 from tickloom.operators.skew import Lookup, join_lookups
 
 JOB_RULES = {
@@ -28,12 +27,13 @@ SAMPLE_RULES = {
     "unknown_metric": f"NOT {one_of('event', schema.EXPORT_EVENTS)}",
     "bad_value": f"({finite('value')} AND value >= 0) IS NOT TRUE"
     f" OR value > 100 AND {one_of('event', schema.PERCENTAGE_EVENTS)}",
-    "orphan": "jid IS NOT NULL AND NOT job_known",
-    "off_host": "job_known AND host IS NOT NULL AND listed_host IS NULL",
-    "outside_run": "job_known AND time IS NOT NULL AND NOT job_running",
+    "orphan": "jid IS NOT NULL AND _hosts IS NULL",
+    "off_host": "NOT array_contains(_hosts, host)",
+    "outside_run": "_idle_until IS NOT NULL",
 }
 
-_SLICES_FOR_UNTIMED_SAMPLES = 4096
+# Microseconds before and after any time.
+_EARLIEST, _LATEST = f"{-(2**63)}L", f"{2**63 - 1}L"
 
 
 def check_jobs(jobs: DataFrame) -> DataFrame:
@@ -42,40 +42,35 @@ def check_jobs(jobs: DataFrame) -> DataFrame:
     return distinct.selectExpr("*", f"{names_that_hold(JOB_RULES)} AS problems")
 
 
-def _with_job_state(samples: DataFrame, jobs: DataFrame) -> DataFrame:
-    """Add ``job_known`` and ``job_running`` by sweeping each job's starts, ends and samples.
+def _idle_periods(jobs: DataFrame) -> DataFrame:
+    """The open periods before, between and after each job's runs, in microseconds.
 
-    Unlike a join, this costs no more for a job with many differing records than for one with one.
+    Overlapping runs leave no period between them, so most jobs have two however many records.
     """
     ran = "start_time IS NOT NULL AND (start_time <= end_time) IS NOT FALSE"
-    ends = jobs.where("jid IS NOT NULL").selectExpr(
-        "jid",
-        f"""stack(2,
-            {micros("start_time")}, int({ran}),
-            {micros("end_time")} + 1, -int({ran} AND end_time IS NOT NULL)) AS (_at, open_runs)""",
+    start = f"IF({ran}, {micros('start_time')}, {_LATEST})"
+    end = f"IF({ran}, nvl({micros('end_time')}, {_LATEST}), NULL)"
+    # At each start, a row without an end sorts first and learns how far the earlier runs reach.
+    marks = jobs.where("jid IS NOT NULL").selectExpr(
+        "jid", f"stack(3, {start}, {end}, {start}, NULL, {_LATEST}, NULL) AS (start, reach)"
     )
-    marks = aggregate(ends, ["jid", "_at"], "sum(open_runs) AS open_runs")
-
-    length = SLICE_SECONDS * MICROS
-    anywhere = f"pmod(xxhash64(host, event, value), {_SLICES_FOR_UNTIMED_SAMPLES}) * {length}"
-    placed = samples.selectExpr("*", f"nvl({micros('time')}, {anywhere}) AS _at")
-    timeline = placed.unionByName(marks, allowMissingColumns=True)
-    swept = running_totals(timeline, ["jid"], ["_at"], {"open_runs": "sum"}, f"_at DIV {length}")
-    return swept.where("open_runs IS NULL").selectExpr(
-        *map(quoted, samples.columns),
-        "open_runs_in_all IS NOT NULL AS job_known",
-        "(open_runs_so_far > 0) IS TRUE AS job_running",
+    swept = running_totals(marks.distinct(), ["jid"], ["start", "reach"], {"reach": "max"})
+    periods = swept.where("reach IS NULL").selectExpr(
+        "jid", f"nvl(reach_so_far, {_EARLIEST}) AS _idle_since", "start AS _idle_until"
     )
+    return periods.where("_idle_since < _idle_until")
 
 
 def check_samples(samples: DataFrame, jobs: DataFrame) -> DataFrame:
     """The distinct samples with ``problems``. Any record of the job may vouch for host or time."""
     schema.require_types(samples, schema.SAMPLES, "the sample table")
     schema.require_types(jobs, schema.JOBS, "the job table")
-    placements = jobs.selectExpr("jid", "explode(host_list) AS listed_host").distinct()
+    placements = jobs.selectExpr("jid", "explode_outer(host_list) AS host")
+    idle = f"_idle_since < {micros('time')} AND {micros('time')} < _idle_until"
     informed = join_lookups(
-        _with_job_state(samples.distinct(), jobs),
-        Lookup(placements, "host = listed_host", "left"),
+        samples.distinct(),
+        Lookup(aggregate(placements, ["jid"], "collect_set(host) AS _hosts"), how="left", bulky=True),
+        Lookup(_idle_periods(jobs), idle, "left"),
         traffic=samples,
         spread_by=("time", "host", "value"),
     )

@@ -23,7 +23,6 @@ from tickloom.operators.jobs import (
     undisputed_jobs,
 )
 from tickloom.operators.scans import exact_percentiles, running_totals
-from tickloom.operators.series import time_slice
 from tickloom.sources.scratch import materialize
 
 
@@ -106,9 +105,8 @@ def hourly_occupancy(jobs: DataFrame) -> DataFrame:
         "sum(sign * ncores) AS cores",
         "count_if(sign > 0) AS starts",
     )
-    levels = running_totals(
-        instants, ["period"], ["time"], {"runs": "sum", "cores": "sum"}, time_slice("time")
-    ).selectExpr("*", f"{slot_start('time', HOUR)} AS hour_start")
+    levels = running_totals(instants, ["period"], ["time"], {"runs": "sum", "cores": "sum"})
+    levels = levels.selectExpr("*", f"{slot_start('time', HOUR)} AS hour_start")
     rest_of_hour = hours_between("time", f"hour_start + {interval(HOUR)}")
     return aggregate(
         levels,

@@ -11,7 +11,7 @@ from tickloom.operators.graphs import ancestor_totals, connected_components
 from tickloom.operators.grouping import aggregate
 from tickloom.operators.jobs import HAS_RUN, LISTED_HOSTS, runs, undisputed_jobs
 from tickloom.operators.scans import running_totals
-from tickloom.operators.series import session_slots, time_slice
+from tickloom.operators.series import session_slots
 from tickloom.operators.skew import Lookup, join_lookups
 from tickloom.schema import FAILURE_CODES
 from tickloom.sources.scratch import materialize
@@ -43,12 +43,14 @@ def _bursts(failures: DataFrame, within_seconds: int) -> DataFrame:
     sited = placements.selectExpr(
         "*",
         "nvl('host ' || host, 'job ' || jid) AS site",
-        f"{slot_number('end_time', within_seconds)} AS end_slot",
+        f"concat({slot_number('end_time', within_seconds)}, ' ', site) AS cell",
     )
     ends = sited.selectExpr("site", "end_time AS first_time", "end_time AS last_time")
     slots = session_slots(ends, ["site"], within_seconds)
-    names = slots.selectExpr("site", "slot", "concat(session_start, ' ', site) AS node")
-    named = join_lookups(sited, Lookup(names, "slot = end_slot"), key="site", spread_by=["jid"])
+    names = slots.selectExpr(
+        "concat(slot, ' ', site) AS cell", "concat(session_start, ' ', site) AS node"
+    )
+    named = join_lookups(sited, Lookup(names, bulky=True), key="cell", spread_by=["jid"])
     return named.selectExpr("jid", "host", "end_time", "node")
 
 
@@ -97,7 +99,8 @@ def retry_chains(jobs: DataFrame, within_seconds: int = 2 * HOUR) -> DataFrame:
     timeline = named.selectExpr(*task, "submit_time AS time", "jid").unionByName(
         setbacks, allowMissingColumns=True
     )
-    swept = running_totals(timeline, task, ["time"], {"setback": "max"}, time_slice("time"))
+    # A setback has no jid and so comes first. The jid also parts an array submitted in one instant.
+    swept = running_totals(timeline, task, ["time", "jid"], {"setback": "max"})
     recent = f"time - setback_so_far.end_time <= {interval(within_seconds)}"
     links = swept.where("jid IS NOT NULL").selectExpr(
         "jid AS node",

@@ -8,10 +8,11 @@ from tickloom.functions.clock import hours_between, seconds_between, year_and_mo
 from tickloom.operators.grouping import aggregate, top_per_group
 from tickloom.operators.jobs import DURING_RUN, HAS_RUN, undisputed_jobs
 from tickloom.operators.readings import readings
-from tickloom.operators.scans import exact_percentiles
+from tickloom.operators.scans import percentile_of, running_totals
 from tickloom.operators.series import with_previous
 from tickloom.operators.skew import Lookup, join_lookups
 from tickloom.schema import SERIES
+from tickloom.sources.scratch import materialize
 
 RUN_HOURS = hours_between("start_time", "end_time")
 
@@ -27,25 +28,36 @@ _SUMMARY = (
 
 
 def usage_summary(samples: DataFrame, jobs: DataFrame) -> DataFrame:
-    """One row per undisputed job with its CPU, GPU, memory and I/O use over all hosts."""
-    per_series = aggregate(
-        readings(samples), SERIES, "count(*) AS n", "sum(value) AS total", "max(value) AS peak"
+    """One row per undisputed job with its CPU, GPU, memory and I/O use over all hosts.
+
+    The samples are read once, into a row per series and, for the percentile, per different CPU value.
+    """
+    tallies = aggregate(
+        readings(samples),
+        [*SERIES, "IF(event = 'cpuuser', value, NULL) AS cpu"],
+        "count(*) AS n",
+        "sum(value) AS total",
+        "max(value) AS peak",
     )
+    stored = materialize(tallies, "tallies").selectExpr("*", "nvl2(cpu, n, 0) AS n_cpu")
     statistics = []
     for column, event, statistic in _SUMMARY:
         only = f"FILTER (WHERE event = '{event}')"
         pooled = {"peak": f"max(peak) {only}", "mean": f"sum(total) {only} / sum(n) {only}"}
         statistics.append(f"{pooled[statistic]} AS {column}")
     usage = aggregate(
-        per_series, ["jid"], "count(DISTINCT host) AS hosts", "sum(n) AS n", *statistics
+        running_totals(stored, ["jid"], ["cpu"], {"n_cpu": "sum"}),
+        ["jid"],
+        "count(DISTINCT host) AS hosts",
+        "sum(n) AS n",
+        f"{percentile_of('cpu', 'n_cpu', 95)} AS cpu_p95",
+        *statistics,
     )
-    cpu_p95 = exact_percentiles(readings(samples, ["cpuuser"]), ["jid"], "value", {"cpu_p95": 95})
 
     first, *others = (column for column, _, _ in _SUMMARY)
     return (
         undisputed_jobs(jobs)
         .join(usage, "jid", "left")
-        .join(cpu_p95, "jid", "left")
         .selectExpr(
             "jid",
             "username",
@@ -63,7 +75,7 @@ def usage_summary(samples: DataFrame, jobs: DataFrame) -> DataFrame:
 def io_volume(samples: DataFrame, max_gap_seconds: int = 1800) -> DataFrame:
     """Integrate each job's disk (GB/s) and NFS (MB/s) rates by trapezoids, skipping long gaps."""
     rates = readings(samples.where("value >= 0"), ["block", "nfs"])
-    intervals = with_previous(rates, SERIES, ["value"]).selectExpr(
+    intervals = with_previous(rates, SERIES, ["value"], traffic=samples).selectExpr(
         "jid",
         "event",
         f"{seconds_between('previous_time', 'time')} AS seconds",

@@ -10,7 +10,7 @@ from tickloom.functions.expressions import finite, not_null
 from tickloom.operators.grouping import aggregate, top_per_group
 from tickloom.operators.jobs import undisputed_jobs
 from tickloom.operators.scans import running_totals
-from tickloom.operators.skew import Lookup, join_lookups, shuffle_partitions
+from tickloom.operators.skew import Lookup, join_lookups
 from tickloom.sources.tables import MONTH_COLUMNS, Telemetry
 
 # Sketches of 2^14 buckets have a standard error below 1%.
@@ -82,14 +82,7 @@ def draw_jobs(jobs: DataFrame, one_in: int = 10, seed: int = 1) -> DataFrame:
     lottery = undisputed_jobs(jobs).selectExpr(
         "*", f"xxhash64({seed:d}, jid) AS ticket", "1 AS entry"
     )
-    band_bits = (4 * shuffle_partitions(jobs.sparkSession)).bit_length()
-    ranked = running_totals(
-        lottery,
-        ["queue"],
-        ["ticket", "jid"],
-        {"entry": "sum"},
-        f"shiftright(ticket, {64 - band_bits})",
-    )
+    ranked = running_totals(lottery, ["queue"], ["ticket", "jid"], {"entry": "sum"})
     drawn = ranked.where(f"(entry_so_far - 1) * {one_in:d} < entry_in_all")
     return drawn.selectExpr(*schema.JOBS.names, "entry_in_all AS queue_jobs")
 

@@ -13,7 +13,7 @@ from tickloom.functions.clock import Month
 from tickloom.functions.expressions import quoted
 from tickloom.functions.text import from_text_or_fail, to_text
 from tickloom.sources import files
-from tickloom.sources.tables import MONTH_COLUMNS, with_month_columns
+from tickloom.sources.tables import MONTH_COLUMNS, month_folder, with_month_columns
 
 # Fields may hold line breaks, so a reader can't split a file; this keeps its tasks short.
 RECORDS_PER_FILE = 500_000
@@ -26,6 +26,7 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_ONE_EXACT_FILE_PER_TASK = {"spark.sql.caseSensitive": "true", "spark.sql.files.maxPartitionBytes": "1"}
 
 
 def render_fields(table: DataFrame) -> DataFrame:
@@ -46,10 +47,6 @@ def write_csv(table: DataFrame, destination: str) -> None:
     _writer(table).csv(destination)
 
 
-def _month_folder(month: Month) -> str:
-    return f"year={month.year}/month={month.month}"
-
-
 def write_monthly_csv(
     table: DataFrame, destination: str, time_column: str, months: Iterable[Month]
 ) -> None:
@@ -58,7 +55,7 @@ def write_monthly_csv(
     A month without rows gets no folder. If an earlier run gave it one, that keeps a header only.
     """
     spark = table.sparkSession
-    computed = set(map(_month_folder, months))
+    computed = set(map(month_folder, months))
     earlier = computed.intersection(files.find(spark, destination, "year=*/month=*"))
     old_files = {name: files.any_data_file(spark, f"{destination}/{name}") for name in earlier}
 
@@ -70,16 +67,10 @@ def write_monthly_csv(
             write_csv(table.drop(*MONTH_COLUMNS).limit(0), f"{destination}/{name}")
 
 
-def read_csv(spark: SparkSession, path: str, columns: T.StructType) -> DataFrame:
-    """Read CSV files with a declared schema, which may end in the columns of month folders.
-
-    A file with another header, a malformed record or an unreadable value fails the job.
-    """
-    kinds = schema.types_of(columns)
-    stored = {name: kind if name in MONTH_COLUMNS else schema.TEXT for name, kind in kinds.items()}
-    texts = spark.read.options(**_DIALECT).csv(
+def _read_texts(spark: SparkSession, path: str, stored: T.StructType) -> DataFrame:
+    return spark.read.options(**_DIALECT).csv(
         path,
-        schema.layout(**stored),
+        stored,
         multiLine=True,
         enforceSchema=False,
         mode="FAILFAST",
@@ -88,7 +79,27 @@ def read_csv(spark: SparkSession, path: str, columns: T.StructType) -> DataFrame
         # Left unset this is the NUL character, which would then vanish from quoted fields.
         charToEscapeQuoteEscaping='"',
     )
-    return texts.selectExpr(
+
+
+def _require_headers(spark: SparkSession, path: str, stored: T.StructType) -> None:
+    """Have a task open each file, compare its header exactly, and stop after the first record."""
+    exact = spark.newSession()
+    for setting in _ONE_EXACT_FILE_PER_TASK.items():
+        exact.conf.set(*setting)
+    _read_texts(exact, path, stored).limit(1).write.format("noop").mode("append").save()
+
+
+def read_csv(spark: SparkSession, path: str, columns: T.StructType, own: bool = False) -> DataFrame:
+    """Read CSV files with a declared schema, which may end in the columns of month folders.
+
+    A file whose header differs in any way is refused at once, unless the files are the caller's
+    ``own``, just written. A malformed record or an unreadable value fails the job that reads it.
+    """
+    kinds = schema.types_of(columns)
+    stored = {name: kind if name in MONTH_COLUMNS else schema.TEXT for name, kind in kinds.items()}
+    if not own:
+        _require_headers(spark, path, schema.layout(**stored))
+    return _read_texts(spark, path, schema.layout(**stored)).selectExpr(
         *(
             quoted(name)
             if kind == stored[name]

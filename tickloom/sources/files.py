@@ -7,7 +7,8 @@ import re
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """Hadoop's file system for a path, and the path as that takes it."""
     located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
@@ -15,7 +16,7 @@ def _locate(spark: SparkSession, path: str):
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths under ``folder`` that match a glob pattern, relative to the folder and sorted."""
     exact_folder = re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", folder)
-    system, glob = _locate(spark, f"{exact_folder}/{pattern}")
+    system, glob = locate(spark, f"{exact_folder}/{pattern}")
     depth = pattern.count("/") + 1
     found = (status.getPath().toString() for status in system.globStatus(glob) or ())
     return sorted("/".join(path.split("/")[-depth:]) for path in found)
@@ -23,7 +24,7 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
 
 def any_data_file(spark: SparkSession, folder: str) -> str | None:
     """The path of one data file in an existing folder, without listing all of them."""
-    system, located = _locate(spark, folder)
+    system, located = locate(spark, folder)
     entries = system.listStatusIterator(located)
     while entries.hasNext():
         name = entries.next().getPath().getName()
@@ -34,17 +35,17 @@ def any_data_file(spark: SparkSession, folder: str) -> str | None:
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    system, located = _locate(spark, path)
+    system, located = locate(spark, path)
     return system.exists(located)
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder, unless it is there already."""
-    system, located = _locate(spark, path)
+    system, located = locate(spark, path)
     system.mkdirs(located)
 
 
 def leave_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, unless it is there already."""
-    system, located = _locate(spark, path)
+    system, located = locate(spark, path)
     system.createNewFile(located)

@@ -2,41 +2,40 @@
 
 Each batch is one Spark write to ``batch=N/year=Y/month=M``. It holds the rows that the batch adds
 and the keys of the earlier rows that it retires, so its cost follows the change and not the table.
-A batch counts once Spark has marked the write as successful. Until then readers don't see it, and
-a rerun writes over it.
+A write counts once Spark has marked it as successful. Until then readers don't see it, and a rerun
+writes over it.
+
+Every eight batches are compacted into one folder, ``batch=0-7``, every eight of those again, and so
+on. Readers take the widest folders, whose number grows with the logarithm of the table's age.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickloom import schema
-from tickloom.functions.clock import HOUR, Month, slot_number, slot_time, year_and_month
+from tickloom.functions.clock import HOUR, Month, slot_number
+from tickloom.functions.expressions import literal
 from tickloom.sources import files
+from tickloom.sources.scope import Scope, scope_of
 from tickloom.sources.tables import MONTH_COLUMNS, local_table, with_month_columns
 
-_BOOKKEEPING = {"_batch": schema.COUNT, "_retired": T.BooleanType(), "_hour": schema.COUNT}
-
-# Numbers of clock hours under their months. The month ``None`` stands for rows without a time.
-Hours = Mapping[Month | None, Collection[int]]
-
+COMPACTED_AT_ONCE = 8
+# Readers skip Parquet pages by their least and greatest values, so a lookup costs about this much.
+ROWS_PER_PAGE = 2000
 
-def hours_of(table: DataFrame, time: str) -> Hours:
-    """The hours that a table touches. The calendar bounds their number, whatever its size."""
-    hours = table.selectExpr(f"{slot_number(time, HOUR)} AS hour").distinct()
-    dated = hours.selectExpr("hour", *year_and_month(slot_time("hour", HOUR)))
-    months = dated.groupBy(*MONTH_COLUMNS).agg(F.collect_list("hour")).collect()
-    return {month and Month(year, month): numbers for year, month, numbers in months}
-
-
-def _within(hours: Hours) -> str:
-    listed = ", ".join(f"{number}L" for numbers in hours.values() for number in numbers)
-    timed = f"_hour IN ({listed})" if listed else "false"
-    return f"{timed} OR _hour IS NULL" if None in hours else timed
+_MOST_LEVELS = 8
+_NO_TIME = "CAST(NULL AS TIMESTAMP_NTZ)"
+_BOOKKEEPING = {
+    "_batch": schema.COUNT,
+    "_retired": T.BooleanType(),
+    "_first_hour": schema.COUNT,
+    "_hour": schema.COUNT,
+}
 
 
 def _month_of(folder: str) -> Month | None:
@@ -47,7 +46,9 @@ def _month_of(folder: str) -> Month | None:
 class Ledger:
     """The table at ``path``. It has one writer, who numbers the batches from 0 without gaps.
 
-    Without a ``key`` its rows can be added but not retired.
+    Without a ``key`` its rows can be added but not retired, and without a ``time_column`` they share
+    one folder. Files are sorted by the text column ``sorted_by`` and then by time. Rows that are spans
+    of time are filed under their end, and name their start in ``since_column``.
     """
 
     def __init__(
@@ -55,97 +56,145 @@ class Ledger:
         spark: SparkSession,
         path: str,
         columns: T.StructType,
-        time_column: str,
+        time_column: str | None,
         key: Sequence[str] = (),
+        sorted_by: str | None = None,
+        since_column: str | None = None,
     ):
         self.spark = spark
         self.path = path
         self.columns = columns
         self.time_column = time_column
         self.key = list(key)
-        self._folders: list[dict[Month | None, str]] = []
+        self.sorted_by = sorted_by
+        self.since_column = since_column
+        self._finished: dict[range, dict[Month | None, str]] = {}
+        self._next_batch = 0
 
     def next_batch(self) -> int:
-        """The number of finished batches. They never change, so each is listed only once."""
-        while True:
-            batch = f"{self.path}/batch={len(self._folders)}"
-            if not files.exists(self.spark, f"{batch}/_SUCCESS"):
-                return len(self._folders)
-            months = files.find(self.spark, batch, "year=*/month=*")
-            self._folders.append({_month_of(name): f"{batch}/{name}" for name in months})
+        """The number of finished batches."""
+        while batches := self._widest(self._next_batch, COMPACTED_AT_ONCE**_MOST_LEVELS):
+            self._next_batch = batches.stop
+        return self._next_batch
 
     def commit(self, batch: int, added: DataFrame, retired: DataFrame | None = None) -> None:
         """Write the next batch. The last finished one may come again, and is then ignored.
 
-        ``retired`` gives the key and the time column of stored rows. All earlier rows with such a
-        key leave the table; rows that this batch adds under it stay.
+        ``retired`` gives the key of stored rows and the columns by which they are filed. All earlier
+        rows with such a key leave the table; rows that this batch adds under it stay.
         """
         expected = self.next_batch()
         if batch == expected - 1:
             return
         if batch != expected:
             raise ValueError(f"{self.path} expects batch {expected}, not {batch}")
-
-        entries = added.selectExpr(*self.columns.names, "false AS _retired")
-        if retired is not None:
-            keys = retired.selectExpr(*{*self.key, self.time_column}, "true AS _retired")
-            entries = entries.unionByName(keys.distinct(), allowMissingColumns=True)
-        # Parquet statistics skip row groups by an integer, but not by a zoneless time.
-        hour = f"{slot_number(self.time_column, HOUR)} AS _hour"
-        (
-            with_month_columns(entries, self.time_column)
-            .selectExpr("*", f"{batch:d}L AS _batch", hour)
-            .hint("rebalance", *MONTH_COLUMNS)
-            .sortWithinPartitions(*MONTH_COLUMNS, "_retired", "_hour")
-            .write.partitionBy(*MONTH_COLUMNS)
-            .option("partitionOverwriteMode", "static")
-            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .parquet(f"{self.path}/batch={batch}", mode="overwrite")
-        )
+        self._compact(before=batch)
+        self._write(range(batch, batch + 1), added, retired)
 
     def months(self, batch: int | None = None) -> set[Month]:
         """The months to which one finished batch has written, or any."""
-        batches = range(self.next_batch()) if batch is None else [batch]
-        return {month for number in batches for month in self._batch(number) if month}
+        writes = self._covering(*((0, self.next_batch()) if batch is None else (batch, batch + 1)))
+        return {month for batches in writes for month in self._folders(batches) if month}
 
     def added_by(self, batch: int) -> DataFrame:
         """The rows that one finished batch added."""
-        entries = self._entries(self._batch(batch).values())
+        entries = self._entries(self._covering(batch, batch + 1), Scope())
         return entries.where("NOT _retired").drop(*_BOOKKEEPING)
 
-    def read(
-        self,
-        before: int | None = None,
-        hours: Hours | None = None,
-        months: Collection[Month | None] | None = None,
-    ) -> DataFrame:
-        """The rows as of now or of just before a batch, optionally of some hours or months only."""
-        months = months if hours is None else hours.keys()
-        entries = self._entries(
-            folder
-            for batch in range(self.next_batch() if before is None else before)
-            for month, folder in self._batch(batch).items()
-            if months is None or month in months
+    def read(self, before: int | None = None, scope: Scope = Scope()) -> DataFrame:
+        """The rows as of now or of just before a batch, optionally within a scope."""
+        covering = self._covering(0, self.next_batch() if before is None else before)
+        return self._surviving(self._entries(covering, scope))
+
+    def near(self, rows: DataFrame, before: int) -> DataFrame:
+        """The stored rows that share an hour and a sorting key with some of these, and few others."""
+        return self.read(before, scope_of(rows, self.time_column, self.sorted_by) if before else Scope())
+
+    def _folder(self, batches: range) -> str:
+        return f"{self.path}/batch={batches[0]}" + (f"-{batches[-1]}" if len(batches) > 1 else "")
+
+    def _folders(self, batches: range) -> dict[Month | None, str] | None:
+        """The month folders of a write, if it is finished. It is then listed only once."""
+        folder = self._folder(batches)
+        if batches not in self._finished and files.exists(self.spark, f"{folder}/_SUCCESS"):
+            months = files.find(self.spark, folder, "year=*/month=*")
+            self._finished[batches] = {_month_of(name): f"{folder}/{name}" for name in months}
+        return self._finished.get(batches)
+
+    def _widest(self, first: int, most: int) -> range | None:
+        """The longest finished write of at most ``most`` batches from ``first`` on."""
+        sizes = (COMPACTED_AT_ONCE**level for level in range(_MOST_LEVELS, -1, -1))
+        fitting = (range(first, first + size) for size in sizes if size <= most and first % size == 0)
+        return next((batches for batches in fitting if self._folders(batches) is not None), None)
+
+    def _covering(self, first: int, stop: int) -> Iterator[range]:
+        while first < stop:
+            if not (batches := self._widest(first, stop - first)):
+                raise ValueError(f"batch {first} of {self.path} is not finished")
+            yield batches
+            first = batches.stop
+
+    def _compact(self, before: int) -> None:
+        size = COMPACTED_AT_ONCE
+        while before and before % size == 0:
+            batches = range(before - size, before)
+            if self._folders(batches) is None:
+                entries = self._entries(self._covering(batches.start, before), Scope())
+                retired = entries.where("_retired") if batches.start and self.key else None
+                self._write(batches, self._surviving(entries), retired)
+            size *= COMPACTED_AT_ONCE
+
+    def _write(self, batches: range, added: DataFrame, retired: DataFrame | None) -> None:
+        entries = added.selectExpr(*self.columns.names, "false AS _retired")
+        if retired is not None:
+            names = {*self.key, self.time_column, self.sorted_by, self.since_column} - {None}
+            keys = retired.selectExpr(*names, "true AS _retired").distinct()
+            entries = entries.unionByName(keys, allowMissingColumns=True)
+        # Parquet statistics skip pages by an integer, but not by a zoneless time.
+        time = self.time_column or _NO_TIME
+        entries = with_month_columns(entries, time).selectExpr(
+            "*",
+            f"{batches.start:d}L AS _batch",
+            f"{slot_number(self.since_column or time, HOUR)} AS _first_hour",
+            f"{slot_number(time, HOUR)} AS _hour",
+        )
+        order = [name for name in (*MONTH_COLUMNS, "_retired", self.sorted_by, "_hour") if name]
+        # Ranges cost a further pass, which pays for the long-lived files: a key is then in just one.
+        compacting = len(batches) > 1
+        dealt = entries.repartitionByRange(*order) if compacting else entries.hint("rebalance", *MONTH_COLUMNS)
+        (
+            dealt.sortWithinPartitions(*order)
+            .write.partitionBy(*MONTH_COLUMNS)
+            .option("partitionOverwriteMode", "static")
+            .option("parquet.page.row.count.limit", ROWS_PER_PAGE)
+            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+            .parquet(self._folder(batches), mode="overwrite")
         )
-        if hours is not None:
-            entries = entries.where(_within(hours))
-        return self._surviving(entries).drop(*_BOOKKEEPING)
-
-    def _batch(self, number: int) -> dict[Month | None, str]:
-        if number >= len(self._folders) and number >= self.next_batch():
-            raise ValueError(f"batch {number} of {self.path} is not finished")
-        return self._folders[number]
 
-    def _entries(self, folders: Iterable[str]) -> DataFrame:
+    def _entries(self, writes: Iterable[range], scope: Scope) -> DataFrame:
         stored = schema.layout(**schema.types_of(self.columns), **_BOOKKEEPING)
-        if paths := list(folders):
-            return self.spark.read.schema(stored).parquet(*paths)
-        return local_table(self.spark, [], stored)
+        paths = [
+            folder
+            for batches in writes
+            for month, folder in self._folders(batches).items()
+            if scope.months is None or month in scope.months
+        ]
+        if not paths:
+            return local_table(self.spark, [], stored)
+        entries = self.spark.read.schema(stored).parquet(*paths)
+        if scope.hours is not None:
+            tests = (f"_hour >= {low}L AND _first_hour <= {high}L" for low, high in scope.hours)
+            entries = entries.where(" OR ".join(["_hour IS NULL", *tests]))
+        if scope.keys is not None:
+            key = self.sorted_by
+            tests = (f"{key} >= {literal(low)} AND {key} <= {literal(high)}" for low, high in scope.keys)
+            entries = entries.where(" OR ".join([f"{key} IS NULL", *tests]))
+        return entries
 
     def _surviving(self, entries: DataFrame) -> DataFrame:
-        if not self.key:
-            return entries
-        key = f"struct({', '.join(self.key)})"
-        retirements = entries.where("_retired").selectExpr(f"{key} AS _key", "_batch AS _ended_by")
-        outdated = F.expr(f"{key} = _key AND _batch < _ended_by")
-        return entries.where("NOT _retired").join(retirements, outdated, "left_anti")
+        if self.key:
+            key = f"struct({', '.join(self.key)})"
+            retirements = entries.where("_retired").selectExpr(f"{key} AS _key", "_batch AS _ended_by")
+            outdated = F.expr(f"{key} = _key AND _batch < _ended_by")
+            entries = entries.where("NOT _retired").join(retirements, outdated, "left_anti")
+        return entries.drop(*_BOOKKEEPING)

@@ -10,6 +10,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.sources.files import locate
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -33,15 +35,36 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/tickloom/{label}-{uuid.uuid4().hex}"
 
 
+def _stored_at(table: DataFrame, folder: str) -> DataFrame:
+    table.write.parquet(folder)
+    return table.sparkSession.read.schema(table.schema).parquet(folder)
+
+
 def materialize(table: DataFrame, label: str) -> DataFrame:
     """Write a table to the shared folder and read it back.
 
     This cuts the lineage, fixes the rows for all later readers and tells Spark the true size.
     """
-    spark = table.sparkSession
-    path = new_folder(spark, label)
-    table.write.parquet(path)
-    return spark.read.schema(table.schema).parquet(path)
+    return _stored_at(table, new_folder(table.sparkSession, label))
+
+
+class Passes:
+    """Stores the state of an iteration pass by pass, and removes each copy once the next is safe."""
+
+    def __init__(self, label: str) -> None:
+        self._label = label
+        self._own_folder: str | None = None
+
+    def store(self, table: DataFrame) -> DataFrame:
+        """Like ``materialize``. The table that the last call returned can no longer be read."""
+        spark = table.sparkSession
+        outdated, folder = self._own_folder, new_folder(spark, self._label)
+        stored = _stored_at(table, folder)
+        self._own_folder = folder
+        if outdated:
+            system, located = locate(spark, outdated)
+            system.delete(located, True)
+        return stored
 
 
 @contextmanager

@@ -12,15 +12,47 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tickloom import schema
-from tickloom.functions.clock import year_and_month
+from tickloom.functions.clock import Month, year_and_month
 from tickloom.functions.expressions import quoted
+from tickloom.sources import files
 
 MONTH_COLUMNS = ("year", "month")
+# The record of a dump from which a stored row came. It is no part of the row.
+ORIGIN = "_origin"
+# With the name of a time column, a marker file that says what a table's month folders stand for.
+_MONTHS_OF = "_months_of_"
+
+
+def stored_by_month(table: DataFrame, time_column: str) -> DataFrame:
+    """Declare that ``year`` and ``month`` are those of a time column, so that folders can be skipped.
+
+    The declaration is dropped with any of the three columns that is replaced.
+    """
+    mark = {_MONTHS_OF: time_column}
+    names = (time_column, *MONTH_COLUMNS)
+    return table.select(
+        *(table[quoted(name)].alias(name, metadata=mark) if name in names else quoted(name) for name in table.columns)
+    )
+
+
+def is_stored_by_month(table: DataFrame, time_column: str) -> bool:
+    """Whether ``stored_by_month`` holds for this time column."""
+    marked = {field.name for field in table.schema if field.metadata.get(_MONTHS_OF) == time_column}
+    return marked >= {time_column, *MONTH_COLUMNS}
+
+
+def _as_marked(table: DataFrame, path: str) -> DataFrame:
+    if set(MONTH_COLUMNS) <= set(table.columns):
+        markers = files.find(table.sparkSession, path, f"{_MONTHS_OF}*")
+        if len(markers) == 1:
+            return stored_by_month(table, markers[0].removeprefix(_MONTHS_OF))
+    return table
 
 
 def read_table(spark: SparkSession, path: str, required: T.StructType) -> DataFrame:
     """Read all columns of a Parquet table and check that the required ones are among them."""
-    return schema.require_columns(spark.read.parquet(path), required, path)
+    table = schema.require_columns(spark.read.parquet(path), required, path)
+    return _as_marked(table, path).drop(ORIGIN)
 
 
 def local_table(spark: SparkSession, rows: Iterable[tuple], columns: T.StructType) -> DataFrame:
@@ -91,11 +123,23 @@ def write_by_month(table: DataFrame, path: str, time_column: str, mode: str = "e
     rebalanced = with_month_columns(table, time_column).hint("rebalance", *MONTH_COLUMNS)
     writer = rebalanced.write.partitionBy(*MONTH_COLUMNS)
     writer.option("partitionOverwriteMode", "static").parquet(path, mode=mode)
+    files.leave_marker(table.sparkSession, f"{path}/{_MONTHS_OF}{time_column}")
+
+
+def month_folder(month: Month) -> str:
+    """Where a month lies within a table."""
+    return f"year={month.year}/month={month.month}"
+
+
+def replace_month(rows: DataFrame, path: str, time_column: str, month: Month) -> None:
+    """Put the rows of one month into a table, which may be new, and leave its other months alone."""
+    rows.drop(*MONTH_COLUMNS).write.parquet(f"{path}/{month_folder(month)}", mode="overwrite")
+    files.leave_marker(rows.sparkSession, f"{path}/{_MONTHS_OF}{time_column}")
 
 
 def read_by_month(spark: SparkSession, path: str, columns: T.StructType) -> DataFrame:
     """Read a table stored by month, with its partition columns, even if it holds no rows."""
-    return spark.read.schema(with_month_fields(columns)).parquet(path)
+    return _as_marked(spark.read.schema(with_month_fields(columns)).parquet(path), path)
 
 
 def store_by_month(table: DataFrame, path: str, time_column: str, mode: str = "error") -> DataFrame:

@@ -8,10 +8,9 @@ from tickloom import schema
 from tickloom.functions.clock import HOUR, slot_number
 from tickloom.functions.expressions import finite, not_null, over
 from tickloom.operators.grouping import aggregate
-from tickloom.operators.repeats import unseen_rows
+from tickloom.operators.repeats import narrowed_to, unseen_rows
 from tickloom.operators.series import session_slots
 from tickloom.schema import COUNT, NUMBER, TEXT, TIME
-from tickloom.sources.ledger import hours_of
 from tickloom.streaming.live_table import LiveTable, land_new_rows, reach_of, spans_in_reach
 
 _WINDOWS = schema.layout(host=TEXT, window_start=TIME, n_cpu=COUNT, cpu_sum=NUMBER, mem_peak=NUMBER)
@@ -27,13 +26,15 @@ class LiveHostWindows(LiveTable):
     ):
         super().__init__(spark, folder)
         self._window = f"window(time, '{seconds:d} seconds', '{slide_seconds:d} seconds')"
-        self._samples = self.ledger("samples", schema.SAMPLES, "time")
-        self._windows = self.ledger("windows", _WINDOWS, "window_start", ["host", "window_start"])
+        self._samples = self.ledger("samples", schema.SAMPLES, "time", sorted_by="host")
+        self._windows = self.ledger(
+            "windows", _WINDOWS, "window_start", key=["host", "window_start"], sorted_by="host"
+        )
 
     def merge(self, rows: DataFrame, batch: int) -> None:
         relevant = rows.where("event IN ('cpuuser', 'memused')")
         usable = relevant.where(f"{not_null('time', 'host')} AND {finite('value')}")
-        new, _ = land_new_rows(self._samples, usable, batch)
+        new = land_new_rows(self._samples, usable, batch)
         key = self._windows.key
         gains = new.selectExpr(
             "host",
@@ -42,7 +43,7 @@ class LiveHostWindows(LiveTable):
             "IF(event = 'cpuuser', value, NULL) AS cpu_sum",
             "IF(event = 'memused', value, NULL) AS mem_peak",
         )
-        nearby = self._windows.read(before=batch, hours=hours_of(gains, "window_start"))
+        nearby = self._windows.near(gains, before=batch)
         changed = nearby.join(gains.selectExpr(*key).distinct(), key, "left_semi")
         updated = aggregate(
             gains.unionByName(changed),
@@ -70,8 +71,15 @@ class LiveHostSessions(LiveTable):
     def __init__(self, spark: SparkSession, folder: str, gap_seconds: int = 1500):
         super().__init__(spark, folder)
         self._gap_seconds = gap_seconds
-        self._reports = self.ledger("reports", _REPORTS, "time")
-        self._sessions = self.ledger("sessions", _SESSION_JOBS, "last_time", ["host", "first_time"])
+        self._reports = self.ledger("reports", _REPORTS, "time", sorted_by="host")
+        self._sessions = self.ledger(
+            "sessions",
+            _SESSION_JOBS,
+            "last_time",
+            key=["host", "first_time"],
+            sorted_by="host",
+            since_column="first_time",
+        )
 
     def _joined(self, stored: DataFrame, reports: DataFrame, times: DataFrame) -> DataFrame:
         """The sessions that stored ones form with new reports, of which only some times are new."""
@@ -99,7 +107,9 @@ class LiveHostSessions(LiveTable):
         return sessions.join(jobs.distinct(), ["host", "slot"]).drop("slot").distinct()
 
     def merge(self, rows: DataFrame, batch: int) -> None:
-        new, earlier = land_new_rows(self._reports, rows.where(not_null("time", "host")), batch)
+        reports = rows.where(not_null("time", "host"))
+        earlier = narrowed_to(self._reports.near(reports, before=batch), reports, ["host", "time"])
+        new = land_new_rows(self._reports, reports, batch, known=earlier)
         reach = reach_of(new, ["host"], self._gap_seconds)
         touched = spans_in_reach(self._sessions, reach, ["host"], batch)
         sessions = self._joined(touched, new, unseen_rows(new, earlier, ["host", "time"]))

@@ -5,14 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom import schema
-from tickloom.functions.clock import HOUR, interval, slot_number, slot_time
+from tickloom.functions.clock import HOUR, interval, slot_number
 from tickloom.operators.grouping import aggregate
 from tickloom.operators.intervals import overlapping
 from tickloom.operators.readings import readings
 from tickloom.operators.series import stretches, with_next_time
 from tickloom.schema import COUNT, NUMBER, TEXT, TIME
-from tickloom.sources.ledger import hours_of
-from tickloom.streaming.live_table import LiveTable, reach_of, spans_in_reach
+from tickloom.sources.scope import Scope, key_ranges
+from tickloom.streaming.live_table import (
+    LiveTable,
+    hours_covered,
+    reach_of,
+    scope_of_hours,
+    spans_in_reach,
+)
 
 _PLACEMENT = ("jid", "host")
 _CPU_READINGS = schema.layout(jid=TEXT, host=TEXT, time=TIME, value=NUMBER)
@@ -40,17 +46,21 @@ class LiveIdleAlerts(LiveTable):
         self._idle_below = idle_below
         self._min_seconds = min_seconds
         self._max_gap_seconds = max_gap_seconds
-        self._readings = self.ledger("readings", _CPU_READINGS, "time")
-        self._alerts = self.ledger("alerts", _ALERTS, "last_time", [*_PLACEMENT, "first_time"])
+        self._readings = self.ledger("readings", _CPU_READINGS, "time", sorted_by="jid")
+        self._alerts = self.ledger(
+            "alerts",
+            _ALERTS,
+            "last_time",
+            key=[*_PLACEMENT, "first_time"],
+            sorted_by="jid",
+            since_column="first_time",
+        )
 
     def _readings_within(self, ranges: DataFrame, batch: int) -> DataFrame:
         """The readings in the hours around ranges: one gap beyond shows where an episode ends."""
-        gap = interval(self._max_gap_seconds)
-        first, last = slot_number(f"since - {gap}", HOUR), slot_number(f"until + {gap}", HOUR)
-        covered = ranges.selectExpr(*_PLACEMENT, f"explode(sequence({first}, {last})) AS hour")
-        hours = hours_of(covered, slot_time("hour", HOUR))
+        covered = hours_covered(ranges, _PLACEMENT, self._max_gap_seconds)
         wanted = (
-            self._readings.read(before=batch + 1, hours=hours)
+            self._readings.read(batch + 1, scope_of_hours(self._readings, covered))
             .selectExpr("*", f"{slot_number('time', HOUR)} AS hour")
             .join(covered, [*_PLACEMENT, "hour"], "left_semi")
         )
@@ -83,17 +93,17 @@ class LiveIdleAlerts(LiveTable):
 class LiveJobHistory(LiveTable):
     """Every version of each job record with its period of validity, from changes in any order.
 
-    Deletions are stored as well, since they end the version before them, but aren't shown.
+    Deletions are stored as well, since they end the version before them, but aren't shown. Versions
+    are filed by job and not by time, so a batch reads only the pages that hold its own jobs.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._versions = self.ledger("versions", _VERSIONS, "changed_at", ["change_id"])
+        self._versions = self.ledger("versions", _VERSIONS, None, key=["change_id"], sorted_by="jid")
 
     def merge(self, rows: DataFrame, batch: int) -> None:
-        stored = self._versions.read(before=batch).join(
-            rows.select("jid").distinct(), "jid", "left_semi"
-        )
+        nearby = self._versions.read(batch, Scope(keys=key_ranges(rows, "jid")))
+        stored = nearby.join(rows.select("jid").distinct(), "jid", "left_semi")
         both = stored.selectExpr("*", "true AS known").unionByName(rows, allowMissingColumns=True)
         changes = aggregate(
             both,

@@ -2,7 +2,7 @@
 
 Samples arrive months late and must still count, so there can be no watermark, and Spark's state
 store would have to keep the whole history on the executors. The stored tables are the state
-instead. A batch looks up only the hours that it touches and appends only what it changes.
+instead. A batch looks up only its own hours and jobs or hosts, and appends only what it changes.
 
 Batch N reads the tables as they were before N and writes them under N. Spark replays an unfinished
 batch with the same number and rows, so a stop at any point loses and repeats nothing.
@@ -12,17 +12,18 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.functions.clock import interval
+from tickloom.functions.clock import HOUR, interval, slot_number, slot_time
 from tickloom.operators.grouping import aggregate
 from tickloom.operators.intervals import overlapping
-from tickloom.operators.months import months_of
-from tickloom.operators.repeats import unseen_rows
-from tickloom.sources.ledger import Ledger, hours_of
+from tickloom.operators.repeats import narrowed_to, unseen_rows
+from tickloom.sources.ledger import Ledger
+from tickloom.sources.scope import Scope, scope_of
 
 
 class LiveTable(ABC):
@@ -51,18 +52,23 @@ class LiveTable(ABC):
         self.follow(stream, availableNow=True).awaitTermination()
         return self.read()
 
-    def ledger(
-        self, name: str, columns: T.StructType, time: str, key: Sequence[str] = ()
-    ) -> Ledger:
+    def ledger(self, name: str, columns: T.StructType, time: str | None, **filing) -> Ledger:
         """One of the stored tables of this job."""
-        return Ledger(self.spark, f"{self.folder}/{name}", columns, time, key)
+        return Ledger(self.spark, f"{self.folder}/{name}", columns, time, **filing)
 
 
-def land_new_rows(ledger: Ledger, rows: DataFrame, batch: int) -> tuple[DataFrame, DataFrame]:
-    """Append the distinct rows that a table lacks; return them and those it had of their hours."""
-    earlier = ledger.read(before=batch, hours=hours_of(rows, ledger.time_column))
-    ledger.commit(batch, unseen_rows(rows, earlier, ledger.columns.names))
-    return ledger.added_by(batch), earlier
+def land_new_rows(
+    ledger: Ledger, rows: DataFrame, batch: int, known: DataFrame | None = None
+) -> DataFrame:
+    """Append the distinct rows that a table lacks, and return them.
+
+    ``known`` spares the lookup, if the caller has all stored rows that could equal one of them.
+    """
+    if known is None:
+        place = [ledger.time_column, ledger.sorted_by]
+        known = narrowed_to(ledger.near(rows, before=batch), rows, place)
+    ledger.commit(batch, unseen_rows(rows, known, ledger.columns.names))
+    return ledger.added_by(batch)
 
 
 def reach_of(new: DataFrame, by: Sequence[str], seconds: int) -> DataFrame:
@@ -76,10 +82,26 @@ def reach_of(new: DataFrame, by: Sequence[str], seconds: int) -> DataFrame:
     )
 
 
+def hours_covered(ranges: DataFrame, by: Sequence[str], margin_seconds: int = 0) -> DataFrame:
+    """Each numbered ``hour`` that a group's ranges touch, when widened by a margin."""
+    margin = interval(margin_seconds)
+    first, last = slot_number(f"since - {margin}", HOUR), slot_number(f"until + {margin}", HOUR)
+    return ranges.selectExpr(*by, f"explode(sequence({first}, {last})) AS hour")
+
+
+def scope_of_hours(ledger: Ledger, covered: DataFrame) -> Scope:
+    """Where in a table the rows of ``hours_covered`` lie."""
+    return scope_of(covered, slot_time("hour", HOUR), ledger.sorted_by)
+
+
 def spans_in_reach(ledger: Ledger, reach: DataFrame, by: Sequence[str], batch: int) -> DataFrame:
-    """The stored spans that touch ``reach``. Filed by their end, they spare us the older months."""
-    months = ledger.months()
-    if months:
-        earliest = min(months_of(reach, "since"), default=None)
-        months = {month for month in months if earliest and month >= earliest}
-    return overlapping(ledger.read(before=batch, months=months), reach, by)
+    """The stored spans that touch ``reach``.
+
+    Filed by their end, they spare us the older months. In the later ones, the pages of other groups
+    and of spans that begin too late are skipped.
+    """
+    if not batch:
+        return ledger.read(before=0)
+    scope = scope_of_hours(ledger, hours_covered(reach, by))
+    later = {month for month in ledger.months() if scope.months and month >= min(scope.months)}
+    return overlapping(ledger.read(batch, replace(scope, months=later)), reach, by)

@@ -9,8 +9,12 @@ from tickloom.functions.expressions import not_null, one_of
 from tickloom.operators.enrich import attach_claims
 from tickloom.operators.jobs import SINGLE_NODE, claims_in_submit_month
 from tickloom.operators.months import in_months
+from tickloom.operators.repeats import narrowed_to
 from tickloom.plans.wide_table import restructure
 from tickloom.schema import TICK
+from tickloom.sources.ledger import Ledger
+from tickloom.sources.scope import Scope, key_ranges
+from tickloom.sources.scratch import Passes
 from tickloom.streaming.live_table import LiveTable, land_new_rows
 
 
@@ -19,7 +23,7 @@ class LiveSamples(LiveTable):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._samples = self.ledger("samples", schema.SAMPLES, "time")
+        self._samples = self.ledger("samples", schema.SAMPLES, "time", sorted_by="host")
 
     def merge(self, rows: DataFrame, batch: int) -> None:
         land_new_rows(self._samples, rows, batch)
@@ -33,8 +37,8 @@ class LiveEnrichedSamples(LiveTable):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._samples = self.ledger("samples", schema.SAMPLES, "time")
-        self._jobs = self.ledger("jobs", schema.JOBS, "submit_time")
+        self._samples = self.ledger("samples", schema.SAMPLES, "time", sorted_by="jid")
+        self._jobs = self.ledger("jobs", schema.JOBS, "submit_time", sorted_by="jid")
         self._enriched = self.ledger("enriched", schema.ENRICHED, "time")
 
     @staticmethod
@@ -47,12 +51,15 @@ class LiveEnrichedSamples(LiveTable):
     def merge(self, rows: DataFrame, batch: int) -> None:
         samples = rows.selectExpr("sample.*").where(not_null("time", "jid"))
         jobs = rows.selectExpr("job.*").where(f"{not_null('submit_time', 'jid')} AND {SINGLE_NODE}")
-        new_samples, _ = land_new_rows(self._samples, samples, batch)
-        new_jobs, _ = land_new_rows(self._jobs, jobs, batch)
+        new_samples = land_new_rows(self._samples, samples, batch)
+        new_jobs = land_new_rows(self._jobs, jobs, batch)
+
+        def partners_of(ledger: Ledger) -> Scope:
+            return Scope(ledger.months(batch), keys=key_ranges(ledger.added_by(batch), "jid"))
 
         # A pair is new if its sample is, or else if its job record is.
-        all_jobs = self._jobs.read(before=batch + 1, months=self._samples.months(batch))
-        waiting = self._samples.read(before=batch, months=self._jobs.months(batch))
+        all_jobs = self._jobs.read(batch + 1, partners_of(self._samples))
+        waiting = self._samples.read(batch, partners_of(self._jobs))
         pairs = attach_claims(new_samples, claims_in_submit_month(all_jobs), new_samples).union(
             attach_claims(waiting, claims_in_submit_month(new_jobs), waiting)
         )
@@ -72,15 +79,18 @@ class LiveWideTable(LiveTable):
     def __init__(self, spark: SparkSession, folder: str, jobs: DataFrame):
         super().__init__(spark, folder)
         self._jobs = jobs
-        self._samples = self.ledger("samples", schema.SAMPLES, "time")
+        self._reopened = Passes("reopened-ticks")
+        self._samples = self.ledger("samples", schema.SAMPLES, "time", sorted_by="jid")
         self._wide = self.ledger(
-            "wide", schema.WIDE, "time_block", [f"{name}_block" for name in TICK]
+            "wide", schema.WIDE, "time_block", key=[f"{name}_block" for name in TICK]
         )
 
     def merge(self, rows: DataFrame, batch: int) -> None:
         usable = rows.where(f"{not_null(*TICK)} AND {one_of('event', schema.EXPORT_EVENTS)}")
-        new, earlier = land_new_rows(self._samples, usable, batch)
-        reopened = earlier.join(new.selectExpr(*TICK).distinct(), list(TICK), "left_semi")
+        reopened = narrowed_to(self._samples.near(usable, before=batch), usable, TICK)
+        if batch:
+            reopened = self._reopened.store(reopened)
+        new = land_new_rows(self._samples, usable, batch, known=reopened)
         jobs = in_months(self._jobs, "submit_time", self._samples.months(batch))
         self._wide.commit(
             batch,
