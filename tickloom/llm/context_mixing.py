@@ -101,7 +101,7 @@ def fit_mixing_model(docs: DataFrame, slot_bits: int = 24) -> MixingModel:
     return MixingModel(predictors.code, slot_bits, predictors.logits.copy(), weights)
 
 
-class _Mixers:
+class Mixers:
     """The learning state of each text in a chunk, so that many can advance by a block at once."""
 
     def __init__(self, model: MixingModel, n_texts: int) -> None:
@@ -110,6 +110,10 @@ class _Mixers:
         self.refinements = np.zeros(n_texts * _REFINED_NODES * _REFINED_RANGES, np.float32)
         self.nats = np.zeros(n_texts * _N_GATES)
 
+    def bits(self) -> np.ndarray:
+        """What each text has cost so far."""
+        return self.nats.reshape(-1, _N_GATES).sum(axis=1) / math.log(2)
+
     def advance(self, texts: np.ndarray, grams: np.ndarray) -> None:
         """Predict some bytes, each belonging to the text beside it, and then learn from them."""
         logits, slots = self.model.logits, context_slots(grams, self.model.slot_bits)
@@ -147,7 +151,7 @@ class _Mixers:
 
 def code_lengths(model: MixingModel, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The number of bytes in each text, its end included, and the bits that coding them takes."""
-    stream, mixers = ByteStream(texts), _Mixers(model, len(texts))
+    stream, mixers = ByteStream(texts), Mixers(model, len(texts))
     longest_first = np.argsort(-stream.lengths)
     starts, lengths = stream.starts[longest_first], stream.lengths[longest_first]
     for first in range(0, len(texts), _TEXTS_AT_ONCE):
@@ -157,7 +161,7 @@ def code_lengths(model: MixingModel, texts: pa.Array) -> tuple[np.ndarray, np.nd
             sizes = np.minimum(lengths[lanes] - done, BLOCK_BYTES)
             mixers.advance(np.repeat(lanes, sizes), stream.grams(ranges(starts[lanes] + done, sizes)))
     bits = np.empty(len(texts))
-    bits[longest_first] = mixers.nats.reshape(-1, _N_GATES).sum(axis=1) / math.log(2)
+    bits[longest_first] = mixers.bits()
     return stream.lengths, bits
 
 

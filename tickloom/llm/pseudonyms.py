@@ -160,7 +160,7 @@ FORMATS = (
         r"[0-9A-Za-z][\p{L}0-9._%+-]{0,63}+@(?:[0-9A-Za-z-]{1,63}+[.]){1,8}[A-Za-z]{2,24}",
         _email,
     ),
-    Format("iban", _apart("[A-Z]{2}[0-9]{2}(?: ?[0-9A-Z]{4}){2,7}(?: ?[0-9]{1,3})?", "-"), _iban),
+    Format("iban", _apart("[A-Z]{2}[0-9]{2}(?: ?[0-9A-Z]{4}){2,7}(?:(?: [0-9]|[0-9A-Z])[0-9A-Z]{0,2})?", "-"), _iban),
     Format(
         "card",
         _apart("(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5})", "[.-]"),

@@ -11,9 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import permutations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +30,11 @@ VIEWS = ("content", "metadata")
 PAGE_MEASURES = ("n_chars", "n_bytes", "n_lines", "n_spaces")
 _LONGEST_WORD = 12
 _CATEGORY_SLOTS = 64
+_CALIBRATION_SHARE = 4
+_EVEN_HANDED = np.array([0.5, 0.5, 0.0])
 _RIDGE = 1.0
+# The views' features are shares, a tenth of which is a large step. Their penalty is scaled to that.
+_VIEW_RIDGE = _RIDGE / 100
 
 
 def _content_view(texts: pa.Array) -> list[pa.Array]:
@@ -108,18 +114,8 @@ def _chance(logit: Column) -> Column:
     return F.round(1 / (1 + F.exp(-logit)), 9)
 
 
-def _fetch(rows: DataFrame, *columns: str) -> list[np.ndarray]:
-    """Columns of a bounded table in the order of its ids; a view comes as a matrix."""
-    table = rows.select("doc_id", *columns).toArrow().sort_by("doc_id")
-    return [
-        np.array(table[name].to_numpy().tolist() or np.empty((0, 0) if name in VIEWS else 0))
-        for name in columns
-    ]
-
-
-def _fit_view(features: np.ndarray, labels: np.ndarray, importance: np.ndarray | float) -> np.ndarray:
-    # Features are shares, a tenth of which is a large step, and the penalty is scaled to that.
-    return fit_logistic(features, labels, _RIDGE / 100, importance=importance)
+def _matrix(column: pa.ChunkedArray, width: int) -> np.ndarray:
+    return column.combine_chunks().flatten().to_numpy().reshape(len(column), width)
 
 
 def _calibrated(weights: np.ndarray, features: np.ndarray, labels: np.ndarray) -> np.ndarray:
@@ -138,21 +134,32 @@ class QualityModel:
     n_pseudo_labels: dict[str, int]
 
 
-def _confident(
-    unlabelled: DataFrame, logit: Column, confidence: float, quotas: Sequence[int]
-) -> DataFrame:
-    """At most ``quotas[label]`` documents per label, drawn evenly from those a view is sure of."""
-    chance = _chance(logit)
-    label = F.when(chance >= confidence, 1).when(chance <= 1 - confidence, 0)
-    sure = unlabelled.withColumn("label", label)
-    sizes = dict(sure.groupBy("label").count().collect())
-    drawn = (
-        sure.where((F.col("label") == value) & (uniform("doc_id") * sizes.get(value, 0) < 2 * quota))
-        .orderBy(uniform("doc_id"))
-        .limit(quota)
-        for value, quota in enumerate(quotas)
+def _pseudo_labels(
+    unlabelled: DataFrame, models: dict[str, np.ndarray], confidence: float, quotas: Sequence[int]
+) -> pa.Table:
+    """``pupil``, ``features`` and ``label`` of documents that the other view is sure about.
+
+    Those on which the two are sure and disagree are withheld. Of the rest, about ``quotas[label]``
+    for each view are drawn evenly.
+    """
+
+    def verdict(view: str) -> Column:
+        chance = _chance(_logit(view, models[view]))
+        return F.when(chance >= confidence, 1).when(chance <= 1 - confidence, 0)
+
+    judged = unlabelled.withColumns({f"{view}_says": verdict(view) for view in VIEWS})
+    swapped = ", ".join(f"'{pupil}', {pupil}, {teacher}_says" for teacher, pupil in permutations(VIEWS))
+    lessons = (
+        judged.where("(content_says = metadata_says) IS NOT FALSE")
+        .selectExpr("doc_id", f"stack(2, {swapped}) AS (pupil, features, label)")
+        .where("label IS NOT NULL")
     )
-    return DataFrame.union(*drawn)
+    share = F.lit(0.0)
+    for pupil, label, size in lessons.groupBy("pupil", "label").count().collect():
+        own = (F.col("pupil") == pupil) & (F.col("label") == label)
+        share = F.when(own, quotas[label] / size).otherwise(share)
+    drawn = lessons.where(uniform("doc_id") < share).orderBy(uniform("doc_id") / share, "pupil")
+    return drawn.limit(len(VIEWS) * sum(quotas)).toArrow()
 
 
 def co_train(
@@ -170,35 +177,33 @@ def co_train(
     """
     views = views.where("has_words")
     known = binary_labels(labels, "quality", max_labels)
-    labelled = views.join(known, "doc_id").dropDuplicates(["doc_id"])
-    *matrices, truth = _fetch(labelled, *VIEWS, "label")
-    seen = np.arange(len(truth)) % 4 != 3
-    features = dict(zip(VIEWS, matrices))
-
-    def fit(view: str, taught: np.ndarray, guesses: np.ndarray) -> np.ndarray:
-        own = features[view][seen]
-        trust = min(1.0, len(own) / max(len(guesses), 1))
-        weights = _fit_view(
-            np.vstack([own, taught.reshape(len(guesses), own.shape[1])]),
-            np.append(truth[seen], guesses),
-            np.append(np.ones(len(own)), np.full(len(guesses), trust)),
-        )
+    labelled = views.join(known, "doc_id").dropDuplicates(["doc_id"]).toArrow().sort_by("doc_id")
+    if not labelled.num_rows:
+        return QualityModel(dict.fromkeys(VIEWS, np.zeros(1)), _EVEN_HANDED, dict.fromkeys(VIEWS, 0))
+    features = {view: _matrix(labelled[view], len(labelled[view][0])) for view in VIEWS}
+    truth = labelled["label"].to_numpy()
+    seen = np.arange(len(truth)) % _CALIBRATION_SHARE != 1
+
+    def fit(view: str, lesson: pa.Table | None = None) -> np.ndarray:
+        rows, answers, importance = features[view][seen], truth[seen], np.ones(seen.sum())
+        if lesson:
+            trust = np.full(len(lesson), min(1.0, len(rows) / len(lesson)))
+            rows = np.vstack([rows, _matrix(lesson["features"], rows.shape[1])])
+            answers, importance = np.append(answers, lesson["label"]), np.append(importance, trust)
+        weights = fit_logistic(rows, answers, _VIEW_RIDGE, importance=importance)
         return _calibrated(weights, features[view][~seen], truth[~seen])
 
-    lessons = {view: (np.empty(0), np.empty(0)) for view in VIEWS}
-    models = {view: fit(view, *lessons[view]) for view in VIEWS}
-    unlabelled = views.join(known, "doc_id", "left_anti")
-    for number in range(1, rounds + 1 if len(truth) else 0):
-        shares = 1 - truth.mean(), truth.mean()
+    models, n_taught = {view: fit(view) for view in VIEWS}, dict.fromkeys(VIEWS, 0)
+    unlabelled, shares = views.join(known, "doc_id", "left_anti"), (1 - truth.mean(), truth.mean())
+    for number in range(1, rounds + 1):
         quotas = [round(number * pseudo_labels_per_round * share) for share in shares]
-        for teacher, pupil in (VIEWS, VIEWS[::-1]):
-            sure = _confident(unlabelled, _logit(teacher, models[teacher]), confidence, quotas)
-            lessons[pupil] = _fetch(sure, pupil, "label")
-        models = {view: fit(view, *lessons[view]) for view in VIEWS}
+        exchanged = _pseudo_labels(unlabelled, models, confidence, quotas)
+        for view in VIEWS:
+            lesson = exchanged.filter(pc.field("pupil") == view)
+            models[view], n_taught[view] = fit(view, lesson), len(lesson)
 
     opinions = np.column_stack([logits_of(features[view][~seen], models[view]) for view in VIEWS])
-    combination = fit_logistic(opinions, truth[~seen], _RIDGE, prior=np.array([0.5, 0.5, 0.0]))
-    return QualityModel(models, combination, {view: len(lessons[view][1]) for view in VIEWS})
+    return QualityModel(models, fit_logistic(opinions, truth[~seen], _RIDGE, _EVEN_HANDED), n_taught)
 
 
 def score_quality(views: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:

@@ -27,6 +27,8 @@ from tickloom.sources.scratch import materialize
 
 _SLOT_BITS = 20
 _PREFIXES, _SUFFIX = (4, 5, 6, 7), 4
+# Smaller chances are the tagger's noise floor, which would add up in a long clean text.
+_LEAST_CHANCE = 0.02
 # Until labels say otherwise, one expected toxic word makes a document of any length a toss-up.
 _PRIOR_CURVE = np.array([3.0, 0.0, -1.2])
 
@@ -91,7 +93,7 @@ def tag_spans(docs: DataFrame, tagger: ChainCRF, carry: tuple[str, ...] = ("doc_
             [*words.span_in_text(first, last), run_sums(chances[toxic], runs) / np.diff(runs)],
             ["start", "end", "probability"],
         )
-        expected = run_sums(chances, words.offsets)
+        expected = run_sums(chances * (chances >= _LEAST_CHANCE), words.offsets)
         return [words.counts, expected, list_column(spans, np.searchsorted(first, words.offsets))]
 
     spans = "spans array<struct<start: long, end: long, probability: double>>"
