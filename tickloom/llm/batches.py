@@ -14,6 +14,10 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 CHUNK_BYTES = 1 << 18
 CHUNK_ROWS = 1 << 12
+BATCH_BYTES = 4 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+Batches = Iterable[pa.RecordBatch]
 
 
 def text_or_empty(column: str = "text") -> Column:
@@ -38,6 +42,28 @@ def chunks(
             first += rows
 
 
+def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], layout: str | T.StructType) -> DataFrame:
+    """``mapInArrow`` for bulky rows, with little memory on either side.
+
+    Both the JVM and the worker hold a few copies of a batch, outside the heap. Unless the session sets
+    a size for batches, it is given ``BATCH_BYTES``, a sixteenth of Spark's default.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, str(BATCH_BYTES))
+
+    def tidily(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch
+            pa.default_memory_pool().release_unused()
+
+    def run(batches: Batches) -> Iterator[pa.RecordBatch]:
+        yield from work(tidily(batches))
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(run, layout)
+
+
 def map_texts(
     rows: DataFrame,
     compute: Callable[[pa.Array], Sequence],
@@ -61,7 +87,7 @@ def map_texts(
             computed = (pa.array(values, kind) for values, kind in zip(compute(texts), kinds))
             yield pa.record_batch([*carried, *computed], names=names)
 
-    return source.mapInArrow(run, layout)
+    return map_batches(source, run, layout)
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

@@ -20,7 +20,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.batches import chunks, list_column, offsets_of, ranges, summed, text_or_empty
+from tickloom.llm.batches import (
+    chunks,
+    list_column,
+    map_batches,
+    offsets_of,
+    ranges,
+    summed,
+    text_or_empty,
+)
 from tickloom.llm.words import split_on_white_space
 from tickloom.sources.scratch import materialize
 
@@ -103,8 +111,8 @@ def count_grams(docs: DataFrame) -> DataFrame:
             grams = stream.grams(ranges(stream.starts, stream.lengths))
             yield pa.table(list(np.unique(grams, return_counts=True)), ["gram", "n"])
 
-    partial = docs.select(text_or_empty()).mapInArrow(
-        lambda batches: summed(counts(batches)), "gram long, n long"
+    partial = map_batches(
+        docs.select(text_or_empty()), lambda batches: summed(counts(batches)), "gram long, n long"
     )
     dealt = partial.withColumn("near_context", F.shiftright("gram", 16)).repartition("near_context")
     totals = dealt.groupBy("near_context", "gram").agg(F.sum("n").alias("n"))

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.batches import map_texts, ranges
+from tickloom.llm.batches import BATCH_BYTES, map_texts, ranges
 from tickloom.llm.bit_predictors import (
     LOGIT_UNIT,
     ORDERS,
@@ -178,7 +178,7 @@ def score_texts(
     def measure(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         return code_lengths(MixingModel(code, slot_bits, shared.value, weights), texts)
 
-    measured = map_texts(docs, measure, "n_bytes long, total_bits double", carry, chunk_bytes=8 << 20)
+    measured = map_texts(docs, measure, "n_bytes long, total_bits double", carry, chunk_bytes=BATCH_BYTES)
     bits = F.col("total_bits")
     return measured.withColumns(
         {"bits_per_byte": bits / F.col("n_bytes"), "score": -math.log10(2) * bits}

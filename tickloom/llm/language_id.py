@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.batches import chunks, map_texts, run_sums, text_or_empty
+from tickloom.llm.batches import chunks, map_batches, map_texts, run_sums, text_or_empty
 from tickloom.llm.sampling import balanced_sample
 from tickloom.llm.words import LOWER, MARK, Characters
 
@@ -72,7 +72,7 @@ def _inverse_frequencies(docs: DataFrame) -> np.ndarray:
             counts[-1] += chunk.num_rows
         yield pa.record_batch({"feature": np.flatnonzero(counts), "n": counts[counts > 0]})
 
-    partial = docs.select(text_or_empty()).mapInArrow(count, "feature long, n long")
+    partial = map_batches(docs.select(text_or_empty()), count, "feature long, n long")
     features, totals = partial.groupBy("feature").sum("n").toArrow().columns
     frequencies = np.zeros(_N_FEATURES + 1)
     frequencies[features.to_numpy()] = totals.to_numpy()

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.batches import offsets_of, run_sums
+from tickloom.llm.batches import map_batches, offsets_of, run_sums
 from tickloom.llm.selection import survivors
 from tickloom.operators.graphs import connected_components
 from tickloom.operators.skew import Lookup, join_lookups
@@ -65,11 +65,9 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     shingle = ", ".join(f"get(words, at + {step})" for step in range(shingle_words))
     starts = f"sequence(0, greatest(size(words) - {shingle_words:d}, 0))"
     hashes = f"transform({starts}, at -> xxhash64(concat_ws(' ', {shingle})))"
-    return (
-        docs.selectExpr("bigint(doc_id) AS doc_id", f"{_WORDS} AS words")
-        .selectExpr("doc_id", f"IF(size(words) = 0, array(), {hashes}) AS hashes")
-        .mapInArrow(_vote, "doc_id long, fingerprint long")
-    )
+    words = docs.selectExpr("bigint(doc_id) AS doc_id", f"{_WORDS} AS words")
+    hashed = words.selectExpr("doc_id", f"IF(size(words) = 0, array(), {hashes}) AS hashes")
+    return map_batches(hashed, _vote, "doc_id long, fingerprint long")
 
 
 @dataclass(frozen=True)

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.batches import chunks, list_column, map_texts
+from tickloom.llm.batches import chunks, list_column, map_batches, map_texts
 from tickloom.llm.words import Words, scramble
 from tickloom.sources.scratch import cached
 
@@ -70,9 +70,7 @@ def find_cues(examples: DataFrame, least_evidence: float, max_cues: int) -> np.n
     ``least_evidence`` is the log likelihood ratio that a term's share of toxic documents must reach
     against the share among all terms. It must also lie a third of the way from there to certainty.
     """
-    partial = examples.select("label", "text").mapInArrow(
-        _count_terms, "term long, n_toxic long, n long"
-    )
+    partial = map_batches(examples.select("label", "text"), _count_terms, "term long, n_toxic long, n long")
     summed = partial.groupBy("term").agg(F.sum("n_toxic").alias("n_toxic"), F.sum("n").alias("n"))
     with cached(summed) as terms:
         usual = terms.agg(F.sum("n_toxic") / F.sum("n")).first()[0]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from itertools import chain
 from pathlib import Path
 
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tickloom.llm.batches import list_column, map_texts, offsets_of, ranges
+from tickloom.llm.batches import BATCH_BYTES, list_column, map_texts, offsets_of, ranges
 from tickloom.llm.words import split_on_white_space
 
 ID_BYTES = 4
@@ -35,13 +36,17 @@ class _Encoder:
     """
 
     def __init__(self, definition: str) -> None:
+        # A task has one core, and further threads would only take memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.words, self.word_ids = pa.array([], pa.string()), pa.array([], pa.binary())
         sample = pa.array([_SPACED_SAMPLE])
-        wordwise = self._word_by_word(sample).equals(self._whole(sample))
-        self.encode = self._word_by_word if wordwise else self._whole
+        self.ignores_spacing = self._word_by_word(sample).equals(self._whole(sample))
+
+    def encode(self, texts: pa.Array) -> pa.BinaryArray:
+        return self._word_by_word(texts) if self.ignores_spacing else self._whole(texts)
 
     def _whole(self, texts: pa.Array) -> pa.BinaryArray:
         ids, counts = [np.empty(0, "<u4")], []
@@ -103,4 +108,4 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, max_length:
         encoded = shared.value["encoder"].encode(texts)
         return [_cut(pc.binary_join_element_wise(encoded, end, b""), max_length)]
 
-    return map_texts(docs, pieces, _PIECES, chunk_bytes=6 << 20).select("doc_id", F.inline("pieces"))
+    return map_texts(docs, pieces, _PIECES, chunk_bytes=BATCH_BYTES).select("doc_id", F.inline("pieces"))

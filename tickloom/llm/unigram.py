@@ -16,7 +16,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.batches import chunks, list_column, map_texts, run_sums, summed, text_or_empty
+from tickloom.llm.batches import (
+    BATCH_BYTES,
+    chunks,
+    list_column,
+    map_batches,
+    map_texts,
+    run_sums,
+    summed,
+    text_or_empty,
+)
 from tickloom.llm.words import split_on_white_space
 from tickloom.operators.grouping import aggregate
 from tickloom.sources.scratch import materialize
@@ -24,7 +33,6 @@ from tickloom.sources.scratch import materialize
 COMMON_WORDS = 1 << 19
 # No word is empty, so the empty string can stand for the end of a text.
 END = ""
-_CHUNK_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -43,7 +51,7 @@ def row_key() -> Column:
 
 
 def _word_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
-    for chunk in chunks(batches, _CHUNK_BYTES):
+    for chunk in chunks(batches, BATCH_BYTES):
         words, _ = split_on_white_space(pc.ascii_lower(chunk[0]))
         yield pa.table(words.value_counts().flatten(), ["word", "n"])
         yield pa.table({"word": pa.array([END], words.type), "n": [chunk.num_rows]})
@@ -51,8 +59,8 @@ def _word_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 def fit_unigrams(docs: DataFrame) -> UnigramModel:
     """Count the tokens of all the documents."""
-    partial = docs.select(text_or_empty()).mapInArrow(
-        lambda batches: summed(_word_counts(batches)), "word string, n long"
+    partial = map_batches(
+        docs.select(text_or_empty()), lambda batches: summed(_word_counts(batches)), "word string, n long"
     )
     counts = materialize(partial.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
     ends = F.max(F.when(F.col("word") == END, F.col("n")))
@@ -91,7 +99,7 @@ def score_unigrams(
         return [np.diff(offsets) + 1, run_sums(logs, offsets), others]
 
     layout = "n_tokens long, common_logs double, others array<string>"
-    partly = map_texts(docs, score_common, layout, [row_key()], chunk_bytes=_CHUNK_BYTES)
+    partly = map_texts(docs, score_common, layout, [row_key()], chunk_bytes=BATCH_BYTES)
     # A text's own figures ride on a stand-in word, which has a space and so matches nothing.
     entries = partly.selectExpr("*", "posexplode(array_prepend(others, ' ')) AS (place, word)")
     entries = entries.selectExpr(
