@@ -56,12 +56,16 @@ def documents(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
     """Rows of id and text, and optionally language and source, with the clashing columns."""
     named = [dict(zip(("doc_id", "text", "lang", "source"), row)) for row in rows]
     made = table(spark, named, "doc_id long, text string, lang string, source string")
-    return with_clashing_columns(made.selectExpr("*", "bigint(length(text)) AS n_chars").coalesce(3))
+    return with_clashing_columns(
+        made.selectExpr("*", "bigint(length(text)) AS n_chars").coalesce(3)
+    )
 
 
 def labels(spark: SparkSession, name: str, values: Iterable[tuple]) -> DataFrame:
     """Rows of id and label."""
-    return table(spark, [{"doc_id": n, name: value} for n, value in values], f"doc_id long, {name} int")
+    return table(
+        spark, [{"doc_id": n, name: value} for n, value in values], f"doc_id long, {name} int"
+    )
 
 
 def by_id(result: DataFrame) -> dict:

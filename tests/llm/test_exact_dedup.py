@@ -73,7 +73,9 @@ def test_an_index_grows_shrinks_and_survives_saving(spark, tmp_path):
     index = DigestIndex.load(spark, str(tmp_path))
     live = [row for row in ROWS if row[0] not in gone]
     assert bag(index.groups()) == grouped(live)
-    assert index.shards.selectExpr("sum(size(digests))").first()[0] == len({text or "" for _, text in live})
+    assert index.shards.selectExpr("sum(size(digests))").first()[0] == len(
+        {text or "" for _, text in live}
+    )
 
     asked = documents(spark, [(1, "copied"), (2, "Copied"), (3, "never seen"), (4, None)])
     assert set(bag(index.find(asked))) == {(1, 894, 299), (4, 9002, 2)}

@@ -36,21 +36,33 @@ def test_words_of_several_scripts():
 
 
 def test_only_ascii_white_space_separates():
-    parts, offsets = split_on_white_space(pa.array(["x", " a\v\fb\x1c\x85\xa0c ", "", " ", "d"])[1:])
+    parts, offsets = split_on_white_space(
+        pa.array(["x", " a\v\fb\x1c\x85\xa0c ", "", " ", "d"])[1:]
+    )
     assert (parts.to_pylist(), offsets.tolist()) == (["a", "b\x1c\x85\xa0c", "d"], [0, 2, 2, 2, 3])
 
 
 def test_broken_utf8_is_replaced(spark):
     # The bytes are invalid on purpose.
     broken = spark.sql("SELECT 1 AS doc_id, string(X'61FF62') AS text")
-    assert bag(map_texts(broken, lambda texts: [texts.to_pylist()], "seen string")) == {(1, "a�b"): 1}
+    assert bag(
+        map_texts(broken, lambda texts: [texts.to_pylist()], "seen string")
+    ) == {(1, "a�b"): 1}
 
 
 def test_a_sample_is_bounded_balanced_and_independent_of_row_order(spark):
-    rows = [(n, "x" * 84, "rare" if n < 10 else "common" if n % 3 else "usual") for n in range(3000)]
+    rows = [
+        (n, "x" * 84, "rare" if n < 10 else "common" if n % 3 else "usual") for n in range(3000)
+    ]
     docs = documents(spark, [*rows, *[rows[10]] * 100, (1, "", None)])
     drawn = balanced_sample(docs, "lang", 100, 9000)
     sizes = bag(drawn, "lang")
-    assert sizes.total() == 90 and sizes["rare",] == 9 and abs(sizes["common",] - sizes["usual",]) < 25
-    assert bag(balanced_sample(docs.repartition(7), "lang", 100, 9000), "doc_id") == bag(drawn, "doc_id")
-    assert binary_labels(labels(spark, "y", [(n, n % 3) for n in range(3000)]), "y", 50).count() == 50
+    assert sizes.total() == 90 and sizes["rare",] == 9 and abs(
+        sizes["common",] - sizes["usual",]
+    ) < 25
+    assert bag(
+        balanced_sample(docs.repartition(7), "lang", 100, 9000), "doc_id"
+    ) == bag(drawn, "doc_id")
+    assert binary_labels(
+        labels(spark, "y", [(n, n % 3) for n in range(3000)]), "y", 50
+    ).count() == 50

@@ -14,7 +14,10 @@ from tests.rows import table
 from tickloom.llm.html_text import extract_text, render
 
 BLOCKS = [
-    ("<h1>A</h1><p>b  <b>c</b>d\n e<p>f<br>g<div>h</div><div>i</div>", "A\n\nb cd e\n\nf\ng\n\nh\ni"),
+    (
+        "<h1>A</h1><p>b  <b>c</b>d\n e<p>f<br>g<div>h</div><div>i</div>",
+        "A\n\nb cd e\n\nf\ng\n\nh\ni",
+    ),
     ("<p>a</p><p></p><p> </p><hr><p>b", "a\n\nb"),
     ("a<br><br>b</br>c</p>d", "a\n\nb\nc\n\nd"),
     ("x<pre>\n  a  b\n\n c</pre>y", "x\n\n  a  b\n\n c\n\ny"),
@@ -28,6 +31,7 @@ BLOCKS = [
 LISTS = [
     ("<ul><li>a<li>b<ul><li>c<br>d</ul><li>e</ul>f", "- a\n- b\n  - c\n    d\n- e\n\nf"),
     ("<ol start=9><li>a<li hidden>x<li>b<br>c<li value=3>d<li>e", "9. a\n10. b\n    c\n3. d\n4. e"),
+    ("<ol type=a start=26><li>x<li>y<ol type=I start=1994><li>z", "z. x\naa. y\n    MCMXCIV. z"),
     ("<ol reversed><li>a<li>b</ol>", "2. a\n1. b"),
     ("<ul style='list-style-type:none'><li>a<li><p>b<p>c", "a\nb\n\nc"),
 ]
@@ -49,11 +53,15 @@ VISIBILITY = [
     ("<p hidden>x<p>a<p style='DISPLAY : none'>x<div>b", "a\n\nb"),
     ("<div style='visibility:hidden'>x <b style='visibility:visible'>a</b> x</div>", "a"),
     ("<details><summary>a</summary>x</details><details open><summary>b</summary>c", "a\nb\nc"),
-    ("<p class='k h'>x<p class=h id=s>a<p class=k>b<style>#s{display:block} .h,q{display:none}", "a\n\nb"),
+    (
+        "<p class='k h'>x<p class=h id=s>a<p class=k>b<style>#s{display:block} .h,q{display:none}",
+        "a\n\nb",
+    ),
     ("<style>.h{display:none!important}</style><p class=h style='display:block'>x", ""),
     ("<style>@media print{p{display:none}} div p{color:red}</style><p aria-hidden=true>a", "a"),
     ("<p>a<b hidden>x<p>x</b>b", "a\n\nb"),
     ("<svg><title/><desc>x</desc><text>a</text></svg>", "a"),
+    ("a<input type=submit value=b><input type=HIDDEN value=x><input type=password value=x>", "a b"),
     ("<body hidden>x", ""),
 ]
 SYNTAX = [
@@ -66,13 +74,16 @@ SYNTAX = [
 ]
 
 
-@pytest.mark.parametrize(("html", "text"), BLOCKS + LISTS + TABLES + VISIBILITY + SYNTAX, ids=lambda s: s[:30])
+@pytest.mark.parametrize(
+    ("html", "text"), BLOCKS + LISTS + TABLES + VISIBILITY + SYNTAX, ids=lambda s: s[:30]
+)
 def test_pages_render_as_a_text_browser_shows_them(html, text):
     assert render(html) == text
 
 
 @pytest.mark.parametrize(
-    "unit", ["<div>w ", "<b>w ", "<ul><li>w ", "<table><td>w ", "<tr><td rowspan=0 colspan=9>w ", "w <"]
+    "unit",
+    ["<div>w ", "<b>w ", "<ul><li>w ", "<table><td>w ", "<tr><td rowspan=0 colspan=9>w ", "w <"],
 )
 def test_no_text_is_lost_and_no_page_blows_up_at_any_depth(unit):
     text = render("<table>" + (unit + " ") * 3000)

@@ -28,7 +28,9 @@ def model(spark):
 
 def test_held_out_texts_are_identified_even_in_a_rare_language(spark, model):
     held_out = texts(2, list(SYLLABLES) * 50, 8)
-    found = by_id(identify_languages(documents(spark, [(n, text, "zz") for n, text, _ in held_out]), model))
+    found = by_id(
+        identify_languages(documents(spark, [(n, text, "zz") for n, text, _ in held_out]), model)
+    )
     assert [found[n].lang_pred for n, _, _ in held_out] == [lang for _, _, lang in held_out]
     assert 0.9 < np.mean([row.score for row in found.values()]) <= 1
 
@@ -55,7 +57,9 @@ def test_a_stronger_lasso_penalty_leaves_fewer_weights(spark, model):
     assert 0 < np.count_nonzero(sparse.weights) < np.count_nonzero(model.weights) / 2
 
 
-@pytest.mark.parametrize(("rows", "expected"), [([], "und"), (ODD_ROWS, "und"), ([(1, None, "aa")], "aa")])
+@pytest.mark.parametrize(
+    ("rows", "expected"), [([], "und"), (ODD_ROWS, "und"), ([(1, None, "aa")], "aa")]
+)
 def test_next_to_no_training_data(spark, rows, expected):
     assert fit_languages(documents(spark, rows)).predict(pa.array(["lomi"]))[0] == [expected]
 

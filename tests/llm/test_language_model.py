@@ -1,4 +1,4 @@
-"""The unigram baseline against plain counting, and the mixing model as a probability distribution."""
+"""The unigram baseline against plain counting, and the mixing model as a distribution."""
 
 from __future__ import annotations
 
@@ -33,9 +33,13 @@ def tokens(text):
 
 def baseline(training, text):
     counts = Counter(token for _, known in training for token in tokens(known))
-    chances = [(counts[token] + 1) / (counts.total() + len(counts) + 1) for token in set(tokens(text))]
+    chances = [
+        (counts[token] + 1) / (counts.total() + len(counts) + 1) for token in set(tokens(text))
+    ]
     own = Counter(tokens(text))
-    score = sum(own[token] * math.log10(chance) for token, chance in zip(set(tokens(text)), chances))
+    score = sum(
+        own[token] * math.log10(chance) for token, chance in zip(set(tokens(text)), chances)
+    )
     return own.total(), sum(n for token, n in own.items() if token in counts), pytest.approx(score)
 
 
@@ -54,7 +58,9 @@ def test_the_baseline_is_exact_however_many_words_are_broadcast(spark, common_wo
     rows = [*TRAINING[-5:], (300, "ka éè ÉÈ unheard unheard"), *ODD_ROWS]
     unigrams = fit_unigrams(documents(spark, TRAINING))
     found = score_unigrams(documents(spark, rows), unigrams, common_words).collect()
-    assert {row.row.doc_id: row[1:] for row in found} == {n: baseline(TRAINING, text) for n, text in rows}
+    assert {row.row.doc_id: row[1:] for row in found} == {
+        n: baseline(TRAINING, text) for n, text in rows
+    }
 
 
 def test_every_byte_is_counted_in_its_own_text_s_context(spark):
@@ -87,7 +93,9 @@ def test_held_out_prose_is_coded_near_its_entropy_and_other_text_is_not(model):
     dice = random.Random(4)
     text = prose(dice, 2000)
     entropy = 2000 * (math.log2(3) + 2 * math.log2(10) + 0.469) / len(text)
-    own, jumbled, foreign = bits_per_byte(model, text, "".join(dice.sample(text, 900)), prose(dice, 99, "bb"))
+    own, jumbled, foreign = bits_per_byte(
+        model, text, "".join(dice.sample(text, 900)), prose(dice, 99, "bb")
+    )
     assert 0.98 * entropy < own < 1.08 * entropy
     assert min(jumbled, foreign) > 2 * own
 
@@ -108,5 +116,7 @@ def test_odd_rows_get_both_scores(spark, training):
     for row in found:
         assert (row.n_tokens, row.n_known, row.base_score) == baseline(training, texts[row.doc_id])
         assert row.train_tokens == 81 * len(training)
-        assert -math.inf < row.score == pytest.approx(-math.log10(2) * row.bits_per_byte * row.n_bytes)
+        assert -math.inf < row.score == pytest.approx(
+            -math.log10(2) * row.bits_per_byte * row.n_bytes
+        )
         assert row.score < 0

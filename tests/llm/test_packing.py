@@ -75,16 +75,23 @@ def test_every_document_can_be_read_back_from_the_sequences(spark, monkeypatch,
 
 def test_pieces_of_one_length_share_sequences_and_repeats_get_their_own_places(spark):
     pieces = spark.range(3001).selectExpr(
-        "id % 2000 AS doc_id", "0 AS start", "2 AS length", *(f"'x' AS {c}" for c in ("rank", "part", "offset"))
+        "id % 2000 AS doc_id",
+        "0 AS start",
+        "2 AS length",
+        *(f"'x' AS {c}" for c in ("rank", "part", "offset")),
     )
     packed = pack_pieces(pieces, 7)
-    assert bag(packed, "sequence_id", "offset", "rank") == {(n // 3, n % 3 * 2, "x"): 1 for n in range(3001)}
+    assert bag(packed, "sequence_id", "offset", "rank") == {
+        (n // 3, n % 3 * 2, "x"): 1 for n in range(3001)
+    }
     assert bag(pack_pieces(pieces.repartition(5), 7)) == bag(packed)
 
 
 def test_a_sequence_whose_length_is_a_power_of_two_is_not_padded(spark):
     def lengths(n_empty):
-        pieces = token_pieces(documents(spark, [(n, None) for n in range(n_empty)]), tokenizer_path(), 1, 8)
+        pieces = token_pieces(
+            documents(spark, [(n, None) for n in range(n_empty)]), tokenizer_path(), 1, 8
+        )
         return bag(assemble_sequences(pack_pieces(pieces, 8), 8), "n_tokens", "length(ids) DIV 4")
 
     assert [lengths(n) for n in (0, 3, 4)] == [{}, {(3, 8): 1}, {(4, 4): 1}]

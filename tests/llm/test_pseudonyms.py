@@ -23,7 +23,9 @@ def figures(value):
 
 def luhn(value):
     digits = map(int, reversed(figures(value)))
-    return sum(sum(divmod(digit * (1 + place % 2), 10)) for place, digit in enumerate(digits)) % 10 == 0
+    return sum(
+        sum(divmod(digit * (1 + place % 2), 10)) for place, digit in enumerate(digits)
+    ) % 10 == 0
 
 
 def iban(value):
@@ -37,17 +39,40 @@ def day(value):
 
 
 VALID = {
-    "card": (luhn, ["4111111111111111", "4111 1111 1111 1111", "3782-822463-10005", "4222222222222"]),
-    "iban": (iban, ["DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432", "MT84MALT011000012345MTLCAST001S"]),
-    "phone": (figures, ["+1 (212) 555-0123", "212.555.0123", "+12125550123", "(013) 555-0100", "+44 20 7946 0958"]),
-    "ssn": (re.compile(r"(?!000|666|9)...-(?!00)..-(?!0000)").match, ["123-45-6789", "899-99-9999"]),
+    "card": (
+        luhn, ["4111111111111111", "4111 1111 1111 1111", "3782-822463-10005", "4222222222222"]
+    ),
+    "iban": (
+        iban,
+        [
+            "DE89 3704 0044 0532 0130 00",
+            "GB82WEST12345698765432",
+            "MT84MALT011000012345MTLCAST001S",
+        ],
+    ),
+    "phone": (
+        figures,
+        ["+1 (212) 555-0123", "212.555.0123", "+12125550123", "(013) 555-0100", "+44 20 7946 0958"],
+    ),
+    "ssn": (
+        re.compile(r"(?!000|666|9)...-(?!00)..-(?!0000)").match, ["123-45-6789", "899-99-9999"]
+    ),
     "ip": (ipaddress.ip_address, ["192.0.2.17", "0.0.0.0", "255.255.255.255"]),
     "date": (day, ["1984-02-29", "29.02.1984", "02/29/1984", "1900-01-01", "2099-12-31"]),
-    "email": (re.compile(r".+@mail\.example\.com").match, ["Jo.Doe+7@mail.example.com", "x" * 40 + "@mail.example.com"]),
+    "email": (
+        re.compile(r".+@mail\.example\.com").match,
+        ["Jo.Doe+7@mail.example.com", "x" * 40 + "@mail.example.com"],
+    ),
 }
 INVALID = [
     "4111111111111112", "DE88 3704 0044 0532 0130 00", "123-456-7890", "666-45-6789", "192.0.2.256",
-    "1.2.3.4.5", "01.2.3.4", "1985-02-29", "1899-12-31", "2020-13-01", "x4111111111111111", "version 2.0",
+    "1.2.3.4.5",
+    "01.2.3.4",
+    "1985-02-29",
+    "1899-12-31",
+    "2020-13-01",
+    "x4111111111111111",
+    "version 2.0",
     "a@b", "0.4111111111111111",
 ]
 VALUES = [value for _, values in VALID.values() for value in values]
@@ -88,7 +113,9 @@ def test_equal_values_stay_linked_however_they_are_spelt(rewritten):
 
 def test_the_key_and_no_other_restores_every_text(spark):
     days = " ".join(f"{date(1900, 1, 1) + timedelta(n)}T10:00" for n in range(0, 73_049, 97))
-    rows = [(1, " and ".join(VALUES + INVALID)), (2, "ka " * 300_000 + VALUES[0]), (3, days), *ODD_ROWS]
+    rows = [
+        (1, " and ".join(VALUES + INVALID)), (2, "ka " * 300_000 + VALUES[0]), (3, days), *ODD_ROWS
+    ]
     docs = documents(spark, rows)
     hidden = pseudonymise(docs, KEY)
     assert not re.search("Exchange|Python|Arrow|Pandas", plan(hidden))
@@ -108,10 +135,14 @@ def test_the_network_is_a_permutation_keyed_by_hmac(spark, key, a, b):
         for turn in range(ROUNDS):
             own = turn % 2
             message = f"tweak|{a}|{b}|{turn}|{halves[1 - own]}".encode()
-            halves[own] = (halves[own] + int(hmac.digest(key, message, "sha256").hex()[:15], 16)) % sizes[own]
+            halves[own] = (
+                halves[own] + int(hmac.digest(key, message, "sha256").hex()[:15], 16)
+            ) % sizes[own]
         return halves[0] * b + halves[1]
 
-    images = spark.range(a * b).selectExpr(Feistel(key).permute("id", a, b, "'tweak'") + " AS image")
+    images = spark.range(a * b).selectExpr(
+        Feistel(key).permute("id", a, b, "'tweak'") + " AS image"
+    )
     found = [row.image for row in images.collect()]
     assert found == [permuted(number) for number in range(a * b)]
     assert sorted(found) == list(range(a * b))

@@ -9,7 +9,13 @@ import pytest
 
 from tests.llm.corpus import ODD_ROWS, by_id, documents, labels, prose, word
 from tickloom.llm.logistic import fit_logistic, sigmoid
-from tickloom.llm.quality import PAGE_MEASURES, co_train, document_views, score_quality, with_page_measures
+from tickloom.llm.quality import (
+    PAGE_MEASURES,
+    co_train,
+    document_views,
+    score_quality,
+    with_page_measures,
+)
 
 JUNK = {
     "symbols": lambda dice: " ".join(word(dice) + "###" for _ in range(60)),
@@ -32,7 +38,9 @@ def test_held_out_documents_are_told_apart_with_honest_scores(spark):
     good = np.array([kind is None for kind, _ in kinds])
     docs = with_page_measures(documents(spark, corpus(kinds) + ODD_ROWS))
     views = document_views(docs, measures=PAGE_MEASURES)
-    known = [*enumerate(good[:200].astype(int)), (0, 1), (1, None), (None, 0), (77_777, 0), (9001, 1)]
+    known = [
+        *enumerate(good[:200].astype(int)), (0, 1), (1, None), (None, 0), (77_777, 0), (9001, 1)
+    ]
     scored = score_quality(views, co_train(views, labels(spark, "quality", known), rounds=1))
 
     assert scored.count() == docs.count()
@@ -46,7 +54,9 @@ def test_held_out_documents_are_told_apart_with_honest_scores(spark):
 
 def test_each_view_teaches_the_other_what_no_label_shows(spark):
     labelled = [(None, "library"), (None, "library"), ("symbols", "farm")] * 100
-    unlabelled = [(None, "library"), (None, "archive"), ("traces", "farm"), ("symbols", "mill")] * 60
+    unlabelled = [
+        (None, "library"), (None, "archive"), ("traces", "farm"), ("symbols", "mill")
+    ] * 60
     kinds = labelled + unlabelled + [("traces", "new"), (None, "mill"), ("symbols", "archive")]
     views = document_views(documents(spark, corpus(kinds)), ["source"], [])
     known = labels(spark, "quality", [(n, int(not kind)) for n, (kind, _) in enumerate(labelled)])
@@ -63,7 +73,9 @@ def test_each_view_teaches_the_other_what_no_label_shows(spark):
 @pytest.mark.parametrize(("rows", "known"), [([], []), (ODD_ROWS, []), (ODD_ROWS, [(9006, 1)])])
 def test_next_to_no_labels_reject_nothing_that_has_words(spark, rows, known):
     views = document_views(documents(spark, rows))
-    scored = score_quality(views, co_train(views, labels(spark, "quality", known), rounds=1)).collect()
+    scored = score_quality(
+        views, co_train(views, labels(spark, "quality", known), rounds=1)
+    ).collect()
     assert len(scored) == len(rows)
     assert all(row.keep == (row.doc_id not in (9001, 9002, 9003)) for row in scored)
 

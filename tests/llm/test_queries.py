@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-import hashlib
 import os
 import zlib
 
+import duckdb
 import numpy as np
 import pandas as pd
 import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tests.compare import bag
+from tests.compare import assert_same_table, bag
 from tests.llm.corpus import ODD_ROWS, documents, labels
 from tests.llm.test_decontamination import benchmark
 from tests.llm.test_simhash import simhash
@@ -23,7 +23,9 @@ from tickloom.sources.scratch import materialize
 
 @pytest.fixture(scope="module")
 def truth(medium_dir):
-    docs, known = (pd.read_parquet(f"{medium_dir}/{name}.parquet") for name in ("documents", "labels"))
+    docs, known = (
+        pd.read_parquet(f"{medium_dir}/{name}.parquet") for name in ("documents", "labels")
+    )
     items = pd.read_parquet(f"{medium_dir}/benchmark.parquet").text
     docs["leaks"] = [any(item in text for item in items) for text in docs.text]
     return docs.merge(known, how="left")
@@ -32,7 +34,9 @@ def truth(medium_dir):
 @pytest.fixture
 def run(spark, medium_dir, truth):
     def run(query):
-        result = truth.merge(query(spark, medium_dir).toPandas(), on="doc_id", suffixes=("", "_new"))
+        result = truth.merge(
+            query(spark, medium_dir).toPandas(), on="doc_id", suffixes=("", "_new")
+        )
         assert set(result.doc_id) == set(truth.doc_id)
         return result
 
@@ -69,10 +73,15 @@ def test_no_address_survives_and_a_missing_key_is_pointed_out(run):
     assert found.text.str.len().equals(found.text_new.str.len())
 
 
-def test_digests_are_spelt_in_lower_case_hex(run):
-    copies, near = run(queries.exact_duplicate_groups), run(queries.near_duplicate_components)
-    assert copies.text_sha256.tolist() == [hashlib.sha256(t.encode()).hexdigest() for t in copies.text]
-    assert copies.keep_id.equals(copies.groupby("text").doc_id.transform("max").rename("keep_id"))
+def test_groups_of_copies_match_their_sql(spark, medium_dir):
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{medium_dir}/documents.parquet").create_view("documents")
+        expected = connection.sql(queries.EXACT_DUPLICATE_GROUPS_SQL).to_arrow_table()
+    assert_same_table(queries.exact_duplicate_groups(spark, medium_dir), expected)
+
+
+def test_fingerprints_are_spelt_in_sixteen_hex_digits(run):
+    near = run(queries.near_duplicate_components)
     assert near.fingerprint.tolist() == [f"{simhash(text) % 2**64:016x}" for text in near.text]
 
 
@@ -82,7 +91,9 @@ def test_pieces_carry_the_checksums_of_their_ids(run):
     assert pieces.length.sum() > 0.99 * 2048 * pieces.sequence_id.nunique()
     for piece in pieces.sample(100, random_state=0).itertuples():
         ids = np.array([*tokenizer.encode(piece.text, add_special_tokens=False).ids, 1], "<u4")
-        assert (piece.doc_tokens, piece.ids_crc32) == (len(ids), zlib.crc32(ids[piece.start :][: piece.length]))
+        assert (piece.doc_tokens, piece.ids_crc32) == (
+            len(ids), zlib.crc32(ids[piece.start :][: piece.length])
+        )
 
 
 def test_each_stage_s_decisions_take_effect(spark, medium_dir, truth):
@@ -99,7 +110,9 @@ def test_each_stage_s_decisions_take_effect(spark, medium_dir, truth):
 
 
 @pytest.mark.parametrize(
-    ("rows", "packed"), [([], set()), (ODD_ROWS, {9002, 9004, 9005, 9006, 9007, 9008})], ids=["empty", "odd"]
+    ("rows", "packed"),
+    [([], set()), (ODD_ROWS, {9002, 9004, 9005, 9006, 9007, 9008})],
+    ids=["empty", "odd"],
 )
 def test_the_pipeline_on_odd_tables(spark, tmp_path, rows, packed):
     documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
@@ -113,4 +126,6 @@ def test_the_command_line_stores_a_query_s_result(spark, small_dir, tmp_path):
     main(["page_texts", "--data", small_dir, "--output", f"{tmp_path}/texts"], spark)
     texts = pd.read_parquet(f"{tmp_path}/texts")
     assert sorted(texts.page_id) == sorted(pd.read_parquet(f"{small_dir}/pages.parquet").page_id)
-    assert texts.text.str.contains("©").all() and not texts.text.str.contains(r"track\(|margin|<p>").any()
+    assert texts.text.str.contains("©").all() and not texts.text.str.contains(
+        r"track\(|margin|<p>"
+    ).any()

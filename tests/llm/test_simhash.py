@@ -14,7 +14,13 @@ import xxhash
 from tests.compare import bag
 from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.rows import table
-from tickloom.llm.simhash import Ring, close_pairs, drop_near_duplicates, fingerprints, near_duplicates
+from tickloom.llm.simhash import (
+    Ring,
+    close_pairs,
+    drop_near_duplicates,
+    fingerprints,
+    near_duplicates,
+)
 
 
 def signed(number):
@@ -28,7 +34,9 @@ def distance(a, b):
 def simhash(text, size=3):
     words = [word.encode().lower() for word in re.findall(r"[^\x20\x09-\x0D]+", text or "")]
     starts = range(max(len(words) - size + 1, bool(words)))
-    hashes = np.array([xxhash.xxh64_intdigest(b" ".join(words[n : n + size]), 42) for n in starts], "u8")
+    hashes = np.array(
+        [xxhash.xxh64_intdigest(b" ".join(words[n : n + size]), 42) for n in starts], "u8"
+    )
     return signed(sum(1 << bit for bit in range(64) if 2 * np.sum(hashes >> bit & 1) > len(hashes)))
 
 

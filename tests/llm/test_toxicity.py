@@ -41,7 +41,9 @@ def test_a_very_long_chain_stays_finite():
 
 
 def test_marked_spans_teach_a_phrase_whose_words_are_harmless_alone(spark):
-    dice, rows = random.Random(2), [{"doc_id": -1, "text": None, "spans": [None, {"start": 5, "end": 9}]}]
+    dice, rows = random.Random(2), [
+        {"doc_id": -1, "text": None, "spans": [None, {"start": 5, "end": 9}]}
+    ]
     for n in range(300):
         lead, phrase = prose(dice, 12) + " ", ["wet sock", "wet", "sock"][n % 3]
         spans = [{"start": len(lead), "end": len(lead) + 8}] if n % 3 == 0 else None
@@ -70,7 +72,9 @@ def model(spark):
     # One toxic text with a harmless name in it has been copied, with small changes, very often.
     copied = insulting(dice, 200) + " zanzibar zanzibar"
     copies = [(n, f"{copied} {prose(dice, 1)}") for n in range(600, 2400, 6)]
-    known = [(n, int(n % 6 == 0)) for n, _ in rows + copies] + [(9001, 1), (9002, None), (None, 1), (0, 1)]
+    known = [(n, int(n % 6 == 0)) for n, _ in rows + copies] + [
+        (9001, 1), (9002, None), (None, 1), (0, 1)
+    ]
     return fit_toxicity(documents(spark, rows + copies + ODD_ROWS), labels(spark, "toxic", known))
 
 

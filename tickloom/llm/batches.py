@@ -42,11 +42,13 @@ def chunks(
             first += rows
 
 
-def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], layout: str | T.StructType) -> DataFrame:
+def map_batches(
+    rows: DataFrame, work: Callable[[Batches], Batches], layout: str | T.StructType
+) -> DataFrame:
     """``mapInArrow`` for bulky rows, with little memory on either side.
 
-    Both the JVM and the worker hold a few copies of a batch, outside the heap. Unless the session sets
-    a size for batches, it is given ``BATCH_BYTES``, a sixteenth of Spark's default.
+    Both the JVM and the worker hold a few copies of a batch, outside the heap. Unless the session
+    sets a size for batches, it is given ``BATCH_BYTES``, a sixteenth of Spark's default.
     """
     settings = rows.sparkSession.conf
     if settings.get(_BATCH_SETTING, None) is None:

@@ -65,7 +65,8 @@ class ByteStream:
 class ByteCode:
     """A Huffman code for bytes, which asks about half as many decisions as their eight bits would.
 
-    The decisions of byte ``b`` lie from ``starts[b]`` on in ``nodes`` and ``bits``. The root is node 0.
+    The decisions of byte ``b`` lie from ``starts[b]`` on in ``nodes`` and ``bits``. The root is
+    node 0.
     """
 
     def __init__(self, frequencies: np.ndarray) -> None:
@@ -84,7 +85,7 @@ class ByteCode:
         self.nodes, self.bits = np.concatenate(paths).T.copy()
 
     def decisions(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For every decision in the grams' bytes: the place of its gram, its node and its outcome."""
+        """For every decision in the grams' bytes: its gram's place, its node and its outcome."""
         symbols = grams & 0xFF
         lengths = self.lengths.take(symbols)
         owners = np.repeat(np.arange(len(grams)), lengths)
@@ -143,7 +144,7 @@ def _finish_block(key: tuple, counted: pa.Table) -> pa.Table:
 
 @dataclass(frozen=True)
 class BitPredictors:
-    """The code, the log odds in each slot, and those ``left_out``: without one 0, and without one 1."""
+    """The code and each slot's log odds; in ``left_out`` without one 0, and without one 1."""
 
     code: ByteCode
     slot_bits: int

@@ -55,7 +55,7 @@ def forward_backward(
 
 
 class Tokens(NamedTuple):
-    """Sequences laid end to end: a row of weight slots per kind of feature, and where each opens."""
+    """Sequences end to end: a row of weight slots per kind of feature, and where each opens."""
 
     slots: np.ndarray
     opens: np.ndarray

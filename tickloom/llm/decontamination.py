@@ -1,8 +1,8 @@
 """Finding benchmark items in a corpus, verbatim or with a few words changed.
 
-An item of ``m`` words may differ from a passage by ``k = floor(error_rate * m)`` inserted, deleted or
-replaced words. Cut into ``k + 1`` pieces, it keeps one of them intact. So only the surroundings of
-exact hits on a piece need their edit distance taken, and no match is missed.
+An item of ``m`` words may differ from a passage by ``k = floor(error_rate * m)`` inserted, deleted
+or replaced words. Cut into ``k + 1`` pieces, it keeps one of them intact. So only the surroundings
+of exact hits on a piece need their edit distance taken, and no match is missed.
 
 Case, punctuation and spacing don't count. Items without words match nothing, and a very short item
 matches wherever its words occur. The benchmark goes to the documents in blocks of bounded size, so
@@ -38,14 +38,18 @@ class _PieceIndex:
     def __init__(self, items: Sequence[tuple[int | None, str]], error_rate: float) -> None:
         words = Words(pa.array([text for _, text in items], pa.string()))
         self.item_ids = [item_id for item_id, _ in items]
-        self.patterns = [" ".join(words.spelt(*run)) for run in zip(words.offsets, words.offsets[1:])]
+        self.patterns = [
+            " ".join(words.spelt(*run)) for run in zip(words.offsets, words.offsets[1:])
+        ]
         self.sizes = words.counts
         self.budgets = np.floor(error_rate * self.sizes + 1e-9).astype(np.int64)
 
         n_pieces = np.where(self.sizes > 0, self.budgets + 1, 0)
         owners = np.repeat(np.arange(len(items)), n_pieces)
         numbers = ranges(np.zeros(len(items), np.int64), n_pieces)
-        starts, ends = ((numbers + step) * self.sizes[owners] // n_pieces[owners] for step in (0, 1))
+        starts, ends = (
+            (numbers + step) * self.sizes[owners] // n_pieces[owners] for step in (0, 1)
+        )
         lengths, places = np.minimum(ends - starts, _PROBE_WORDS), words.offsets[owners] + starts
         hashes = SpanHasher(words.hashes)(places, places + lengths)
 
@@ -69,7 +73,8 @@ class _PieceIndex:
     def _windows(self, words: Words) -> Iterator[tuple[int, int, int]]:
         """Each item with the runs of words that may hold it, merged so that none is read twice."""
         places, pieces = self._hits(words)
-        items, texts, origins = self.owners[pieces], words.owners[places], places - self.starts[pieces]
+        items, texts = self.owners[pieces], words.owners[places]
+        origins = places - self.starts[pieces]
         low = np.maximum(origins - self.budgets[items], words.offsets[texts])
         high = np.minimum(origins + (self.sizes + self.budgets)[items], words.offsets[texts + 1])
 
@@ -110,8 +115,9 @@ def find_passages(
 ) -> DataFrame:
     """``doc_id``, ``item_id``, ``distance``, ``start`` and ``end`` for each item in each document.
 
-    ``benchmark`` has ``item_id`` and ``text``. The passage given is the closest, the first of equally
-    close ones, in characters from 0 with its end excluded. The corpus is read once per block.
+    ``benchmark`` has ``item_id`` and ``text``. The passage given is the closest, the first of
+    equally close ones, in characters from 0 with its end excluded. The corpus is read once per
+    block.
     """
     if not 0 <= error_rate < 1:
         raise ValueError("error_rate must be at least 0 and below 1")
@@ -146,5 +152,5 @@ def contamination(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.2
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.2) -> DataFrame:
-    """The documents, with all their columns, that hold no item. Rows that share an id go together."""
+    """The documents that hold no item. Rows that share an id go together."""
     return without(docs, find_passages(docs, benchmark, error_rate))

@@ -1,8 +1,8 @@
 """Exact duplicates through a sharded cuckoo-filter index of live digests.
 
 Only digests travel to the shards. One that misses its shard's filter is new, and its text is never
-looked at again. Texts whose digest hit are put into buckets by digest and compared whole, so neither
-a false hit nor a collision of digests can join different texts.
+looked at again. Texts whose digest hit are put into buckets by digest and compared whole, so
+neither a false hit nor a collision of digests can join different texts.
 
 Texts are equal when they are identical; null equals empty. Copies are counted within each task
 before any shuffle, and a large group of them is salted when its verdict is handed back.
@@ -11,7 +11,7 @@ before any shuffle, and a large group of them is salted when its verdict is hand
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -27,7 +27,8 @@ from tickloom.sources.scratch import materialize
 from tickloom.sources.tables import local_table
 
 DIGESTS_PER_SHARD = 500_000
-# A shard: its filter, its stored keys with their live copies, and the keys that have hit the filter.
+_LEAST_STEP = 64
+# A shard: its filter, its stored keys with their live copies, and the keys that have hit.
 _SHARD = "shard long, slots binary, digests array<long>, copies array<long>, hits array<long>"
 
 
@@ -37,6 +38,11 @@ def _count_digests(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield from counts.rename_columns({"count_all": "n"}).to_batches()
 
 
+def _totals(counted: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    digests, places = np.unique(counted["digest"].to_numpy(), return_inverse=True)
+    return digests, np.bincount(places, counted["n"].to_numpy()).astype(np.int64)
+
+
 class _Shard:
     """One row of the index, unpacked in the task that works on it."""
 
@@ -50,7 +56,15 @@ class _Shard:
         else:
             self.filter = CuckooFilter.holding(self.digests)
 
-    def insert(self, digests: np.ndarray, copies: np.ndarray) -> None:
+    def insert(self, arrivals: pa.Table) -> None:
+        """Pass digests through the filter in steps that grow with it, so the work is linear."""
+        done = 0
+        while done < arrivals.num_rows:
+            step = max(len(self.digests) // 4, done // 16, _LEAST_STEP)
+            self._admit(*_totals(arrivals.slice(done, step)))
+            done += step
+
+    def _admit(self, digests: np.ndarray, copies: np.ndarray) -> None:
         hit = self.filter.contains(digests)
         known = hit.copy()
         known[hit] = np.isin(digests[hit], self.digests)
@@ -61,12 +75,11 @@ class _Shard:
         self.copies[np.searchsorted(self.digests, digests)] += copies
         if not self.filter.insert(fresh):
             self.filter = CuckooFilter.holding(self.digests, 2 * len(self.filter.slots))
-        # Further copies in the same delivery meet the mark that the first has just left.
-        further = digests[copies > 1]
-        hits = [self.hits, digests[hit], further[self.filter.contains(further)]]
-        self.hits = np.unique(np.concatenate(hits))
+        # Copies that arrive together would hit the mark that the first of them has just left.
+        self.hits = np.union1d(self.hits, digests[hit | (copies > 1)])
 
-    def delete(self, digests: np.ndarray, copies: np.ndarray) -> None:
+    def delete(self, departures: pa.Table) -> None:
+        digests, copies = _totals(departures)
         self.copies[np.searchsorted(self.digests, digests)] -= copies
         live = self.copies > 0
         self.filter.delete(self.digests[~live])
@@ -153,7 +166,7 @@ class DigestIndex:
         return materialize(self._keyed(content).drop("text"), "digests")
 
     @staticmethod
-    def _meet(entries: DataFrame, shards: DataFrame, work, layout: str) -> DataFrame:
+    def _meet(entries: DataFrame, shards: DataFrame, work: Callable, layout: str) -> DataFrame:
         """Run ``work`` on each shard together with the counted digests that belong to it."""
         counted = entries.select("shard", "digest").mapInArrow(
             _count_digests, "shard long, digest long, n long"
@@ -161,11 +174,10 @@ class DigestIndex:
         both = counted.groupBy("shard").cogroup(shards.groupBy("shard"))
         return materialize(both.applyInArrow(work, layout), "shards")
 
-    def _changed(self, entries: DataFrame, change) -> DataFrame:
+    def _changed(self, entries: DataFrame, change: Callable[[_Shard, pa.Table], None]) -> DataFrame:
         def work(key: tuple, counted: pa.Table, stored: pa.Table) -> pa.Table:
-            sums = counted.group_by("digest").aggregate([("n", "sum")]).sort_by("digest")
             shard = _Shard(stored)
-            change(shard, sums["digest"].to_numpy(), sums["n_sum"].to_numpy())
+            change(shard, counted)
             return shard.packed(key[0].as_py())
 
         return self._meet(entries, self.shards, work, _SHARD)

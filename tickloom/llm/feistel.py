@@ -1,7 +1,8 @@
 """A keyed permutation of the numbers below ``a * b``, as a Spark SQL expression.
 
 A number is split into one half below ``a`` and one below ``b``. In turn, each half is shifted by an
-HMAC of the other (Black and Rogaway, 2002). The domain is met exactly, so no cycle walking is needed.
+HMAC of the other (Black and Rogaway, 2002). The domain is met exactly, so no cycle walking is
+needed.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ ROUNDS = 10
 
 
 def let(body: str, **values: str) -> str:
-    """Evaluate expressions once, each able to use those before it, and name them within ``body``."""
+    """Evaluate expressions once and in order, and name them within ``body``."""
     for name, value in reversed(values.items()):
         body = f"transform(array({value}), {name} -> {body})[0]"
     return body
@@ -38,7 +39,8 @@ class Feistel:
 
     def _keyed_hash(self, message: str) -> str:
         """The first 60 bits of HMAC-SHA-256."""
-        block = (self.key if len(self.key) <= 64 else hashlib.sha256(self.key).digest()).ljust(64, b"\0")
+        key = self.key if len(self.key) <= 64 else hashlib.sha256(self.key).digest()
+        block = key.ljust(64, b"\0")
         inner, outer = (bytes(byte ^ pad for byte in block).hex() for pad in (0x36, 0x5C))
         digest = f"sha2(X'{outer}' || unhex(sha2(X'{inner}' || binary({message}), 256)), 256)"
         return f"bigint(conv(left({digest}, 15), 16, 10))"
@@ -58,17 +60,21 @@ class Feistel:
             f" (_halves, _round) -> IF(_round % 2 = 0, {even}, {odd}),"
             " _halves -> _halves.high * _b + _halves.low)"
         )
-        return let(network, _number=f"bigint({number})", _a=f"bigint({a})", _b=f"bigint({b})", _tweak=tweak)
+        return let(
+            network, _number=f"bigint({number})", _a=f"bigint({a})", _b=f"bigint({b})", _tweak=tweak
+        )
 
     def permute_numeral(self, numeral: str, radix: int, tweak: str) -> str:
         """Another lower-case numeral of the same length and radix. Its value must fit 63 bits."""
         high = "length(_numeral) DIV 2"
         a, b = (f"pow({radix}, {places})" for places in (high, f"length(_numeral) - {high}"))
         image = self.permute(f"conv(_numeral, {radix}, 10)", a, b, tweak)
-        return let(f"lpad(lower(conv({image}, 10, {radix})), length(_numeral), '0')", _numeral=numeral)
+        return let(
+            f"lpad(lower(conv({image}, 10, {radix})), length(_numeral), '0')", _numeral=numeral
+        )
 
     def permute_fields(self, fields: Sequence[Field], layout: str, tweak: str) -> str:
-        """Other numbers for the fields, permuted as one, and spelt by a ``format_string`` layout."""
+        """Permute the fields as one number, and spell them by a ``format_string`` layout."""
 
         def choices(some: Sequence[Field]) -> str:
             return f"({' * '.join(['1L', *(str(each.size) for each in some)])})"

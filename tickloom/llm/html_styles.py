@@ -1,4 +1,4 @@
-"""Which elements are shown, and as what: browser defaults, simple style sheets and inline styles."""
+"""Which elements are shown, and how: browser defaults, simple style sheets and inline styles."""
 
 from __future__ import annotations
 
@@ -9,29 +9,34 @@ from collections.abc import Iterable, Iterator
 from tickloom.llm.html_tree import BLOCKS, CELLS, ROW_GROUPS, Element
 
 # What a browser with scripts turned on does without any style sheet.
-_NOT_RENDERED = """audio canvas datalist desc iframe metadata noembed noframes noscript rp script style
-    template title video""".split()
+_NOT_RENDERED = """audio canvas datalist desc iframe metadata noembed noframes noscript rp
+    script style template title video""".split()
 _DEFAULTS = {
-    **dict.fromkeys([*BLOCKS, *ROW_GROUPS, *CELLS, "tr", "caption", "option"], {"display": "block"}),
+    **dict.fromkeys(
+        [*BLOCKS, *ROW_GROUPS, *CELLS, "tr", "caption", "option"], {"display": "block"}
+    ),
     **dict.fromkeys(_NOT_RENDERED, {"display": "none"}),
     **dict.fromkeys(
-        ["listing", "plaintext", "pre", "textarea", "xmp"], {"display": "block", "white-space": "pre"}
+        ["listing", "plaintext", "pre", "textarea", "xmp"],
+        {"display": "block", "white-space": "pre"},
     ),
 }
 _DECLARATION = re.compile(
-    r"(?:^|;)\s*+(display|visibility|white-space|text-align|list-style(?:-type)?)\s*+:\s*+([a-z-]++)"
-    r"[^;!]*+(!\s*important)?"
+    r"(?:^|;)\s*+(display|visibility|white-space|text-align|list-style(?:-type)?)"
+    r"\s*+:\s*+([a-z-]++)[^;!]*+(!\s*important)?"
 )
 _SIMPLE_SELECTOR = re.compile(r"(?:[a-zA-Z][\w-]*+)?(?:[.#][\w-]++)*+")
 
 
 def _declarations(block: str) -> list[tuple[str, str, bool]]:
     found = _DECLARATION.findall(block.lower())
-    return [(name.removesuffix("-type"), value, bool(important)) for name, value, important in found]
+    return [
+        (name.removesuffix("-type"), value, bool(important)) for name, value, important in found
+    ]
 
 
 def _rules(sheet: str) -> Iterator[tuple[str, str]]:
-    """The selectors and declarations of the top-level rules; those within ``@media`` are left out."""
+    """The selectors and declarations of the top-level rules, without those within ``@media``."""
     depth, selectors = 0, ""
     parts = re.split(r"([{}])", re.sub(r"/\*.*?(?:\*/|\Z)", "", sheet, flags=re.DOTALL))
     for text, brace in zip(parts[::2], parts[1::2]):
@@ -68,8 +73,12 @@ class Styles:
         if self._rules:
             classes = (f".{name}" for name in attributes.get("class", "").split())
             names = {element.tag, f"#{attributes.get('id')}", *classes}
-            rules = (rule for name in names for rule in self._rules.get(name, ()) if rule[1] <= names)
-            declared = [each for *_, block in sorted(rules, key=lambda rule: rule[0]) for each in block]
+            rules = (
+                rule for name in names for rule in self._rules.get(name, ()) if rule[1] <= names
+            )
+            declared = [
+                each for *_, block in sorted(rules, key=lambda rule: rule[0]) for each in block
+            ]
         if "style" in attributes:
             declared += _declarations(attributes["style"])
         by_weight = sorted(declared, key=lambda declaration: declaration[2])

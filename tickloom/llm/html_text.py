@@ -28,6 +28,9 @@ _GUTTER = 2
 _LISTS = frozenset(("dir", "menu", "ol", "ul"))
 _SET_APART = HEADINGS | _LISTS | {"blockquote", "dl", "figure", "hr", "p", "pre", "table"}
 _INDENTS = {"blockquote": "    ", "dd": "    "}
+_INPUTS_WITHOUT_TEXT = frozenset("checkbox color file hidden image password radio range".split())
+# The digits 0 to 9 in Roman signs, where 0, 1 and 2 stand for a place's one, five and ten.
+_ROMAN_DIGITS = ("", "0", "00", "000", "01", "1", "10", "100", "1000", "02")
 _COLLAPSIBLE = re.compile(r"[\t\n\f\r][ \t\n\f\r]*| [ \t\n\f\r]+")
 
 
@@ -44,6 +47,18 @@ def _number(element: Element, name: str, default: int) -> int:
     return int(found[1]) if found else default
 
 
+def _numeral(number: int, kind: str) -> str:
+    """A list number in letters (``a``, ``A``), in Roman numerals (``i``, ``I``) or in digits."""
+    spelt = str(number)
+    if kind in ("a", "A") and number > 0:
+        before, last = divmod(number - 1, 26)
+        spelt = (_numeral(before, kind) if before else "") + chr(ord("a") + last)
+    elif kind in ("i", "I") and 0 < number < 4000:
+        places = zip(f"{number:04d}", ("m", "cdm", "xlc", "ivx"))
+        spelt = "".join(signs[int(n)] for digit, signs in places for n in _ROMAN_DIGITS[int(digit)])
+    return spelt.upper() if kind.isupper() else spelt
+
+
 class _Flow:
     """The lines of one box. Spaces and margins that meet collapse into one."""
 
@@ -93,6 +108,7 @@ class _Markers:
 
     def __init__(self, listing: Element, style: dict[str, str]) -> None:
         self.kind = "none" if style.get("list-style") == "none" else listing.tag
+        self.numerals = listing.attributes.get("type", "1")
         self.step = -1 if "reversed" in listing.attributes else 1
         n_items = sum(getattr(child, "tag", "") == "li" for child in listing.children)
         self.next = _number(listing, "start", 1 if self.step > 0 else n_items)
@@ -100,7 +116,7 @@ class _Markers:
     def take(self, item: Element) -> str:
         number = _number(item, "value", self.next)
         self.next = number + self.step
-        return {"ol": f"{number}. ", "none": ""}.get(self.kind, "- ")
+        return {"ol": f"{_numeral(number, self.numerals)}. ", "none": ""}.get(self.kind, "- ")
 
 
 class _Inherited(NamedTuple):
@@ -117,7 +133,7 @@ class _Cell(NamedTuple):
 
 
 def _aligned(rows: list[list[_Cell]]) -> Iterator[str]:
-    """The lines of a table. Columns are as wide as their cells need, and empty ones take no room."""
+    """The lines of a table. Columns are as wide as their cells need; empty ones take no room."""
     widths = [0] * (MOST_ALIGNED_COLUMNS + 1)
     filled = (cell for row in rows for cell in row if cell.lines)
     for first, stop, lines, _ in sorted(filled, key=lambda cell: cell.stop - cell.first):
@@ -171,6 +187,10 @@ class _Renderer:
                 flow.write(*((child, inner.white_space) if inner.visible else " "))
             elif child.tag == "br":
                 flow.break_line()
+            elif child.tag == "input":
+                kind, value = (child.attributes.get(name, "") for name in ("type", "value"))
+                if inner.visible and kind.lower() not in _INPUTS_WITHOUT_TEXT:
+                    flow.write(f" {value} ")
             elif child.tag == "table" or not display.startswith(("inline", "contents")):
                 margin = child.tag in _SET_APART and not (child.tag in _LISTS and outer.markers)
                 flow.end_block(margin)

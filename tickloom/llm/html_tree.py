@@ -68,7 +68,7 @@ def _decoded(text: str) -> str:
 
 
 class _TreeBuilder:
-    """Keeps the open elements. ``html`` and ``body`` are always open, and ``head`` needs no element."""
+    """Keeps the open elements. ``html`` and ``body`` are always open; ``head`` needs none."""
 
     def __init__(self) -> None:
         body = Element("body")
@@ -94,7 +94,7 @@ class _TreeBuilder:
             self.interrupted = [] if in_table else (self.interrupted + styled)[-3:]
 
     def _append(self, node: Element | str) -> None:
-        """Add a node to the current element. What strays into a table's frame goes before the table."""
+        """Add a node to the current element. What strays into a table's frame goes before it."""
         if self.open[-1].tag in _TABLE_FRAME and getattr(node, "tag", "") not in _TABLE_PARTS:
             self.open[self._find(["table"]) - 1].children.insert(-1, node)
         else:
@@ -115,7 +115,7 @@ class _TreeBuilder:
             self._push(Element(element.tag, element.attributes))
 
     def _enter_table(self, tag: str) -> bool:
-        """Make the parent of a table part current, implying a body and a row where they are missing."""
+        """Make the parent of a table part current, implying a missing body or row."""
         depth = self._find(["table"], ["template"])
         if not depth:
             return False
@@ -154,7 +154,9 @@ class _TreeBuilder:
         if tag == "br" or tag == "p" and not self._find(["p"], _SCOPES):
             self._append(Element(tag))
         elif tag in _TABLE_PARTS or tag in ("table", "template"):
-            self._close(self._find([tag], ["template"] if tag == "template" else ["table", "template"]))
+            self._close(
+                self._find([tag], ["template"] if tag == "template" else ["table", "template"])
+            )
         elif tag in BLOCKS or tag in ("button", "object"):
             scopes = _SCOPES | {"ol", "ul"} if tag == "li" else _SCOPES
             self._close(self._find(HEADINGS if tag in HEADINGS else [tag], scopes))

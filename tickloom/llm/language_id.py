@@ -2,12 +2,13 @@
 
 A text is the TF-IDF vector of its hashed n-grams, scaled to length one. Document frequencies are
 counted over all labelled documents. The weights are learnt from a bounded sample by
-follow-the-regularised-leader with elastic-net penalties (McMahan and others, 2013), which leaves most
-of them at zero, and a part of the sample that they haven't seen sets the temperature.
+follow-the-regularised-leader with elastic-net penalties (McMahan and others, 2013), which leaves
+most of them at zero, and a part of the sample that they haven't seen sets the temperature.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import cycle, islice
@@ -33,7 +34,7 @@ _Example = tuple[np.ndarray, np.ndarray, int]
 
 
 class _Grams:
-    """The distinct hashed n-grams of some texts, with counts. Whatever is no letter is one space."""
+    """The distinct hashed n-grams of some texts, with counts. Non-letters count as a space."""
 
     def __init__(self, texts: pa.Array) -> None:
         characters = Characters(pc.utf8_lower(texts))
@@ -85,12 +86,13 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
 
 
 def _examples(sample: list[tuple[int, str]], idf: np.ndarray) -> list[_Example]:
-    """Features, values and class of each whole text, and of an excerpt that stands for short ones."""
+    """Features, values and class of each whole text, and of an excerpt as a short text."""
     classes, texts, examples = [], [], []
     for (label, text), length in zip(sample, cycle(_EXCERPT_CHARS)):
         classes += [label, label]
         texts += [text, text[max(len(text) - length, 0) // 2 :][:length]]
-    for chunk in chunks([pa.record_batch({"label": classes, "text": pa.array(texts, pa.string())})]):
+    batch = pa.record_batch({"label": classes, "text": pa.array(texts, pa.string())})
+    for chunk in chunks([batch]):
         grams = _Grams(chunk["text"])
         features, values = grams.features.astype(np.int32), grams.tf_idf(idf)
         for row in np.flatnonzero(grams.has_letter):
@@ -167,7 +169,9 @@ class LanguageModel:
         grams = _Grams(texts)
         rows, values = self.rows.take(grams.features), grams.tf_idf(self.idf)
         by_language = (column.take(rows) * values for column in self.weights.T)
-        logits = np.column_stack([run_sums(part, grams.offsets, np.float32) for part in by_language])
+        logits = np.column_stack(
+            [run_sums(part, grams.offsets, np.float32) for part in by_language]
+        )
         chances = _softmax(logits.astype(float) / self.temperature)
         best = np.array(self.languages)[chances.argmax(axis=1)]
         best = np.where(grams.has_letter, best, UNDETERMINED)
@@ -179,18 +183,17 @@ def fit_languages(
 ) -> LanguageModel:
     """Learn from the ``text`` of documents with a non-null ``lang``.
 
-    The weights come from at most ``max_rows`` whole documents and ``max_bytes`` of text, shared evenly
-    among the languages. Without any, the model calls every text undetermined.
+    The weights come from at most ``max_rows`` whole documents and ``max_bytes`` of text, shared
+    evenly among the languages. Without any, the model calls every text undetermined.
     """
     labelled = docs.select("doc_id", F.col("lang").cast("string"), "text").dropna(subset="lang")
     idf = _inverse_frequencies(labelled)
     drawn = balanced_sample(labelled, "lang", max_rows, max_bytes)
     rows = sorted(drawn.select(F.xxhash64("text"), "lang", text_or_empty()).collect())
-    by_language: dict[str, int] = {}
-    fitted, held_back = [], []
+    by_language, fitted, held_back = Counter(), [], []
     languages = sorted({lang for _, lang, _ in rows}) or [UNDETERMINED]
     for _, lang, text in dict.fromkeys(rows):
-        by_language[lang] = by_language.get(lang, 0) + 1
+        by_language[lang] += 1
         part = fitted if by_language[lang] % _CALIBRATION_SHARE else held_back
         part.append((languages.index(lang), text))
 
@@ -206,7 +209,7 @@ def fit_languages(
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``doc_id``, ``lang_pred`` and its calibrated ``score``, from each whole text and nothing else.
+    """``doc_id``, ``lang_pred`` and its calibrated ``score``, from each whole text alone.
 
     A text without a letter, null and empty ones included, is ``und`` with a score of 0.
     """

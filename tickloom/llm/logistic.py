@@ -24,7 +24,7 @@ def fit_logistic(
     prior: np.ndarray | None = None,
     importance: np.ndarray | float = 1.0,
 ) -> np.ndarray:
-    """Weights and intercept by Newton's method, drawn towards ``prior``, which no rows give back."""
+    """Weights and intercept by Newton's method, drawn towards ``prior`` or else towards zero."""
     design = np.column_stack([features, np.ones(len(features))])
     prior = np.zeros(design.shape[1]) if prior is None else np.asarray(prior, float)
 

@@ -25,7 +25,8 @@ from tickloom.sources.tables import local_table
 # The pieces of one length are ranked in this many separate parts, and never in one task.
 _RANKED_PARTS = 1024
 _PLACES = (
-    "length long, first_rank long, end_rank long, repeats long, first_sequence long, first_offset long"
+    "length long, first_rank long, end_rank long, repeats long,"
+    " first_sequence long, first_offset long"
 )
 
 
@@ -59,7 +60,7 @@ def plan_patterns(histogram: Mapping[int, int], capacity: int) -> list[Pattern]:
 
 
 def _places(patterns: list[Pattern]) -> Iterator[tuple[int, ...]]:
-    """For each length in each pattern, the ranks that go there. A pattern has few different ones."""
+    """For each of the few different lengths in each pattern, the ranks that go there."""
     ranks, sequence = Counter(), 0
     for pattern in patterns:
         offset = 0
@@ -87,8 +88,9 @@ def _ranked(pieces: DataFrame) -> DataFrame:
 def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     """Give each piece a ``sequence_id``, from 0 without gaps, and its ``offset`` in that sequence.
 
-    Pieces need ``doc_id``, ``start`` and a ``length`` of at most ``capacity``. Their other columns are
-    carried along, but for older ones of these two names. Repeated pieces each get their own place.
+    Pieces need ``doc_id``, ``start`` and a ``length`` of at most ``capacity``. Their other columns
+    are carried along, but for older ones of these two names. Repeated pieces each get their own
+    place.
     """
     carried = [quoted(name) for name in pieces.drop("sequence_id", "offset").columns]
     wrapped = pieces.select(F.col("length").cast("long"), F.struct(*carried).alias("piece"))
@@ -123,6 +125,6 @@ def assemble_sequences(packed: DataFrame, capacity: int, pad_id: int = 0) -> Dat
             "n_tokens",
             "aggregate(parts.ids, X'', (head, tail) -> head || tail)"
             f" || rpad(X'', int({ID_BYTES} * {missing}), {padding}) AS ids",
-            "transform(parts, part -> (part.offset, part.doc_id, part.start, part.length)) AS pieces",
+            "transform(parts, p -> (p.offset, p.doc_id, p.start, p.length)) AS pieces",
         )
     )

@@ -1,8 +1,9 @@
 """Format-preserving pseudonyms for personal data, in Spark SQL functions alone.
 
-A value that passes its format's validation is replaced by another valid value of the same length and
-punctuation. The replacement is a keyed permutation: equal values stay equal in every document, however
-they are punctuated, different values stay different, and the key restores them. No row is shuffled.
+A value that passes its format's validation is replaced by another valid value of the same length
+and punctuation. The replacement is a keyed permutation: equal values stay equal in every document,
+however they are punctuated, different values stay different, and the key restores them. No row is
+shuffled.
 
 The key is part of the query plan, so guard plans and event logs as you guard the key.
 """
@@ -10,7 +11,7 @@ The key is part of the query plan, so guard plans and event logs as you guard th
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from string import ascii_lowercase, digits
+from string import ascii_lowercase, ascii_uppercase, digits
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -31,7 +32,8 @@ class Format(NamedTuple):
 
 
 def _interleaved(gaps: str, fillings: str) -> str:
-    return f"array_join(zip_with({gaps}, {fillings}, (_gap, _filling) -> _gap || nvl(_filling, '')), '')"
+    pairs = f"zip_with({gaps}, {fillings}, (_gap, _filling) -> _gap || nvl(_filling, ''))"
+    return f"array_join({pairs}, '')"
 
 
 def _respelt(figures: str) -> str:
@@ -43,14 +45,16 @@ def _respelt(figures: str) -> str:
 def _with_luhn_digit(body: str) -> str:
     weighed = "int(IF(_at % 2 = 0, translate(_digit, '123456789', '246813579'), _digit))"
     terms = f"transform(split(reverse(_body), ''), (_digit, _at) -> {weighed})"
-    return let(f"_body || pmod(aggregate({terms}, 0, (_sum, _term) -> _sum - _term), 10)", _body=body)
+    return let(
+        f"_body || pmod(aggregate({terms}, 0, (_sum, _term) -> _sum - _term), 10)", _body=body
+    )
 
 
 def _card(cipher: Feistel) -> str:
     """The first digit, which names the network, stays, and the check digit is worked out anew."""
     valid = "left(figures, 1) BETWEEN '2' AND '6' AND luhn_check(figures)"
-    account = "substr(figures, 2, length(figures) - 2)"
-    body = "left(figures, 1) || " + cipher.permute_numeral(account, 10, "'card' || left(figures, 1)")
+    network, account = "left(figures, 1)", "substr(figures, 2, length(figures) - 2)"
+    body = f"{network} || " + cipher.permute_numeral(account, 10, f"'card' || {network}")
     return _respelt(f"IF({valid}, {_with_luhn_digit(body)}, NULL)")
 
 
@@ -63,7 +67,9 @@ def _iban_remainder(iban: str) -> str:
 def _iban(cipher: Feistel) -> str:
     """Letters stay, up to 18 digits at the end are permuted, and the check digits follow."""
     checked = f"left(figures, 2) BETWEEN '02' AND '98' AND {_iban_remainder('found')} = 1"
-    account = cipher.permute_numeral("right(substr(figures, 3), 18)", 10, "'iban' || left(found, 2)")
+    account = cipher.permute_numeral(
+        "right(substr(figures, 3), 18)", 10, "'iban' || left(found, 2)"
+    )
     blank = _respelt(f"'00' || substr(figures, 3, length(figures) - 20) || {account}")
     check = f"lpad(98 - {_iban_remainder('_blank')}, 2, '0')"
     finished = let(f"overlay(_blank PLACING {check} FROM 3)", _blank=blank)
@@ -71,10 +77,13 @@ def _iban(cipher: Feistel) -> str:
 
 
 def _north_american_phone(cipher: Feistel) -> str:
-    """Area code and exchange start at 200. Lower ones count only after ``+1`` or within brackets."""
+    """Area code and exchange start at 200. Lower ones count only with ``+1`` or brackets."""
     area, exchange = (f"bigint(substr(figures, {start}, 3))" for start in (-10, -7))
     fields = [
-        *(Field(code, f"IF({code} < 200, 0, 200)", f"IF({code} < 200, 200, 800)") for code in (area, exchange)),
+        *(
+            Field(code, f"IF({code} < 200, 0, 200)", f"IF({code} < 200, 200, 800)")
+            for code in (area, exchange)
+        ),
         Field("right(figures, 4)", 0, 10_000),
     ]
     valid = f"least({area}, {exchange}) >= 200 OR found RLIKE '[+(]'"
@@ -93,28 +102,35 @@ def _social_security_number(cipher: Feistel) -> str:
     area, group, serial = (f"int(split_part(found, '-', {part}))" for part in (1, 2, 3))
     valid = f"{area} BETWEEN 1 AND 899 AND {area} <> 666 AND {group} > 0 AND {serial} > 0"
     # Within the permutation, 899 takes the place that 666 leaves free.
-    fields = [Field(f"IF({area} = 899, 666, {area})", 1, 898), Field(group, 1, 99), Field(serial, 1, 9999)]
+    fields = [
+        Field(f"IF({area} = 899, 666, {area})", 1, 898), Field(group, 1, 99), Field(serial, 1, 9999)
+    ]
     image = cipher.permute_fields(fields, "%03d-%02d-%04d", "'ssn'")
     return f"IF({valid}, regexp_replace({image}, '^666', '899'), NULL)"
 
 
 def _ipv4(cipher: Feistel) -> str:
     """Each octet keeps its number of digits: it is one of 10 from 0, 90 from 10 or 156 from 100."""
+    lows, sizes = "array(0, 10, 100)", "array(10, 90, 156)"
     fields = [
-        Field(octet, *(f"array({by_width})[length({octet}) - 1]" for by_width in ("0, 10, 100", "10, 90, 156")))
+        Field(octet, f"{lows}[length({octet}) - 1]", f"{sizes}[length({octet}) - 1]")
         for octet in (f"_octets[{place}]" for place in range(4))
     ]
     valid = "forall(_octets, _octet -> int(_octet) <= 255 AND string(int(_octet)) = _octet)"
-    image = cipher.permute_fields(fields, "%d.%d.%d.%d", "'ip' || regexp_replace(found, '[0-9]', '9')")
+    image = cipher.permute_fields(
+        fields, "%d.%d.%d.%d", "'ip' || regexp_replace(found, '[0-9]', '9')"
+    )
     return let(f"IF({valid}, {image}, NULL)", _octets="split(found, '[.]')")
 
 
 def _email(cipher: Feistel) -> str:
-    """The domain stays. Before it, each run of a-z or of digits is permuted, keyed on what precedes."""
+    """The domain stays. Each run of a-z or digits before it is permuted, keyed on what precedes."""
     base_26 = (digits + ascii_lowercase)[:26]
     before = "left(_name, length(_done))" if cipher.inverse else "_done"
     tweak = f"'email' || lower(_domain) || '@' || {before}"
-    letters = cipher.permute_numeral(f"translate(_run, '{ascii_lowercase}', '{base_26}')", 26, tweak)
+    letters = cipher.permute_numeral(
+        f"translate(_run, '{ascii_lowercase}', '{base_26}')", 26, tweak
+    )
     image = (
         f"CASE WHEN _run RLIKE '[a-z]' THEN translate({letters}, '{base_26}', '{ascii_lowercase}')"
         f" WHEN _run RLIKE '[0-9]' THEN {cipher.permute_numeral('_run', 10, tweak)} ELSE _run END"
@@ -124,7 +140,7 @@ def _email(cipher: Feistel) -> str:
     cased = "(_new, _old) -> nvl(IF(_old BETWEEN 'A' AND 'Z', upper(_new), _new), _old)"
     return let(
         f"array_join(zip_with(split({permuted}, ''), split(found, ''), {cased}), '')",
-        _name=f"translate(split_part(found, '@', 1), '{ascii_lowercase.upper()}', '{ascii_lowercase}')",
+        _name=f"translate(split_part(found, '@', 1), '{ascii_uppercase}', '{ascii_lowercase}')",
         _domain="split_part(found, '@', 2)",
     )
 
@@ -144,9 +160,12 @@ def date_format(spelling: str) -> Format:
         # The two centuries have 73,049 days.
         image = f"date_add(DATE '1900-01-01', int({cipher.permute('_day', 17, 4297, "'date'")}))"
         figures = " || ".join(
-            f"lpad({fields[code]}(_date), {len(code)}, '0')" for code in sorted(fields, key=spelling.index)
+            f"lpad({fields[code]}(_date), {len(code)}, '0')"
+            for code in sorted(fields, key=spelling.index)
+        )
+        return _respelt(
+            let(f"IF(_day BETWEEN 0 AND 73048, {let(figures, _date=image)}, NULL)", _day=day)
         )
-        return _respelt(let(f"IF(_day BETWEEN 0 AND 73048, {let(figures, _date=image)}, NULL)", _day=day))
 
     joint = f"[{spelling.strip('yMd')[0]}]"
     shape = "".join("[0-9]" if char in "yMd" else joint for char in spelling)
@@ -160,16 +179,24 @@ FORMATS = (
         r"[0-9A-Za-z][\p{L}0-9._%+-]{0,63}+@(?:[0-9A-Za-z-]{1,63}+[.]){1,8}[A-Za-z]{2,24}",
         _email,
     ),
-    Format("iban", _apart("[A-Z]{2}[0-9]{2}(?: ?[0-9A-Z]{4}){2,7}(?:(?: [0-9]|[0-9A-Z])[0-9A-Z]{0,2})?", "-"), _iban),
+    Format(
+        "iban",
+        _apart("[A-Z]{2}[0-9]{2}(?: ?[0-9A-Z]{4}){2,7}(?:(?: [0-9]|[0-9A-Z])[0-9A-Z]{0,2})?", "-"),
+        _iban,
+    ),
     Format(
         "card",
-        _apart("(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5})", "[.-]"),
+        _apart(
+            "(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5})",
+            "[.-]",
+        ),
         _card,
     ),
     Format(
         "phone",
         _apart(
-            r"(?:(?:[+]1[ .-]?|1[ .-])?(?:[(][0-9]{3}[)] ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}|[+]1[0-9]{10})",
+            r"(?:(?:[+]1[ .-]?|1[ .-])?(?:[(][0-9]{3}[)] ?|[0-9]{3}[ .-])"
+            r"[0-9]{3}[ .-][0-9]{4}|[+]1[0-9]{10})",
             "[.-]",
         ),
         _north_american_phone,
@@ -197,7 +224,9 @@ def _rewrite(docs: DataFrame, cipher: Feistel, formats: Sequence[Format]) -> Dat
     searched = docs.selectExpr("doc_id", "string(text) AS text").selectExpr(
         "*", f"explode(array({matches})) AS matches"
     )
-    replaced = searched.selectExpr("*", f"transform(matches, found -> {replacement}) AS replacements")
+    replaced = searched.selectExpr(
+        "*", f"transform(matches, found -> {replacement}) AS replacements"
+    )
     rewritten = _interleaved(f"split(text, {anything})", fillings)
     return replaced.selectExpr(
         "doc_id",

@@ -1,8 +1,8 @@
 """A quality classifier by co-training (Blum and Mitchell, 1998).
 
-One logistic regression sees what a text is made of, another only what is recorded about its page. In
-each round both score all unlabelled documents, and each hands the other those it is confident about.
-Labels that neither has seen then calibrate the two views and weigh them against each other.
+One logistic regression sees what a text is made of, another only what is recorded about its page.
+In each round both score all unlabelled documents, and each hands the other those it is confident
+about. Labels that neither has seen then calibrate the two views and weigh them against each other.
 
 The texts are read once. The rounds work on a stored table of a few numbers per document.
 """
@@ -58,7 +58,11 @@ def _content_view(texts: pa.Array) -> list[pa.Array]:
     features = np.column_stack(
         [
             shares(owners, pairs, N_KINDS**2),
-            shares(words.owners, np.minimum(words.ends - words.starts, _LONGEST_WORD) - 1, _LONGEST_WORD),
+            shares(
+                words.owners,
+                np.minimum(words.ends - words.starts, _LONGEST_WORD) - 1,
+                _LONGEST_WORD,
+            ),
             *(run_sums(flags, words.offsets) / np.maximum(words.counts, 1) for flags in repeats),
         ]
     )
@@ -74,7 +78,11 @@ def with_page_measures(docs: DataFrame) -> DataFrame:
         return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(char), F.lit("")))
 
     return docs.withColumns(
-        {"n_bytes": F.octet_length(text), "n_lines": occurrences("\n") + 1, "n_spaces": occurrences(" ")}
+        {
+            "n_bytes": F.octet_length(text),
+            "n_lines": occurrences("\n") + 1,
+            "n_spaces": occurrences(" "),
+        }
     )
 
 
@@ -88,12 +96,15 @@ def _metadata_view(categories: Sequence[str], measures: Sequence[str]) -> Column
         f"int(pmod(xxhash64({place}, {quoted(name)}), {_CATEGORY_SLOTS}) = slot)"
         for place, name in enumerate(categories)
     ]
-    flags = f"transform(sequence(0, {_CATEGORY_SLOTS - 1}), slot -> ({' + '.join(['0', *slots])}) / 8)"
+    n_hits = " + ".join(["0", *slots])
+    flags = f"transform(sequence(0, {_CATEGORY_SLOTS - 1}), slot -> ({n_hits}) / 8)"
     return F.expr(f"{flags} || array({', '.join(numbers)})").cast("array<float>")
 
 
 def document_views(
-    docs: DataFrame, categories: Sequence[str] = ("source", "lang"), measures: Sequence[str] = ("n_chars",)
+    docs: DataFrame,
+    categories: Sequence[str] = ("source", "lang"),
+    measures: Sequence[str] = ("n_chars",),
 ) -> DataFrame:
     """Store ``doc_id``, ``has_words`` and the ``content`` and ``metadata`` views of each document.
 
@@ -127,7 +138,7 @@ def _calibrated(weights: np.ndarray, features: np.ndarray, labels: np.ndarray) -
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Calibrated weights per view, how the views are combined, and the pseudo-labels each was given."""
+    """Calibrated weights per view, their combination, and the pseudo-labels that each was given."""
 
     views: dict[str, np.ndarray]
     combination: np.ndarray
@@ -148,7 +159,9 @@ def _pseudo_labels(
         return F.when(chance >= confidence, 1).when(chance <= 1 - confidence, 0)
 
     judged = unlabelled.withColumns({f"{view}_says": verdict(view) for view in VIEWS})
-    swapped = ", ".join(f"'{pupil}', {pupil}, {teacher}_says" for teacher, pupil in permutations(VIEWS))
+    swapped = ", ".join(
+        f"'{pupil}', {pupil}, {teacher}_says" for teacher, pupil in permutations(VIEWS)
+    )
     lessons = (
         judged.where("(content_says = metadata_says) IS NOT FALSE")
         .selectExpr("doc_id", f"stack(2, {swapped}) AS (pupil, features, label)")
@@ -179,7 +192,9 @@ def co_train(
     known = binary_labels(labels, "quality", max_labels)
     labelled = views.join(known, "doc_id").dropDuplicates(["doc_id"]).toArrow().sort_by("doc_id")
     if not labelled.num_rows:
-        return QualityModel(dict.fromkeys(VIEWS, np.zeros(1)), _EVEN_HANDED, dict.fromkeys(VIEWS, 0))
+        return QualityModel(
+            dict.fromkeys(VIEWS, np.zeros(1)), _EVEN_HANDED, dict.fromkeys(VIEWS, 0)
+        )
     features = {view: _matrix(labelled[view], len(labelled[view][0])) for view in VIEWS}
     truth = labelled["label"].to_numpy()
     seen = np.arange(len(truth)) % _CALIBRATION_SHARE != 1
@@ -203,7 +218,9 @@ def co_train(
             models[view], n_taught[view] = fit(view, lesson), len(lesson)
 
     opinions = np.column_stack([logits_of(features[view][~seen], models[view]) for view in VIEWS])
-    return QualityModel(models, fit_logistic(opinions, truth[~seen], _RIDGE, _EVEN_HANDED), n_taught)
+    return QualityModel(
+        models, fit_logistic(opinions, truth[~seen], _RIDGE, _EVEN_HANDED), n_taught
+    )
 
 
 def score_quality(views: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:

@@ -1,8 +1,9 @@
 """Ready-made corpus queries and pipeline stages over a folder of Parquet tables.
 
 The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality,
-toxic), ``benchmark`` (item_id, text) and ``pages`` (page_id, url, html), each as ``<name>.parquet``.
-Queries that learn hold a fold of the documents out, so that their results can be judged on it.
+toxic), ``benchmark`` (item_id, text) and ``pages`` (page_id, url, html), each as
+``<name>.parquet``. Queries that learn hold a fold of the documents out, so that their results can
+be judged on it.
 """
 
 from __future__ import annotations
@@ -36,6 +37,14 @@ SEQUENCE_LENGTH = 2048
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
 
+# What ``exact_duplicate_groups`` returns, for DuckDB.
+EXACT_DUPLICATE_GROUPS_SQL = """
+SELECT doc_id, max(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group_size,
+  doc_id = max(doc_id) OVER copies AS kept, sha256(coalesce(text, '')) AS text_sha256
+FROM documents
+WINDOW copies AS (PARTITION BY coalesce(text, ''))
+"""
+
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """One of the folder's tables."""
@@ -70,7 +79,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
-    """For every document, the benchmark items that it holds with up to a fifth of the words changed."""
+    """For every document, the benchmark items it holds with up to a fifth of the words changed."""
     return contamination(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
 
 

@@ -1,9 +1,10 @@
 """Near duplicates by SimHash, with candidates found and pruned by the pigeonring principle.
 
-Cut the 64 bits into ``m`` segments on a ring. If two fingerprints differ in at most ``t`` bits, then
-from some segment on, every chain of ``l`` consecutive segments differs in at most ``l * t / m`` bits
-(Qin and Xiao, 2018). Chains whose budget is below one bit must be equal, and so give the join key.
-The longer chains prune what that key lets through, before the full distance is taken.
+Cut the 64 bits into ``m`` segments on a ring. If two fingerprints differ in at most ``t`` bits,
+then from some segment on, every chain of ``l`` consecutive segments differs in at most
+``l * t / m`` bits (Qin and Xiao, 2018). Chains whose budget is below one bit must be equal, and so
+give the join key. The longer chains prune what that key lets through, before the full distance is
+taken.
 
 Copies are folded into one fingerprint first, and a crowded bucket is cut into smaller ones without
 losing a link.
@@ -102,7 +103,8 @@ class Ring:
         """SQL for whether a pair is close, and ``start`` the first segment to show it."""
         cases = (f"WHEN {self.within_budgets(at, difference)} THEN {at}" for at in range(self.size))
         first_viable = f"CASE {' '.join(cases)} END"
-        return f"IF({first_viable} = {start}, bit_count({difference}) <= {self.max_distance}, false)"
+        close = f"bit_count({difference}) <= {self.max_distance}"
+        return f"IF({first_viable} = {start}, {close}, false)"
 
 
 def _by_key(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
@@ -142,7 +144,9 @@ def close_pairs(points: DataFrame, max_distance: int, bucket_rows: int = BUCKET_
     A pair from a crowded bucket may come more than once.
     """
     if max_distance < 0 or bucket_rows < 2**max_distance:
-        raise ValueError("max_distance must be 0 or more, and bucket_rows 2 ** max_distance or more")
+        raise ValueError(
+            "max_distance must be 0 or more, and bucket_rows 2 ** max_distance or more"
+        )
     ring = Ring(max_distance)
     rows = reduce(DataFrame.unionByName, _small_buckets(points, ring, bucket_rows))
     left = rows.selectExpr("bucket", "start", "fingerprint AS a")
@@ -172,7 +176,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     return answered.select("doc_id", "fingerprint", "component_id")
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 3, max_distance: int = 2
+) -> DataFrame:
     """One row, with all its columns, for each component: the one with the smallest id."""
     components = near_duplicates(docs, shingle_words, max_distance)
     return survivors(docs, components.selectExpr("doc_id", "doc_id <=> component_id AS kept"))

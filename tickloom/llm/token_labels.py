@@ -17,7 +17,7 @@ from tickloom.llm.batches import chunks, list_column, map_batches, map_texts
 from tickloom.llm.words import Words, scramble
 from tickloom.sources.scratch import cached
 
-_STEM_LETTERS = 7
+_STEM_LETTERS = (5, 7)
 _SIGNATURES = 4
 
 
@@ -50,17 +50,20 @@ def distinct_examples(examples: DataFrame) -> DataFrame:
 
 
 def _terms(words: Words) -> np.ndarray:
-    stems = words.hash_span(words.starts, np.minimum(words.starts + _STEM_LETTERS, words.ends))
-    return np.stack([words.hashes, scramble(stems, 1)]).view(np.int64)
+    """A row with the hash of each word, and a row for each length of stem."""
+    ends = (np.minimum(words.starts + letters, words.ends) for letters in _STEM_LETTERS)
+    stems = (scramble(words.hash_span(words.starts, end), row) for row, end in enumerate(ends, 1))
+    return np.stack([words.hashes, *stems]).view(np.int64)
 
 
 def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in chunks(batches, 1 << 21):
+    """Each different word of a document counts once, for itself and for its stems."""
+    for chunk in chunks(batches, 1 << 20):
         words = Words(chunk["text"])
-        terms, owners = _terms(words).ravel(), np.tile(words.owners, 2)
-        _, once = np.unique(terms + owners, return_index=True)
-        distinct, places = np.unique(terms[once], return_inverse=True)
-        n_toxic = np.bincount(places, chunk["label"].to_numpy()[owners[once]]).astype(np.int64)
+        _, once = np.unique(words.hashes.view(np.int64) + words.owners, return_index=True)
+        terms, is_toxic = _terms(words)[:, once], chunk["label"].to_numpy()[words.owners[once]]
+        distinct, places = np.unique(terms.ravel(), return_inverse=True)
+        n_toxic = np.bincount(places, np.tile(is_toxic, len(terms))).astype(np.int64)
         yield pa.record_batch({"term": distinct, "n_toxic": n_toxic, "n": np.bincount(places)})
 
 
@@ -70,7 +73,9 @@ def find_cues(examples: DataFrame, least_evidence: float, max_cues: int) -> np.n
     ``least_evidence`` is the log likelihood ratio that a term's share of toxic documents must reach
     against the share among all terms. It must also lie a third of the way from there to certainty.
     """
-    partial = map_batches(examples.select("label", "text"), _count_terms, "term long, n_toxic long, n long")
+    partial = map_batches(
+        examples.select("label", "text"), _count_terms, "term long, n_toxic long, n long"
+    )
     summed = partial.groupBy("term").agg(F.sum("n_toxic").alias("n_toxic"), F.sum("n").alias("n"))
     with cached(summed) as terms:
         usual = terms.agg(F.sum("n_toxic") / F.sum("n")).first()[0]
@@ -87,7 +92,7 @@ def find_cues(examples: DataFrame, least_evidence: float, max_cues: int) -> np.n
 def label_tokens(
     examples: DataFrame, least_evidence: float = 9.0, max_cues: int = 50_000
 ) -> DataFrame:
-    """Add toxic ``spans`` to examples with ``doc_id``, a ``label`` of 0 or 1 and non-null ``text``."""
+    """Add toxic ``spans`` to examples with ``doc_id``, a ``label`` of 0 or 1 and ``text``."""
     cues = find_cues(examples, least_evidence, max_cues)
 
     def cue_spans(texts: pa.Array) -> list[pa.Array]:

@@ -31,8 +31,8 @@ def _binary_column(data: pa.Buffer, offsets: np.ndarray) -> pa.BinaryArray:
 class _Encoder:
     """Gives each text's ids as little-endian 32-bit numbers.
 
-    Where the tokenizer ignores white space, a text's ids are those of its words one after the other.
-    Words are then encoded once and remembered, which is several times faster.
+    Where the tokenizer ignores white space, a text's ids are those of its words one after the
+    other. Words are then encoded once and remembered, which is several times faster.
     """
 
     def __init__(self, definition: str) -> None:
@@ -93,8 +93,8 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, max_length:
     """Encode each whole text, append ``end_id``, and cut after every ``max_length`` ids.
 
     A piece has ``doc_id``, its ``start`` and ``length`` in ids, the ``ids`` as little-endian 32-bit
-    numbers, and ``doc_tokens``, the length of its document. A null or empty text is the end id alone.
-    Only the process that plans the job reads the tokenizer's file.
+    numbers, and ``doc_tokens``, the length of its document. A null or empty text is the end id
+    alone. Only the process that plans the job reads the tokenizer's file.
     """
     shared = docs.sparkSession.sparkContext.broadcast(
         {"definition": Path(tokenizer_path).read_text(encoding="utf-8")}
@@ -108,4 +108,5 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, max_length:
         encoded = shared.value["encoder"].encode(texts)
         return [_cut(pc.binary_join_element_wise(encoded, end, b""), max_length)]
 
-    return map_texts(docs, pieces, _PIECES, chunk_bytes=BATCH_BYTES).select("doc_id", F.inline("pieces"))
+    cut = map_texts(docs, pieces, _PIECES, chunk_bytes=BATCH_BYTES)
+    return cut.select("doc_id", F.inline("pieces"))

@@ -34,7 +34,7 @@ _PRIOR_CURVE = np.array([3.0, 0.0, -1.2])
 
 
 def _tokens(words: Words) -> Tokens:
-    """Each word is known by itself, its beginnings, its ending and its pair with either neighbour."""
+    """A word is known by itself, its beginnings, its ending and its pair with each neighbour."""
     starts, ends = words.starts, words.ends
     features = [
         words.hashes,
@@ -61,7 +61,8 @@ def fit_tagger(marked: DataFrame, max_rows: int = 8000, max_bytes: int = 6 << 20
     """Fit the tagger to documents whose ``spans`` (start, end) cover their toxic characters.
 
     A word that a span touches is toxic; null lists and spans mark nothing. The fit reads whole
-    documents, at most ``max_rows`` and ``max_bytes`` of them, half with spans where there are enough.
+    documents, at most ``max_rows`` and ``max_bytes`` of them, half with spans where there are
+    enough.
     """
     bounds = "transform(spans, span -> (bigint(span.start) AS start, bigint(span.end) AS end))"
     spans = F.expr(f"nvl(filter({bounds}, span -> span.start < span.end), array())")

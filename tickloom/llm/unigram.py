@@ -1,7 +1,8 @@
 """A word unigram model with add-one smoothing: the baseline for a stronger language model.
 
 Tokens are the stretches between ASCII white space, with A-Z lower-cased, and then one end mark. The
-counts are exact. The commonest words, which would skew a join, go to every task; the rest are joined.
+counts are exact. The commonest words, which would skew a join, go to every task; the rest are
+joined.
 """
 
 from __future__ import annotations
@@ -37,7 +38,7 @@ END = ""
 
 @dataclass(frozen=True)
 class UnigramModel:
-    """The count ``n`` of each ``word``, and the numbers of tokens, of different ones and of texts."""
+    """The count ``n`` of each ``word``, and the numbers of tokens, different tokens and texts."""
 
     counts: DataFrame
     n_tokens: int
@@ -46,7 +47,7 @@ class UnigramModel:
 
 
 def row_key() -> Column:
-    """The column ``row``: an id with a hash of its text, to join on even if ids repeat or are null."""
+    """The column ``row``: id and hash of the text, to join on even if ids repeat or are null."""
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("row")
 
 
@@ -60,7 +61,9 @@ def _word_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
 def fit_unigrams(docs: DataFrame) -> UnigramModel:
     """Count the tokens of all the documents."""
     partial = map_batches(
-        docs.select(text_or_empty()), lambda batches: summed(_word_counts(batches)), "word string, n long"
+        docs.select(text_or_empty()),
+        lambda batches: summed(_word_counts(batches)),
+        "word string, n long",
     )
     counts = materialize(partial.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
     ends = F.max(F.when(F.col("word") == END, F.col("n")))
@@ -110,7 +113,8 @@ def score_unigrams(
     n_tokens, repeats = "max(own.n_tokens)", "count(own)"
     n_unknown = f"count_if(own IS NULL AND n IS NULL) DIV {repeats} + {int(not model.n_texts)}"
     logs = f"max(own.common_logs) + nvl(sum(log10(n + 1)), 0) / {repeats}"
-    end, per_token = math.log10(model.n_texts + 1), math.log10(model.n_tokens + model.n_distinct + 1)
+    end = math.log10(model.n_texts + 1)
+    per_token = math.log10(model.n_tokens + model.n_distinct + 1)
     return aggregate(
         entries.join(model.counts, "word", "left"),
         ["row"],
