@@ -21,7 +21,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, storing each result in the shared scratch folder."""
+    """Apply the stages to the folder's documents, storing each result in shared scratch space."""
     docs = queries.read(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
