@@ -26,7 +26,9 @@ def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
         for name in TABLES:
             path = Path(data_dir, f"{name}.parquet")
             if path.exists():
-                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+                connection.read_parquet(
+                    str(path / "*.parquet" if path.is_dir() else path)
+                ).create_view(name)
         return connection.sql(statement).to_arrow_table()
 
 

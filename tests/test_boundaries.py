@@ -1,4 +1,4 @@
-"""The limits of the reports' rules, to the microsecond. Every expected value is worked out by hand."""
+"""The limits of the reports' rules, to the microsecond. Expected values are worked out by hand."""
 
 from __future__ import annotations
 
@@ -26,22 +26,33 @@ def run(jid, start, end, **changes):
 def test_a_pause_of_exactly_900_seconds_is_no_gap(spark):
     times = [at(0), at(15), at(30) + JUST, at(30) + JUST, at(45) + JUST]
     samples = table(spark, [sample(None, None, time=time) for time in times], schema.SAMPLES)
-    assert bag(collectors.sampling_gaps(samples)) == {("j", "n1", at(15), at(30) + JUST, 900.000001): 1}
+    assert bag(collectors.sampling_gaps(samples)) == {
+        ("j", "n1", at(15), at(30) + JUST, 900.000001): 1
+    }
 
 
 def test_the_nearest_reading_may_be_60_seconds_away_and_the_earlier_wins_a_tie(spark):
-    nfs_times = {"tie": [at(-1), at(1)], "later": [at(-1), at(1) - JUST], "far": [at(-1) - JUST, at(1) + JUST]}
+    nfs_times = {
+        "tie": [at(-1), at(1)],
+        "later": [at(-1), at(1) - JUST],
+        "far": [at(-1) - JUST, at(1) + JUST],
+    }
     rows = [row for host in nfs_times for row in tick("nfs", host=host)] + [
         sample("nfs", value, host=host, time=time)
         for host, times in nfs_times.items()
         for value, time in zip((10, 20), times)
     ]
     found = align_nearest(table(spark, rows, schema.SAMPLES))
-    assert set(bag(found, "host", "nfs", "max_offset_us")) == {("tie", 10, 60_000_000), ("later", 20, 59_999_999)}
+    assert set(bag(found, "host", "nfs", "max_offset_us")) == {
+        ("tie", 10, 60_000_000), ("later", 20, 59_999_999)
+    }
 
 
 def test_a_gap_of_exactly_an_hour_is_interpolated(spark):
-    rows = [sample("nfs", value, time=time) for value, time in ((0, at(0)), (6, at(60)), (9, at(120) + JUST))]
+    rows = [
+        sample("nfs", value, time=time)
+        for value, time in ((0, at(0)), (6, at(60)), (9, at(120) + JUST))
+    ]
     found = resample(table(spark, rows, schema.SAMPLES))
     assert sorted(bag(found, "grid_time", "round(value, 9)", "interpolated")) == [
         (at(10 * step), step, 0 < step < 6) for step in range(7)
@@ -66,8 +77,16 @@ def test_a_retry_may_follow_after_0_to_7200_seconds(spark):
 
 
 def test_failures_3600_seconds_apart_are_one_incident(spark):
-    ends = {"a": (at(0), ["n1"]), "b": (at(60), ["n1", "n2"]), "c": (at(120), ["n2"]), "d": (at(120) + JUST, ["n1"])}
-    records = [run(jid, at(-9), end, host_list=hosts, exitcode="FAILED") for jid, (end, hosts) in ends.items()]
+    ends = {
+        "a": (at(0), ["n1"]),
+        "b": (at(60), ["n1", "n2"]),
+        "c": (at(120), ["n2"]),
+        "d": (at(120) + JUST, ["n1"]),
+    }
+    records = [
+        run(jid, at(-9), end, host_list=hosts, exitcode="FAILED")
+        for jid, (end, hosts) in ends.items()
+    ]
     assert set(bag(failures.failure_incidents(table(spark, records, schema.JOBS)))) == {
         *((jid, "a", 3, 2, at(0), at(120)) for jid in "abc"),
         ("d", "d", 1, 1, at(120) + JUST, at(120) + JUST),
@@ -75,10 +94,16 @@ def test_failures_3600_seconds_apart_are_one_incident(spark):
 
 
 def test_runs_that_merely_touch_are_not_concurrent(spark):
-    records = [run("a", at(0), at(30)), run("b", at(30), at(90), ncores=8), run("c", at(90) - JUST, at(120))]
+    records = [
+        run("a", at(0), at(30)),
+        run("b", at(30), at(90), ncores=8),
+        run("c", at(90) - JUST, at(120)),
+    ]
     jobs = table(spark, records, schema.JOBS)
     hours = accounting.hourly_occupancy(jobs)
-    assert set(bag(hours, "hour_start", "n_runs", "round(mean_cores, 6)", "peak_runs", "peak_cores")) == {
+    assert set(
+        bag(hours, "hour_start", "n_runs", "round(mean_cores, 6)", "peak_runs", "peak_cores")
+    ) == {
         (at(0), 2, 6, 1, 8),
         (at(60), 2, 6, 2, 12),
     }
@@ -94,8 +119,19 @@ def test_a_sample_meets_the_first_fate_that_applies(spark):
         *tick("nfs", time=at(10)),
         *tick("gpu_usage"),
     ]
-    records = [job(), job("wide", host_list=[]), job("august", submit_time=datetime(2022, 8, 31), host_list=[])]
-    assert set(bag(export_impact.sample_loss_funnel(*sources(spark, rows, records)), "month", "fate", "n_rows")) == {
+    records = [
+        job(),
+        job("wide", host_list=[]),
+        job("august", submit_time=datetime(2022, 8, 31), host_list=[]),
+    ]
+    assert set(
+        bag(
+            export_impact.sample_loss_funnel(*sources(spark, rows, records)),
+            "month",
+            "fate",
+            "n_rows",
+        )
+    ) == {
         (None, "repeat", 2),
         (None, "no_time", 1),
         (9, "no_job", 2),
@@ -114,15 +150,25 @@ def test_the_draw_of_jobs_keeps_the_shares_of_the_months(spark):
     ]
     drawn = bag(overview.draw_jobs(table(spark, records, schema.JOBS)), "month(submit_time)")
     assert drawn.total() == 2000
-    assert all(abs(drawn[month,] / 2000 - n / 20_000) <= 2.5 / math.sqrt(2000) for month, n in sizes.items())
+    assert all(
+        abs(drawn[month,] / 2000 - n / 20_000) <= 2.5 / math.sqrt(2000)
+        for month, n in sizes.items()
+    )
 
 
 def test_both_ends_of_any_run_of_a_job_lie_inside_it(spark):
-    records = [run("j", at(0), at(10)), run("j", at(5), at(20)), run("j", at(30), None), run("k", None, at(9))]
+    records = [
+        run("j", at(0), at(10)),
+        run("j", at(5), at(20)),
+        run("j", at(30), None),
+        run("k", None, at(9)),
+    ]
     inside = [at(0), at(10), at(20), at(30), datetime(9999, 1, 1)]
     outside = [at(0) - JUST, at(20) + JUST, at(30) - JUST]
     rows = [sample("nfs", 1, time=time) for time in inside + outside] + [sample("nfs", 1, jid="k")]
-    assert bag(validation.check_samples(*sources(spark, rows, records)), "jid", "time", "problems") == {
+    assert bag(
+        validation.check_samples(*sources(spark, rows, records)), "jid", "time", "problems"
+    ) == {
         **{("j", time, ""): 1 for time in inside},
         **{("j", time, "outside_run"): 1 for time in outside},
         ("k", NOON, "outside_run"): 1,
@@ -131,7 +177,12 @@ def test_both_ends_of_any_run_of_a_job_lie_inside_it(spark):
 
 def test_yields_beyond_64_bits_are_exact_and_those_beyond_38_digits_are_still_audited(spark):
     rows = [row for n in range(10) for row in tick(time=at(n))]
-    rows += [row | {"value": v} for n in range(2) for row in tick(time=at(n), jid="k") for v in range(2000)]
+    rows += [
+        row | {"value": v}
+        for n in range(2)
+        for row in tick(time=at(n), jid="k")
+        for v in range(2000)
+    ]
     rows += [row | {"value": v} for row in tick(jid="l") for v in range(3000)]
     samples, jobs = sources(spark, rows, [job(jid, ncores=n) for jid in "jkl" for n in range(1000)])
     assert set(bag(export_impact.fanout_forecast(samples, jobs), "* EXCEPT (year, month)")) == {

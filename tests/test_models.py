@@ -242,7 +242,10 @@ def test_phases_of_a_planted_run(spark):
         ([(90, 2)] * 4 + [(2, 800)] + [(90, 2)] * 4, "computing checkpointing computing"),
         ([(0, 0)] * 30 + [(90, 2)] * 4, "idle computing"),
         ([(90, 2)] * 4 + [(50, 2.01)] + [(90, 2)] * 4, "computing waiting computing"),
-        ([(90, 2)] * 4 + [(1, 0)] * 2 + [(90, 2)] + [(1, 0)] * 3, "computing waiting computing hanging"),
+        (
+            [(90, 2)] * 4 + [(1, 0)] * 2 + [(90, 2)] + [(1, 0)] * 3,
+            "computing waiting computing hanging",
+        ),
         ([(1, 500)] * 2 + [(0, 0)] * 5, "staging hanging"),
     ],
 )
@@ -269,16 +272,24 @@ def victims_of(spark, node_slope, nfs_slope, noise):
     dice, rows, records = random.Random(2), [], []
     for victim, (level, crowding) in enumerate([(80, 0.2), (30, 0.8)]):
         first = victim * 200
-        records.append(job(f"victim{victim}", start_time=at(10 * first), end_time=at(10 * first + 2000)))
+        records.append(
+            job(f"victim{victim}", start_time=at(10 * first), end_time=at(10 * first + 2000))
+        )
         for slot in range(first, first + 200):
-            crowd, traffic = sum(dice.random() < crowding for _ in range(3)), dice.choice([0, 9, 500])
+            crowd, traffic = sum(
+                dice.random() < crowding for _ in range(3)
+            ), dice.choice([0, 9, 500])
             pace = node_slope * crowd + nfs_slope * math.log1p(traffic) + dice.gauss(0, noise)
             time, until = at(10 * slot), at(10 * slot + 5)
             rows.append(sample("cpuuser", level * math.exp(pace), jid=f"victim{victim}", time=time))
             rows.append(sample("nfs", 1000 * dice.random(), jid=f"victim{victim}", time=time))
             rows.append(sample("nfs", traffic, jid="elsewhere", host="n2", time=time))
-            records += [job(f"guest{slot}.{n}", start_time=time, end_time=until) for n in range(crowd)]
-    return interference.neighbour_interference(*sources(spark, rows, records)).orderBy("jid").collect()
+            records += [
+                job(f"guest{slot}.{n}", start_time=time, end_time=until) for n in range(crowd)
+            ]
+    return interference.neighbour_interference(
+        *sources(spark, rows, records)
+    ).orderBy("jid").collect()
 
 
 def test_interference_recovers_planted_effects_despite_slow_programs(spark):

@@ -34,6 +34,15 @@ def test_percentiles_of_a_group_that_spans_many_bands(spark):
     }
 
 
+def test_running_totals_are_cut_by_the_wall_clock_even_in_a_daylight_saving_gap(spark):
+    times = [datetime(2022, 3, 13, 1, 30) + timedelta(seconds=5 * n) for n in range(2000)]
+    rows = table(spark, [{"time": time, "n": 1} for time in times], "time timestamp_ntz, n int")
+    found = scans.running_totals(rows, [], ["time"], {"n": "sum"})
+    assert sorted(bag(found, "time", "n_so_far", "n_in_all")) == [
+        (time, place, 2000) for place, time in enumerate(times, 1)
+    ]
+
+
 def test_stretches_are_stitched_across_slices(spark):
     dice, minute, rows = random.Random(2), 0, []
     for _ in range(60):

@@ -1,4 +1,4 @@
-"""The plans and the work of their tasks, which decide how the jobs behave on large and skewed tables."""
+"""The plans and the work of their tasks, which decide how jobs behave on large, skewed tables."""
 
 from __future__ import annotations
 
@@ -34,15 +34,16 @@ def bursty_dir(spark, tmp_path_factory):
     """
     folder = tmp_path_factory.mktemp("bursty")
     noon, second = "TIMESTAMP_NTZ '2022-09-10 12:00:00'", "INTERVAL 1 SECOND"
+    within_a_minute = "(id + hash(id, event) % 2) / 100 - 30"
     spark.range(N_BURSTY_SAMPLES // 6, numPartitions=2).selectExpr(
         "id", f"explode(array{schema.EXPORT_EVENTS}) AS event"
     ).selectExpr(
-        f"{noon} + {second} * array((id + hash(id, event) % 2) / 100 - 30, 0, id * 60)[id % 3] AS time",
+        f"{noon} + {second} * array({within_a_minute}, 0, id * 60)[id % 3] AS time",
         "IF(id % 3 < 2, 'n0', 'n' || id DIV 30) AS host",
         "array('j1', NULL, 'j' || id DIV 30)[id % 3] AS jid",
         "event",
         "'u' AS unit",
-        "double(CASE WHEN id % 3 = 1 THEN id WHEN id % 999 = 0 THEN 1e4 ELSE id DIV 25 % 7 END) AS value",
+        "double(IF(id % 3 = 1, id, IF(id % 999 = 0, 1e4, id DIV 25 % 7))) AS value",
     ).write.parquet(f"{folder}/host_data.parquet")
     spark.range(6000, numPartitions=2).crossJoin(table(spark, [job()], schema.JOBS)).withColumns(
         {
@@ -59,10 +60,14 @@ def bursty_dir(spark, tmp_path_factory):
 
 
 @pytest.mark.parametrize("broadcast_limit", ["10MB", "-1"])
-def test_a_whole_export_reads_the_samples_twice_and_shuffles_ticks(spark, medium_dir, tmp_path, broadcast_limit):
+def test_a_whole_export_reads_the_samples_twice_and_shuffles_ticks(
+    spark, medium_dir, tmp_path, broadcast_limit
+):
     data = Telemetry(spark, medium_dir)
     n_samples, n_jobs = data.samples.count(), data.jobs.count()
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}), measured(spark) as work:
+    with settings(
+        spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}
+    ), measured(spark) as work:
         export_all_months(data.samples, data.jobs, str(tmp_path))
     assert work.read <= 2 * n_samples + 4 * n_jobs
     assert work.shuffled < (0.25 if broadcast_limit == "10MB" else 0.7) * n_samples
@@ -117,12 +122,16 @@ def test_a_burst_gives_no_task_of_any_stage_twice_its_share(spark, bursty_dir, p
 def test_month_folders_of_another_time_column_hide_no_rows(spark, medium_dir, tmp_path):
     data = Telemetry(spark, medium_dir)
     write_by_month(data.jobs, f"{tmp_path}/marked", "end_time")
-    with_month_columns(data.jobs, "end_time").write.partitionBy("year", "month").parquet(f"{tmp_path}/foreign")
+    with_month_columns(data.jobs, "end_time").write.partitionBy("year", "month").parquet(
+        f"{tmp_path}/foreign"
+    )
     expected = restructure_month(data.samples, data.jobs, SEPTEMBER).count()
     for name in ("marked", "foreign"):
         jobs = read_table(spark, f"{tmp_path}/{name}", schema.JOBS)
         assert restructure_month(data.samples, jobs, SEPTEMBER).count() == expected
-        assert bag(distinct_months(jobs, "submit_time")) == bag(distinct_months(data.jobs, "submit_time"))
+        assert bag(distinct_months(jobs, "submit_time")) == bag(
+            distinct_months(data.jobs, "submit_time")
+        )
 
 
 def test_the_month_and_the_metrics_reach_the_scan(spark, small_dir, tmp_path):

@@ -117,7 +117,9 @@ def test_a_writer_that_starts_over_or_skips_a_batch_is_refused(ledger, batch):
 
 
 def test_a_lookup_opens_only_the_months_it_needs(spark, ledger):
-    assert ledger.near(table(spark, [sample("x", 0, time=at(60))], schema.SAMPLES), before=1).isEmpty()
+    assert ledger.near(
+        table(spark, [sample("x", 0, time=at(60))], schema.SAMPLES), before=1
+    ).isEmpty()
     october = ledger.read(scope=Scope(months=[Month(2022, 10)]))
     assert bag(october, "value") == {(2,): 1}
     assert all("month=10" in path for path in october.inputFiles())
@@ -125,7 +127,9 @@ def test_a_lookup_opens_only_the_months_it_needs(spark, ledger):
 
 def test_a_scope_covers_any_number_of_hours_and_keys_with_few_ranges(spark):
     rows = [sample("e", 0, time=at(60 * n * n), jid=f"j{n * 7}") for n in range(300)]
-    scope = scope_of(table(spark, [*rows, sample("e", 0, time=None, jid=None)], schema.SAMPLES), "time", "jid")
+    scope = scope_of(
+        table(spark, [*rows, sample("e", 0, time=None, jid=None)], schema.SAMPLES), "time", "jid"
+    )
     assert len(scope.hours) == len(scope.keys) == MOST_RANGES and None in scope.months
     assert all(any(low <= row["jid"] <= high for low, high in scope.keys) for row in rows)
     first = scope.hours[0][0]
@@ -140,7 +144,10 @@ def test_compaction_changes_no_result_and_survives_a_stop(spark, tmp_path, monke
 
     latest = {}
     for batch, (added, dropped) in enumerate(zip("abcaddeab", "-----c-e-")):
-        rows = [table(spark, [sample(e, batch) for e in events], schema.SAMPLES) for events in (added, added + dropped)]
+        rows = [
+            table(spark, [sample(e, batch) for e in events], schema.SAMPLES)
+            for events in (added, added + dropped)
+        ]
         reopened().commit(batch, *rows)
         if batch == 4:
             # As if the run had stopped while it was compacting.
@@ -151,7 +158,9 @@ def test_compaction_changes_no_result_and_survives_a_stop(spark, tmp_path, monke
         latest[added] = batch
         latest.pop(dropped, None)
         assert bag(reopened().read(), "event", "value") == dict.fromkeys(latest.items(), 1)
-    assert {path.split("/")[-4] for path in reopened().read().inputFiles()} == {"batch=0-7", "batch=8"}
+    assert {
+        path.split("/")[-4] for path in reopened().read().inputFiles()
+    } == {"batch=0-7", "batch=8"}
     assert spark.read.parquet(f"{tmp_path}/batch=0-7").count() == 3
 
 

@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.awkward_data import write_table
 from tests.compare import assert_same_table, bag, run_sql
-from tests.rows import at, job, sample, table, tick
+from tests.rows import at, job, sample, sources, table, tick
 from tests.work import measured
 from tickloom import schema
 from tickloom.definitions import definition

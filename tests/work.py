@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 @dataclass
 class Work:
-    """Rows read from files and caches, rows shuffled, and what each task got from shuffles, by stage."""
+    """Rows read from files and caches, rows shuffled, and what each task received, by stage."""
 
     read: int = 0
     shuffled: int = 0

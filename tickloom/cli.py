@@ -179,7 +179,9 @@ def _parser() -> ArgumentParser:
         from_database(command("export-database-month", _export_database_month, "url", "output")),
     ):
         options.add_argument("--year", type=int, required=True)
-        options.add_argument("--month", type=int, required=True, choices=range(1, 13), metavar="1-12")
+        options.add_argument(
+            "--month", type=int, required=True, choices=range(1, 13), metavar="1-12"
+        )
 
     options = command("export-all", _export_all, "samples", "jobs", "output")
     options.add_argument(

@@ -83,7 +83,9 @@ def _effects(per_job: DataFrame) -> list[Effect]:
     """
 
     def totals(*terms: str) -> np.ndarray:
-        return np.array(per_job.selectExpr(*(f"nvl(sum({term}), 0)" for term in terms)).first(), float)
+        return np.array(
+            per_job.selectExpr(*(f"nvl(sum({term}), 0)" for term in terms)).first(), float
+        )
 
     gram = totals("crowd_crowd", "crowd_traffic", "crowd_traffic", "traffic_traffic").reshape(2, 2)
     *moments, squares, freedom = totals("crowd_pace", "traffic_pace", "pace_pace", "n_changes")
@@ -105,10 +107,10 @@ def neighbour_interference(samples: DataFrame, jobs: DataFrame) -> DataFrame:
     """Each job's exposure to other jobs, and the share of its CPU use that this seems to cost.
 
     The logarithm of CPU use is regressed on the number of other jobs running on the host and on
-    ln(1 + the other jobs' NFS rate). Only changes within one job on one host count, so programs that
-    are slow by nature and tend to share nodes don't pass for victims. Each slope comes with its
-    standard error. ``node_slowdown`` and ``nfs_slowdown`` apply a slope to the job's mean exposure if
-    it is significant, and are 0 where the data show no slowdown.
+    ln(1 + the other jobs' NFS rate). Only changes within one job on one host count, so programs
+    that are slow by nature and tend to share nodes don't pass for victims. Each slope comes with
+    its standard error. ``node_slowdown`` and ``nfs_slowdown`` apply a slope to the job's mean
+    exposure if it is significant, and are 0 where the data show no slowdown.
     """
     ran = undisputed_jobs(jobs).where(HAS_RUN)
     per_host = aggregate(

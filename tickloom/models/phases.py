@@ -75,7 +75,7 @@ def phase_segments(samples: DataFrame, jobs: DataFrame) -> DataFrame:
     Ten-minute slots are judged against the job's own median over its active slots. The job is under
     way from its first active slot that shows neither a dip in CPU use nor a burst of I/O.
 
-    - ``staging`` is a burst before that, and ``checkpointing`` a later one with a dip or a full stop;
+    - ``staging`` is a burst before that, and ``checkpointing`` a later one with a dip or a stop;
     - ``idle`` is the time before the job first works or moves data;
     - ``hanging`` is half an hour or more after that without either;
     - ``waiting`` is any other dip or pause, and ``computing`` the rest.

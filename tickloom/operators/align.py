@@ -88,7 +88,9 @@ def _gather_in_cells(
     tick, digest = f"({', '.join(TICK)})", f"xxhash64({', '.join(TICK)}) AS _tick"
     gridded = join_lookups(
         entries.selectExpr("*", digest),
-        Lookup(grids.selectExpr(digest, f"{tick} AS _crowded", "_grid"), f"{tick} = _crowded", "left"),
+        Lookup(
+            grids.selectExpr(digest, f"{tick} AS _crowded", "_grid"), f"{tick} = _crowded", "left"
+        ),
         key="_tick",
         spread_by=["_entry"],
     )
@@ -166,30 +168,34 @@ def _source_of(field: str, metric: Metric, place: int) -> str:
 
 
 def _in_portions(ticks: DataFrame, lists: Sequence[str]) -> DataFrame:
-    """Cut the lists of any row that has too many combinations of them, and deal the pieces out.
-
-    The other rows stay where they are. Both kinds are read from the same shuffle.
-    """
-    sizes = [f"greatest(size({name}), 1)" for name in lists]
-    products = [" * ".join(["1D", *sizes[:place]]) for place in range(len(lists) + 1)]
-    starts, pieces = {}, {}
-    for name, size, before in zip(lists, sizes, products):
-        length = f"greatest(int({MOST_COMBINATIONS} / ({before})), 1)"
+    """Cut each row's lists until no piece has too many combinations, and deal the pieces out."""
+    starts, pieces, combinations = {}, {}, "1D"
+    for name in lists:
+        size = f"greatest(size({name}), 1)"
+        length = f"greatest(int({MOST_COMBINATIONS} / ({combinations})), 1)"
         starts[f"{name}_from"] = f"explode(sequence(1, {size}, {length}))"
         pieces[name] = F.expr(f"slice({name}, {name}_from, {length})")
-    portions = (
-        ticks.where(f"{products[-1]} > {MOST_COMBINATIONS}")
-        .selectExpr("*", *(f"{places} AS {name}" for name, places in starts.items()))
+        combinations += f" * {size}"
+    return (
+        ticks.selectExpr("*", *(f"{places} AS {name}" for name, places in starts.items()))
         .withColumns(pieces)
         .repartition(shuffle_partitions(ticks.sparkSession), *TICK, *starts)
+        .drop(*starts)
     )
-    return ticks.where(f"{products[-1]} <= {MOST_COMBINATIONS}").union(portions.drop(*starts))
 
 
 def _combine(
-    ticks: DataFrame, metrics: Sequence[Metric], fields: Sequence[str], choices: Sequence[str]
+    ticks: DataFrame,
+    metrics: Sequence[Metric],
+    fields: Sequence[str],
+    choices: Sequence[str],
+    repeats: str = "1",
 ) -> DataFrame:
-    """One row per way of picking an entry from each metric's list of ``choices``."""
+    """One row per way of picking from each metric's ``choices``, up to ``repeats`` for each entry.
+
+    Ticks that may have too many ways are dealt out again; the others stay where they are. Both
+    kinds are read from the same shuffle.
+    """
     lists, picks, columns = {}, [], []
     for place, (metric, choice) in enumerate(zip(metrics, choices)):
         names = ", ".join(_of_metric(place, field) for field in ("_picked", *fields))
@@ -197,7 +203,17 @@ def _combine(
         picks.append(f"inline_outer(_choices{place}) AS ({names})")
         for field, name in metric.columns.items():
             columns.append(f"{_source_of(field, metric, place)} AS {quoted(name)}")
-    listed = _in_portions(ticks.withColumns(lists).drop("_entries"), list(lists))
+
+    # A product is at most the power of its factors' mean.
+    n_optional = sum(not metric.required for metric in metrics)
+    mean = f"(size(_entries) + {n_optional}) * {repeats} / {len(metrics)}"
+    few, many = (
+        ticks.where(f"{mean} {side} {MOST_COMBINATIONS ** (1 / len(metrics))}D")
+        .withColumns(lists)
+        .drop("_entries")
+        for side in ("<=", ">")
+    )
+    listed = few.union(_in_portions(many, list(lists)))
     return listed.selectExpr("*", *picks).selectExpr(*TICK, *columns)
 
 
@@ -250,4 +266,4 @@ def widen(
     own_fields = [
         f"sample {name}" if name in (*JOB_FIELDS, *CLAIM_PERIOD) else name for name in fields
     ]
-    return _combine(claimed_ticks, metrics, own_fields, choices)
+    return _combine(claimed_ticks, metrics, own_fields, choices, repeats="n_job_rows")

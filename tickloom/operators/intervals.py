@@ -15,7 +15,7 @@ from tickloom.operators.skew import Lookup, join_lookups
 
 
 def overlapping(spans: DataFrame, ranges: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The distinct spans ``[first_time, last_time]`` that touch a ``[since, until]`` of their group.
+    """The distinct spans ``[first_time, last_time]`` that touch their group's ``[since, until]``.
 
     A span is compared only with the ranges that share a month with it.
     """
@@ -27,7 +27,9 @@ def overlapping(spans: DataFrame, ranges: DataFrame, by: Sequence[str]) -> DataF
     keys = [*by, "_month"]
     renamed = (f"{name} AS _range_{name}" for name in keys)
     ranges = by_month(ranges, "since", "until").selectExpr(*renamed, "since", "until")
-    tests = [*(f"{name} = _range_{name}" for name in keys), "first_time <= until", "last_time >= since"]
+    tests = [
+        *(f"{name} = _range_{name}" for name in keys), "first_time <= until", "last_time >= since"
+    ]
     spans = by_month(spans, "first_time", "last_time")
     return spans.join(ranges, F.expr(" AND ".join(tests)), "left_semi").drop("_month").distinct()
 
@@ -46,7 +48,7 @@ def coverage_changes(periods: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def with_host_holders(rows: DataFrame, jobs: DataFrame) -> DataFrame:
-    """Add ``n_holders``, the jobs running on each row's ``host`` at its ``time``, and a ``sole_holder``.
+    """Add ``n_holders``, the jobs running on a row's ``host`` at its ``time``, and ``sole_holder``.
 
     Rows are never paired with runs. A sweep along each host's timeline keeps the number of holders,
     and a sole holder is the job whose run, of all begun so far, ends last.

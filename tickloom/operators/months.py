@@ -1,8 +1,8 @@
 """Calendar months, the unit in which telemetry is processed and published.
 
 Where a table is known to be stored by the months of the time in question, its months are found
-without reading a column, and the folders of unwanted months are never opened. Any other ``year`` and
-``month`` columns are just data.
+without reading a column, and the folders of unwanted months are never opened. Any other ``year``
+and ``month`` columns are just data.
 """
 
 from __future__ import annotations

@@ -40,7 +40,9 @@ def align_nearest(
     edges, beyond, sweeps, nearest, values, offsets = [], [], [], [], [], []
     for place, column in enumerate(others):
         read_at = f"IF({column} IS NULL, NULL, _at)"
-        for side, direction, outermost in (("before", "ASC", "max_by"), ("after", "DESC", "min_by")):
+        for side, direction, outermost in (
+            ("before", "ASC", "max_by"), ("after", "DESC", "min_by")
+        ):
             name = f"_{side}{place}"
             other_slices = over(by, f"_slice {direction}", BEFORE_HERE)
             own_slice = over(cell, f"_at {direction}", UP_TO_HERE)

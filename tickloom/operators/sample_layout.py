@@ -17,7 +17,7 @@ from tickloom.schema import TICK
 
 @dataclass(frozen=True)
 class SampleLayout:
-    """The exact months, and estimates of the hot jobs' parts and of the rows in the largest tick."""
+    """The exact months, and estimates of the hot jobs' parts and of the largest tick's rows."""
 
     months: set[Month] = field(default_factory=set)
     hot_jobs: dict[str, int] = field(default_factory=dict)

@@ -22,8 +22,8 @@ def running_totals(
 ) -> DataFrame:
     """Add ``<column>_so_far`` and ``<column>_in_all`` for each column of ``totals``.
 
-    ``totals`` maps columns to ``sum``, ``min`` or ``max``. Rows that tie in ``order`` step together,
-    and in one task, so end the order with a column that parts large ties.
+    ``totals`` maps columns to ``sum``, ``min`` or ``max``. Rows that tie in ``order`` step
+    together, and in one task, so end the order with a column that parts large ties.
     """
     position = f"struct({', '.join(order)})"
     sliced = Slices.fit(rows, group, position).assign(rows, position)
@@ -45,7 +45,7 @@ def running_totals(
 
 
 def percentile_of(column: str, count: str, percent: int) -> str:
-    """Aggregate over running totals of ``count``: the value at place ``percent * n / 100``, or above."""
+    """Aggregate over running totals of ``count``: the first value that reaches the percentage."""
     return f"min(IF(100 * {count}_so_far >= {percent:d} * {count}_in_all, {column}, NULL))"
 
 
@@ -57,5 +57,7 @@ def exact_percentiles(
     ``percents`` maps output names to whole percents. Nulls are left out.
     """
     counts = aggregate(rows.where(f"{column} IS NOT NULL"), [*group, column], "count(*) AS n")
-    picks = (f"{percentile_of(column, 'n', percent)} AS {name}" for name, percent in percents.items())
+    picks = (
+        f"{percentile_of(column, 'n', percent)} AS {name}" for name, percent in percents.items()
+    )
     return aggregate(running_totals(counts, group, [column], {"n": "sum"}), group, *picks)

@@ -1,8 +1,8 @@
 """Operators on rows in time order, for series of any length and sampling rate.
 
-One job may hold a third of all samples, even within an hour. Such a series is cut into slices of like
-row count, which are stitched together through one row each. Where the rows are dear to compute, pass
-the stored table behind them as ``traffic``, and the slices are fitted to that.
+One job may hold a third of all samples, even within an hour. Such a series is cut into slices of
+like row count, which are stitched together through one row each. Where the rows are dear to
+compute, pass the stored table behind them as ``traffic``, and the slices are fitted to that.
 """
 
 from __future__ import annotations
@@ -174,10 +174,11 @@ def with_trailing_moments(
     Both are running aggregates, and their moments combine without cancellation (Chan et al., 1979).
     """
     length = seconds * MICROS
-    slices = Slices.fit(rows if traffic is None else traffic, by, micros("time")).and_shifted(length)
+    slices = Slices.fit(rows if traffic is None else traffic, by, micros("time"))
     doubled = rows.selectExpr(*by, "time", "value", "explode(array(true, false)) AS _own")
     moved = doubled.selectExpr("*", f"{micros('time')} + IF(_own, 0, {length}) AS _at")
-    sliced = slices.assign(moved, "_at").selectExpr("*", f"_at DIV {length} AS _block")
+    blocked = moved.selectExpr("*", f"_at DIV {length} AS _block")
+    sliced = slices.and_shifted(length).assign(blocked, "_at")
 
     block, cell = [*by, "_block"], [*by, "_block", "_slice"]
     halves = {

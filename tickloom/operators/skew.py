@@ -97,7 +97,7 @@ class Lookup(NamedTuple):
     bulky: bool = False
 
     def is_shuffled(self) -> bool:
-        """Whether Spark will plan a shuffle for this join. It may still call that off at run time."""
+        """Whether Spark will plan a shuffle for this join, which it may call off at run time."""
         planned = _planned_bytes(self.table._jdf.queryExecution().optimizedPlan())
         return self.bulky or planned > _broadcast_limit(self.table.sparkSession)
 
@@ -111,9 +111,9 @@ def join_lookups(
 ) -> DataFrame:
     """Join many rows to tables with few rows per ``key``, as samples are joined to job records.
 
-    Whether to broadcast a lookup is left to Spark. Where it shuffles, the hot keys are salted: their
-    rows are dealt out by ``spread_by`` and their lookup rows are copied to every part. Null keys,
-    which match nothing, are dealt out freely. All lookups share the salt, and so one shuffle.
+    Whether to broadcast a lookup is left to Spark. Where it shuffles, the hot keys are salted:
+    their rows are dealt out by ``spread_by`` and their lookup rows are copied to every part. Null
+    keys, which match nothing, are dealt out freely. All lookups share the salt, and so one shuffle.
 
     If ``rows`` is dear to compute, pass as ``traffic`` the stored table behind it, in which the hot
     keys are then looked for, or the hot keys themselves.

@@ -37,7 +37,7 @@ class Slices:
 
     @classmethod
     def fit(cls, traffic: DataFrame, by: Sequence[str], position: str) -> Slices:
-        """Fit cuts along ``position`` to a table, or to the stored table that it is derived from."""
+        """Fit cuts along ``position`` to a table, or to the stored table behind it."""
         if not skew.worth_balancing(traffic):
             return cls(by)
         spark, share = traffic.sparkSession, skew.probe_share(traffic)
@@ -54,14 +54,16 @@ class Slices:
             cuts = aggregate(large.sample(min(thinning, 1.0), seed=1), ["_group"], quantiles)
             fixed = cuts.toArrow()
         most_cuts = max(map(len, fixed["_cuts"]), default=0)
-        return cls(by, spark.createDataFrame(fixed), most_cuts)
+        return cls(by, spark.createDataFrame(fixed, cuts.schema), most_cuts)
 
     def and_shifted(self, distance: int) -> Slices:
         """The same cuts, and each of them again that much further on."""
         if self.cuts is None:
             return self
         doubled = F.expr(f"sort_array(_cuts || transform(_cuts, cut -> cut + {distance:d}))")
-        return replace(self, cuts=self.cuts.withColumn("_cuts", doubled), most_cuts=2 * self.most_cuts)
+        return replace(
+            self, cuts=self.cuts.withColumn("_cuts", doubled), most_cuts=2 * self.most_cuts
+        )
 
     def assign(self, rows: DataFrame, position: str) -> DataFrame:
         """Add ``_slice``, which rises from 1 along a group that is cut and is 0 in all others."""

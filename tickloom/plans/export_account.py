@@ -20,7 +20,7 @@ _STATUS = """CASE WHEN n_samples = 0 THEN 'no_samples' WHEN n_job_rows = 0 THEN
 
 
 def month_census(samples: DataFrame, jobs: DataFrame) -> DataFrame:
-    """Per month of either table: its distinct rows, what the job join makes of them, and the events.
+    """Per month of either table: its distinct rows, and the job join's pairs and events.
 
     Both tables are counted per job first, so the join never sees a hot job's rows.
     """
@@ -56,14 +56,17 @@ def _months(account: DataFrame, condition: str) -> list[Month]:
 def export_with_account(samples: DataFrame, jobs: DataFrame, folder: str) -> DataFrame:
     """Export every month, and return its census with a ``status`` and the records in its files.
 
-    A month with ``no_samples`` or ``no_jobs`` is left alone; one with ``nothing_aligned`` gets a header.
+    A month with ``no_samples`` or ``no_jobs`` is left alone; one with ``nothing_aligned`` gets a
+    header.
     """
     check_sources(samples, jobs)
     spark = samples.sparkSession
     census = materialize(month_census(samples, jobs), "census")
     export_months(samples, jobs, _months(census, _EXPORTABLE), folder)
 
-    written = aggregate(read_export(spark, folder, own=True), MONTH_COLUMNS, "count(*) AS n_records")
+    written = aggregate(
+        read_export(spark, folder, own=True), MONTH_COLUMNS, "count(*) AS n_records"
+    )
     account = census.join(written, list(MONTH_COLUMNS), "left").selectExpr(
         *MONTH_COLUMNS,
         f"{_STATUS} AS status",

@@ -10,7 +10,7 @@ _FIELDS = ("time", "host", "event", "unit", "value")
 
 
 def attribute_unlabelled_samples(samples: DataFrame, jobs: DataFrame) -> DataFrame:
-    """Count the jobs that held each unlabelled sample's host at its time; name the job if only one."""
+    """Count the jobs that held each unlabelled sample's host at its time, and name a sole one."""
     unlabelled = samples.where("jid IS NULL").selectExpr(*_FIELDS).distinct()
     held = with_host_holders(unlabelled, jobs)
     return held.selectExpr(*_FIELDS, "n_holders AS n_candidates", "sole_holder AS inferred_jid")

@@ -26,7 +26,7 @@ def _variant_counts(suffix: str = "", among: str = "true") -> dict[str, str]:
 
 
 def _wide_rows(suffix: str = "") -> str:
-    """A tick's wide rows, in which every metric picks its job record freely. Null beyond 38 digits."""
+    """A tick's wide rows: every metric picks its job record freely. Null beyond 38 digits."""
     required = [f"n_{event}{suffix}" for event in REQUIRED_EVENTS]
     rows = f"CAST(greatest(n_gpu_usage{suffix} * n_job_rows, 1) AS DECIMAL(38, 0))"
     for count in required:
@@ -52,7 +52,9 @@ def fanout_forecast(samples: DataFrame, jobs: DataFrame) -> DataFrame:
     )
     claimed = shapes.join(count_claims(claims_in_submit_month(jobs)), period)
     return aggregate(
-        claimed.selectExpr("*", f"{_wide_rows()} AS yield", "try_multiply(yield, n_ticks) AS n_rows"),
+        claimed.selectExpr(
+            "*", f"{_wide_rows()} AS yield", "try_multiply(yield, n_ticks) AS n_rows"
+        ),
         [*year_and_month("valid_from"), "jid", "n_job_rows"],
         "sum(n_ticks) AS n_keys",
         "IF(count(n_rows) = count(*), try_sum(n_rows), NULL) AS n_wide_rows",
@@ -73,7 +75,9 @@ def audit_export(published: DataFrame, samples: DataFrame, jobs: DataFrame) -> D
     return (
         fanout_forecast(samples, jobs)
         .join(found, key, "full")
-        .selectExpr(*key, "nvl2(n_keys, n_wide_rows, 0) AS rows_due", "nvl(n_found, 0) AS rows_published")
+        .selectExpr(
+            *key, "nvl2(n_keys, n_wide_rows, 0) AS rows_due", "nvl(n_found, 0) AS rows_published"
+        )
         .where("rows_due IS DISTINCT FROM rows_published")
     )
 
@@ -97,7 +101,9 @@ def late_export_diff(samples: DataFrame, late: DataFrame, jobs: DataFrame) -> Da
     kind = f"""CASE WHEN NOT ({_complete("_before")}) THEN 'added'
         WHEN n_new = 1 AND n_gpu_usage_before = 0 AND n_gpu_usage_after * n_job_rows = 1
         THEN 'gpu_filled' ELSE 'multiplied' END AS change_kind"""
-    counts = (f"try_cast({_wide_rows(when)} AS BIGINT) AS rows{when}" for when in ("_before", "_after"))
+    counts = (
+        f"try_cast({_wide_rows(when)} AS BIGINT) AS rows{when}" for when in ("_before", "_after")
+    )
     return join_lookups(ticks, claims, traffic=late).selectExpr(*TICK, kind, *counts)
 
 

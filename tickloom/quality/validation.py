@@ -69,7 +69,9 @@ def check_samples(samples: DataFrame, jobs: DataFrame) -> DataFrame:
     idle = f"_idle_since < {micros('time')} AND {micros('time')} < _idle_until"
     informed = join_lookups(
         samples.distinct(),
-        Lookup(aggregate(placements, ["jid"], "collect_set(host) AS _hosts"), how="left", bulky=True),
+        Lookup(
+            aggregate(placements, ["jid"], "collect_set(host) AS _hosts"), how="left", bulky=True
+        ),
         Lookup(_idle_periods(jobs), idle, "left"),
         traffic=samples,
         spread_by=("time", "host", "value"),

@@ -30,7 +30,8 @@ _SUMMARY = (
 def usage_summary(samples: DataFrame, jobs: DataFrame) -> DataFrame:
     """One row per undisputed job with its CPU, GPU, memory and I/O use over all hosts.
 
-    The samples are read once, into a row per series and, for the percentile, per different CPU value.
+    The samples are read once, into a row per series and, for the percentile, per different CPU
+    value.
     """
     tallies = aggregate(
         readings(samples),

@@ -26,7 +26,9 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_ONE_EXACT_FILE_PER_TASK = {"spark.sql.caseSensitive": "true", "spark.sql.files.maxPartitionBytes": "1"}
+_ONE_EXACT_FILE_PER_TASK = {
+    "spark.sql.caseSensitive": "true", "spark.sql.files.maxPartitionBytes": "1"
+}
 
 
 def render_fields(table: DataFrame) -> DataFrame:

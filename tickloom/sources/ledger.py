@@ -46,9 +46,9 @@ def _month_of(folder: str) -> Month | None:
 class Ledger:
     """The table at ``path``. It has one writer, who numbers the batches from 0 without gaps.
 
-    Without a ``key`` its rows can be added but not retired, and without a ``time_column`` they share
-    one folder. Files are sorted by the text column ``sorted_by`` and then by time. Rows that are spans
-    of time are filed under their end, and name their start in ``since_column``.
+    Without a ``key`` its rows can be added but not retired, and without a ``time_column`` they
+    share one folder. Files are sorted by the text column ``sorted_by`` and then by time. Rows that
+    are spans of time are filed under their end, and name their start in ``since_column``.
     """
 
     def __init__(
@@ -80,8 +80,8 @@ class Ledger:
     def commit(self, batch: int, added: DataFrame, retired: DataFrame | None = None) -> None:
         """Write the next batch. The last finished one may come again, and is then ignored.
 
-        ``retired`` gives the key of stored rows and the columns by which they are filed. All earlier
-        rows with such a key leave the table; rows that this batch adds under it stay.
+        ``retired`` gives the key of stored rows and the columns by which they are filed. All
+        earlier rows with such a key leave the table; rows that this batch adds under it stay.
         """
         expected = self.next_batch()
         if batch == expected - 1:
@@ -107,8 +107,9 @@ class Ledger:
         return self._surviving(self._entries(covering, scope))
 
     def near(self, rows: DataFrame, before: int) -> DataFrame:
-        """The stored rows that share an hour and a sorting key with some of these, and few others."""
-        return self.read(before, scope_of(rows, self.time_column, self.sorted_by) if before else Scope())
+        """The stored rows that share an hour and a sorting key with these, and few others."""
+        scope = scope_of(rows, self.time_column, self.sorted_by) if before else Scope()
+        return self.read(before, scope)
 
     def _folder(self, batches: range) -> str:
         return f"{self.path}/batch={batches[0]}" + (f"-{batches[-1]}" if len(batches) > 1 else "")
@@ -124,7 +125,9 @@ class Ledger:
     def _widest(self, first: int, most: int) -> range | None:
         """The longest finished write of at most ``most`` batches from ``first`` on."""
         sizes = (COMPACTED_AT_ONCE**level for level in range(_MOST_LEVELS, -1, -1))
-        fitting = (range(first, first + size) for size in sizes if size <= most and first % size == 0)
+        fitting = (
+            range(first, first + size) for size in sizes if size <= most and first % size == 0
+        )
         return next((batches for batches in fitting if self._folders(batches) is not None), None)
 
     def _covering(self, first: int, stop: int) -> Iterator[range]:
@@ -159,9 +162,11 @@ class Ledger:
             f"{slot_number(time, HOUR)} AS _hour",
         )
         order = [name for name in (*MONTH_COLUMNS, "_retired", self.sorted_by, "_hour") if name]
-        # Ranges cost a further pass, which pays for the long-lived files: a key is then in just one.
-        compacting = len(batches) > 1
-        dealt = entries.repartitionByRange(*order) if compacting else entries.hint("rebalance", *MONTH_COLUMNS)
+        if len(batches) > 1:
+            # Ranges cost a further pass, but leave each key in just one of the long-lived files.
+            dealt = entries.repartitionByRange(*order)
+        else:
+            dealt = entries.hint("rebalance", *MONTH_COLUMNS)
         (
             dealt.sortWithinPartitions(*order)
             .write.partitionBy(*MONTH_COLUMNS)
@@ -187,14 +192,18 @@ class Ledger:
             entries = entries.where(" OR ".join(["_hour IS NULL", *tests]))
         if scope.keys is not None:
             key = self.sorted_by
-            tests = (f"{key} >= {literal(low)} AND {key} <= {literal(high)}" for low, high in scope.keys)
+            tests = (
+                f"{key} >= {literal(low)} AND {key} <= {literal(high)}" for low, high in scope.keys
+            )
             entries = entries.where(" OR ".join([f"{key} IS NULL", *tests]))
         return entries
 
     def _surviving(self, entries: DataFrame) -> DataFrame:
         if self.key:
             key = f"struct({', '.join(self.key)})"
-            retirements = entries.where("_retired").selectExpr(f"{key} AS _key", "_batch AS _ended_by")
+            retirements = entries.where("_retired").selectExpr(
+                f"{key} AS _key", "_batch AS _ended_by"
+            )
             outdated = F.expr(f"{key} = _key AND _batch < _ended_by")
             entries = entries.where("NOT _retired").join(retirements, outdated, "left_anti")
         return entries.drop(*_BOOKKEEPING)

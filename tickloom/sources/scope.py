@@ -1,4 +1,4 @@
-"""The part of a stored table that some new rows can concern, as a few ranges that reach the scan."""
+"""The part of a stored table that new rows can concern, as a few ranges that reach the scan."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ from tickloom.functions.clock import HOUR, Month, slot_number, slot_time, year_a
 from tickloom.operators.grouping import aggregate
 
 MOST_RANGES = 64
-# New rows with more keys than this concern so much of a table that it is read without ranges of keys.
+# With more keys than this, rows concern so much of a table that ranges of keys would skip nothing.
 _MOST_KEYS = 100_000
 
 
@@ -20,7 +20,8 @@ _MOST_KEYS = 100_000
 class Scope:
     """Months, closed ranges of numbered hours, and closed ranges of keys; ``None`` sets no limit.
 
-    Among the months ``None`` stands for rows without a time. Rows without a key are always in scope.
+    Among the months ``None`` stands for rows without a time. Rows without a key are always in
+    scope.
     """
 
     months: Collection[Month | None] | None = None
@@ -30,7 +31,9 @@ class Scope:
 
 def _few_ranges(ranges: list[tuple], distance: Callable) -> list[tuple]:
     """Cover sorted ranges with at most ``MOST_RANGES`` by closing all but the widest gaps."""
-    gaps = {place: distance(ranges[place - 1][1], ranges[place][0]) for place in range(1, len(ranges))}
+    gaps = {
+        place: distance(ranges[place - 1][1], ranges[place][0]) for place in range(1, len(ranges))
+    }
     cuts = sorted(sorted(gaps, key=gaps.get, reverse=True)[: MOST_RANGES - 1])
     bounds = zip([0, *cuts], [*cuts, len(ranges)]) if ranges else ()
     return [(ranges[first][0], ranges[stop - 1][1]) for first, stop in bounds]

@@ -49,7 +49,7 @@ def materialize(table: DataFrame, label: str) -> DataFrame:
 
 
 class Passes:
-    """Stores the state of an iteration pass by pass, and removes each copy once the next is safe."""
+    """Stores an iteration's state pass by pass, and removes each copy once the next is safe."""
 
     def __init__(self, label: str) -> None:
         self._label = label

@@ -24,14 +24,17 @@ _MONTHS_OF = "_months_of_"
 
 
 def stored_by_month(table: DataFrame, time_column: str) -> DataFrame:
-    """Declare that ``year`` and ``month`` are those of a time column, so that folders can be skipped.
+    """Declare that ``year`` and ``month`` are those of a time column, to skip folders by.
 
     The declaration is dropped with any of the three columns that is replaced.
     """
     mark = {_MONTHS_OF: time_column}
     names = (time_column, *MONTH_COLUMNS)
     return table.select(
-        *(table[quoted(name)].alias(name, metadata=mark) if name in names else quoted(name) for name in table.columns)
+        *(
+            table[quoted(name)].alias(name, metadata=mark) if name in names else quoted(name)
+            for name in table.columns
+        )
     )
 
 
@@ -131,9 +134,9 @@ def month_folder(month: Month) -> str:
     return f"year={month.year}/month={month.month}"
 
 
-def replace_month(rows: DataFrame, path: str, time_column: str, month: Month) -> None:
-    """Put the rows of one month into a table, which may be new, and leave its other months alone."""
-    rows.drop(*MONTH_COLUMNS).write.parquet(f"{path}/{month_folder(month)}", mode="overwrite")
+def add_month(rows: DataFrame, path: str, time_column: str, month: Month) -> None:
+    """Add the rows of one month to a table, which may be new. A month that it has is refused."""
+    rows.drop(*MONTH_COLUMNS).write.parquet(f"{path}/{month_folder(month)}")
     files.leave_marker(rows.sparkSession, f"{path}/{_MONTHS_OF}{time_column}")
 
 

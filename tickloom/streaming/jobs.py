@@ -99,7 +99,9 @@ class LiveJobHistory(LiveTable):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._versions = self.ledger("versions", _VERSIONS, None, key=["change_id"], sorted_by="jid")
+        self._versions = self.ledger(
+            "versions", _VERSIONS, None, key=["change_id"], sorted_by="jid"
+        )
 
     def merge(self, rows: DataFrame, batch: int) -> None:
         nearby = self._versions.read(batch, Scope(keys=key_ranges(rows, "jid")))
