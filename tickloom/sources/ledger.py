@@ -166,9 +166,12 @@ class Ledger:
             # Ranges cost a further pass, but leave each key in just one of the long-lived files.
             dealt = entries.repartitionByRange(*order)
         else:
-            dealt = entries.hint("rebalance", *MONTH_COLUMNS)
+            # A lookup by key opens all files of a month, so only other tables are cut by week.
+            week = f"{'0' if self.sorted_by else '_hour DIV 168'} AS _week"
+            dealt = entries.selectExpr("*", week).hint("rebalance", *MONTH_COLUMNS, "_week")
         (
-            dealt.sortWithinPartitions(*order)
+            dealt.drop("_week")
+            .sortWithinPartitions(*order)
             .write.partitionBy(*MONTH_COLUMNS)
             .option("partitionOverwriteMode", "static")
             .option("parquet.page.row.count.limit", ROWS_PER_PAGE)

@@ -14,7 +14,7 @@ from tickloom.plans.wide_table import restructure
 from tickloom.schema import TICK
 from tickloom.sources.ledger import Ledger
 from tickloom.sources.scope import Scope, key_ranges
-from tickloom.sources.scratch import Passes
+from tickloom.sources.scratch import Passes, cached
 from tickloom.streaming.live_table import LiveTable, land_new_rows
 
 
@@ -72,8 +72,8 @@ class LiveEnrichedSamples(LiveTable):
 class LiveWideTable(LiveTable):
     """The 42-column wide table for a fixed table of job records.
 
-    A tick that gets a new sample is built again from all its samples and replaces its earlier rows,
-    so a row without GPU goes away when the GPU sample comes.
+    A tick that gets another sample is built again from all its samples and replaces its earlier
+    rows, so a row without GPU goes away when the GPU sample comes.
     """
 
     def __init__(self, spark: SparkSession, folder: str, jobs: DataFrame):
@@ -85,11 +85,16 @@ class LiveWideTable(LiveTable):
             "wide", schema.WIDE, "time_block", key=[f"{name}_block" for name in TICK]
         )
 
+    def _stored_for(self, rows: DataFrame, batch: int) -> DataFrame:
+        """The earlier samples of these rows' ticks, looked up once and kept for the whole batch."""
+        if not batch:
+            return self._samples.read(before=0)
+        with cached(rows.select(*TICK).distinct()) as ticks:
+            return self._reopened.store(narrowed_to(self._samples.near(ticks, batch), ticks, TICK))
+
     def merge(self, rows: DataFrame, batch: int) -> None:
         usable = rows.where(f"{not_null(*TICK)} AND {one_of('event', schema.EXPORT_EVENTS)}")
-        reopened = narrowed_to(self._samples.near(usable, before=batch), usable, TICK)
-        if batch:
-            reopened = self._reopened.store(reopened)
+        reopened = self._stored_for(usable, batch)
         new = land_new_rows(self._samples, usable, batch, known=reopened)
         jobs = in_months(self._jobs, "submit_time", self._samples.months(batch))
         self._wide.commit(
