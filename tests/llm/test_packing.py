@@ -51,7 +51,9 @@ def test_a_piece_that_fits_no_sequence_is_refused():
 def test_every_document_can_be_read_back_from_the_sequences(spark, monkeypatch, name):
     monkeypatch.setattr(tokenization, "_REMEMBERED_WORDS", 50)
     dice, tokenizer = random.Random(1), Tokenizer.from_file(tokenizer_path(name))
-    odd = ["It's<|endoftext|> ΟΔΟΣ ́x J̌ a\x1cb\x85c\xa0d 12.5", "\n\nA  b\t"]
+    odd = [
+        "It's<|endoftext|> ΟΔΟΣ ́x J̌ a\x1cb\x85c\xa0d 12.5", "\n\nA  b\t", "\x01 ÀÉß, Ÿÿ!! x.\x01"
+    ]
     texts = odd + [prose(dice, dice.randint(1, 150), dice.choice(["aa", "cc"])) for _ in range(150)]
     rows = [*enumerate(texts), *dict(ODD_ROWS).items()]
 

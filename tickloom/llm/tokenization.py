@@ -19,7 +19,9 @@ from tickloom.llm.words import split_on_white_space
 ID_BYTES = 4
 _REMEMBERED_WORDS = 1_500_000
 _TEXTS_AT_ONCE = 256
-_SPACED_SAMPLE = " It's  a\ttest,\r\n 12 34 . . naïve\v\fend "
+_SAMPLE = " It's  a\tTest,\r\n 12 34 . . NAÏVE!?\v\fÞing;: end.#$%&* "
+_PLAIN_WORD = "^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<signs>[.,;:!?#$%&*]*)$"
+_DIVIDER = "\x01"
 _PIECES = "pieces array<struct<start: long, length: long, ids: binary, doc_tokens: long>>"
 
 
@@ -31,8 +33,9 @@ def _binary_column(data: pa.Buffer, offsets: np.ndarray) -> pa.BinaryArray:
 class _Encoder:
     """Gives each text's ids as little-endian 32-bit numbers.
 
-    Where the tokenizer ignores white space, a text's ids are those of its words one after the
-    other. Words are then encoded once and remembered, which is several times faster.
+    Where the tokenizer ignores white space and case, and parts letters from signs, a text's ids are
+    those of its words and signs one after the other. These are then encoded once and remembered,
+    which is several times faster. A sample shows whether it does.
     """
 
     def __init__(self, definition: str) -> None:
@@ -41,12 +44,12 @@ class _Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.words, self.word_ids = pa.array([], pa.string()), pa.array([], pa.binary())
-        sample = pa.array([_SPACED_SAMPLE])
-        self.ignores_spacing = self._word_by_word(sample).equals(self._whole(sample))
+        self.known = pa.schema({"word": pa.string(), "ids": pa.binary()}).empty_table()
+        sample = pa.array([_SAMPLE])
+        self.is_wordwise = self._word_by_word(sample).equals(self._whole(sample))
 
     def encode(self, texts: pa.Array) -> pa.BinaryArray:
-        return self._word_by_word(texts) if self.ignores_spacing else self._whole(texts)
+        return self._word_by_word(texts) if self.is_wordwise else self._whole(texts)
 
     def _whole(self, texts: pa.Array) -> pa.BinaryArray:
         ids, counts = [np.empty(0, "<u4")], []
@@ -59,21 +62,43 @@ class _Encoder:
         offsets = ID_BYTES * offsets_of(np.array(counts, np.int64))
         return _binary_column(pa.py_buffer(np.concatenate(ids)), offsets)
 
-    def _word_by_word(self, texts: pa.Array) -> pa.BinaryArray:
-        words, offsets = split_on_white_space(texts)
+    def _in_bulk(self, words: pa.Array) -> pa.BinaryArray:
+        """Encode many words per call, with dividers between them, unless a word holds one."""
+        groups = list_column(words, np.append(np.arange(0, len(words), 64), len(words)))
+        joined = self._whole(pc.binary_join(groups, f" {_DIVIDER} "))
+        (divider,) = self._whole(pa.array([_DIVIDER])).to_pylist()
+        if len(divider) == ID_BYTES:
+            parts = pc.split_pattern(joined, divider).flatten()
+            if len(parts) == len(words) and not (
+                pc.binary_length(parts).to_numpy() % ID_BYTES
+            ).any():
+                return parts
+        return self._whole(words)
+
+    def _remembered(self, words: pa.Array) -> pa.BinaryArray:
         words = words.dictionary_encode()
-        met = pc.index_in(self.words, words.dictionary)
+        met = pc.index_in(self.known["word"], words.dictionary)
+        old = met.drop_null().to_numpy()
         places = np.full(len(words.dictionary), -1, np.int32)
-        places[met.drop_null().to_numpy()] = pc.indices_nonzero(met.is_valid()).to_numpy()
+        places[old] = np.arange(len(old))
 
         new = words.dictionary.filter(places < 0)
-        places[places < 0] = len(self.words) + np.arange(len(new))
-        word_ids = pa.concat_arrays([self.word_ids, self._whole(new)])
-        # Frequent words are met early, so the head of the list is the part worth keeping.
-        self.words = pa.concat_arrays([self.words, new])[:_REMEMBERED_WORDS]
-        self.word_ids = word_ids[:_REMEMBERED_WORDS]
-        spelt = word_ids.take(places[words.indices.to_numpy()])
-        return pc.binary_join(list_column(spelt, offsets), b"")
+        places[places < 0] = len(old) + np.arange(len(new))
+        learnt = pa.table([new, self._in_bulk(new)], schema=self.known.schema)
+        found = self.known["ids"].filter(met.is_valid()).chunks + learnt["ids"].chunks
+        # Frequent words are met early, so the first ones are those worth keeping.
+        if len(self.known) < _REMEMBERED_WORDS:
+            self.known = pa.concat_tables([self.known, learnt])
+        return pa.concat_arrays(found).take(places[words.indices.to_numpy()])
+
+    def _word_by_word(self, texts: pa.Array) -> pa.BinaryArray:
+        words, offsets = split_on_white_space(texts)
+        words = words.dictionary_encode()
+        letters, signs = pc.extract_regex(words.dictionary, _PLAIN_WORD).flatten()
+        heads = pc.coalesce(pc.utf8_lower(letters), words.dictionary)
+        halves = self._remembered(pa.concat_arrays([heads, signs.fill_null("")]))
+        ids = pc.binary_join_element_wise(halves[: len(heads)], halves[len(heads) :], b"")
+        return pc.binary_join(list_column(ids.take(words.indices), offsets), b"")
 
 
 def _cut(documents: pa.BinaryArray, max_length: int) -> pa.ListArray:
@@ -106,6 +131,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, max_length:
         if "encoder" not in shared.value:
             shared.value["encoder"] = _Encoder(shared.value["definition"])
         encoded = shared.value["encoder"].encode(texts)
+        pa.default_memory_pool().release_unused()
         return [_cut(pc.binary_join_element_wise(encoded, end, b""), max_length)]
 
     cut = map_texts(docs, pieces, _PIECES, chunk_bytes=BATCH_BYTES)
