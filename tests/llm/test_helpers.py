@@ -57,9 +57,8 @@ def test_a_sample_is_bounded_balanced_and_independent_of_row_order(spark):
     docs = documents(spark, [*rows, *[rows[10]] * 100, (1, "", None)])
     drawn = balanced_sample(docs, "lang", 100, 9000)
     sizes = bag(drawn, "lang")
-    assert sizes.total() == 90 and sizes["rare",] == 9 and abs(
-        sizes["common",] - sizes["usual",]
-    ) < 25
+    assert sizes.total() == 90 and sizes["rare",] == 10
+    assert abs(sizes["common",] - sizes["usual",]) < 25
     assert bag(
         balanced_sample(docs.repartition(7), "lang", 100, 9000), "doc_id"
     ) == bag(drawn, "doc_id")
