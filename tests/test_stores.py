@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import uuid
 from datetime import datetime
 from types import SimpleNamespace
 
@@ -165,12 +166,12 @@ def test_compaction_changes_no_result_and_survives_a_stop(spark, tmp_path, monke
 
 
 def test_an_iteration_keeps_only_its_last_pass(spark):
-    passes = scratch.Passes("counting")
-    state = spark.range(3)
+    label = f"counting-{uuid.uuid4().hex}"
+    passes, state = scratch.Passes(label), spark.range(3)
     for _ in range(3):
         state = passes.store(state.selectExpr("id + 1 AS id"))
     assert sorted(bag(state)) == [(3,), (4,), (5,)]
-    assert len(files.find(spark, f"{scratch.shared_folder(spark)}/tickloom", "counting-*")) == 1
+    assert len(files.find(spark, f"{scratch.shared_folder(spark)}/tickloom", f"{label}-*")) == 1
 
 
 def test_each_metric_is_readable_alone_whatever_its_name_and_a_rerun_replaces_all(spark, tmp_path):
