@@ -81,11 +81,12 @@ def test_the_code_is_complete_and_short_for_frequent_bytes():
 
 def test_the_chances_of_all_next_bytes_add_up_to_one_after_learning(model):
     stream = ByteStream(pa.array([prose(random.Random(3), 60)]))
-    *block, last = stream.grams(np.arange(BLOCK_BYTES + 1))
-    mixers, every = Mixers(model, 256), np.arange(256)
-    mixers.advance(every.repeat(BLOCK_BYTES), np.tile(block, 256))
+    *block, last = stream.grams(slice(BLOCK_BYTES + 1))
+    every = np.arange(256)
+    mixers = Mixers(model, 256, np.append(block, last & ~0xFF | every))
+    mixers.advance(every.repeat(BLOCK_BYTES), np.tile(np.arange(BLOCK_BYTES), 256))
     before = mixers.bits()
-    mixers.advance(every, last & ~0xFF | every)
+    mixers.advance(every, BLOCK_BYTES + every)
     assert np.sum(0.5 ** (mixers.bits() - before)) == pytest.approx(1, abs=1e-4)
 
 

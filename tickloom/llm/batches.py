@@ -54,13 +54,8 @@ def map_batches(
     if settings.get(_BATCH_SETTING, None) is None:
         settings.set(_BATCH_SETTING, str(BATCH_BYTES))
 
-    def tidily(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch
-            pa.default_memory_pool().release_unused()
-
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
-        yield from work(tidily(batches))
+        yield from work(batches)
         pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, layout)

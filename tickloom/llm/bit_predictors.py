@@ -56,9 +56,9 @@ class ByteStream:
         self.starts = np.array(self.starts)
         self._windows = np.ndarray(size - 7, "<u8", padded.buffers()[2], strides=(1,))
 
-    def grams(self, places: np.ndarray) -> np.ndarray:
+    def grams(self, places: slice = slice(None)) -> np.ndarray:
         """The grams at some places; those of a text begin at its entry in ``starts``."""
-        windows, dropped = self._windows[places], 64 - 8 * max(ORDERS)
+        windows, dropped = self._windows[places].copy(), 64 - 8 * max(ORDERS)
         return (windows << 8 >> dropped << 8 | windows >> 56).view(np.int64)
 
 
@@ -109,7 +109,7 @@ def count_grams(docs: DataFrame) -> DataFrame:
     def counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
         for chunk in chunks(batches, 1 << 21):
             stream = ByteStream(chunk[0])
-            grams = stream.grams(ranges(stream.starts, stream.lengths))
+            grams = stream.grams().take(ranges(stream.starts, stream.lengths))
             yield pa.table(list(np.unique(grams, return_counts=True)), ["gram", "n"])
 
     partial = map_batches(

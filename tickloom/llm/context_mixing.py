@@ -1,10 +1,10 @@
 """A language model by online logistic context mixing, after Mahoney (2005).
 
-For each binary decision the log odds of several bit predictors are mixed by a set of weights. A gate,
-the number of predictors that know the context, picks the set. A last stage refines the result by the
-node and the range in which it falls. Weights and refinements start from the same values for every
-text and learn from it block by block, always after the block was predicted. So a score is a true
-probability, and doesn't depend on the other texts that are scored.
+For each binary decision the log odds of several bit predictors are mixed by a set of weights. A
+gate, the number of predictors that know the context, picks the set. A last stage refines the result
+by the node and the range in which it falls. Weights and refinements start from the same values for
+every text and learn from it block by block, always after the block was predicted. So a score is a
+true probability, and doesn't depend on the other texts that are scored.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.batches import BATCH_BYTES, map_texts, ranges
+from tickloom.llm.batches import BATCH_BYTES, map_texts, offsets_of, ranges
 from tickloom.llm.bit_predictors import (
     LOGIT_UNIT,
     ORDERS,
@@ -35,10 +35,12 @@ from tickloom.llm.unigram import fit_unigrams, row_key, score_unigrams
 
 BLOCK_BYTES = 128
 _N_INPUTS, _N_GATES = len(ORDERS), len(ORDERS) + 1
-_REFINED_NODES, _REFINED_RANGES = 16, 4
+_RANGE_EDGES = (-2, 0, 2)
+_REFINED_NODES, _REFINED_RANGES = 16, len(_RANGE_EDGES) + 1
 _MIXING_RATE, _REFINING_RATE, _GREATEST_STEP = 0.001, 0.02, 0.1
 _GREATEST_LOGIT = 20.0
-_TEXTS_AT_ONCE = 64
+_NODE, _SIGN = _N_INPUTS, _N_INPUTS + 1
+_TEXTS_AT_ONCE, _GRAMS_AT_ONCE = 64, 1 << 14
 _NEWTON_STEPS = 4
 
 
@@ -55,7 +57,8 @@ class MixingModel:
 def _starting_weights(grams: DataFrame, predictors: BitPredictors) -> np.ndarray:
     """Take some Newton steps over all training decisions, from weights that average the inputs.
 
-    Each decision is left out of its own counts. Otherwise the longest context would seem infallible.
+    Each decision is left out of its own counts. Otherwise the longest context would seem
+    infallible.
     """
     shared = grams.sparkSession.sparkContext.broadcast(predictors.left_out)
     code, slot_bits = predictors.code, predictors.slot_bits
@@ -101,11 +104,34 @@ def fit_mixing_model(docs: DataFrame, slot_bits: int = 24) -> MixingModel:
     return MixingModel(predictors.code, slot_bits, predictors.logits.copy(), weights)
 
 
+class Predictions:
+    """What the predictors say about some distinct grams, looked up once however often they occur.
+
+    A decision's inputs, node and outcome share eight bytes, so that one memory access fetches them.
+    """
+
+    def __init__(self, model: MixingModel, grams: np.ndarray) -> None:
+        lengths = model.code.lengths.take(grams & 0xFF)
+        offsets = offsets_of(lengths)
+        decisions = np.zeros((offsets[-1], 8), np.int8)
+        for first in range(0, len(grams), _GRAMS_AT_ONCE):
+            some = grams[first : first + _GRAMS_AT_ONCE]
+            owners, nodes, bits = model.code.decisions(some)
+            fields = decisions[offsets[first] :][: len(owners)].T
+            for field, slots in zip(fields, context_slots(some, model.slot_bits)):
+                field[:] = model.logits.take(slots.take(owners) + nodes)
+            fields[_NODE] = np.minimum(nodes, _REFINED_NODES - 1) * _REFINED_RANGES
+            fields[_SIGN] = 1 - 2 * bits
+        gates = np.count_nonzero(decisions[offsets[:-1], :_N_INPUTS], axis=1)
+        self.decisions = decisions.view(np.int64).ravel()
+        self.by_gram = np.column_stack([gates, offsets[:-1], lengths]).astype(np.int32)
+
+
 class Mixers:
     """The learning state of each text in a chunk, so that many can advance by a block at once."""
 
-    def __init__(self, model: MixingModel, n_texts: int) -> None:
-        self.model = model
+    def __init__(self, model: MixingModel, n_texts: int, grams: np.ndarray) -> None:
+        self.predictions = Predictions(model, grams)
         self.weights = np.tile(model.weights.T.astype(np.float32), n_texts)
         self.refinements = np.zeros(n_texts * _REFINED_NODES * _REFINED_RANGES, np.float32)
         self.nats = np.zeros(n_texts * _N_GATES)
@@ -114,31 +140,34 @@ class Mixers:
         """What each text has cost so far."""
         return self.nats.reshape(-1, _N_GATES).sum(axis=1) / math.log(2)
 
-    def advance(self, texts: np.ndarray, grams: np.ndarray) -> None:
-        """Predict some bytes, each belonging to the text beside it, and then learn from them."""
-        logits, slots = self.model.logits, context_slots(grams, self.model.slot_bits)
-        mixers = texts * _N_GATES + np.count_nonzero(logits.take(slots), axis=0)
+    def advance(self, texts: np.ndarray, picks: np.ndarray) -> None:
+        """Predict the grams at ``picks``, each for the text beside it, and then learn from them."""
+        gates, starts, lengths = self.predictions.by_gram.take(picks, axis=0).T
+        mixers = texts * _N_GATES + gates
         order = np.argsort((mixers - texts[0] * _N_GATES).astype(np.uint16), kind="stable")
-        mixers = mixers.take(order)
-        owners, nodes, bits = self.model.code.decisions(grams.take(order))
+        mixers, lengths = mixers[order], lengths[order]
         changes = np.flatnonzero(np.diff(mixers, prepend=-1))
-        used, runs = mixers[changes], np.searchsorted(owners, changes)
-        run_lengths = np.diff(runs, append=len(owners))
+        used, run_lengths = mixers[changes], np.add.reduceat(lengths, changes)
+        runs = offsets_of(run_lengths)[:-1]
 
-        inputs = np.empty((_N_INPUTS, len(owners)), np.float32)
-        for row, first_slots in zip(inputs, slots):
-            row[:] = logits.take(first_slots.take(order).take(owners) + nodes)
-        weights = np.repeat(self.weights[:, used] * LOGIT_UNIT, run_lengths, axis=1)
-        mixed = np.multiply(weights, inputs, out=weights).sum(axis=0)
+        decisions = self.predictions.decisions.take(ranges(starts[order], lengths))
+        fields = decisions.view(np.int8).reshape(-1, 8).T
+        inputs = fields[:_N_INPUTS].astype(np.float32, order="C")
+        mixed = np.zeros(len(decisions), np.float32)
+        for row, weights in zip(inputs, self.weights[:, used] * LOGIT_UNIT):
+            mixed += np.repeat(weights, run_lengths) * row
 
         per_text = _REFINED_NODES * _REFINED_RANGES
         refinements = self.refinements[texts[0] * per_text : (texts[-1] + 1) * per_text]
+        within = fields[_NODE].astype(np.uint8)
+        for edge in _RANGE_EDGES:
+            within += (mixed >= edge).view(np.uint8)
         cells = np.repeat((used // _N_GATES - texts[0]) * per_text, run_lengths)
-        cells += np.minimum(nodes, _REFINED_NODES - 1) * _REFINED_RANGES
-        cells += np.clip((mixed + _REFINED_RANGES) / 2, 0, _REFINED_RANGES - 1).astype(np.int32)
-        refined = np.clip(mixed + refinements.take(cells), -_GREATEST_LOGIT, _GREATEST_LOGIT)
+        cells += within
+        mixed += refinements.take(cells, mode="clip")
+        refined = np.clip(mixed, -_GREATEST_LOGIT, _GREATEST_LOGIT, out=mixed)
 
-        signs = 1 - 2 * bits.astype(np.float32)
+        signs = fields[_SIGN].astype(np.float32)
         odds_against = np.exp(signs * refined)
         self.nats[used] += np.add.reduceat(np.log(1 + odds_against), runs)
 
@@ -151,7 +180,13 @@ class Mixers:
 
 def code_lengths(model: MixingModel, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The number of bytes in each text, its end included, and the bits that coding them takes."""
-    stream, mixers = ByteStream(texts), Mixers(model, len(texts))
+    stream = ByteStream(texts)
+    end = stream.starts[-1] + stream.lengths[-1]
+    places = (slice(at, at + _GRAMS_AT_ONCE) for at in range(0, end, _GRAMS_AT_ONCE))
+    encoded = pa.chunked_array(list(map(stream.grams, places))).dictionary_encode().chunks
+    picks = np.concatenate([part.indices for part in encoded])
+    mixers = Mixers(model, len(texts), encoded[-1].dictionary.to_numpy())
+
     longest_first = np.argsort(-stream.lengths)
     starts, lengths = stream.starts[longest_first], stream.lengths[longest_first]
     for first in range(0, len(texts), _TEXTS_AT_ONCE):
@@ -159,7 +194,7 @@ def code_lengths(model: MixingModel, texts: pa.Array) -> tuple[np.ndarray, np.nd
         for done in range(0, lengths[first], BLOCK_BYTES):
             lanes = lanes[lengths[lanes] > done]
             sizes = np.minimum(lengths[lanes] - done, BLOCK_BYTES)
-            mixers.advance(np.repeat(lanes, sizes), stream.grams(ranges(starts[lanes] + done, sizes)))
+            mixers.advance(np.repeat(lanes, sizes), picks[ranges(starts[lanes] + done, sizes)])
     bits = np.empty(len(texts))
     bits[longest_first] = mixers.bits()
     return stream.lengths, bits
@@ -178,7 +213,9 @@ def score_texts(
     def measure(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         return code_lengths(MixingModel(code, slot_bits, shared.value, weights), texts)
 
-    measured = map_texts(docs, measure, "n_bytes long, total_bits double", carry, chunk_bytes=BATCH_BYTES)
+    measured = map_texts(
+        docs, measure, "n_bytes long, total_bits double", carry, chunk_bytes=BATCH_BYTES
+    )
     bits = F.col("total_bits")
     return measured.withColumns(
         {"bits_per_byte": bits / F.col("n_bytes"), "score": -math.log10(2) * bits}
