@@ -81,6 +81,50 @@ def test_pages_render_as_a_text_browser_shows_them(html, text):
     assert render(html) == text
 
 
+_STYLED_PAGE = (
+    "<div class=menu>a <ul id=top><li class=open>b <span data-state=shut>c</span><li>d</ul>"
+    "<span>e</span></div><p lang=de>f <span title='x, p ,y'>g</span>"
+)
+
+
+@pytest.mark.parametrize(
+    ("sheet", "hidden"),
+    [
+        (".menu span{display:none}", "ce"),
+        (".menu>span{display:none}", "e"),
+        ("DIV > #top  li > *{display:none}", "c"),
+        ("div div, span span, p > li{display:none}", ""),
+        ("li:not(.open){display:none}", "d"),
+        ("[LANG]{display:none}", "fg"),
+        ('[data-state="shut"],[lang=en]{display:none}', "c"),
+        ("[title='x, p ,y']{display:none}", "g"),
+        ("#top span{display:inline} body .menu span{display:none}", "e"),
+        ("span{display:none} [title]{display:inline} *{display:block}", "ce"),
+        ("li:hover, li + li, p::after, > p, p >{display:none}", ""),
+        (":is(a:not(b), p, li):empty{display:none}", ""),
+        ("@media print, Screen{p{display:none}} .open{display:none}", "bcfg"),
+        ("@media screen and (max-width:9px){p{display:none}} .open{display:none}", "bc"),
+        ("@media print{@media all{p{display:none}}}", ""),
+    ],
+)
+def test_a_style_sheet_hides_just_what_its_selectors_match(sheet, hidden):
+    shown = re.findall("[a-g]", render(f"<style>{sheet}</style>{_STYLED_PAGE}"))
+    assert shown == [letter for letter in "abcdefg" if letter not in hidden]
+
+
+def test_sheets_for_other_media_and_in_templates_have_no_effect():
+    sheet = "<style {}>p{{display:none}}</style>"
+    assert render(sheet.format("media='screen, print'") + "<p>x") == ""
+    assert render(sheet.format("media=print") + "<p>a") == "a"
+    assert render(f"<template>{sheet.format('')}</template><p>a") == "a"
+
+
+def test_a_long_selector_in_a_deep_tree_needs_no_backtracking():
+    page = "<style>{} " + "div " * 40 + "p{{display:none}}</style>" + "<div>" * 100 + "<p>a" * 500
+    assert render(page.format("nav")).count("a") == 500
+    assert render(page.format("body")) == ""
+
+
 @pytest.mark.parametrize(
     "unit",
     ["<div>w ", "<b>w ", "<ul><li>w ", "<table><td>w ", "<tr><td rowspan=0 colspan=9>w ", "w <"],

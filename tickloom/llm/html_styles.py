@@ -1,4 +1,4 @@
-"""Which elements are shown, and how: browser defaults, simple style sheets and inline styles."""
+"""Which elements are shown, and how: browser defaults, style sheets and inline styles."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
+from tickloom.llm.html_selectors import Ancestry, Step, names_of, parse_selectors
 from tickloom.llm.html_tree import BLOCKS, CELLS, ROW_GROUPS, Element
 
 # What a browser with scripts turned on does without any style sheet.
@@ -25,7 +26,7 @@ _DECLARATION = re.compile(
     r"(?:^|;)\s*+(display|visibility|white-space|text-align|list-style(?:-type)?)"
     r"\s*+:\s*+([a-z-]++)[^;!]*+(!\s*important)?"
 )
-_SIMPLE_SELECTOR = re.compile(r"(?:[a-zA-Z][\w-]*+)?(?:[.#][\w-]++)*+")
+_EVERY_SCREEN = frozenset(("", "all", "screen", "only screen", "not print"))
 
 
 def _declarations(block: str) -> list[tuple[str, str, bool]]:
@@ -35,51 +36,59 @@ def _declarations(block: str) -> list[tuple[str, str, bool]]:
     ]
 
 
+def _is_for_every_screen(media: str) -> bool:
+    return any(" ".join(query.split()) in _EVERY_SCREEN for query in media.lower().split(","))
+
+
 def _rules(sheet: str) -> Iterator[tuple[str, str]]:
-    """The selectors and declarations of the top-level rules, without those within ``@media``."""
-    depth, selectors = 0, ""
+    """The selectors and declarations of the rules that hold on a screen of any size."""
+    heads: list[str] = []
     parts = re.split(r"([{}])", re.sub(r"/\*.*?(?:\*/|\Z)", "", sheet, flags=re.DOTALL))
     for text, brace in zip(parts[::2], parts[1::2]):
-        if brace == "{" and depth == 0:
-            selectors = text.rpartition(";")[2]
-        elif brace == "}" and depth == 1 and "@" not in selectors:
-            yield selectors, text
-        depth = max(depth + (1 if brace == "{" else -1), 0)
+        if brace == "{":
+            head = text.rpartition(";")[2].strip()
+            if heads or head[:6].lower() != "@media" or not _is_for_every_screen(head[6:]):
+                heads.append(head)
+        elif heads:
+            head = heads.pop()
+            if not heads and not head.startswith("@"):
+                yield head, text
 
 
 class Styles:
-    """Rules whose selector is made of a tag, classes and an id. Other selectors hide nothing."""
+    """The rules of a page's style sheets, each of which comes with the media that it is for."""
 
-    def __init__(self, sheets: Iterable[str]) -> None:
-        self._rules = defaultdict(list)
-        rules = (rule for sheet in sheets for rule in _rules(sheet))
+    def __init__(self, sheets: Iterable[tuple[str, str]]) -> None:
+        self._steps: dict[str, list[Step]] = defaultdict(list)
+        self._effects: dict[Step, tuple] = {}
+        in_force = (sheet for media, sheet in sheets if _is_for_every_screen(media))
+        rules = (rule for sheet in in_force for rule in _rules(sheet))
         for order, (selectors, block) in enumerate(rules):
             declarations = _declarations(block)
-            for selector in map(str.strip, selectors.split(",") if declarations else ()):
-                if selector and _SIMPLE_SELECTOR.fullmatch(selector):
-                    names = re.findall(r"[.#]?[\w-]+", selector)
-                    names = [name if name[0] in ".#" else name.lower() for name in names]
-                    rank = selector.count("#"), selector.count("."), len(names), order
-                    self._rules[names[-1]].append((rank, set(names), declarations))
+            for steps, specificity in parse_selectors(selectors) if declarations else ():
+                self._effects[steps[-1]] = specificity, order, declarations
+                for step in steps:
+                    self._steps[step.key()].append(step)
+
+    def _match(self, element: Element, above: Ancestry) -> Ancestry:
+        if not self._steps:
+            return above
+        names = names_of(element)
+        candidates = (step for name in names for step in self._steps.get(name, ()))
+        matched = frozenset(step for step in candidates if step.fits(names, above))
+        return Ancestry(matched, above.ancestors | matched if matched else above.ancestors)
 
-    def of(self, element: Element) -> dict[str, str]:
-        """The properties that an element sets itself."""
+    def of(self, element: Element, above: Ancestry) -> tuple[dict[str, str], Ancestry]:
+        """The properties that an element sets itself, and the ancestry of its children."""
         attributes, style = element.attributes, _DEFAULTS.get(element.tag, {})
         if style.get("display") == "none":
-            return style
+            return style, above
         if "hidden" in attributes or element.tag == "dialog" and "open" not in attributes:
             style = style | {"display": "none"}
-        declared = []
-        if self._rules:
-            classes = (f".{name}" for name in attributes.get("class", "").split())
-            names = {element.tag, f"#{attributes.get('id')}", *classes}
-            rules = (
-                rule for name in names for rule in self._rules.get(name, ()) if rule[1] <= names
-            )
-            declared = [
-                each for *_, block in sorted(rules, key=lambda rule: rule[0]) for each in block
-            ]
+        below = self._match(element, above)
+        effects = sorted(self._effects[step] for step in below.parent if step in self._effects)
+        declared = [each for *_, block in effects for each in block]
         if "style" in attributes:
             declared += _declarations(attributes["style"])
         by_weight = sorted(declared, key=lambda declaration: declaration[2])
-        return style | {name: value for name, value, _ in by_weight}
+        return style | {name: value for name, value, _ in by_weight}, below

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tickloom.llm.batches import map_texts
+from tickloom.llm.html_selectors import Ancestry
 from tickloom.llm.html_styles import Styles
 from tickloom.llm.html_tree import HEADINGS, Element, parse
 
@@ -123,6 +124,7 @@ class _Inherited(NamedTuple):
     visible: bool = True
     white_space: str = "normal"
     markers: _Markers | None = None
+    ancestry: Ancestry = Ancestry()
 
 
 class _Cell(NamedTuple):
@@ -166,12 +168,15 @@ class _Renderer:
                 continue
             if isinstance(child, str):
                 yield child, {}, outer
-            elif (style := self.styles.of(child)).get("display") != "none":
+                continue
+            style, ancestry = self.styles.of(child, outer.ancestry)
+            if style.get("display") != "none":
                 shown = {"visible": True, "hidden": False, "collapse": False}
                 inner = _Inherited(
                     shown.get(style.get("visibility"), outer.visible),
                     style.get("white-space", outer.white_space),
                     _Markers(child, style) if child.tag in _LISTS else outer.markers,
+                    ancestry,
                 )
                 yield child, style, inner
 

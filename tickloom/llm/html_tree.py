@@ -182,8 +182,8 @@ class _TreeBuilder:
             self._append(text)
 
 
-def parse(html: str) -> tuple[Element, list[str]]:
-    """The ``html`` element of a page, and the page's style sheets."""
+def parse(html: str) -> tuple[Element, list[tuple[str, str]]]:
+    """The ``html`` element of a page, and the media and text of each of its style sheets."""
     html = re.sub(r"\r\n?", "\n", html.removeprefix("﻿")).replace("\0", "")
     builder, sheets, done = _TreeBuilder(), [], 0
     while markup := _MARKUP.search(html, done):
@@ -203,7 +203,7 @@ def parse(html: str) -> tuple[Element, list[str]]:
             end = re.compile(ending, re.IGNORECASE).search(html, done).start()
             raw, done = html[done:end], end
             builder.text(_decoded(raw) if tag in ("textarea", "title") else raw)
-            if tag == "style" and attributes.get("media", "all").lower() in ("", "all", "screen"):
-                sheets.append(raw)
+            if tag == "style" and all(element.tag != "template" for element in builder.open):
+                sheets.append((attributes.get("media", ""), raw))
     builder.text(_decoded(html[done:]))
     return builder.open[0], sheets
