@@ -71,6 +71,10 @@ INVALID = [
     "1985-02-29",
     "1899-12-31",
     "2020-13-01",
+    "31 April 1990",
+    "February 29th, 1985",
+    "5 Mayor 1990",
+    "1.5.3.1990",
     "x4111111111111111",
     "version 2.0",
     "a@b", "0.4111111111111111",
@@ -111,6 +115,44 @@ def test_equal_values_stay_linked_however_they_are_spelt(rewritten):
     assert len(set(map(day, pseudonyms("date", 3)))) == 1
 
 
+def spellings(when):
+    endings = {1: "st", 2: "nd", 3: "rd", 21: "st", 22: "nd", 23: "rd", 31: "st"}
+    nth = f"{when.day}{endings.get(when.day, 'th')}"
+    return [
+        f"{when:%Y-%m-%d}",
+        f"{when:%Y/%m/%d}",
+        f"{when:%d-%b-%Y}",
+        f"{when.day} {when:%B %Y}",
+        f"{nth} {when:%B %Y}",
+        f"{when:%B} {when.day}, {when.year}",
+        f"{when:%B} {nth}, {when.year}",
+    ]
+
+
+def test_dates_in_words_get_the_same_day_as_those_in_figures(spark):
+    days = [date(1900, 1, 1) + timedelta(n) for n in range(0, 73_049, 331)]
+    docs = documents(spark, enumerate(" 10:00; ".join(spellings(when)) for when in days))
+    found = sorted(pseudonymise(docs, KEY).collect())
+    for row in found:
+        assert row.n_replaced == 7
+        assert row.text == " 10:00; ".join(spellings(date.fromisoformat(row.text[:10])))
+    stored = documents(spark, [row[:2] for row in found])
+    assert bag(restore(stored, KEY), "doc_id", "text") == bag(docs, "doc_id", "text")
+
+
+def test_dates_in_short_spellings_get_the_same_day_too(spark):
+    docs = documents(spark, [(1, "1990-03-05; 5.3.1990; 3/5/1990; 05 Mar 1990; Mar 5, 1990")])
+    first, *others = pseudonymise(docs, KEY).first().text.split("; ")
+    when = date.fromisoformat(first)
+    assert when != date(1990, 3, 5)
+    assert others == [
+        f"{when.day}.{when.month}.{when.year}",
+        f"{when.month}/{when.day}/{when.year}",
+        f"{when.day} {when:%b %Y}",
+        f"{when:%b} {when.day}, {when.year}",
+    ]
+
+
 def test_the_key_and_no_other_restores_every_text(spark):
     days = " ".join(f"{date(1900, 1, 1) + timedelta(n)}T10:00" for n in range(0, 73_049, 97))
     rows = [

@@ -5,11 +5,15 @@ and punctuation. The replacement is a keyed permutation: equal values stay equal
 however they are punctuated, different values stay different, and the key restores them. No row is
 shuffled.
 
+Only a date with a month's name, or with a day or month of one digit, may change its length. It is
+restored as the same day, though perhaps with other leading zeros or its month's name in full.
+
 The key is part of the query plan, so guard plans and event logs as you guard the key.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
 from string import ascii_lowercase, ascii_uppercase, digits
 from typing import NamedTuple
@@ -150,26 +154,74 @@ def _apart(pattern: str, joint: str) -> str:
     return rf"(?<![0-9]{joint}){pattern}(?![0-9A-Za-z]|{joint}[0-9])"
 
 
-def date_format(spelling: str) -> Format:
-    """Dates from 1900 to 2099 in a spelling such as ``dd/MM/yyyy``. A time after them stays."""
+_MONTHS = (
+    "January February March April May June July August September October November December".split()
+)
+_SHORT_MONTHS = [name[:3] for name in _MONTHS]
+# The codes of a date's spelling: the pattern of each, and the SQL that writes it for ``_date``.
+_DATE_CODES = {
+    "yyyy": ("(?:19|20)[0-9]{2}", "string(year(_date))"),
+    "MMMM": ("|".join(_MONTHS), f"elt(month(_date), {', '.join(map(literal, _MONTHS))})"),
+    "MMM": ("|".join(_SHORT_MONTHS), "monthname(_date)"),
+    "MM": ("[0-9]{2}", "lpad(month(_date), 2, '0')"),
+    "M": ("[0-9]{1,2}", "string(month(_date))"),
+    "dd": ("[0-9]{2}", "lpad(day(_date), 2, '0')"),
+    "d": ("[0-9]{1,2}", "string(day(_date))"),
+    "th": (
+        "st|nd|rd|th",
+        "nvl(get(array('st', 'nd', 'rd'), day(_date) % 30 % 20 - 1), 'th')",
+    ),
+}
+
+
+def _date_parts(spelling: str) -> list[tuple[str, str]]:
+    parts = re.findall(f"{'|'.join(_DATE_CODES)}|.", spelling)
+    return [_DATE_CODES.get(part, (re.escape(part), literal(part))) for part in parts]
+
+
+def _date_pattern(spelling: str) -> str:
+    shape = "".join(f"(?:{pattern})" for pattern, _ in _date_parts(spelling))
+    if joint := re.search("[./-]", spelling):
+        shape = f"(?<![0-9][{joint[0]}]){shape}(?![{joint[0]}][0-9])"
+    return f"{shape}(?![0-9])"
+
+
+def _day_number(spelling: str) -> str:
+    """Days since 1900 of the date whose numbers and month name are in ``_fields``, or null."""
+    order = sorted("yMd", key=spelling.index)
+    year, month, day = (f"_fields[{order.index(code)}]" for code in "yMd")
+    named = f"find_in_set(left({month}, 3), '{','.join(_SHORT_MONTHS)}')"
+    numbers = f"int({year}), nvl(try_cast({month} AS INT), {named}), int({day})"
+    return f"datediff(try_make_timestamp_ntz({numbers}, 0, 0, 0), DATE '1900-01-01')"
+
+
+def date_format(*spellings: str) -> Format:
+    """Dates from 1900 to 2099 in spellings such as ``dd/MM/yyyy`` or ``MMMM dth, yyyy``.
+
+    A date is read and written in the first spelling whose shape it has. A time after it stays.
+    """
+    patterns = [_date_pattern(spelling) for spelling in spellings]
+
+    def by_spelling(result: Callable[[str], str]) -> str:
+        cases = (
+            f"WHEN found RLIKE {literal(f'^{pattern}$')} THEN {result(spelling)}"
+            for spelling, pattern in zip(spellings, patterns)
+        )
+        return f"CASE {' '.join(cases)} END"
+
+    def written(spelling: str) -> str:
+        return f"concat({', '.join(text for _, text in _date_parts(spelling))})"
 
     def pseudonym(cipher: Feistel) -> str:
-        fields = {"yyyy": "year", "MM": "month", "dd": "day"}
-        parts = (f"int(substr(found, {spelling.index(code) + 1}, {len(code)}))" for code in fields)
-        day = f"datediff(try_make_timestamp_ntz({', '.join(parts)}, 0, 0, 0), DATE '1900-01-01')"
         # The two centuries have 73,049 days.
         image = f"date_add(DATE '1900-01-01', int({cipher.permute('_day', 17, 4297, "'date'")}))"
-        figures = " || ".join(
-            f"lpad({fields[code]}(_date), {len(code)}, '0')"
-            for code in sorted(fields, key=spelling.index)
-        )
-        return _respelt(
-            let(f"IF(_day BETWEEN 0 AND 73048, {let(figures, _date=image)}, NULL)", _day=day)
+        return let(
+            f"IF(_day BETWEEN 0 AND 73048, {let(by_spelling(written), _date=image)}, NULL)",
+            _fields="regexp_extract_all(found, '[0-9]+|[A-Z][a-z]+', 0)",
+            _day=by_spelling(_day_number),
         )
 
-    joint = f"[{spelling.strip('yMd')[0]}]"
-    shape = "".join("[0-9]" if char in "yMd" else joint for char in spelling)
-    return Format("date", rf"(?<![0-9]{joint}){shape}(?![0-9]|{joint}[0-9])", pseudonym)
+    return Format("date", f"(?=[0-9A-Z])(?:{'|'.join(patterns)})", pseudonym)
 
 
 # Patterns go by shape alone, so a pseudonym is found again just where its value was.
@@ -204,9 +256,11 @@ FORMATS = (
     Format("phone", "[+][2-9](?:[ .-]?[0-9]){7,14}(?![0-9A-Za-z])", _international_phone),
     Format("ssn", _apart("[0-9]{3}-[0-9]{2}-[0-9]{4}", "-"), _social_security_number),
     Format("ip", _apart("[0-9]{1,3}(?:[.][0-9]{1,3}){3}", "[.]"), _ipv4),
-    date_format("yyyy-MM-dd"),
-    date_format("dd.MM.yyyy"),
-    date_format("MM/dd/yyyy"),
+    date_format(
+        *("yyyy-MM-dd", "yyyy/MM/dd", "dd.MM.yyyy", "d.M.yyyy", "MM/dd/yyyy", "M/d/yyyy"),
+        *("d MMMM yyyy", "dth MMMM yyyy", "d MMM yyyy", "dd-MMM-yyyy"),
+        *("MMMM d, yyyy", "MMMM dth, yyyy", "MMM d, yyyy"),
+    ),
 )
 
 
