@@ -19,7 +19,7 @@ from tickloom.llm.decontamination import contamination, drop_contaminated
 from tickloom.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from tickloom.llm.html_text import extract_text
 from tickloom.llm.language_id import fit_languages, identify_languages
-from tickloom.llm.packing import pack_pieces
+from tickloom.llm.packing import assemble_sequences, pack_pieces
 from tickloom.llm.pseudonyms import pseudonymise
 from tickloom.llm.quality import (
     PAGE_MEASURES,
@@ -146,6 +146,11 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Da
     return drop_contaminated(docs, read(spark, folder, "benchmark"))
 
 
+def _pieces(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
+    path = f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/{TOKENIZER_FILE}"
+    return token_pieces(docs, path, END_ID, SEQUENCE_LENGTH)
+
+
 def pack_sequences(
     spark: SparkSession, docs: DataFrame, folder: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -153,8 +158,15 @@ def pack_sequences(
 
     ``tokenizer_dir`` defaults to the environment variable ``TOKENIZER_DIR``.
     """
-    path = f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/{TOKENIZER_FILE}"
-    pieces = token_pieces(docs, path, END_ID, SEQUENCE_LENGTH).select(
+    pieces = _pieces(docs, tokenizer_dir).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"
     )
     return pack_pieces(pieces, SEQUENCE_LENGTH)
+
+
+def padded_sequences(
+    spark: SparkSession, docs: DataFrame, folder: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """The sequences that ``pack_sequences`` lays out, each with its token ids and padding."""
+    packed = pack_pieces(_pieces(docs, tokenizer_dir), SEQUENCE_LENGTH)
+    return assemble_sequences(packed, SEQUENCE_LENGTH)
