@@ -6,9 +6,13 @@ but the last return documents with their columns unchanged.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.llm import queries
+from tickloom.llm.stages import run_stages, stage_report
+from tickloom.session import build_session
 from tickloom.sources.scratch import materialize
 
 STAGES = [
@@ -26,3 +30,21 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def write_sequences(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """Store every stage under ``output``, the last as padded token ids, and report on each.
+
+    A run that was stopped carries on after its last finished stage.
+    """
+    stages = [*STAGES[:-1], ("sequences", queries.padded_sequences)]
+    docs = queries.read(spark, sf_dir, "documents")
+    return stage_report(spark, run_stages(docs, stages, sf_dir, output))
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("--data", required=True, help="holds documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="a new folder, or that of a stopped run")
+    args = parser.parse_args()
+    write_sequences(build_session(), args.data, args.output).show(truncate=False)
