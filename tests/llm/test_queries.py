@@ -122,6 +122,24 @@ def test_the_pipeline_on_odd_tables(spark, tmp_path, rows, packed):
     assert bag(pieces.where("start = 0"), "doc_id") == {(n,): 1 for n in packed}
 
 
+def test_the_stored_sequences_hold_the_ids_of_every_kept_document(spark, small_dir, tmp_path):
+    report = corpus_pipeline.write_sequences(spark, small_dir, str(tmp_path)).collect()
+    kept, sequences = (pd.read_parquet(row.folder) for row in report[-2:])
+    assert [row.n_rows for row in report[-2:]] == [len(kept), len(sequences)] and len(kept) > 100
+
+    arrays = [np.frombuffer(ids, "<u4") for ids in sequences.ids]
+    pieces = {
+        (piece["doc_id"], piece["start"]): ids[piece["offset"] :][: piece["length"]].tolist()
+        for ids, own in zip(arrays, sequences.pieces)
+        for piece in own
+    }
+    tokenizer = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/{queries.TOKENIZER_FILE}")
+    texts = kept.sort_values("doc_id").text
+    encoded = (tokenizer.encode(text, add_special_tokens=False).ids for text in texts)
+    stored = [token for key in sorted(pieces) for token in pieces[key]]
+    assert stored == [token for ids in encoded for token in (*ids, 1)]
+
+
 def test_the_command_line_stores_a_query_s_result(spark, small_dir, tmp_path):
     main(["page_texts", "--data", small_dir, "--output", f"{tmp_path}/texts"], spark)
     texts = pd.read_parquet(f"{tmp_path}/texts")
