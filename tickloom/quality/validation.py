@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickloom import schema
 from tickloom.functions.clock import micros
@@ -11,6 +12,7 @@ from tickloom.operators.grouping import aggregate
 from tickloom.operators.jobs import LISTED_HOSTS
 from tickloom.operators.scans import running_totals
 from tickloom.operators.skew import Lookup, join_lookups
+from tickloom.sources.scratch import materialize
 
 JOB_RULES = {
     "no_jid": "jid IS NULL",
@@ -32,6 +34,9 @@ SAMPLE_RULES = {
     "outside_run": "_idle_until IS NOT NULL",
 }
 
+# The samples of a job with more records than this are swept, not compared with each idle period.
+MOST_COMPARED_RECORDS = 64
+
 # Microseconds before and after any time.
 _EARLIEST, _LATEST = f"{-(2**63)}L", f"{2**63 - 1}L"
 
@@ -61,21 +66,50 @@ def _idle_periods(jobs: DataFrame) -> DataFrame:
     return periods.where("_idle_since < _idle_until")
 
 
+def _swept(samples: DataFrame, periods: DataFrame) -> DataFrame:
+    """Set ``_idle_until`` by a sweep along each job's timeline, which takes one step per row."""
+    marks = periods.selectExpr("jid", "_idle_since + 1 AS _at", "_idle_until")
+    # Marks have no turn and so come first. The turns part many samples of one instant.
+    timeline = samples.selectExpr(
+        "*", f"{micros('time')} AS _at", "xxhash64(host, event, unit, value) AS _turn"
+    ).unionByName(marks, allowMissingColumns=True)
+    swept = running_totals(timeline, ["jid"], ["_at", "_turn"], {"_idle_until": "max"})
+    return swept.where("_turn IS NOT NULL").selectExpr(
+        *(quoted(name) for name in samples.columns if name != "_idle_until"),
+        "IF(_at < _idle_until_so_far, _idle_until_so_far, NULL) AS _idle_until",
+    )
+
+
 def check_samples(samples: DataFrame, jobs: DataFrame) -> DataFrame:
     """The distinct samples with ``problems``. Any record of the job may vouch for host or time."""
     schema.require_types(samples, schema.SAMPLES, "the sample table")
     schema.require_types(jobs, schema.JOBS, "the job table")
     placements = jobs.selectExpr("jid", "explode_outer(host_list) AS host")
+    hosts = aggregate(placements, ["jid"], "collect_set(host) AS _hosts")
+    records = aggregate(jobs.where("jid IS NOT NULL"), ["jid"], "count(*) AS _records")
+    often_run = materialize(records.where(f"_records > {MOST_COMPARED_RECORDS}"), "often-run")
+    periods = _idle_periods(jobs)
     idle = f"_idle_since < {micros('time')} AND {micros('time')} < _idle_until"
-    informed = join_lookups(
-        samples.distinct(),
-        Lookup(
-            aggregate(placements, ["jid"], "collect_set(host) AS _hosts"), how="left", bulky=True
-        ),
-        Lookup(_idle_periods(jobs), idle, "left"),
-        traffic=samples,
-        spread_by=("time", "host", "value"),
-    )
+
+    def informed_by(*lookups: Lookup) -> DataFrame:
+        return join_lookups(
+            samples.distinct(),
+            Lookup(hosts, how="left", bulky=True),
+            *lookups,
+            traffic=samples,
+            spread_by=("time", "host", "value"),
+        )
+
+    if often_run.isEmpty():
+        informed = informed_by(Lookup(periods, idle, "left"))
+    else:
+        few, many = (periods.join(often_run, "jid", how) for how in ("left_anti", "left_semi"))
+        marked = informed_by(Lookup(few, idle, "left"), Lookup(often_run, how="left"))
+        # Only a sample's own host matters, and the rest of a long list needn't be sorted with it.
+        waiting = marked.where("_records IS NOT NULL").withColumn(
+            "_hosts", F.array_intersect("_hosts", F.array("host"))
+        )
+        informed = marked.where("_records IS NULL").unionByName(_swept(waiting, many))
     problems = f"{names_that_hold(SAMPLE_RULES)} AS problems"
     return informed.selectExpr(*map(quoted, samples.columns), problems)
 
