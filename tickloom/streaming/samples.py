@@ -96,7 +96,10 @@ class LiveWideTable(LiveTable):
         usable = rows.where(f"{not_null(*TICK)} AND {one_of('event', schema.EXPORT_EVENTS)}")
         reopened = self._stored_for(usable, batch)
         new = land_new_rows(self._samples, usable, batch, known=reopened)
-        jobs = in_months(self._jobs, "submit_time", self._samples.months(batch))
+        # A month that got nothing but re-sent copies keeps its rows.
+        months = self._samples.months(batch)
+        reopened = in_months(reopened, "time", months)
+        jobs = in_months(self._jobs, "submit_time", months)
         self._wide.commit(
             batch,
             restructure(new.unionByName(reopened), jobs),
