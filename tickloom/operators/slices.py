@@ -74,7 +74,8 @@ class Slices:
         for power in reversed(range(self.most_cuts.bit_length())):
             passed = f"get(_cuts, _slice + {2**power - 2}) <= {position}"
             rows = rows.withColumn("_slice", F.expr(f"IF({passed}, _slice + {2**power}, _slice)"))
-        return rows.drop("_group", "_cuts")
+        # No filter passes a generator. Pushed through the search, one would triple at every step.
+        return rows.drop("_group", "_cuts").withColumn("_slice", F.explode(F.array("_slice")))
 
 
 def subtotals(sliced: DataFrame, by: Sequence[str], *results: str) -> DataFrame:
