@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import pytest
+
 from tests.compare import bag, plan
+from tests.rows import settings
+from tickloom.operators.scans import exact_percentiles
 from tickloom.operators.slices import Slices, subtotals
 
 
@@ -12,3 +16,11 @@ def test_a_filter_on_slices_does_not_repeat_the_search_for_them(spark):
     sizes = subtotals(sliced, [], "count(*) AS n")
     assert plan(sizes).count("_cuts") < 50
     assert bag(sizes) == {(number, 10): 1 for number in range(1, 65)}
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_percentile_over_many_slices_has_a_small_plan(spark):
+    with settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+        found = exact_percentiles(spark.range(1, 4001), [], "id", {"p90": 90})
+        assert 0 < plan(found).count("_cuts") < 100
+        assert bag(found) == {(3600,): 1}
