@@ -5,9 +5,11 @@ from __future__ import annotations
 import pytest
 
 from tests.compare import bag, plan
-from tests.rows import settings
+from tests.rows import job, settings, table
+from tickloom import schema
 from tickloom.operators.scans import exact_percentiles
 from tickloom.operators.slices import Slices, subtotals
+from tickloom.reports.overview import draw_jobs
 
 
 def test_a_filter_on_slices_does_not_repeat_the_search_for_them(spark):
@@ -24,3 +26,12 @@ def test_a_percentile_over_many_slices_has_a_small_plan(spark):
         found = exact_percentiles(spark.range(1, 4001), [], "id", {"p90": 90})
         assert 0 < plan(found).count("_cuts") < 100
         assert bag(found) == {(3600,): 1}
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_draw_from_a_long_queue_has_a_small_plan(spark):
+    jobs = table(spark, [job(f"j{n}") for n in range(3001)], schema.JOBS)
+    with settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+        drawn = draw_jobs(jobs)
+        assert 0 < plan(drawn).count("_cuts") < 100
+        assert bag(drawn, "queue_jobs") == {(3001,): 301}
