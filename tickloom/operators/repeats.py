@@ -1,7 +1,9 @@
 """Exact repeats. Rows are compared whole: nulls equal each other, as do NaNs; list order matters.
 
 Copies are aggregated inside each task before the shuffle, so a row that is repeated a billion times
-crosses the network once per task.
+crosses the network once per task. A result that is wanted in ranges of some columns, to be stored,
+would then need a second shuffle. So unless a probe finds a hot group, such rows are dealt out in
+those ranges first, and their copies meet there.
 """
 
 from __future__ import annotations
@@ -13,6 +15,25 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.expressions import quoted
 from tickloom.operators.grouping import aggregate
+from tickloom.operators.sieve import sieve
+from tickloom.operators.skew import Lookup, has_hot_group, worth_balancing
+from tickloom.schema import TICK
+from tickloom.sources.tasks import partitioning
+
+
+def _merge_copies(
+    rows: DataFrame,
+    columns: Sequence[str],
+    results: Sequence[str],
+    ranges: Sequence[str],
+    traffic: DataFrame,
+) -> DataFrame:
+    if not ranges:
+        return aggregate(rows, columns, *results)
+    if has_hot_group(traffic, ranges):
+        merged = aggregate(rows, columns, *results)
+        return merged.repartitionByRange(*partitioning(rows, *ranges), F.xxhash64(*columns))
+    return aggregate(rows.repartitionByRange(*partitioning(rows, *ranges)), columns, *results)
 
 
 def count_copies(table: DataFrame) -> DataFrame:
@@ -20,27 +41,44 @@ def count_copies(table: DataFrame) -> DataFrame:
     return aggregate(table, [quoted(name) for name in table.columns], "count(*) AS n_copies")
 
 
+def roughly_narrowed_to(
+    stored: DataFrame, delivered: DataFrame, columns: Sequence[str]
+) -> DataFrame:
+    """The rows of ``narrowed_to`` and some others, found by their tick and without a shuffle."""
+    alike = {name for name, _ in set(stored.dtypes) & set(delivered.dtypes)}
+    place = [name for name in TICK if name in columns and name in alike]
+    return sieve(stored, delivered, place)[0] if place and worth_balancing(stored) else stored
+
+
 def narrowed_to(stored: DataFrame, delivered: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The stored rows that equal some delivered row in the columns.
 
     Values are compared as a union of the two tables would compare them. Where Spark finds the
-    delivery small enough to broadcast, no stored row is shuffled.
+    delivery small enough to broadcast, no stored row is shuffled; otherwise they are sieved first.
     """
     keys = delivered.selectExpr(*(f"{name} AS _delivered_{name}" for name in columns)).distinct()
     equal = " AND ".join(f"{name} <=> _delivered_{name}" for name in columns)
+    if Lookup(keys).is_shuffled():
+        stored = roughly_narrowed_to(stored, delivered, columns)
     return stored.join(keys, F.expr(equal), "left_semi")
 
 
 def unseen_rows(
-    delivered: DataFrame, stored: DataFrame, columns: Sequence[str], *results: str
+    delivered: DataFrame,
+    stored: DataFrame,
+    columns: Sequence[str],
+    *results: str,
+    in_ranges_of: Sequence[str] = (),
 ) -> DataFrame:
     """The distinct delivered rows that equal no stored row in ``columns``.
 
-    ``results`` are further aggregates over the copies of each such row.
+    ``results`` are further aggregates over the copies of each such row. Given ``in_ranges_of``,
+    some of the columns, each task holds one range of these.
     """
     known = stored.selectExpr(*columns, "true AS _stored")
     both = delivered.selectExpr("*", "false AS _stored").unionByName(
         known, allowMissingColumns=True
     )
-    rows = aggregate(both, columns, "bool_or(_stored) AS _stored", *results)
+    results = ("bool_or(_stored) AS _stored", *results)
+    rows = _merge_copies(both, columns, results, in_ranges_of, traffic=delivered)
     return rows.where("NOT _stored").drop("_stored")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.expressions import quoted
 from tickloom.schema import COUNT, layout
 from tickloom.sources.tables import local_table
+from tickloom.sources.tasks import input_bytes
 
 # A probe covers about this much of a table, but never less than that share of it.
 _PROBE_BYTES = 1 << 20
@@ -43,19 +44,14 @@ def _planned_bytes(plan) -> int:
     return int(plan.stats().sizeInBytes())
 
 
-def _input_bytes(table: DataFrame) -> int:
-    sources = table._jdf.queryExecution().optimizedPlan().collectLeaves()
-    return sum(_planned_bytes(sources.apply(n)) for n in range(sources.size()))
-
-
 def worth_balancing(table: DataFrame) -> bool:
     """Whether a table's sources exceed the broadcast limit, a size that any one task can take."""
-    return _input_bytes(table) > _broadcast_limit(table.sparkSession)
+    return input_bytes(table) > _broadcast_limit(table.sparkSession)
 
 
 def probe_share(table: DataFrame) -> float:
     """The share of a table's rows that shows how its keys are distributed."""
-    return min(1.0, max(_LEAST_PROBE_SHARE, _PROBE_BYTES / max(_input_bytes(table), 1)))
+    return min(1.0, max(_LEAST_PROBE_SHARE, _PROBE_BYTES / max(input_bytes(table), 1)))
 
 
 def parts_for(counts: Mapping[Hashable, int], total: int, share: float, most: int) -> dict:
@@ -84,6 +80,11 @@ def hot_keys(table: DataFrame, key: str) -> dict[Hashable, int]:
     return parts_for(counts, total, share, most_hot_keys(table.sparkSession))
 
 
+def has_hot_group(table: DataFrame, by: Sequence[str]) -> bool:
+    """Whether some rows that are equal in these columns would fill over half a partition."""
+    return bool(hot_keys(table.selectExpr(f"xxhash64({', '.join(by)}) AS _group"), "_group"))
+
+
 class Lookup(NamedTuple):
     """A table to look keys up in, and what a match requires beyond an equal key.
 

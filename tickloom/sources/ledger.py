@@ -23,6 +23,7 @@ from tickloom.functions.expressions import literal
 from tickloom.sources import files
 from tickloom.sources.scope import Scope, scope_of
 from tickloom.sources.tables import MONTH_COLUMNS, local_table, with_month_columns
+from tickloom.sources.tasks import in_small_tasks, read_parquet
 
 COMPACTED_AT_ONCE = 8
 # Readers skip Parquet pages by their least and greatest values, so a lookup costs about this much.
@@ -77,11 +78,15 @@ class Ledger:
             self._next_batch = batches.stop
         return self._next_batch
 
-    def commit(self, batch: int, added: DataFrame, retired: DataFrame | None = None) -> None:
+    def commit(
+        self, batch: int, added: DataFrame, retired: DataFrame | None = None, rebalance: bool = True
+    ) -> None:
         """Write the next batch. The last finished one may come again, and is then ignored.
 
         ``retired`` gives the key of stored rows and the columns by which they are filed. All
         earlier rows with such a key leave the table; rows that this batch adds under it stay.
+
+        Without ``rebalance`` no row is shuffled, and each task writes a file per month that it has.
         """
         expected = self.next_batch()
         if batch == expected - 1:
@@ -89,7 +94,7 @@ class Ledger:
         if batch != expected:
             raise ValueError(f"{self.path} expects batch {expected}, not {batch}")
         self._compact(before=batch)
-        self._write(range(batch, batch + 1), added, retired)
+        self._write(range(batch, batch + 1), added, retired, rebalance)
 
     def months(self, batch: int | None = None) -> set[Month]:
         """The months to which one finished batch has written, or any."""
@@ -147,7 +152,9 @@ class Ledger:
                 self._write(batches, self._surviving(entries), retired)
             size *= COMPACTED_AT_ONCE
 
-    def _write(self, batches: range, added: DataFrame, retired: DataFrame | None) -> None:
+    def _write(
+        self, batches: range, added: DataFrame, retired: DataFrame | None, rebalance: bool = True
+    ) -> None:
         entries = added.selectExpr(*self.columns.names, "false AS _retired")
         if retired is not None:
             names = {*self.key, self.time_column, self.sorted_by, self.since_column} - {None}
@@ -155,7 +162,7 @@ class Ledger:
             entries = entries.unionByName(keys, allowMissingColumns=True)
         # Parquet statistics skip pages by an integer, but not by a zoneless time.
         time = self.time_column or _NO_TIME
-        entries = with_month_columns(entries, time).selectExpr(
+        entries = with_month_columns(in_small_tasks(entries), time).selectExpr(
             "*",
             f"{batches.start:d}L AS _batch",
             f"{slot_number(self.since_column or time, HOUR)} AS _first_hour",
@@ -165,6 +172,8 @@ class Ledger:
         if len(batches) > 1:
             # Ranges cost a further pass, but leave each key in just one of the long-lived files.
             dealt = entries.repartitionByRange(*order)
+        elif not rebalance:
+            dealt = entries
         else:
             # A lookup by key opens all files of a month, so only other tables are cut by week.
             week = f"{'0' if self.sorted_by else '_hour DIV 168'} AS _week"
@@ -189,7 +198,7 @@ class Ledger:
         ]
         if not paths:
             return local_table(self.spark, [], stored)
-        entries = self.spark.read.schema(stored).parquet(*paths)
+        entries = read_parquet(self.spark, *paths, columns=stored)
         if scope.hours is not None:
             tests = (f"_hour >= {low}L AND _first_hour <= {high}L" for low, high in scope.hours)
             entries = entries.where(" OR ".join(["_hour IS NULL", *tests]))

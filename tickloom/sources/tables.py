@@ -15,6 +15,7 @@ from tickloom import schema
 from tickloom.functions.clock import Month, year_and_month
 from tickloom.functions.expressions import quoted
 from tickloom.sources import files
+from tickloom.sources.tasks import read_parquet
 
 MONTH_COLUMNS = ("year", "month")
 # The record of a dump from which a stored row came. It is no part of the row.
@@ -54,7 +55,7 @@ def _as_marked(table: DataFrame, path: str) -> DataFrame:
 
 def read_table(spark: SparkSession, path: str, required: T.StructType) -> DataFrame:
     """Read all columns of a Parquet table and check that the required ones are among them."""
-    table = schema.require_columns(spark.read.parquet(path), required, path)
+    table = schema.require_columns(read_parquet(spark, path), required, path)
     return _as_marked(table, path).drop(ORIGIN)
 
 
@@ -142,7 +143,7 @@ def add_month(rows: DataFrame, path: str, time_column: str, month: Month) -> Non
 
 def read_by_month(spark: SparkSession, path: str, columns: T.StructType) -> DataFrame:
     """Read a table stored by month, with its partition columns, even if it holds no rows."""
-    return _as_marked(spark.read.schema(with_month_fields(columns)).parquet(path), path)
+    return _as_marked(read_parquet(spark, path, columns=with_month_fields(columns)), path)
 
 
 def store_by_month(table: DataFrame, path: str, time_column: str, mode: str = "error") -> DataFrame:

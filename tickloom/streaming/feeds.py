@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 
 from tickloom.sources.scratch import new_folder
 from tickloom.sources.tables import read_table
+from tickloom.sources.tasks import MOST_BYTES_PER_TASK, input_bytes, with_small_tasks
 
 
 def watch(
@@ -33,4 +34,6 @@ def replay(spark: SparkSession, path: str, columns: T.StructType, batches: int =
         rows_per_file = math.ceil(table.count() / batches)
         table.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
         table = spark.read.schema(columns).parquet(path)
+    if input_bytes(table) > MOST_BYTES_PER_TASK:
+        spark = with_small_tasks(spark)
     return watch(spark, path, columns, math.ceil(len(table.inputFiles()) / batches))

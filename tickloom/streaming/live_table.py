@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickloom.functions.clock import HOUR, interval, slot_number, slot_time
 from tickloom.operators.grouping import aggregate
 from tickloom.operators.intervals import overlapping
-from tickloom.operators.repeats import narrowed_to, unseen_rows
+from tickloom.operators.repeats import roughly_narrowed_to, unseen_rows
 from tickloom.sources.ledger import Ledger
 from tickloom.sources.scope import Scope, scope_of
 
@@ -64,10 +64,10 @@ def land_new_rows(
 
     ``known`` spares the lookup, if the caller has all stored rows that could equal one of them.
     """
+    columns, place = ledger.columns.names, [ledger.time_column, ledger.sorted_by]
     if known is None:
-        place = [ledger.time_column, ledger.sorted_by]
-        known = narrowed_to(ledger.near(rows, before=batch), rows, place)
-    ledger.commit(batch, unseen_rows(rows, known, ledger.columns.names))
+        known = roughly_narrowed_to(ledger.near(rows, before=batch), rows, columns)
+    ledger.commit(batch, unseen_rows(rows, known, columns, in_ranges_of=place), rebalance=False)
     return ledger.added_by(batch)
 
 

@@ -63,7 +63,7 @@ class LiveEnrichedSamples(LiveTable):
         pairs = attach_claims(new_samples, claims_in_submit_month(all_jobs), new_samples).union(
             attach_claims(waiting, claims_in_submit_month(new_jobs), waiting)
         )
-        self._enriched.commit(batch, pairs)
+        self._enriched.commit(batch, pairs, rebalance=False)
 
     def read(self) -> DataFrame:
         return self._enriched.read()
