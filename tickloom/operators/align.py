@@ -22,6 +22,7 @@ from tickloom.functions.expressions import (
     position_in,
     quoted,
 )
+from tickloom.operators.bundles import bundled_ticks
 from tickloom.operators.grouping import aggregate
 from tickloom.operators.jobs import CLAIM_PERIOD, JOB_FIELDS, count_claims, within_claim
 from tickloom.operators.sample_layout import SampleLayout, probe_samples
@@ -120,6 +121,10 @@ def _layout_of(rows: DataFrame) -> SampleLayout:
     return probe_samples(rows) if worth_balancing(rows) else SampleLayout()
 
 
+def _fits_bundles(layout: SampleLayout) -> bool:
+    return layout.bundles is not None and layout.largest_tick <= MOST_ROWS_PER_METRIC
+
+
 def _gather(
     rows: DataFrame,
     metrics: Sequence[Metric],
@@ -142,7 +147,9 @@ def _gather(
     )
     collected = f"{'collect_set' if drop_repeats else 'collect_list'}(_entry) AS _entries"
 
-    if layout.largest_tick <= MOST_ROWS_PER_METRIC:
+    if drop_repeats and _fits_bundles(layout):
+        ticks = bundled_ticks(entries, layout.bundles)
+    elif layout.largest_tick <= MOST_ROWS_PER_METRIC:
         ticks = aggregate(entries, TICK, collected)
     else:
         crowded = _crowded_metrics(entries, drop_repeats)
@@ -236,7 +243,8 @@ def widen(
     forms ticks, and job fields are joined to ticks, of which there are six times fewer. A metric
     that shows no job field needs no join: its entries are repeated once per claiming record.
 
-    Large samples are probed first, unless the caller has their ``layout`` already.
+    Large samples are probed first, unless the caller has their ``layout`` already. If no tick is
+    crowded they are shuffled in bundles by job, and their ticks stay in place for the join.
     """
     layout = layout or _layout_of(samples)
     implied = MONTH_COLUMNS if is_stored_by_month(samples, "time") else ()
@@ -261,7 +269,8 @@ def widen(
             lookups.append(Lookup(records, f"{claimed} AND array_size({entries}) > 0", "left"))
 
     spread_by = ("time", "host", "sort_array(_entries)")
-    claimed_ticks = join_lookups(ticks, *lookups, traffic=layout.hot_jobs, spread_by=spread_by)
+    parts = layout.bundles if _fits_bundles(layout) else layout.hot_jobs
+    claimed_ticks = join_lookups(ticks, *lookups, traffic=parts, spread_by=spread_by)
     # A sample column that is named like a job field only tells repeats apart.
     own_fields = [
         f"sample {name}" if name in (*JOB_FIELDS, *CLAIM_PERIOD) else name for name in fields

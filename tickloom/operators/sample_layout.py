@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -14,14 +15,22 @@ from tickloom.operators.grouping import aggregate
 from tickloom.operators.months import months_of
 from tickloom.schema import TICK
 
+ROWS_PER_BUNDLE = 5000
+MOST_LARGE_JOBS = 100_000
+
 
 @dataclass(frozen=True)
 class SampleLayout:
-    """The exact months, and estimates of the hot jobs' parts and of the largest tick's rows."""
+    """The exact months, and estimates of the hot jobs' parts and of the largest tick's rows.
+
+    ``bundles`` says into how many each hot or large job must be cut. It is ``None`` if the samples
+    weren't probed, or have too many large jobs to list.
+    """
 
     months: set[Month] = field(default_factory=set)
     hot_jobs: dict[str, int] = field(default_factory=dict)
     largest_tick: float = 0
+    bundles: dict[str, int] | None = None
 
 
 def probe_samples(samples: DataFrame) -> SampleLayout:
@@ -47,11 +56,21 @@ def probe_samples(samples: DataFrame) -> SampleLayout:
         F.max("n").alias("largest"),
         F.collect_set("month").alias("months"),
     )
-    if not (leading := jobs.orderBy(F.desc("is_total"), F.desc("n")).take(most + 1)):
+    leading = jobs.orderBy(F.desc("is_total"), F.desc("n")).limit(most + 1)
+    large = jobs.where(f"n > {ROWS_PER_BUNDLE * share}D").limit(MOST_LARGE_JOBS + 2)
+    if not (found := leading.union(large).collect()):
         return SampleLayout()
-    total, counts = leading[0], {row.jid: row.n for row in leading[1:] if row.n}
+    total = next(row for row in found if row.is_total)
+    counts = {row.jid: row.n for row in found if row.n and not row.is_total}
+    hot = skew.parts_for(counts, total.n, share, most)
+    bundles = {
+        jid: parts
+        for jid, count in counts.items()
+        if (parts := max(hot.get(jid, 1), math.ceil(count / (ROWS_PER_BUNDLE * share)))) > 1
+    }
     return SampleLayout(
         {Month(number // 12, number % 12 + 1) for number in total.months},
-        skew.parts_for(counts, total.n, share, most),
+        hot,
         total.largest / share,
+        bundles if len(bundles) <= MOST_LARGE_JOBS else None,
     )

@@ -103,6 +103,27 @@ class Lookup(NamedTuple):
         return self.bulky or planned > _broadcast_limit(self.table.sparkSession)
 
 
+def _parts_table(rows: DataFrame, parts: Mapping[Hashable, int], key: str) -> DataFrame:
+    columns = layout(**{key: rows.schema[key].dataType}, _parts=COUNT)
+    return F.broadcast(local_table(rows.sparkSession, parts.items(), columns))
+
+
+def _with_parts(table: DataFrame, parts: DataFrame, key: str, result: str) -> DataFrame:
+    return table.join(parts, key, "left").selectExpr(*map(quoted, table.columns), result)
+
+
+def with_salt(
+    rows: DataFrame,
+    parts: Mapping[Hashable, int],
+    key: str = "jid",
+    spread_by: Sequence[str] = ("time", "host"),
+) -> DataFrame:
+    """Add ``_salt``, which deals the rows of each listed key out over its number of ``parts``."""
+    digest = f"xxhash64({', '.join(spread_by)})"
+    salt = f"IF({key} IS NULL, {digest}, pmod({digest}, nvl(_parts, 1))) AS _salt"
+    return _with_parts(rows, _parts_table(rows, parts, key), key, salt)
+
+
 def join_lookups(
     rows: DataFrame,
     *lookups: Lookup,
@@ -117,22 +138,18 @@ def join_lookups(
     keys, which match nothing, are dealt out freely. All lookups share the salt, and so one shuffle.
 
     If ``rows`` is dear to compute, pass as ``traffic`` the stored table behind it, in which the hot
-    keys are then looked for, or the hot keys themselves.
+    keys are then looked for, or the hot keys themselves. Rows that come from ``with_salt`` keep
+    their salt; pass the parts that it was given.
     """
     tables, same_key = [lookup.table for lookup in lookups], f"{key} = _key"
-    if any(lookup.is_shuffled() for lookup in lookups):
+    salted = "_salt" in rows.columns
+    if salted or any(lookup.is_shuffled() for lookup in lookups):
         traffic = rows if traffic is None else traffic
         hot = hot_keys(traffic, key) if isinstance(traffic, DataFrame) else traffic
-        columns = layout(**{key: rows.schema[key].dataType}, _parts=COUNT)
-        parts = F.broadcast(local_table(rows.sparkSession, hot.items(), columns))
-
-        def salted(table: DataFrame, salt: str) -> DataFrame:
-            return table.join(parts, key, "left").selectExpr(*map(quoted, table.columns), salt)
-
-        digest = f"xxhash64({', '.join(spread_by)})"
-        rows = salted(rows, f"IF({key} IS NULL, {digest}, pmod({digest}, nvl(_parts, 1))) AS _salt")
+        rows = rows if salted else with_salt(rows, hot, key, spread_by)
+        parts = _parts_table(rows, hot, key)
         every_part = "explode(sequence(0L, nvl(_parts, 1) - 1)) AS _part"
-        tables = [salted(table, every_part) for table in tables]
+        tables = [_with_parts(table, parts, key, every_part) for table in tables]
         same_key += " AND _salt = _part"
 
     for table, lookup in zip(tables, lookups):

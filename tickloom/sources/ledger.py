@@ -20,6 +20,8 @@ from pyspark.sql import types as T
 from tickloom import schema
 from tickloom.functions.clock import HOUR, Month, slot_number
 from tickloom.functions.expressions import literal
+from tickloom.operators.sieve import sieve
+from tickloom.operators.skew import Lookup
 from tickloom.sources import files
 from tickloom.sources.scope import Scope, scope_of
 from tickloom.sources.tables import MONTH_COLUMNS, local_table, with_month_columns
@@ -213,9 +215,12 @@ class Ledger:
     def _surviving(self, entries: DataFrame) -> DataFrame:
         if self.key:
             key = f"struct({', '.join(self.key)})"
-            retirements = entries.where("_retired").selectExpr(
-                f"{key} AS _key", "_batch AS _ended_by"
-            )
+            rows, retired = entries.where("NOT _retired"), entries.where("_retired")
+            retirements = retired.selectExpr(f"{key} AS _key", "_batch AS _ended_by")
             outdated = F.expr(f"{key} = _key AND _batch < _ended_by")
-            entries = entries.where("NOT _retired").join(retirements, outdated, "left_anti")
+            if Lookup(retirements).is_shuffled():
+                doubtful, safe = sieve(rows, retired, self.key)
+                entries = safe.union(doubtful.join(retirements, outdated, "left_anti"))
+            else:
+                entries = rows.join(retirements, outdated, "left_anti")
         return entries.drop(*_BOOKKEEPING)

@@ -104,6 +104,7 @@ class LiveWideTable(LiveTable):
             batch,
             restructure(new.unionByName(reopened), jobs),
             retired=reopened.selectExpr(*(f"{name} AS {name}_block" for name in TICK)),
+            rebalance=False,
         )
 
     def read(self) -> DataFrame:
