@@ -10,11 +10,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from tickloom.functions.expressions import quoted
+from tickloom.functions.expressions import not_null, quoted
 from tickloom.operators.grouping import aggregate
-from tickloom.operators.skew import with_salt
+from tickloom.operators.sample_layout import ROWS_PER_BUNDLE, probe_samples
+from tickloom.operators.skew import with_salt, worth_balancing
 from tickloom.schema import TICK
 
+_MOST_ROWS_PER_TICK = 4 * ROWS_PER_BUNDLE
 # Neighbours mostly differ in their kind, which is far cheaper to compare than whole rows.
 _IS_NO_REPEAT = """get(_kinds, m) IS DISTINCT FROM get(_kinds, m - 1)
     OR _rows[m] IS DISTINCT FROM get(_rows, m - 1)"""
@@ -51,3 +53,14 @@ def bundled_ticks(entries: DataFrame, parts: Mapping[str, int]) -> DataFrame:
             "jid", "_salt", f"inline(transform(sequence(0, size(_bounds) - 2), n -> {tick}))"
         )
     )
+
+
+def distinct_samples(samples: DataFrame) -> DataFrame:
+    """The rows of ``samples.distinct()``. Kept together by job, they compress far better."""
+    layout = probe_samples(samples) if worth_balancing(samples) else None
+    if not layout or layout.bundles is None or layout.largest_tick > _MOST_ROWS_PER_TICK:
+        return samples.distinct()
+    bundles = _bundles(samples.where(not_null(*TICK)), layout.bundles, "event")
+    distinct = bundles.selectExpr("jid", f"inline(filter(_rows, (item, m) -> {_IS_NO_REPEAT}))")
+    without_tick = samples.where(f"NOT {not_null(*TICK)}").distinct()
+    return without_tick.unionByName(distinct)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from tickloom.functions.clock import month_start, year_and_month
 from tickloom.functions.expressions import literal, not_null, one_of
+from tickloom.operators.bundles import distinct_samples
 from tickloom.operators.grouping import aggregate
 from tickloom.operators.jobs import SINGLE_NODE, claims_in_submit_month, count_claims, within_claim
 from tickloom.operators.months import in_months, months_of
@@ -44,7 +45,7 @@ def fanout_forecast(samples: DataFrame, jobs: DataFrame) -> DataFrame:
     The sum and the greatest yield are exact. Each is null only if it needs over 38 digits itself.
     """
     counts, period = _variant_counts(), ["jid", "valid_from"]
-    ticks = aggregate(samples.where(_EXPORTABLE).distinct(), TICK, *counts.values())
+    ticks = aggregate(distinct_samples(samples.where(_EXPORTABLE)), TICK, *counts.values())
     shapes = aggregate(
         ticks.where(_complete()),
         ["jid", f"{month_start('time')} AS valid_from", *counts],
