@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from tickloom import schema
 from tickloom.functions.clock import Month, month_start, year_and_month
+from tickloom.operators.bundles import distinct_samples
 from tickloom.operators.grouping import aggregate
 from tickloom.operators.jobs import SINGLE_NODE
 from tickloom.plans.export import export_months, read_export
@@ -24,11 +25,13 @@ def month_census(samples: DataFrame, jobs: DataFrame) -> DataFrame:
 
     Both tables are counted per job first, so the join never sees a hot job's rows.
     """
+    counted = aggregate(
+        distinct_samples(samples.where("time IS NOT NULL")),
+        ["jid", f"{month_start('time')} AS period", "event"],
+        "count(*) AS n",
+    )
     sampled = aggregate(
-        samples.where("time IS NOT NULL").distinct(),
-        ["jid", f"{month_start('time')} AS period"],
-        "count(*) AS n_samples",
-        "collect_set(event) AS events",
+        counted, ["jid", "period"], "sum(n) AS n_samples", "collect_set(event) AS events"
     )
     submitted = aggregate(
         jobs.where("submit_time IS NOT NULL").distinct(),
