@@ -12,6 +12,10 @@ from tickloom.functions.clock import HOUR, Month, slot_number, slot_time, year_a
 from tickloom.operators.grouping import aggregate
 
 MOST_RANGES = 64
+# Every row read is tested against the ranges. Around many values, more ranges skip too little to
+# pay for a test so long that the JVM no longer compiles it.
+_MANY_VALUES = 8 * MOST_RANGES
+_RANGES_AROUND_MANY = 8
 # With more keys than this, rows concern so much of a table that ranges of keys would skip nothing.
 _MOST_KEYS = 100_000
 
@@ -29,12 +33,13 @@ class Scope:
     keys: Sequence[tuple[str, str]] | None = None
 
 
-def _few_ranges(ranges: list[tuple], distance: Callable) -> list[tuple]:
+def _few_ranges(ranges: list[tuple], distance: Callable, n_values: int) -> list[tuple]:
     """Cover sorted ranges with at most ``MOST_RANGES`` by closing all but the widest gaps."""
     gaps = {
         place: distance(ranges[place - 1][1], ranges[place][0]) for place in range(1, len(ranges))
     }
-    cuts = sorted(sorted(gaps, key=gaps.get, reverse=True)[: MOST_RANGES - 1])
+    most = _RANGES_AROUND_MANY if n_values > _MANY_VALUES else MOST_RANGES
+    cuts = sorted(sorted(gaps, key=gaps.get, reverse=True)[: most - 1])
     bounds = zip([0, *cuts], [*cuts, len(ranges)]) if ranges else ()
     return [(ranges[first][0], ranges[stop - 1][1]) for first, stop in bounds]
 
@@ -45,7 +50,7 @@ def key_ranges(rows: DataFrame, key: str) -> list[tuple[str, str]] | None:
     if len(keys) > _MOST_KEYS:
         return None
     points = sorted((value, value) for (value,) in keys)
-    return _few_ranges(points, lambda low, high: -len(commonprefix([low, high])))
+    return _few_ranges(points, lambda low, high: -len(commonprefix([low, high])), len(points))
 
 
 def scope_of(rows: DataFrame, time: str, key: str | None = None) -> Scope:
@@ -60,8 +65,9 @@ def scope_of(rows: DataFrame, time: str, key: str | None = None) -> Scope:
     )
     found = months.selectExpr("year", "month", firsts, lasts).collect()
     runs = sorted(run for _, _, first, last in found for run in zip(first, last))
+    n_hours = sum(last - first + 1 for first, last in runs)
     return Scope(
         {month and Month(year, month) for year, month, _, _ in found},
-        _few_ranges(runs, lambda low, high: high - low),
+        _few_ranges(runs, lambda low, high: high - low, n_hours),
         key and key_ranges(rows, key),
     )
