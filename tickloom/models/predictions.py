@@ -22,6 +22,7 @@ from tickloom.sources.scratch import materialize
 
 EARLY_PERIOD = interval(20 * 60)
 
+_EARLY_EVENTS = ("cpuuser", "nfs", "block", "memused_minus_diskcache")
 _REQUEST = (
     "ln(timelimit)",
     "(timelimit > 0) IS NOT TRUE",
@@ -73,11 +74,13 @@ def memory_cases(samples: DataFrame, jobs: DataFrame) -> DataFrame:
 
 def with_early_signs(samples: DataFrame, started: DataFrame) -> DataFrame:
     """Add to jobs with a unique ``jid`` what their samples of the first twenty minutes show."""
+    telling = samples.where(one_of("event", _EARLY_EVENTS))
     early = join_lookups(
-        samples.where(f"value >= 0 AND {finite('value')}").drop("unit"),
+        telling.where(f"value >= 0 AND {finite('value')}").drop("unit"),
         Lookup(
             started.select("jid", "start_time"),
             f"time BETWEEN start_time AND start_time + {EARLY_PERIOD}",
+            slim=True,
         ),
         traffic=samples,
     )

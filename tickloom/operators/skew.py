@@ -89,13 +89,15 @@ class Lookup(NamedTuple):
     """A table to look keys up in, and what a match requires beyond an equal key.
 
     A ``bulky`` table is made from lists. These compress so well that the size of their files says
-    nothing about it, so it is never broadcast.
+    nothing about it, so it is never broadcast. A ``slim`` table has one short row per key. Where it
+    is shuffled, tasks hold their part of it, and the other rows pass by without being sorted.
     """
 
     table: DataFrame
     condition: str = "true"
     how: str = "inner"
     bulky: bool = False
+    slim: bool = False
 
     def is_shuffled(self) -> bool:
         """Whether Spark will plan a shuffle for this join, which it may call off at run time."""
@@ -153,6 +155,8 @@ def join_lookups(
         same_key += " AND _salt = _part"
 
     for table, lookup in zip(tables, lookups):
+        if lookup.slim and lookup.is_shuffled():
+            table = table.hint("shuffle_hash")
         keyed = (table.hint("merge") if lookup.bulky else table).withColumnRenamed(key, "_key")
         match = F.expr(f"{same_key} AND ({lookup.condition})")
         rows = rows.join(keyed, match, lookup.how).drop("_key", "_part")
