@@ -36,9 +36,13 @@ def _merge_copies(
     return aggregate(rows.repartitionByRange(*partitioning(rows, *ranges)), columns, *results)
 
 
-def count_copies(table: DataFrame) -> DataFrame:
-    """Each distinct row once, with the number of times it occurred in ``n_copies``."""
-    return aggregate(table, [quoted(name) for name in table.columns], "count(*) AS n_copies")
+def count_copies(table: DataFrame, in_ranges_of: Sequence[str] = ()) -> DataFrame:
+    """Each distinct row once, with the number of times it occurred in ``n_copies``.
+
+    Given ``in_ranges_of``, some of the columns, each task holds one range of these.
+    """
+    columns = [quoted(name) for name in table.columns]
+    return _merge_copies(table, columns, ["count(*) AS n_copies"], in_ranges_of, traffic=table)
 
 
 def roughly_narrowed_to(

@@ -11,7 +11,7 @@ from tickloom.functions.clock import HOUR, month_start, slot_start
 from tickloom.functions.expressions import finite, not_null
 from tickloom.operators.grouping import aggregate
 from tickloom.operators.months import in_months, months_of
-from tickloom.operators.repeats import narrowed_to, unseen_rows
+from tickloom.operators.repeats import count_copies, narrowed_to, unseen_rows
 from tickloom.sources.tables import read_by_month, write_by_month
 
 STORED_SAMPLES = schema.layout(**schema.types_of(schema.SAMPLES), first_arrived_at=schema.TIME)
@@ -26,10 +26,11 @@ _TIERS = {
 
 def create_sample_store(samples: DataFrame, path: str) -> None:
     """Start a new table from the distinct samples, none of which counts as late."""
-    distinct = schema.require_types(samples, schema.SAMPLES, "the sample table")
-    distinct = distinct.selectExpr(*schema.SAMPLES.names).distinct()
-    on_time = distinct.selectExpr("*", "CAST(NULL AS TIMESTAMP_NTZ) AS first_arrived_at")
-    write_by_month(on_time, path, "time")
+    schema.require_types(samples, schema.SAMPLES, "the sample table")
+    columns = schema.SAMPLES.names
+    distinct = count_copies(samples.selectExpr(*columns), in_ranges_of=schema.TICK)
+    on_time = distinct.selectExpr(*columns, "CAST(NULL AS TIMESTAMP_NTZ) AS first_arrived_at")
+    write_by_month(on_time, path, "time", rebalance=False)
 
 
 def read_sample_store(spark: SparkSession, path: str) -> DataFrame:

@@ -119,13 +119,17 @@ def with_month_fields(columns: T.StructType) -> T.StructType:
     return schema.layout(**(schema.types_of(columns) | months))
 
 
-def write_by_month(table: DataFrame, path: str, time_column: str, mode: str = "error") -> None:
+def write_by_month(
+    table: DataFrame, path: str, time_column: str, mode: str = "error", rebalance: bool = True
+) -> None:
     """Store a table under ``year=/month=`` folders; null times get a folder of their own.
 
-    Rebalancing spares every task a file in every month, and Spark splits the busy months.
+    Rebalancing spares every task a file in every month, and Spark splits the busy months. Rows
+    that are dealt out in ranges of time need none.
     """
-    rebalanced = with_month_columns(table, time_column).hint("rebalance", *MONTH_COLUMNS)
-    writer = rebalanced.write.partitionBy(*MONTH_COLUMNS)
+    dated = with_month_columns(table, time_column)
+    dealt = dated.hint("rebalance", *MONTH_COLUMNS) if rebalance else dated
+    writer = dealt.write.partitionBy(*MONTH_COLUMNS)
     writer.option("partitionOverwriteMode", "static").parquet(path, mode=mode)
     files.leave_marker(table.sparkSession, f"{path}/{_MONTHS_OF}{time_column}")
 
