@@ -166,8 +166,9 @@ def ingest_job_dump(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the distinct samples by month and return them with their numbers of copies."""
-    distinct = count_copies(Telemetry(spark, data_dir).samples)
-    return store_by_month(distinct, new_folder(spark, "samples"), "time").drop(*MONTH_COLUMNS)
+    distinct = count_copies(Telemetry(spark, data_dir).samples, in_ranges_of=schema.TICK)
+    stored = store_by_month(distinct, new_folder(spark, "samples"), "time", rebalance=False)
+    return stored.drop(*MONTH_COLUMNS)
 
 
 def dedup_jobs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -150,8 +150,10 @@ def read_by_month(spark: SparkSession, path: str, columns: T.StructType) -> Data
     return _as_marked(read_parquet(spark, path, columns=with_month_fields(columns)), path)
 
 
-def store_by_month(table: DataFrame, path: str, time_column: str, mode: str = "error") -> DataFrame:
+def store_by_month(
+    table: DataFrame, path: str, time_column: str, mode: str = "error", rebalance: bool = True
+) -> DataFrame:
     """Store a table by month and return the stored rows."""
-    write_by_month(table, path, time_column, mode)
+    write_by_month(table, path, time_column, mode, rebalance)
     stored = read_by_month(table.sparkSession, path, table.schema)
     return stored.selectExpr(*map(quoted, table.columns))
