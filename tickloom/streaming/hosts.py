@@ -11,6 +11,7 @@ from tickloom.operators.grouping import aggregate
 from tickloom.operators.repeats import narrowed_to, unseen_rows
 from tickloom.operators.series import session_slots
 from tickloom.schema import COUNT, NUMBER, TEXT, TIME
+from tickloom.sources.scratch import Passes
 from tickloom.streaming.live_table import LiveTable, land_new_rows, reach_of, spans_in_reach
 
 _WINDOWS = schema.layout(host=TEXT, window_start=TIME, n_cpu=COUNT, cpu_sum=NUMBER, mem_peak=NUMBER)
@@ -71,6 +72,9 @@ class LiveHostSessions(LiveTable):
     def __init__(self, spark: SparkSession, folder: str, gap_seconds: int = 1500):
         super().__init__(spark, folder)
         self._gap_seconds = gap_seconds
+        self._delivered = Passes("delivered-reports")
+        self._earlier = Passes("earlier-reports")
+        self._touched = Passes("touched-sessions")
         self._reports = self.ledger("reports", _REPORTS, "time", sorted_by="host")
         self._sessions = self.ledger(
             "sessions",
@@ -107,11 +111,15 @@ class LiveHostSessions(LiveTable):
         return sessions.join(jobs.distinct(), ["host", "slot"]).drop("slot").distinct()
 
     def merge(self, rows: DataFrame, batch: int) -> None:
-        reports = rows.where(not_null("time", "host"))
+        # A tick's samples make one report. Whatever is needed several times is stored first.
+        usable = rows.where(not_null("time", "host"))
+        reports = self._delivered.store(usable.select(_REPORTS.names).distinct())
         earlier = narrowed_to(self._reports.near(reports, before=batch), reports, ["host", "time"])
+        earlier = self._earlier.store(earlier) if batch else earlier
         new = land_new_rows(self._reports, reports, batch, known=earlier)
         reach = reach_of(new, ["host"], self._gap_seconds)
         touched = spans_in_reach(self._sessions, reach, ["host"], batch)
+        touched = self._touched.store(touched) if batch else touched
         sessions = self._joined(touched, new, unseen_rows(new, earlier, ["host", "time"]))
         self._sessions.commit(batch, sessions, retired=touched)
 
