@@ -15,6 +15,7 @@ from tickloom.functions.clock import MICROS, interval, micros, slot_number
 from tickloom.functions.expressions import BEFORE_HERE, UP_TO_HERE, over
 from tickloom.operators.grouping import aggregate
 from tickloom.operators.slices import Slices, carry_in, subtotals
+from tickloom.sources.tasks import partitioning
 
 _MOMENTS = ("count", "avg", "var_pop", "min", "max")
 
@@ -175,10 +176,17 @@ def with_trailing_moments(
     """
     length = seconds * MICROS
     slices = Slices.fit(rows if traffic is None else traffic, by, micros("time"))
-    doubled = rows.selectExpr(*by, "time", "value", "explode(array(true, false)) AS _own")
-    moved = doubled.selectExpr("*", f"{micros('time')} + IF(_own, 0, {length}) AS _at")
-    blocked = moved.selectExpr("*", f"_at DIV {length} AS _block")
-    sliced = slices.and_shifted(length).assign(blocked, "_at")
+
+    def in_blocks(table: DataFrame, copies: str, *kept: str) -> DataFrame:
+        copied = table.selectExpr(*by, "time", "value", *kept, f"explode({copies}) AS _own")
+        moved = copied.selectExpr("*", f"{micros('time')} + IF(_own, 0, {length}) AS _at")
+        return moved.selectExpr("*", f"_at DIV {length} AS _block")
+
+    sliced = slices.and_shifted(length).assign(in_blocks(rows, "array(true, false)"), "_at")
+    # A series that isn't cut goes to one task, so its rows travel once and are doubled there.
+    lane = by if by and slices.cuts is None else [*by, "_slice"]
+    sent = sliced.where("_own OR _slice > 0").repartition(*partitioning(rows, *lane))
+    received = in_blocks(sent, "IF(_slice > 0, array(_own), array(true, false))", "_slice")
 
     block, cell = [*by, "_block"], [*by, "_block", "_slice"]
     halves = {
@@ -199,7 +207,7 @@ def with_trailing_moments(
 
     squares = summed("{0}_var_pop + ({0}_avg - baseline_mean) * ({0}_avg - baseline_mean)")
     lowest, highest = (", ".join(each(f"{{0}}_{end}")) for end in ("min", "max"))
-    return carry_in(sliced.selectExpr("*", *running).where("_own"), block, others).selectExpr(
+    return carry_in(received.selectExpr("*", *running).where("_own"), block, others).selectExpr(
         *by,
         "time",
         "value",
