@@ -23,7 +23,9 @@ _MOST_STEPS = 500
 def _through_names(cells: DataFrame, amounts: DataFrame, penalty: float) -> DataFrame:
     """Fit the name effects to an ``amount`` per cell, and total them per host."""
     names = aggregate(amounts, ["jobname"], f"sum(amount) / (sum(n) + {penalty}D) AS name_effect")
-    return aggregate(cells.join(names, "jobname"), ["host"], "sum(n * name_effect) AS explained")
+    # Not knowing how few the names are, Spark would broadcast all cells, again at every step.
+    fitted = cells.join(names.hint("shuffle_hash"), "jobname")
+    return aggregate(fitted, ["host"], "sum(n * name_effect) AS explained")
 
 
 def _solve(cells: DataFrame, state: DataFrame, penalty: float, tolerance: float) -> DataFrame:
