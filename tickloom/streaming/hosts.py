@@ -27,6 +27,7 @@ class LiveHostWindows(LiveTable):
     ):
         super().__init__(spark, folder)
         self._window = f"window(time, '{seconds:d} seconds', '{slide_seconds:d} seconds')"
+        self._gains = Passes("window-gains")
         self._samples = self.ledger("samples", schema.SAMPLES, "time", sorted_by="host")
         self._windows = self.ledger(
             "windows", _WINDOWS, "window_start", key=["host", "window_start"], sorted_by="host"
@@ -37,22 +38,17 @@ class LiveHostWindows(LiveTable):
         usable = relevant.where(f"{not_null('time', 'host')} AND {finite('value')}")
         new = land_new_rows(self._samples, usable, batch)
         key = self._windows.key
-        gains = new.selectExpr(
+        shares = new.selectExpr(
             "host",
             f"{self._window}.start AS window_start",
             "bigint(event = 'cpuuser') AS n_cpu",
             "IF(event = 'cpuuser', value, NULL) AS cpu_sum",
             "IF(event = 'memused', value, NULL) AS mem_peak",
         )
-        nearby = self._windows.near(gains, before=batch)
-        changed = nearby.join(gains.selectExpr(*key).distinct(), key, "left_semi")
-        updated = aggregate(
-            gains.unionByName(changed),
-            key,
-            "sum(n_cpu) AS n_cpu",
-            "sum(cpu_sum) AS cpu_sum",
-            "max(mem_peak) AS mem_peak",
-        )
+        totals = ("sum(n_cpu) AS n_cpu", "sum(cpu_sum) AS cpu_sum", "max(mem_peak) AS mem_peak")
+        gains = self._gains.store(aggregate(shares, key, *totals))
+        changed = self._windows.near(gains, before=batch).join(gains.select(key), key, "left_semi")
+        updated = aggregate(gains.unionByName(changed), key, *totals)
         self._windows.commit(batch, updated, retired=changed)
 
     def read(self) -> DataFrame:
