@@ -15,13 +15,34 @@ from pyspark.sql import DataFrame, SparkSession
 
 @dataclass
 class Work:
-    """Rows read from files and caches, rows shuffled, and what each task received, by stage."""
+    """Rows read from files and caches, rows shuffled, and what each task received, by stage.
+
+    ``broadcast`` is the number of rows in the largest broadcast.
+    """
 
     read: int = 0
     shuffled: int = 0
+    broadcast: int = 0
     received: dict[int, list[int]] = field(default_factory=lambda: defaultdict(list))
 
 
+def _steps(plan: dict) -> Iterator[dict]:
+    yield plan
+    for child in plan["children"]:
+        yield from _steps(child)
+
+
+def _largest_broadcast(events: list[dict], steps: list[dict]) -> int:
+    counters = {
+        metric["accumulatorId"]
+        for step in steps
+        for metric in step["metrics"]
+        if (step["nodeName"], metric["name"]) == ("BroadcastExchange", "number of output rows")
+    }
+    updates = (update for event in events for update in event.get("accumUpdates", ()))
+    return max((rows for counter, rows in updates if counter in counters), default=0)
+
+
 @contextmanager
 def measured(spark: SparkSession) -> Iterator[Work]:
     """Measure all jobs that run within the block. The figures are there once it has ended."""
@@ -44,8 +65,12 @@ def measured(spark: SparkSession) -> Iterator[Work]:
         context.listenerBus().waitUntilEmpty(60_000)
         context.removeSparkListener(log)
         log.stop()
-    for line in (folder / "work").read_text().splitlines():
-        event = json.loads(line) if line.startswith('{"Event":"SparkListenerTaskEnd"') else {}
+    with (folder / "work").open() as lines:
+        events = list(map(json.loads, lines))
+    plans = (event["sparkPlanInfo"] for event in events if "sparkPlanInfo" in event)
+    steps = [step for plan in plans for step in _steps(plan)]
+    work.broadcast = _largest_broadcast(events, steps)
+    for event in events:
         if metrics := event.get("Task Metrics"):
             work.read += metrics["Input Metrics"]["Records Read"]
             work.shuffled += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]

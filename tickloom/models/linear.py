@@ -102,12 +102,13 @@ class LinearModel:
         )
 
     def _with_features(self, rows: DataFrame, lifts: DataFrame, applies: str = "true") -> DataFrame:
-        lookup = Lookup(lifts, applies, "left")
+        """Jobs and lifts grow with the history and Spark underrates both, so none is broadcast."""
+        lookup = Lookup(lifts, applies, "left", bulky=True)
         lifted = join_lookups(self._memberships(rows), lookup, key="category", spread_by=["jid"])
         names = [f"_lift{kind}" for kind in range(len(self.categories))]
         picks = (f"max(IF(kind = {n}, lift, NULL)) AS {name}" for n, name in enumerate(names))
         features = ", ".join(f"nvl(double({term}), 0)" for term in (*self.numbers, *names))
-        joined = rows.join(aggregate(lifted, ["jid"], *picks), "jid")
+        joined = rows.join(aggregate(lifted, ["jid"], *picks).hint("merge"), "jid")
         return joined.selectExpr(*rows.columns, f"array({features}) AS features")
 
     def _fit_line(self, examples: DataFrame, n_rows: int) -> dict:

@@ -67,7 +67,7 @@ def memory_cases(samples: DataFrame, jobs: DataFrame) -> DataFrame:
     return (
         undisputed_jobs(jobs)
         .where(f"{SINGLE_NODE} AND {HAS_RUN}")
-        .join(aggregate(measured, ["jid"], "max(value) AS peak_gb"), "jid")
+        .join(aggregate(measured, ["jid"], "max(value) AS peak_gb").hint("merge"), "jid")
         .selectExpr("*", f"ln(greatest(peak_gb, {_LEAST_PEAK_GB})) AS target")
     )
 
