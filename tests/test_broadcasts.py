@@ -7,10 +7,14 @@ from datetime import datetime, timedelta
 import pytest
 
 from tests.awkward_data import write_table
-from tests.rows import job, sample
+from tests.compare import bag
+from tests.rows import job, sample, settings
 from tests.work import measured
 from tickloom import schema
 from tickloom.cli import named_queries
+from tickloom.operators import sieve
+from tickloom.reports.overview import write_extract
+from tickloom.sources.tables import Telemetry
 
 N_JOBS = 4000
 
@@ -36,3 +40,16 @@ def test_a_memory_model_broadcasts_neither_jobs_nor_their_names(spark, history_d
         f"j{n}": 1 + n % 7 for n in range(1, N_JOBS, 2)
     }
     assert work.broadcast < 100
+
+
+def test_a_large_draw_is_not_broadcast_although_its_ids_alone_would_fit(
+    spark, history_dir, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(sieve, "SIEVE_BITS", 64 * 64)
+    data = Telemetry(spark, history_dir)
+    drawn = data.jobs.where("year(submit_time) = 2023").selectExpr("*", f"{N_JOBS} AS queue_jobs")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "12k"}), measured(spark) as work:
+        counted = bag(write_extract(data.samples, drawn, str(tmp_path)), "jid", "n_samples")
+    assert counted == {(f"j{n}", 1): 1 for n in range(1, N_JOBS, 2)}
+    assert Telemetry(spark, str(tmp_path)).samples.count() == N_JOBS // 2
+    assert work.broadcast <= 64

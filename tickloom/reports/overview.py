@@ -9,8 +9,9 @@ from tickloom.functions.clock import year_and_month
 from tickloom.functions.expressions import finite, not_null
 from tickloom.operators.grouping import aggregate, top_per_group
 from tickloom.operators.jobs import undisputed_jobs
+from tickloom.operators.repeats import roughly_narrowed_to
 from tickloom.operators.scans import running_totals
-from tickloom.operators.skew import Lookup, join_lookups
+from tickloom.operators.skew import Lookup, join_lookups, worth_balancing
 from tickloom.sources.tables import MONTH_COLUMNS, Telemetry
 
 # Sketches of 2^14 buckets have a standard error below 1%.
@@ -88,13 +89,18 @@ def draw_jobs(jobs: DataFrame, one_in: int = 10, seed: int = 1) -> DataFrame:
 
 
 def write_extract(samples: DataFrame, drawn: DataFrame, folder: str) -> DataFrame:
-    """Write drawn jobs and their distinct samples as a new data folder, and count the samples."""
+    """Write drawn jobs and their distinct samples as a new data folder, and count the samples.
+
+    A large draw isn't broadcast: the samples are sieved, and only those that pass are shuffled.
+    """
     extract = Telemetry(samples.sparkSession, folder)
     drawn.write.parquet(extract.path("job_data"))
-    theirs = join_lookups(samples, Lookup(extract.jobs.select("jid"), how="left_semi"))
+    ids, is_large = extract.jobs.select("jid"), worth_balancing(extract.jobs)
+    candidates = roughly_narrowed_to(samples, ids, ["jid"]) if is_large else samples
+    theirs = join_lookups(candidates, Lookup(ids, how="left_semi", bulky=is_large))
     theirs.distinct().write.parquet(extract.path("host_data"))
 
     counts = aggregate(extract.samples, ["jid"], "count(*) AS n")
-    return extract.jobs.join(counts, "jid", "left").selectExpr(
+    return extract.jobs.join(counts.hint("merge"), "jid", "left").selectExpr(
         "jid", "queue", "queue_jobs", "nvl(n, 0) AS n_samples"
     )
