@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+from tests.compare import bag
 from tests.rows import at, job, sources, tick
 from tests.work import measured
 from tickloom.plans import export
@@ -33,3 +34,14 @@ def test_a_refresh_shuffles_late_samples_and_their_stored_copies_once_each(spark
     with measured(spark) as work:
         assert export.refresh_export(samples, late, jobs, str(tmp_path)) == []
     assert work.shuffled < 2.5 * len(rows)
+
+
+def test_wide_rows_reach_their_months_without_being_sorted(spark, tmp_path):
+    samples, jobs = sources(spark, noisy_samples(minutes_apart=60), JOBS)
+    before = spark.conf.getAll
+    with measured(spark) as work:
+        export.export_across_months(samples, jobs, str(tmp_path))
+    written = bag(export.read_export(spark, str(tmp_path)), "month", "month(time_block)")
+    assert written == {(9, 9): 492, (10, 10): 744, (11, 11): 720, (12, 12): 44}
+    assert work.steps and not any(step.startswith("Sort [year") for step in work.steps)
+    assert spark.conf.getAll == before

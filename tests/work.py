@@ -17,12 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 class Work:
     """Rows read from files and caches, rows shuffled, and what each task received, by stage.
 
-    ``broadcast`` is the number of rows in the largest broadcast.
+    ``broadcast`` is the number of rows in the largest broadcast, and ``steps`` describes every
+    step of every plan.
     """
 
     read: int = 0
     shuffled: int = 0
     broadcast: int = 0
+    steps: set[str] = field(default_factory=set)
     received: dict[int, list[int]] = field(default_factory=lambda: defaultdict(list))
 
 
@@ -70,6 +72,7 @@ def measured(spark: SparkSession) -> Iterator[Work]:
     plans = (event["sparkPlanInfo"] for event in events if "sparkPlanInfo" in event)
     steps = [step for plan in plans for step in _steps(plan)]
     work.broadcast = _largest_broadcast(events, steps)
+    work.steps = {step["simpleString"] for step in steps}
     for event in events:
         if metrics := event.get("Task Metrics"):
             work.read += metrics["Input Metrics"]["Records Read"]

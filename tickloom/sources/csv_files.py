@@ -14,6 +14,7 @@ from tickloom.functions.expressions import quoted
 from tickloom.functions.text import from_text_or_fail, to_text
 from tickloom.sources import files
 from tickloom.sources.tables import MONTH_COLUMNS, month_folder, with_month_columns
+from tickloom.sources.tasks import with_open_files
 
 # Fields may hold line breaks, so a reader can't split a file; this keeps its tasks short.
 RECORDS_PER_FILE = 500_000
@@ -61,7 +62,8 @@ def write_monthly_csv(
     earlier = computed.intersection(files.find(spark, destination, "year=*/month=*"))
     old_files = {name: files.any_data_file(spark, f"{destination}/{name}") for name in earlier}
 
-    writer = _writer(with_month_columns(table, time_column)).partitionBy(*MONTH_COLUMNS)
+    dated = with_open_files(with_month_columns(table, time_column))
+    writer = _writer(dated).partitionBy(*MONTH_COLUMNS)
     writer.option("partitionOverwriteMode", "dynamic").csv(destination)
 
     for name, old_file in old_files.items():

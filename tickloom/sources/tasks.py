@@ -8,6 +8,7 @@ These are set in a session of their own; the caller's settings never change.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Mapping
 from contextlib import suppress
 
 from pyspark.errors import AnalysisException
@@ -21,6 +22,8 @@ _LIMITS = ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPart
 _COPIES_HELD = 3
 # Spark takes a table of unknown size for a huge one.
 _MOST_TASKS = 100_000
+# Ten years of months. A task that meets more folders sorts the rest of its rows.
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": 120}
 
 
 def input_bytes(table: DataFrame) -> int:
@@ -29,22 +32,26 @@ def input_bytes(table: DataFrame) -> int:
     return sum(int(sources.apply(n).stats().sizeInBytes()) for n in range(sources.size()))
 
 
-def with_small_tasks(spark: SparkSession) -> SparkSession:
-    """A session with the same settings, except that no task is planned above the limit."""
-    in_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
-    too_high = [name for name in _LIMITS if in_bytes(spark.conf.get(name)) > MOST_BYTES_PER_TASK]
-    if not too_high:
-        return spark
+def _session_like(spark: SparkSession, changes: Mapping[str, int]) -> SparkSession:
     session = spark.newSession()
     for setting in spark.conf.getAll.items() - session.conf.getAll.items():
         # Settings of the whole application are refused, and hold in every session anyway.
         with suppress(AnalysisException):
             session.conf.set(*setting)
-    for name in too_high:
-        session.conf.set(name, MOST_BYTES_PER_TASK)
+    for setting in changes.items():
+        session.conf.set(*setting)
     return session
 
 
+def with_small_tasks(spark: SparkSession) -> SparkSession:
+    """A session with the same settings, except that no task is planned above the limit."""
+    in_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    too_high = [name for name in _LIMITS if in_bytes(spark.conf.get(name)) > MOST_BYTES_PER_TASK]
+    if not too_high:
+        return spark
+    return _session_like(spark, dict.fromkeys(too_high, MOST_BYTES_PER_TASK))
+
+
 def _moved_to(spark: SparkSession, table: DataFrame) -> DataFrame:
     """The same table in another session."""
     name = f"tickloom_{uuid.uuid4().hex}"
@@ -62,6 +69,11 @@ def in_small_tasks(table: DataFrame) -> DataFrame:
     return _moved_to(with_small_tasks(table.sparkSession), table)
 
 
+def with_open_files(table: DataFrame) -> DataFrame:
+    """The same table, whose tasks keep a file open per folder instead of sorting rows by folder."""
+    return _moved_to(_session_like(table.sparkSession, _OPEN_FILES), table)
+
+
 def read_parquet(
     spark: SparkSession, *paths: str, columns: T.StructType | None = None
 ) -> DataFrame:
