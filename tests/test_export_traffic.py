@@ -7,9 +7,10 @@ import random
 import pytest
 
 from tests.compare import bag
-from tests.rows import at, job, sources, tick
+from tests.rows import at, data_files, job, settings, sources, tick
 from tests.work import measured
 from tickloom.plans import export
+from tickloom.sources import tasks
 
 N_JOBS, N_TICKS = 20, 2000
 JOBS = [job(f"j{n}") for n in range(N_JOBS)]
@@ -45,3 +46,16 @@ def test_wide_rows_reach_their_months_without_being_sorted(spark, tmp_path):
     assert written == {(9, 9): 492, (10, 10): 744, (11, 11): 720, (12, 12): 44}
     assert work.steps and not any(step.startswith("Sort [year") for step in work.steps)
     assert spark.conf.getAll == before
+
+
+def test_an_export_takes_more_tasks_than_the_session_if_its_samples_need_them(
+    spark, tmp_path, monkeypatch
+):
+    samples, jobs = sources(spark, noisy_samples(), JOBS)
+    monkeypatch.setattr(tasks, "MOST_BYTES_PER_TASK", tasks.input_bytes(samples) // 10)
+    fixed_tasks = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}
+    fixed_tasks["spark.sql.adaptive.advisoryPartitionSizeInBytes"] = "1"
+    with settings(spark, fixed_tasks):
+        export.export_all_months(samples, jobs, str(tmp_path))
+    assert export.read_export(spark, str(tmp_path)).count() == N_TICKS
+    assert len(data_files(tmp_path)) > int(spark.conf.get("spark.sql.shuffle.partitions"))
