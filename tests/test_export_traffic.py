@@ -59,3 +59,13 @@ def test_an_export_takes_more_tasks_than_the_session_if_its_samples_need_them(
         export.export_all_months(samples, jobs, str(tmp_path))
     assert export.read_export(spark, str(tmp_path)).count() == N_TICKS
     assert len(data_files(tmp_path)) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_samples_that_no_record_claims_are_not_shuffled(spark, tmp_path):
+    rows = noisy_samples()
+    on_two_nodes = [record | {"host_list": ["n1", "n2"]} for record in JOBS[1:]]
+    samples, jobs = sources(spark, rows, [JOBS[0], *on_two_nodes])
+    with measured(spark) as work:
+        export.export_all_months(samples, jobs, str(tmp_path))
+    assert bag(export.count_exported(spark, str(tmp_path))) == {(2022, 9, N_TICKS // N_JOBS, 1): 1}
+    assert work.shuffled_bytes < 7 * len(rows)

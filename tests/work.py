@@ -23,6 +23,7 @@ class Work:
 
     read: int = 0
     shuffled: int = 0
+    shuffled_bytes: int = 0
     broadcast: int = 0
     steps: set[str] = field(default_factory=set)
     received: dict[int, list[int]] = field(default_factory=lambda: defaultdict(list))
@@ -77,6 +78,7 @@ def measured(spark: SparkSession) -> Iterator[Work]:
         if metrics := event.get("Task Metrics"):
             work.read += metrics["Input Metrics"]["Records Read"]
             work.shuffled += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+            work.shuffled_bytes += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
             received = metrics["Shuffle Read Metrics"]["Total Records Read"]
             work.received[event["Stage ID"]].append(received)
 

@@ -25,6 +25,7 @@ from tickloom.functions.expressions import (
 from tickloom.operators.bundles import bundled_ticks
 from tickloom.operators.grouping import aggregate
 from tickloom.operators.jobs import CLAIM_PERIOD, JOB_FIELDS, count_claims, within_claim
+from tickloom.operators.repeats import roughly_narrowed_to
 from tickloom.operators.sample_layout import SampleLayout, probe_samples
 from tickloom.operators.skew import (
     Lookup,
@@ -244,12 +245,14 @@ def widen(
     that shows no job field needs no join: its entries are repeated once per claiming record.
 
     Large samples are probed first, unless the caller has their ``layout`` already. If no tick is
-    crowded they are shuffled in bundles by job, and their ticks stay in place for the join.
+    crowded they are shuffled in bundles by job, and their ticks stay in place for the join. Most
+    of those whose job has no claim, which the join would drop, are sieved out before the shuffle.
     """
     layout = layout or _layout_of(samples)
     implied = MONTH_COLUMNS if is_stored_by_month(samples, "time") else ()
     fields = [name for name in samples.columns if name not in (*TICK, "event", *implied)]
-    ticks = _gather(samples, metrics, fields, layout, drop_repeats=True)
+    candidates = roughly_narrowed_to(samples, claims, ["jid"])
+    ticks = _gather(candidates, metrics, fields, layout, drop_repeats=True)
 
     lookups, choices = [Lookup(count_claims(claims), within_claim("time"))], []
     for place, metric in enumerate(metrics):
