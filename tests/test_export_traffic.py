@@ -7,8 +7,10 @@ import random
 import pytest
 
 from tests.compare import bag
-from tests.rows import at, data_files, job, settings, sources, tick
-from tests.work import measured
+from tests.rows import at, data_files, job, sample, settings, sources, tick
+from tests.work import evaluate, measured
+from tickloom.operators import align
+from tickloom.operators.jobs import claims_in_submit_month
 from tickloom.plans import export
 from tickloom.sources import tasks
 
@@ -69,3 +71,21 @@ def test_samples_that_no_record_claims_are_not_shuffled(spark, tmp_path):
         export.export_all_months(samples, jobs, str(tmp_path))
     assert bag(export.count_exported(spark, str(tmp_path))) == {(2022, 9, N_TICKS // N_JOBS, 1): 1}
     assert work.shuffled_bytes < 7 * len(rows)
+
+
+def test_a_shuffled_sample_takes_little_more_than_twice_its_value(spark):
+    rows = noisy_samples()
+    samples, jobs = sources(spark, rows, JOBS)
+    wide = align.widen(samples, claims_in_submit_month(jobs))
+    with measured(spark) as work:
+        evaluate(wide)
+    assert work.shuffled_bytes < 18 * len(rows)
+
+
+def test_null_zero_and_nan_stay_apart_in_a_bundle(spark):
+    conflicts = [sample("nfs", value) for value in (None, 0.0, -0.0, float("nan"))]
+    samples, jobs = sources(spark, [*tick(), *conflicts] * 2, [job()])
+    wide = align.widen(samples, claims_in_submit_month(jobs))
+    assert bag(wide, "value_block", "string(nfs)") == {
+        (1, text): 1 for text in (None, "0.0", "6.0", "NaN")
+    }

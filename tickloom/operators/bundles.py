@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
 from tickloom.functions.expressions import not_null, quoted
 from tickloom.operators.grouping import aggregate
@@ -27,27 +28,48 @@ def _each(field: str) -> str:
     return f"slice(_rows.{field}, 1, size(_rows))"
 
 
-def _bundles(rows: DataFrame, parts: Mapping[str, int], kind: str) -> DataFrame:
-    """Per ``jid`` and ``_salt`` the ``_rows``, sorted by time and host, and their ``_kinds``."""
-    fields = ["time", "host", *(quoted(name) for name in rows.columns if name not in TICK)]
-    gathered = f"sort_array(collect_list(struct({', '.join(fields)}))) AS _rows"
+def _bundles(rows: DataFrame, parts: Mapping[str, int], collected: str, kind: str) -> DataFrame:
+    """Per ``jid`` and ``_salt`` the ``collected`` list, sorted as ``_rows``, and its ``_kinds``."""
+    gathered = f"sort_array({collected}) AS _rows"
     bundles = aggregate(with_salt(rows, parts), ["jid", "_salt"], gathered)
     return bundles.selectExpr("*", f"{_each(kind)} AS _kinds")
 
 
+def _in_separate_lists(entry: T.StructType) -> tuple[str, str]:
+    """How to collect entries as (time, labels, numbers...), and how to restore the one at ``m``.
+
+    Labels repeat and numbers don't, so they compress far better in lists of their own. All lists
+    of one aggregation take the rows in the same order, but skip nulls, which a label stands in for.
+    """
+    labels, numbers, restored = ["host"], [], []
+    for field in entry:
+        name = quoted(field.name)
+        label = f"_rows[m].`1`.{name}"
+        if isinstance(field.dataType, T.DoubleType):
+            labels.append(f"_entry.{name} IS NOT NULL AS {name}")
+            numbers.append(f"nvl(_entry.{name}, 0D)")
+            restored.append(f"IF({label}, _rows[m].`{1 + len(numbers)}`, NULL) AS {name}")
+        else:
+            labels.append(f"_entry.{name} AS {name}")
+            restored.append(f"{label} AS {name}")
+    lists = (f"collect_list({item})" for item in ("time", f"struct({', '.join(labels)})", *numbers))
+    return f"arrays_zip({', '.join(lists)})", f"struct({', '.join(restored)})"
+
+
 def bundled_ticks(entries: DataFrame, parts: Mapping[str, int]) -> DataFrame:
     """Each tick with its ``_salt`` and its distinct ``_entry`` values, as ``_entries``.
 
     No part of a tick may be null. ``parts`` gives the number of bundles of each large job.
     """
+    collected, entry = _in_separate_lists(entries.schema["_entry"].dataType)
     bounds = """filter(sequence(0, size(_times)), m ->
         get(_times, m) IS DISTINCT FROM get(_times, m - 1) OR _hosts[m] <> _hosts[m - 1])"""
     places = f"filter(sequence(_bounds[n], _bounds[n + 1] - 1), m -> {_IS_NO_REPEAT})"
     tick = f"""struct(_times[_bounds[n]] AS time, _hosts[_bounds[n]] AS host,
-        transform({places}, m -> _rows[m]._entry) AS _entries)"""
+        transform({places}, m -> {entry}) AS _entries)"""
     return (
-        _bundles(entries.select(*TICK, "_entry"), parts, "_entry._metric")
-        .selectExpr("*", f"{_each('time')} AS _times", f"{_each('host')} AS _hosts")
+        _bundles(entries.select(*TICK, "_entry"), parts, collected, "`1`._metric")
+        .selectExpr("*", f"{_each('`0`')} AS _times", f"{_each('`1`.host')} AS _hosts")
         .selectExpr("*", f"{bounds} AS _bounds")
         .selectExpr(
             "jid", "_salt", f"inline(transform(sequence(0, size(_bounds) - 2), n -> {tick}))"
@@ -60,7 +82,9 @@ def distinct_samples(samples: DataFrame) -> DataFrame:
     layout = probe_samples(samples) if worth_balancing(samples) else None
     if not layout or layout.bundles is None or layout.largest_tick > _MOST_ROWS_PER_TICK:
         return samples.distinct()
-    bundles = _bundles(samples.where(not_null(*TICK)), layout.bundles, "event")
+    fields = ["time", "host", *(quoted(name) for name in samples.columns if name not in TICK)]
+    collected = f"collect_list(struct({', '.join(fields)}))"
+    bundles = _bundles(samples.where(not_null(*TICK)), layout.bundles, collected, "event")
     distinct = bundles.selectExpr("jid", f"inline(filter(_rows, (item, m) -> {_IS_NO_REPEAT}))")
     without_tick = samples.where(f"NOT {not_null(*TICK)}").distinct()
     return without_tick.unionByName(distinct)
