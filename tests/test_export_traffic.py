@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from tests.compare import bag
+from tests.compare import bag, plan
 from tests.rows import at, data_files, job, sample, settings, sources, tick
 from tests.work import evaluate, measured
 from tickloom.operators import align
@@ -89,3 +89,14 @@ def test_null_zero_and_nan_stay_apart_in_a_bundle(spark):
     assert bag(wide, "value_block", "string(nfs)") == {
         (1, text): 1 for text in (None, "0.0", "6.0", "NaN")
     }
+
+
+def test_ticks_are_sorted_for_their_job_records_only_if_those_are_too_many_to_hold(spark):
+    def joins(jobs):
+        wide = align.widen(samples, claims_in_submit_month(jobs))
+        return {kind for kind in ("ShuffledHashJoin", "SortMergeJoin") if kind in plan(wide)}
+
+    samples, few = sources(spark, tick(), [job()])
+    many = spark.range(10**8).selectExpr("string(id) AS jid").crossJoin(few.drop("jid"))
+    assert joins(few) == {"ShuffledHashJoin"}
+    assert joins(many) == {"SortMergeJoin"}

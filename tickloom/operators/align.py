@@ -37,11 +37,14 @@ from tickloom.operators.skew import (
 from tickloom.schema import EXPORT_METRICS, TICK, Metric
 from tickloom.sources.scratch import materialize
 from tickloom.sources.tables import MONTH_COLUMNS, is_stored_by_month
+from tickloom.sources.tasks import input_bytes
 
 # A tick with more rows of one metric than this is too crowded to be gathered in one task.
 MOST_ROWS_PER_METRIC = 20_000
 # A tick whose conflicts multiply to more wide rows than this is expanded by several tasks.
 MOST_COMBINATIONS = 50_000
+# A hash table can't spill, so with more stored job records per partition the join sorts instead.
+MOST_HELD_BYTES = 2 << 20
 
 
 def _check(metrics: Sequence[Metric]) -> None:
@@ -271,6 +274,9 @@ def widen(
         else:
             lookups.append(Lookup(records, f"{claimed} AND array_size({entries}) > 0", "left"))
 
+    if input_bytes(claims) <= MOST_HELD_BYTES * shuffle_partitions(samples.sparkSession):
+        lookups = [lookup._replace(slim=True) for lookup in lookups]
+
     spread_by = ("time", "host", "sort_array(_entries)")
     parts = layout.bundles if _fits_bundles(layout) else layout.hot_jobs
     claimed_ticks = join_lookups(ticks, *lookups, traffic=parts, spread_by=spread_by)

@@ -89,7 +89,7 @@ class Lookup(NamedTuple):
     """A table to look keys up in, and what a match requires beyond an equal key.
 
     A ``bulky`` table is made from lists or similar names. These compress so well that the size of
-    their files says nothing about it, so it is never broadcast. A ``slim`` table has one short row
+    their files says nothing about it, so it is never broadcast. A ``slim`` table has few short rows
     per key. Where it is shuffled, tasks hold their part of it, and the other rows pass by without
     being sorted.
     """
