@@ -100,3 +100,10 @@ def test_ticks_are_sorted_for_their_job_records_only_if_those_are_too_many_to_ho
     many = spark.range(10**8).selectExpr("string(id) AS jid").crossJoin(few.drop("jid"))
     assert joins(few) == {"ShuffledHashJoin"}
     assert joins(many) == {"SortMergeJoin"}
+
+
+def test_a_resumed_export_sorts_neither_ticks_nor_wide_rows(spark, tmp_path):
+    with measured(spark) as work:
+        export.resume_export(*sources(spark, noisy_samples(), JOBS), str(tmp_path))
+    assert export.read_export(spark, str(tmp_path)).count() == N_TICKS
+    assert work.steps and not any(step.startswith("Sort [") for step in work.steps)
