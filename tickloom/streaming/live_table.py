@@ -58,16 +58,22 @@ class LiveTable(ABC):
 
 
 def land_new_rows(
-    ledger: Ledger, rows: DataFrame, batch: int, known: DataFrame | None = None
+    ledger: Ledger,
+    rows: DataFrame,
+    batch: int,
+    known: DataFrame | None = None,
+    tally: DataFrame | None = None,
 ) -> DataFrame:
     """Append the distinct rows that a table lacks, and return them.
 
     ``known`` spares the lookup, if the caller has all stored rows that could equal one of them.
+    A ``tally`` of the rows, by their time and sorting key at least, spares all passes but one.
     """
     columns, place = ledger.columns.names, [ledger.time_column, ledger.sorted_by]
     if known is None:
         known = roughly_narrowed_to(ledger.near(rows, before=batch), rows, columns)
-    ledger.commit(batch, unseen_rows(rows, known, columns, in_ranges_of=place), rebalance=False)
+    new = unseen_rows(rows, known, columns, in_ranges_of=place, tally=tally)
+    ledger.commit(batch, new, rebalance=False)
     return ledger.added_by(batch)
 
 

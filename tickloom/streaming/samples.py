@@ -6,10 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom import schema
 from tickloom.functions.expressions import not_null, one_of
+from tickloom.operators.align import MOST_ROWS_PER_METRIC
 from tickloom.operators.enrich import attach_claims
 from tickloom.operators.jobs import SINGLE_NODE, claims_in_submit_month
 from tickloom.operators.months import in_months
 from tickloom.operators.repeats import narrowed_to
+from tickloom.operators.sample_layout import SampleLayout, probe_samples
+from tickloom.operators.skew import worth_balancing
+from tickloom.operators.tallies import tally_of
 from tickloom.plans.wide_table import restructure
 from tickloom.schema import TICK
 from tickloom.sources.ledger import Ledger
@@ -85,24 +89,33 @@ class LiveWideTable(LiveTable):
             "wide", schema.WIDE, "time_block", key=[f"{name}_block" for name in TICK]
         )
 
-    def _stored_for(self, rows: DataFrame, batch: int) -> DataFrame:
-        """The earlier samples of these rows' ticks, looked up once and kept for the whole batch."""
+    def _stored_for(self, ticks: DataFrame, batch: int) -> DataFrame:
+        """The earlier samples of these ticks, looked up once and kept for the whole batch."""
         if not batch:
             return self._samples.read(before=0)
-        with cached(rows.select(*TICK).distinct()) as ticks:
-            return self._reopened.store(narrowed_to(self._samples.near(ticks, batch), ticks, TICK))
+        return self._reopened.store(narrowed_to(self._samples.near(ticks, batch), ticks, TICK))
+
+    @staticmethod
+    def _layout_of(samples: DataFrame, tally: DataFrame) -> SampleLayout | None:
+        """The layout by the tally, unless a tick seems crowded: it may hold little but repeats."""
+        layout = probe_samples(samples, tally) if worth_balancing(samples) else SampleLayout()
+        return layout if layout.largest_tick <= MOST_ROWS_PER_METRIC else None
 
     def merge(self, rows: DataFrame, batch: int) -> None:
         usable = rows.where(f"{not_null(*TICK)} AND {one_of('event', schema.EXPORT_EVENTS)}")
-        reopened = self._stored_for(usable, batch)
-        new = land_new_rows(self._samples, usable, batch, known=reopened)
-        # A month that got nothing but re-sent copies keeps its rows.
-        months = self._samples.months(batch)
-        reopened = in_months(reopened, "time", months)
+        with cached(tally_of(usable, TICK)) as ticks:
+            reopened = self._stored_for(ticks, batch)
+            tally = ticks.union(reopened.selectExpr(*TICK, "1L AS _n_rows"))
+            new = land_new_rows(self._samples, usable, batch, known=reopened, tally=tally)
+            # A month that got nothing but re-sent copies keeps its rows.
+            months = self._samples.months(batch)
+            reopened = in_months(reopened, "time", months)
+            samples = new.unionByName(reopened)
+            layout = self._layout_of(samples, tally)
         jobs = in_months(self._jobs, "submit_time", months)
         self._wide.commit(
             batch,
-            restructure(new.unionByName(reopened), jobs),
+            restructure(samples, jobs, layout=layout),
             retired=reopened.selectExpr(*(f"{name} AS {name}_block" for name in TICK)),
             rebalance=False,
         )
