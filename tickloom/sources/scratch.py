@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.sources.files import locate
@@ -74,3 +75,12 @@ def cached(table: DataFrame) -> Iterator[DataFrame]:
         yield table.persist()
     finally:
         table.unpersist()
+
+
+@contextmanager
+def kept_on_disk(table: DataFrame) -> Iterator[DataFrame]:
+    """Like ``cached``, for a table of any size: it lies on the executors' disks, as shuffles do."""
+    try:
+        yield table.persist(StorageLevel.DISK_ONLY)
+    finally:
+        table.unpersist()

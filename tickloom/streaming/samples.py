@@ -10,7 +10,7 @@ from tickloom.operators.align import MOST_ROWS_PER_METRIC
 from tickloom.operators.enrich import attach_claims
 from tickloom.operators.jobs import SINGLE_NODE, claims_in_submit_month
 from tickloom.operators.months import in_months
-from tickloom.operators.repeats import narrowed_to
+from tickloom.operators.repeats import narrowed_to, roughly_narrowed_to
 from tickloom.operators.sample_layout import SampleLayout, probe_samples
 from tickloom.operators.skew import worth_balancing
 from tickloom.operators.tallies import tally_of
@@ -18,7 +18,7 @@ from tickloom.plans.wide_table import restructure
 from tickloom.schema import TICK
 from tickloom.sources.ledger import Ledger
 from tickloom.sources.scope import Scope, key_ranges
-from tickloom.sources.scratch import Passes, cached
+from tickloom.sources.scratch import Passes, cached, kept_on_disk
 from tickloom.streaming.live_table import LiveTable, land_new_rows
 
 
@@ -78,6 +78,9 @@ class LiveWideTable(LiveTable):
 
     A tick that gets another sample is built again from all its samples and replaces its earlier
     rows, so a row without GPU goes away when the GPU sample comes.
+
+    As the records are fixed, a job without a claim never gets a row. Most of its samples are sieved
+    out on arrival, and so are never stored, looked up or read back.
     """
 
     def __init__(self, spark: SparkSession, folder: str, jobs: DataFrame):
@@ -103,10 +106,11 @@ class LiveWideTable(LiveTable):
 
     def merge(self, rows: DataFrame, batch: int) -> None:
         usable = rows.where(f"{not_null(*TICK)} AND {one_of('event', schema.EXPORT_EVENTS)}")
-        with cached(tally_of(usable, TICK)) as ticks:
+        claimed = roughly_narrowed_to(usable, claims_in_submit_month(self._jobs), ["jid"])
+        with kept_on_disk(claimed), cached(tally_of(claimed, TICK)) as ticks:
             reopened = self._stored_for(ticks, batch)
             tally = ticks.union(reopened.selectExpr(*TICK, "1L AS _n_rows"))
-            new = land_new_rows(self._samples, usable, batch, known=reopened, tally=tally)
+            new = land_new_rows(self._samples, claimed, batch, known=reopened, tally=tally)
             # A month that got nothing but re-sent copies keeps its rows.
             months = self._samples.months(batch)
             reopened = in_months(reopened, "time", months)
