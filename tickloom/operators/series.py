Shuffle the samples of rolling_metric_spikes once

Symptom: rolling_metric_spikes wrote and read 496 MB of shuffle for 0.1 GB of samples.
Evidence: the event log shows every sample shuffled twice, 242 MB by series and time to merge repeats, then 253 MB by series for the baselines.
Fix: send each series to its task first and merge repeats there, in twice as many tasks; series large enough to be cut still merge their repeats first, from a scan of their own.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2309 -> 1389 s, shuffle 6.35 -> 2.54 GB, spill 0.00 -> 0.00 GB, read 1.16 -> 2.11 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 738 -> 302 MB; at 6 GB of input CPU 12453 -> 6698 s, shuffle 43.25 -> 15.44 GB, spill 0.27 -> 0.00 GB, read 6.95 -> 12.66 GB, longest task 31 -> 20 s, peak JVM execution memory of a task 1443 -> 1342 MB; with hot keys, at 1 GB of input CPU 2255 -> 1483 s, shuffle 6.96 -> 2.80 GB, spill 0.00 -> 0.00 GB, read 1.34 -> 2.38 GB, longest task 16 -> 6 s, peak JVM execution memory of a task 705 -> 302 MB.

@@ -7,13 +7,14 @@ compute, pass the stored table behind them as ``traffic``, and the slices are fi
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
 from tickloom.functions.clock import MICROS, interval, micros, slot_number
 from tickloom.functions.expressions import BEFORE_HERE, UP_TO_HERE, over
 from tickloom.operators.grouping import aggregate
+from tickloom.operators.skew import shuffle_partitions
 from tickloom.operators.slices import Slices, carry_in, subtotals
 from tickloom.sources.tasks import partitioning
 
@@ -163,8 +164,40 @@ def _moments_of_other_slices(parts: DataFrame, block: Sequence[str]) -> DataFram
     return shared.where("earlier_count > 0 OR later_count > 0")
 
 
+def _pooled(rows: DataFrame, by: Sequence[str], parts: Sequence[str]) -> DataFrame:
+    """Describe each row's baseline, given the moments of its named ``parts``."""
+
+    def each(term: str) -> list[str]:
+        return [term.format(part) for part in parts]
+
+    def summed(term: str) -> str:
+        return " + ".join(each(f"nvl({{0}}_count * ({term}), 0)"))
+
+    squares = summed("{0}_var_pop + ({0}_avg - baseline_mean) * ({0}_avg - baseline_mean)")
+    lowest, highest = (", ".join(each(f"{{0}}_{end}")) for end in ("min", "max"))
+    return rows.selectExpr(
+        *by,
+        "time",
+        "value",
+        f"{summed('1')} AS n_baseline",
+        f"try_divide({summed('{0}_avg')}, n_baseline) AS baseline_mean",
+        f"IF(n_baseline > 1, sqrt(try_divide({squares}, n_baseline - 1)), NULL) AS baseline_sd",
+        f"least({lowest}) < greatest({highest}) AS baseline_varies",
+    )
+
+
+def _together(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Send each series to one task. It will group as well as sort, so it gets half the rows."""
+    usual_tasks = max([shuffle_partitions(rows.sparkSession), *partitioning(rows)])
+    return rows.repartition(2 * usual_tasks, *by)
+
+
 def with_trailing_moments(
-    rows: DataFrame, by: Sequence[str], seconds: int, traffic: DataFrame | None = None
+    rows: DataFrame,
+    by: Sequence[str],
+    seconds: int,
+    traffic: DataFrame | None = None,
+    settle: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
     """Describe the values in ``[time - seconds, time)`` for every row of ``time`` and ``value``.
 
@@ -173,20 +206,22 @@ def with_trailing_moments(
     A sliding frame is recomputed for each row, which is quadratic in the sampling rate. With time
     cut into blocks as long as the frame, a frame is the tail of one block and the head of the next.
     Both are running aggregates, and their moments combine without cancellation (Chan et al., 1979).
+
+    ``settle`` first reduces raw rows to one per series and time. A series that stays whole is
+    settled in the task that scans it, so its rows are shuffled once. One that is cut is settled
+    beforehand, as the copies of a single row could swamp a slice.
     """
     length = seconds * MICROS
     slices = Slices.fit(rows if traffic is None else traffic, by, micros("time"))
+    whole, cut = slices.split(rows)
 
-    def in_blocks(table: DataFrame, copies: str, *kept: str) -> DataFrame:
-        copied = table.selectExpr(*by, "time", "value", *kept, f"explode({copies}) AS _own")
+    def in_blocks(table: DataFrame) -> DataFrame:
+        copied = table.selectExpr(*by, "time", "value", "explode(array(true, false)) AS _own")
         moved = copied.selectExpr("*", f"{micros('time')} + IF(_own, 0, {length}) AS _at")
         return moved.selectExpr("*", f"_at DIV {length} AS _block")
 
-    sliced = slices.and_shifted(length).assign(in_blocks(rows, "array(true, false)"), "_at")
-    # A series that isn't cut goes to one task, so its rows travel once and are doubled there.
-    lane = by if by and slices.cuts is None else [*by, "_slice"]
-    sent = sliced.where("_own OR _slice > 0").repartition(*partitioning(rows, *lane))
-    received = in_blocks(sent, "IF(_slice > 0, array(_own), array(true, false))", "_slice")
+    unsliced = in_blocks(settle(_together(whole, by))).selectExpr("*", "0 AS _slice")
+    sliced = slices.and_shifted(length).assign(in_blocks(settle(cut)), "_at")
 
     block, cell = [*by, "_block"], [*by, "_block", "_slice"]
     halves = {
@@ -199,20 +234,10 @@ def with_trailing_moments(
         running += [f"{moment}({value}) {frame} AS {half}_{moment}" for moment in _MOMENTS]
     others = _moments_of_other_slices(subtotals(sliced, block, *totals), block)
 
-    def each(term: str) -> list[str]:
-        return [term.format(part) for part in (*halves, "earlier", "later")]
-
-    def summed(term: str) -> str:
-        return " + ".join(each(f"nvl({{0}}_count * ({term}), 0)"))
+    def scanned(table: DataFrame) -> DataFrame:
+        return table.selectExpr("*", *running).where("_own")
 
-    squares = summed("{0}_var_pop + ({0}_avg - baseline_mean) * ({0}_avg - baseline_mean)")
-    lowest, highest = (", ".join(each(f"{{0}}_{end}")) for end in ("min", "max"))
-    return carry_in(received.selectExpr("*", *running).where("_own"), block, others).selectExpr(
-        *by,
-        "time",
-        "value",
-        f"{summed('1')} AS n_baseline",
-        f"try_divide({summed('{0}_avg')}, n_baseline) AS baseline_mean",
-        f"IF(n_baseline > 1, sqrt(try_divide({squares}, n_baseline - 1)), NULL) AS baseline_sd",
-        f"least({lowest}) < greatest({highest}) AS baseline_varies",
+    dealt = sliced.repartition(*partitioning(rows, *by, "_slice"))
+    return _pooled(scanned(unsliced), by, list(halves)).union(
+        _pooled(carry_in(scanned(dealt), block, others), by, [*halves, "earlier", "later"])
     )

@@ -65,6 +65,16 @@ class Slices:
             self, cuts=self.cuts.withColumn("_cuts", doubled), most_cuts=2 * self.most_cuts
         )
 
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of the groups that stay whole, and those of the groups that are cut."""
+        if self.cuts is None:
+            return rows, rows.limit(0)
+        marked = rows.selectExpr("*", _digest(self.by))
+        large = F.broadcast(self.cuts.select("_group"))
+        return tuple(
+            marked.join(large, "_group", how).drop("_group") for how in ("left_anti", "left_semi")
+        )
+
     def assign(self, rows: DataFrame, position: str) -> DataFrame:
         """Add ``_slice``, which rises from 1 along a group that is cut and is 0 in all others."""
         if self.cuts is None:

@@ -75,7 +75,7 @@ def spikes(
     deviations: float = 6,
 ) -> DataFrame:
     """The readings that lie many standard deviations from the recent past of their own series."""
-    described = with_trailing_moments(readings(samples), SERIES, baseline_seconds, traffic=samples)
+    described = with_trailing_moments(samples, SERIES, baseline_seconds, settle=readings)
     return described.where(
         f"n_baseline >= {min_readings:d} AND baseline_varies"
         f" AND abs(value - baseline_mean) > {deviations} * baseline_sd"
