@@ -5,10 +5,10 @@ from __future__ import annotations
 import pytest
 
 from tests.compare import bag
-from tests.rows import at, job, sample, table, tick
+from tests.rows import at, job, sample, sources, table, tick
 from tests.work import measured
 from tickloom import schema
-from tickloom.streaming.samples import LiveWideTable
+from tickloom.streaming.samples import LiveEnrichedSamples, LiveWideTable
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -46,3 +46,26 @@ def test_the_wide_table_never_rereads_samples_that_no_record_claims(spark, tmp_p
         live.merge(spark.read.parquet(f"{tmp_path}/batch"), 0)
     assert bag(live.read(), "jid_block") == {("j",): 1}
     assert work.read < 1.1 * len(unclaimed)
+
+
+def test_enriching_reads_a_batch_twice_and_pairs_odd_rows_once(spark, tmp_path):
+    live = LiveEnrichedSamples(spark, str(tmp_path))
+    odd = [sample(None, None, host=None), sample("nfs", float("nan")), sample("nfs", 1.0, jid="k")]
+    unusable = [sample("nfs", 1.0, jid=None), sample("nfs", 1.0, time=None)]
+    unfit = [job(None), job(submit_time=None), job(host_list=None), job(host_list=["n1", "n2"])]
+    batches = [
+        (2 * odd + unusable, [job(), job(), *unfit]),
+        ([*odd, sample("block", 2.0)], [job(), job("k", host_list=[None]), job("k")]),
+    ]
+    passes = []
+    for number, (samples, jobs) in enumerate(batches):
+        batch, n_read = counted(live.interleave(*sources(spark, samples, jobs)))
+        live.merge(batch, number)
+        passes.append(n_read.value / len(samples + jobs))
+    assert bag(live.read(), "jid", "event") == {
+        ("j", None): 1,
+        ("j", "nfs"): 1,
+        ("j", "block"): 1,
+        ("k", "nfs"): 2,
+    }
+    assert passes == [2, 2]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
 from tickloom.functions.clock import month_start, year_and_month
@@ -12,7 +14,9 @@ from tickloom.operators.skew import Lookup, join_lookups
 from tickloom.schema import ENRICHED_COLUMNS, EXPORT_EVENTS, REQUIRED_EVENTS
 
 
-def attach_claims(distinct_samples: DataFrame, claims: DataFrame, traffic: DataFrame) -> DataFrame:
+def attach_claims(
+    distinct_samples: DataFrame, claims: DataFrame, traffic: DataFrame | Mapping[str, int]
+) -> DataFrame:
     """One row per sample and job record that claims it. ``traffic`` shows which jobs are hot."""
     joined = join_lookups(
         distinct_samples,

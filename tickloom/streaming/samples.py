@@ -12,12 +12,12 @@ from tickloom.operators.jobs import SINGLE_NODE, claims_in_submit_month
 from tickloom.operators.months import in_months
 from tickloom.operators.repeats import narrowed_to, roughly_narrowed_to
 from tickloom.operators.sample_layout import SampleLayout, probe_samples
-from tickloom.operators.skew import worth_balancing
+from tickloom.operators.skew import hot_keys, worth_balancing
 from tickloom.operators.tallies import tally_of
 from tickloom.plans.wide_table import restructure
 from tickloom.schema import TICK
 from tickloom.sources.ledger import Ledger
-from tickloom.sources.scope import Scope, key_ranges
+from tickloom.sources.scope import Scope, key_ranges, scope_of
 from tickloom.sources.scratch import Passes, cached, kept_on_disk
 from tickloom.streaming.live_table import LiveTable, land_new_rows
 
@@ -52,19 +52,34 @@ class LiveEnrichedSamples(LiveTable):
             jobs.selectExpr("struct(*) AS job"), allowMissingColumns=True
         )
 
-    def merge(self, rows: DataFrame, batch: int) -> None:
-        samples = rows.selectExpr("sample.*").where(not_null("time", "jid"))
-        jobs = rows.selectExpr("job.*").where(f"{not_null('submit_time', 'jid')} AND {SINGLE_NODE}")
-        new_samples = land_new_rows(self._samples, samples, batch)
-        new_jobs = land_new_rows(self._jobs, jobs, batch)
+    def _land_samples(
+        self, samples: DataFrame, ticks: DataFrame, scope: Scope, batch: int
+    ) -> DataFrame:
+        """Store and return the new samples, given their tally of ``ticks`` and their ``scope``."""
+        nearby = roughly_narrowed_to(self._samples.read(batch, scope), ticks, TICK)
+        with kept_on_disk(nearby) as known:
+            tally = ticks.union(known.selectExpr(*TICK, "1L AS _n_rows"))
+            return land_new_rows(self._samples, samples, batch, known=known, tally=tally)
 
-        def partners_of(ledger: Ledger) -> Scope:
-            return Scope(ledger.months(batch), keys=key_ranges(ledger.added_by(batch), "jid"))
+    def merge(self, rows: DataFrame, batch: int) -> None:
+        is_sample = not_null("time", "jid")
+        is_job = f"{not_null('job.submit_time', 'job.jid')} AND {SINGLE_NODE}"
+        both = rows.selectExpr("sample.*", "job", "job.host_list").where(f"{is_sample} OR {is_job}")
+        samples = rows.selectExpr("sample.*").where(is_sample)
+        # One pass counts the ticks and picks out the job records; a second stores the samples.
+        with kept_on_disk(tally_of(both, [*TICK, "job"])) as tally:
+            ticks = tally.where(is_sample).drop("job")
+            jobs = tally.where("job IS NOT NULL").selectExpr("job.*")
+            scope = scope_of(ticks, "time", "jid") if batch else Scope()
+            new_samples = self._land_samples(samples, ticks, scope, batch)
+            new_jobs = land_new_rows(self._jobs, jobs, batch)
+            hot_jobs = hot_keys(new_samples, "jid", ticks)
+        new_ids = key_ranges(new_jobs, "jid") if batch else None
 
         # A pair is new if its sample is, or else if its job record is.
-        all_jobs = self._jobs.read(batch + 1, partners_of(self._samples))
-        waiting = self._samples.read(batch, partners_of(self._jobs))
-        pairs = attach_claims(new_samples, claims_in_submit_month(all_jobs), new_samples).union(
+        all_jobs = self._jobs.read(batch + 1, Scope(self._samples.months(batch), keys=scope.keys))
+        waiting = self._samples.read(batch, Scope(self._jobs.months(batch), keys=new_ids))
+        pairs = attach_claims(new_samples, claims_in_submit_month(all_jobs), hot_jobs).union(
             attach_claims(waiting, claims_in_submit_month(new_jobs), waiting)
         )
         self._enriched.commit(batch, pairs, rebalance=False)
